@@ -9,6 +9,7 @@ from cupel.events import PAYMENT_TYPES
 from cupel.functions.numbers import TOTAL
 from cupel.operators.graph import follow_links
 from cupel.operators.running import with_running_sum
+from cupel.operators.skew import join_lookup
 
 
 def match_refunds(events: DataFrame) -> DataFrame:
@@ -19,19 +20,23 @@ def match_refunds(events: DataFrame) -> DataFrame:
     refunds = events.filter("event_type = 'refund'").select(
         "parent_event_id", "event_time", "event_id", "amount"
     )
-    payments = events.filter(F.col("event_type").isin(*PAYMENT_TYPES)).select(
-        F.col("event_id").alias("payment_id"),
-        F.to_date("event_time").alias("payment_date"),
-        F.col("amount").alias("payment_amount"),
+    payment = {
+        "payment_id": F.col("event_id"),
+        "payment_date": F.to_date("event_time"),
+        "payment_amount": F.col("amount"),
+    }
+    payments = (
+        events.filter(F.col("event_type").isin(*PAYMENT_TYPES))
+        .withColumns(payment)
+        .select(F.col("event_id").alias("parent_event_id"), *payment)
     )
-    has_parent = F.col("parent_event_id").isNotNull()
     linked = with_running_sum(
-        refunds.filter(has_parent),
-        keys=["parent_event_id"],
+        join_lookup(refunds, payments, ["parent_event_id"]),
+        keys=["payment_id"],
         order_by=["event_time", "event_id"],
         value=-F.col("amount"),
         name="refunded",
-    ).join(payments, F.col("parent_event_id") == F.col("payment_id"), "left")
+    )
 
     matched = F.col("payment_id").isNotNull()
     status = (
@@ -39,11 +44,11 @@ def match_refunds(events: DataFrame) -> DataFrame:
         .when(F.col("refunded") > F.col("payment_amount"), "over_refunded")
         .otherwise("matched")
     )
-    return linked.unionByName(refunds.filter(~has_parent), allowMissingColumns=True).select(
+    return linked.select(
         "event_id",
         "amount",
         status.alias("status"),
-        *payments.columns,
+        *payment,
         F.when(matched, F.col("refunded")).cast(TOTAL).alias("refunded_so_far"),
     )
 
@@ -62,20 +67,18 @@ def chain_roots(events: DataFrame) -> DataFrame:
         F.col("parent_event_id").alias("link"),
         F.struct("event_id", day.alias("day")).alias("label"),
     )
-    origins = events.filter(~has_parent).select(F.col("event_id").alias("origin"), day.alias("day"))
+    origins = events.filter(~has_parent).select(
+        F.col("event_id").alias("link"), day.alias("day"), F.lit(True).alias("is_origin")
+    )
 
     walks = follow_links(links)
-    complete = F.col("origin").isNotNull()
-    ended = (
-        walks.filter("steps IS NOT NULL")
-        .join(origins, F.col("link") == F.col("origin"), "left")
-        .select(
-            F.col("node").alias("event_id"),
-            F.when(complete, "complete").otherwise("broken").alias("status"),
-            F.coalesce("origin", "last.event_id").alias("root_event_id"),
-            F.coalesce("day", "last.day").alias("root_date"),
-            (F.col("steps") + complete.cast("bigint")).alias("depth"),
-        )
+    complete = F.col("is_origin").isNotNull()
+    ended = join_lookup(walks.filter("steps IS NOT NULL"), origins, ["link"]).select(
+        F.col("node").alias("event_id"),
+        F.when(complete, "complete").otherwise("broken").alias("status"),
+        F.when(complete, F.col("link")).otherwise(F.col("last.event_id")).alias("root_event_id"),
+        F.when(complete, F.col("day")).otherwise(F.col("last.day")).alias("root_date"),
+        (F.col("steps") + complete.cast("bigint")).alias("depth"),
     )
     looping = walks.filter("steps IS NULL").selectExpr("node AS event_id", "'cycle' AS status")
     return ended.unionByName(looping, allowMissingColumns=True)

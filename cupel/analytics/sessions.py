@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import TOTAL, or_zero
+from cupel.operators.skew import join_lookup
 
 
 def sessions(events: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -63,9 +64,9 @@ def _slots(events: DataFrame, micros: int) -> DataFrame:
         return F.when(F.col("event_type") == event_type, F.col(column))
 
     views = slotted.filter("event_type = 'view'").groupBy(*key).agg(F.min("event_time").alias("at"))
+    carts = slotted.filter("event_type = 'add_to_cart'").select(*key, "event_time").distinct()
     carts_after_view = (
-        slotted.filter("event_type = 'add_to_cart'")
-        .join(views, key)
+        join_lookup(carts, views, key, "inner")
         .filter("event_time > at")
         .groupBy(*key)
         .agg(F.min("event_time").alias("cart_after_view"))

@@ -27,11 +27,9 @@ _MERGE_GROUPS = 256
 
 def user_sketches(events: DataFrame) -> DataFrame:
     """Per date and type, the event count and a sketch of the users that can be merged later."""
-    per_user = with_event_date(events).groupBy(*SUMMARY_KEY, "user_id").count()
-    return per_user.groupBy(*SUMMARY_KEY).agg(
-        F.sum("count").alias("event_count"),
-        F.hll_sketch_agg("user_id", _USER_SKETCH_BITS).alias("users"),
-    )
+    users = F.hll_sketch_agg("user_id", _USER_SKETCH_BITS)
+    days = with_event_date(events).groupBy(*SUMMARY_KEY)
+    return days.agg(F.count("*").alias("event_count"), users.alias("users"))
 
 
 def users_by_period(sketches: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from cupel.functions.numbers import or_zero, ratio
 from cupel.operators.graph import connected_components
 from cupel.operators.revenue import is_revenue
 from cupel.operators.running import trailing_distinct
+from cupel.operators.skew import join_lookup
 from cupel.scratch import materialize
 
 ACTIVITY_SPANS = {"active_1d": 1, "active_7d": 7, "active_30d": 30}
@@ -64,15 +65,20 @@ def identity_groups(events: DataFrame) -> DataFrame:
     )
     on_devices = uses.filter(F.col("device_id").isNotNull())
     smallest = on_devices.groupBy("device_id").agg(F.min("user_id").alias("other"))
-    links = on_devices.join(smallest, "device_id").selectExpr("user_id AS node", "other")
-    members = connected_components(links)
-    sizes = members.groupBy(F.col("component").alias("group_id")).count()
+    links = join_lookup(on_devices, smallest, ["device_id"]).selectExpr("user_id AS node", "other")
 
+    followers = connected_components(links).toDF("user_id", "group_id")
+    sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    leaders = sizes.withColumn("user_id", F.col("group_id"))
+    linked = join_lookup(followers, sizes, ["group_id"]).unionByName(leaders)
     return (
         uses.groupBy("user_id")
         .agg(F.count("device_id").alias("device_count"))
-        .join(members.withColumnRenamed("node", "user_id"), "user_id", "left")
-        .withColumn("group_id", F.coalesce("component", "user_id"))
-        .join(sizes, "group_id", "left")
-        .select("user_id", "group_id", (or_zero("count") + 1).alias("group_size"), "device_count")
+        .join(linked, "user_id", "left")
+        .select(
+            "user_id",
+            F.coalesce("group_id", "user_id").alias("group_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            "device_count",
+        )
     )

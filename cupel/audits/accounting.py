@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.events import START_DATE
+from cupel.events import AUDIT_COLUMNS, START_DATE
 from cupel.operators.revenue import is_revenue
 from cupel.operators.validation import is_valid
 
@@ -71,3 +71,20 @@ def contents(events: DataFrame, per: Sequence[str], *further: Column) -> DataFra
         F.sum("amount").alias("total_amount"),
         *further,
     )
+
+
+def money_totals(events: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Control totals for accounting: the rows, distinct users and amounts per group."""
+    return events.groupBy(*per).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.count("amount").alias("amount_count"),
+        F.sum("amount").alias("total_amount"),
+    )
+
+
+def loaded_files(bronze: DataFrame) -> DataFrame:
+    """Per ingest run and raw file, the rows stored and how many of them have an event id."""
+    return bronze.groupBy(*AUDIT_COLUMNS).agg(
+        F.count("*").alias("row_count"), F.count("event_id").alias("rows_with_id")
+    )

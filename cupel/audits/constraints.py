@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.events import PAYMENT_TYPES, REVENUE_TYPES
 from cupel.operators.revenue import is_revenue
+from cupel.operators.skew import join_lookup
 
 
 def row_rules() -> dict[str, Column]:
@@ -35,8 +36,10 @@ def violations(silver: DataFrame) -> DataFrame:
 
     broken = F.array(*[F.when(breaks, name) for name, breaks in row_rules().items()])
     known = silver.select(F.col("event_id").alias("parent_event_id"))
-    children = silver.filter(F.col("parent_event_id").isNotNull())
-    orphans = children.join(known, "parent_event_id", "left_anti")
+    children = silver.filter(F.col("parent_event_id").isNotNull()).select(
+        "parent_event_id", "event_id", "event_time", "event_type", "amount"
+    )
+    orphans = join_lookup(children, known, ["parent_event_id"], "left_anti")
     return (
         described(silver, F.explode(broken))
         .filter(F.col("rule_name").isNotNull())

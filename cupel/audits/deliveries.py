@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.events import EVENT_COLUMNS, EVENT_VALUES
+from cupel.events import DELIVERY_COLUMNS, EVENT_COLUMNS, EVENT_VALUES, LOAD_ID
 from cupel.functions.columns import packed, quoted
 from cupel.functions.numbers import TOTAL, or_zero
 from cupel.operators.dedup import current_events
 from cupel.operators.running import exact_percentiles
+from cupel.operators.skew import join_lookup
 from cupel.operators.validation import is_valid, valid_rows
 from cupel.scratch import materialize
-from cupel.sinks.table import LOAD_ID
 
 PROFILED_COLUMNS = (*EVENT_COLUMNS, "parent_event_id", "device_id")
 
@@ -52,13 +52,13 @@ def repeated_deliveries(bronze: DataFrame) -> DataFrame:
     between which ingest time cannot decide: the greatest and the least of that run differ.
     Most events come once, so a count of the ids alone drops them before the costly aggregate.
     """
-    valid = valid_rows(bronze)
+    valid = valid_rows(bronze).select(*DELIVERY_COLUMNS)
     repeated = valid.groupBy("event_id").count().filter("count > 1")
     recency = F.unix_micros("_ingested_at")
     greatest = F.max(F.struct(recency, "version")).version
     least = F.min(F.struct(-recency, "version")).version
     return (
-        valid.join(repeated, "event_id", "left_semi")
+        join_lookup(valid, repeated, ["event_id"], "left_semi")
         .withColumn("version", packed(EVENT_VALUES))
         .groupBy("event_id")
         .agg(

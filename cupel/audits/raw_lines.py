@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cupel.events import EVENT_TYPES
+from cupel.functions.columns import computed_once
 from cupel.functions.conversion import has_text, parse_text
+from cupel.operators.skew import join_lookup
+from cupel.scratch import materialize
 from cupel.sources.json_lines import with_record
 
+_CHECKED_FIELDS = ("event_time", "user_id", "amount")
+
 
 def with_fault(lines: DataFrame) -> DataFrame:
     """The non-blank lines with their parsed ``record`` and the first ``reason`` to reject them.
@@ -20,12 +25,13 @@ def with_fault(lines: DataFrame) -> DataFrame:
     Besides broken JSON, that is any value that ingestion would silently turn into a null.
     A field that is missing or null is no fault; validation deals with those.
     """
+    texts = {name: F.try_variant_get("record", f"$.{name}", "string") for name in _CHECKED_FIELDS}
     reason = F.when(F.col("record").isNull(), "not_an_object")
-    for name in ("event_time", "user_id", "amount"):
-        text = F.try_variant_get("record", f"$.{name}", "string")
-        value = parse_text(text, T.DataType.fromDDL(EVENT_TYPES[name]))
-        reason = reason.when(text.isNotNull() & value.isNull(), f"bad_{name}")
-    return with_record(lines.filter(has_text(F.col("raw_line")))).withColumn("reason", reason)
+    for name in texts:
+        value = parse_text(F.col(name), T.DataType.fromDDL(EVENT_TYPES[name]))
+        reason = reason.when(F.col(name).isNotNull() & value.isNull(), f"bad_{name}")
+    records = with_record(lines.filter(has_text(F.col("raw_line"))))
+    return records.withColumns(texts).withColumn("reason", computed_once(reason)).drop(*texts)
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
@@ -38,7 +44,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     digests = lines.withColumn("digest", F.when(filled, F.sha2("raw_line", 256)))
     lanes = [F.conv(F.substring("digest", 1 + 15 * lane, 15), 16, 10) for lane in range(4)]
     fingerprint = F.array(*[F.sum(lane.cast("bigint").cast("decimal(28,0)")) for lane in lanes])
-    files = (
+    files = materialize(
         digests.groupBy("source_file")
         .agg(
             F.min("delivered_at").alias("delivered_at"),
@@ -52,7 +58,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
         F.min(F.struct("delivered_at", "source_file")).source_file.alias("original_file"),
         F.count("*").alias("copies"),
     )
-    return files.join(originals, content).select(
+    return join_lookup(files, originals, content).select(
         "source_file",
         "original_file",
         (F.col("source_file") != F.col("original_file")).alias("is_resent"),

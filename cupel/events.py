@@ -18,6 +18,9 @@ EVENT_VALUES = ("event_time", "user_id", "event_type", "amount")
 AUDIT_COLUMNS = ("_ingested_at", "_source_file")
 DELIVERY_COLUMNS = (*EVENT_COLUMNS, *AUDIT_COLUMNS)
 
+# Names the load that brought a row, in tables that are appended to.
+LOAD_ID = "load_id"
+
 REQUIRED_COLUMNS = ("event_id", "event_time")
 
 # Of several deliveries of an event, the greatest in this order counts. All rows of a run share

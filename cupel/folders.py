@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -66,15 +66,16 @@ class Folder:
             raise OSError(f"cannot rename {name} to {new_name} in {self._root}")
 
     @contextmanager
-    def temporary(self, prefix: str, *, keep_on_error: bool = False) -> Iterator[str]:
-        """Yield a fresh name, and afterwards remove the file or folder that was made under it."""
+    def temporary(self, prefix: str, keep_if: Callable[[], object] | None = None) -> Iterator[str]:
+        """Yield a fresh name, and afterwards remove the file or folder that was made under it.
+
+        It stays if ``keep_if()`` is true by then.
+        """
         name = f"{prefix}-{uuid4().hex}"
-        succeeded = False
         try:
             yield name
-            succeeded = True
         finally:
-            if succeeded or not keep_on_error:
+            if not (keep_if and keep_if()):
                 self._files.delete(self._child(name), True)
 
     def _child(self, name: str):

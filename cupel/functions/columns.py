@@ -36,6 +36,15 @@ def packed(names: Iterable[str]) -> Column:
     return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
+def computed_once(value: Column) -> Column:
+    """The value, for a column that is costly and that later steps filter on.
+
+    Spark pushes a filter below a projection by giving it a copy of the whole expression, but it
+    cannot push one below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -2,17 +2,28 @@
 
 Each pass is written to shared storage, which keeps plans short and lost executors cheap. No
 node's neighbours are ever gathered in one place: hubs are reduced by partial aggregation, and
-every join has one row per key on its right, so adaptive execution can split a hot key's left.
+salted where they are joined.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cupel.operators.skew import join_lookup
 from cupel.scratch import materialize, scratch_folder
 
 
+class _Pass(NamedTuple):
+    """The stored rows of a pass, how many they are, and how many of them are flagged."""
+
+    rows: DataFrame
+    total: int
+    flagged: int
+
+
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow each ``node``'s ``link`` until it leads to something that is not among the nodes.
 
@@ -22,22 +33,17 @@ def follow_links(links: DataFrame) -> DataFrame:
     Every pass doubles the distance covered. If any walk still has an end, some walk reaches it
     in the next pass, so a pass in which none does leaves only loops.
     """
-    walks = links.select(
-        "node",
-        F.col("label").alias("last"),
-        "link",
-        F.lit(0).cast("bigint").alias("steps"),
-        F.lit(False).alias("ended"),
-    )
-    finished = walks.limit(0)
     with scratch_folder(links.sparkSession) as scratch:
-        while True:
-            extended = _extended(walks, walks.union(finished))
-            extended, ended, total = _written(extended, scratch, F.col("ended"))
-            finished = finished.union(extended.filter("ended"))
-            walks = extended.filter("NOT ended")
-            if ended in (0, total):
+        starts = links.selectExpr("node", "label AS last", "link", "0L AS steps", "false AS ended")
+        walks, still_open, _ = _stored(starts, scratch)
+        finished = walks.limit(0)
+        while still_open:
+            extended = _extended(walks, still_open, walks.union(finished))
+            extended, _, ended = _stored(extended, scratch, flag="ended")
+            if not ended:
                 break
+            finished = finished.union(extended.filter("ended"))
+            walks, still_open = extended.filter("NOT ended"), still_open - ended
         looping = walks.select("node")
         return materialize(finished.drop("ended").unionByName(looping, allowMissingColumns=True))
 
@@ -50,33 +56,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014), until every component is a star around its smallest node.
     """
     with scratch_folder(edges.sparkSession) as scratch:
-        downhill = materialize(_downhill(edges, F.col("node"), F.col("other")), scratch)
-        while not _is_stars(downhill):
-            downhill = materialize(_small_star(_large_star(downhill)), scratch)
-        return materialize(downhill.toDF("node", "component"))
+        downhill = _stored(_downhill(edges, F.col("node"), F.col("other")), scratch)
+        while not _is_stars(downhill.rows):
+            for step in (_large_star, _small_star):
+                downhill = _stored(step(downhill), scratch)
+        return materialize(downhill.rows.toDF("node", "component"))
 
 
-def _extended(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
-    """Extend each open walk by the walk of the node that it links to."""
-    return (
-        open_walks.alias("walk")
-        .join(all_walks.alias("next"), F.col("walk.link") == F.col("next.node"), "left")
-        .select(
-            "walk.node",
-            F.coalesce("next.last", "walk.last").alias("last"),
-            F.coalesce("next.link", "walk.link").alias("link"),
-            (F.col("walk.steps") + F.coalesce(F.col("next.steps") + 1, F.lit(0))).alias("steps"),
-            F.coalesce("next.ended", F.lit(True)).alias("ended"),
-        )
-    )
+def _stored(rows: DataFrame, folder: str, flag: str = "false") -> _Pass:
+    seen = Observation()
+    counts = F.count("*").alias("total"), F.count_if(F.expr(flag)).alias("flagged")
+    return _Pass(materialize(rows.observe(seen, *counts), folder), **seen.get)
 
 
-def _written(rows: DataFrame, folder: str, condition: Column) -> tuple[DataFrame, int, int]:
-    """The materialized rows, how many of them meet the condition, and how many there are."""
-    seen = Observation()
-    counts = F.count_if(condition).alias("meeting"), F.count("*").alias("total")
-    rows = materialize(rows.observe(seen, *counts), folder)
-    return rows, seen.get["meeting"], seen.get["total"]
+def _extended(open_walks: DataFrame, count: int, all_walks: DataFrame) -> DataFrame:
+    """Extend each open walk by the walk of the node that it links to."""
+    onward = all_walks.selectExpr("node AS link", "struct(last, link, steps, ended) AS next")
+    return join_lookup(open_walks, onward, ["link"], row_count=count).select(
+        "node",
+        F.coalesce("next.last", "last").alias("last"),
+        F.coalesce("next.link", "link").alias("link"),
+        (F.col("steps") + F.coalesce(F.col("next.steps") + 1, F.lit(0))).alias("steps"),
+        F.coalesce("next.ended", F.lit(True)).alias("ended"),
+    )
 
 
 def _downhill(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
@@ -85,21 +87,22 @@ def _downhill(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
     return pairs.filter(one != other).select(*edge).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _with_lowest(edges: _Pass, end: str) -> DataFrame:
+    """Add the ``lowest`` of the lower neighbours of one end of each edge, if it has any."""
+    lowest = edges.rows.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return join_lookup(edges.rows, lowest, [end], row_count=edges.total)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: _Pass) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest one."""
-    linked = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
+    linked = _with_lowest(edges, "low")
     return linked.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: _Pass) -> DataFrame:
     """Link each node, and all its lower neighbours, to the lowest of them."""
-    linked = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return _downhill(linked, moved, F.col("lowest"))
+    return _downhill(_with_lowest(edges, "high"), moved, F.col("lowest"))
 
 
 def _is_stars(edges: DataFrame) -> bool:

@@ -9,12 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.events import LOAD_ID
 from cupel.functions.periods import run_time
 from cupel.lakehouse import Lakehouse
 from cupel.operators.enrich import as_bronze
 from cupel.session import overridden
 from cupel.sinks.evolution import set_conflicts_aside
-from cupel.sinks.table import LOAD_ID, TableWriter
+from cupel.sinks.writer import TableWriter
 from cupel.sources.feed import Feed
 from cupel.sources.new_files import for_new_files
 from cupel.sources.raw_files import read_feed

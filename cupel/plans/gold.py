@@ -19,8 +19,8 @@ from cupel.operators.enrich import stamped
 from cupel.operators.summary import SUMMARY_KEY, SUMMARY_METRICS, daily_summary
 from cupel.plans.upstream import is_missing
 from cupel.scratch import materialize
-from cupel.sinks.table import Positions, TableWriter
-from cupel.sinks.upsert import replace_keys, upsert
+from cupel.sinks.upsert import upsert
+from cupel.sinks.writer import Positions, TableWriter
 from cupel.sources.tables import between, changed_partitions, everything
 
 PARTITION_BY = ("event_date",)
@@ -47,7 +47,7 @@ def refresh(lake: Lakehouse, *, now: datetime | None = None) -> int:
         changed = changed_partitions(lake.silver, lake.gold)
         if changed is None:
             return 0
-        dates = _dates_of(changed.rows) if changed.partitions is None else changed.partitions
+        dates = changed.partitions or []
         return _replace_dates(writer, _summary(changed.rows, now), dates, changed.positions)
 
 
@@ -86,8 +86,7 @@ def upsert_changed(
     with lake.gold.writer() as writer:
         labels = materialize(label_changes(summary, lake.gold.read(), SUMMARY_KEY, SUMMARY_METRICS))
         differing = labels.filter(F.col("change_type").isin("insert", "update")).drop("change_type")
-        changed = stamped(differing, STAMP, run_time(now))
-        replace_keys(writer, changed, changed, SUMMARY_KEY, places=changed)
+        upsert(writer, stamped(differing, STAMP, run_time(now)), SUMMARY_KEY)
     return labels.select(*SUMMARY_KEY, "change_type")
 
 
@@ -95,11 +94,6 @@ def _summary(events: DataFrame, now: datetime | None) -> DataFrame:
     return stamped(daily_summary(events), STAMP, run_time(now))
 
 
-def _dates_of(events: DataFrame) -> list[str | None]:
-    dates = events.select(F.to_date("event_time").alias("day")).distinct()
-    return [day for (day,) in dates.selectExpr("string(day)").collect()]
-
-
 def _replace_dates(
     writer: TableWriter,
     summary: DataFrame,

@@ -16,11 +16,12 @@ from cupel.functions.periods import run_time
 from cupel.lakehouse import Lakehouse
 from cupel.operators.dedup import latest_per_key
 from cupel.operators.enrich import stamped, with_date
+from cupel.operators.skew import join_lookup
 from cupel.operators.validation import invalid_rows, valid_rows
 from cupel.plans.silver import SilverRules, store_deliveries
 from cupel.scratch import materialize
 from cupel.sinks.table import Table
-from cupel.sinks.upsert import replace_keys
+from cupel.sinks.upsert import insert
 from cupel.sources.json_lines import infer_fields, record_columns
 from cupel.sources.tables import new_loads
 
@@ -96,10 +97,9 @@ def replay(lake: Lakehouse, *, now: datetime | None = None) -> DataFrame:
         added = materialize(latest.join(lake.silver.read(), "event_id", "left_anti"))
         if not added.isEmpty():
             rows = with_date(added.drop("time_form"))
-            rows = stamped(rows, "_silver_processed_at", run_time(now))
-            replace_keys(silver_writer, rows.limit(0), rows, ["event_id"], places=rows)
+            insert(silver_writer, stamped(rows, "_silver_processed_at", run_time(now)))
 
-            left_over = held.filter(repairable).join(added, "event_id", "left_anti")
+            left_over = join_lookup(held.filter(repairable), added, ["event_id"], "left_anti")
             quarantine_writer.replace(held.filter(~repairable).unionByName(left_over))
     return added
 

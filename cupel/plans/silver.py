@@ -19,9 +19,9 @@ from cupel.operators.enrich import cast_columns, stamped, with_date
 from cupel.operators.validation import report_quality, valid_rows
 from cupel.plans.upstream import is_missing
 from cupel.plans.withdrawals import is_withdrawn, withdraw
-from cupel.scratch import materialize
-from cupel.sinks.table import Positions, TableWriter
-from cupel.sinks.upsert import merge, replace_keys
+from cupel.scratch import materialize, scratch_folder
+from cupel.sinks.upsert import exchange_rows, merge, partitions_with_keys
+from cupel.sinks.writer import Positions, TableWriter
 from cupel.sources.tables import everything, new_loads
 
 log = logging.getLogger(__name__)
@@ -134,23 +134,25 @@ def roll_back(
     deleted. Bronze keeps the rows, but no later merge or rebuild uses them. Returns those events
     with their ``outcome``, their ``withdrawn_ingested_at`` and the restored row, if any.
     """
-    with lake.silver.writer() as writer:
+    key = ["event_id"]
+    with lake.silver.writer() as writer, scratch_folder(lake.spark) as scratch:
         withdraw(lake, start, end)
         withdrawn = is_withdrawn(lake)
-        affected = (
-            lake.silver.read()
-            .filter(withdrawn)
-            .selectExpr("event_id", "_ingested_at AS withdrawn_ingested_at", "date AS _old_date")
-        )
-        remaining = cast_columns(lake.bronze.read(), rules.types).filter(~withdrawn)
-        restored = _winners(remaining.join(affected, "event_id", "left_semi"), rules, run_time(now))
+        affected = lake.silver.read().filter(withdrawn).select(*key, "_ingested_at", "date")
+        affected = materialize(affected, scratch)
+
+        dates = partitions_with_keys(lake.bronze, affected, key, repeats_keys=True)
+        remaining = cast_columns(lake.bronze.read_partitions(dates), rules.types).filter(~withdrawn)
+        # Spark moves this join ahead of the deduplication if the affected ids are few enough to
+        # broadcast. Otherwise it comes after, when even a stuck id is down to one row.
+        restored = _winners(remaining, rules, run_time(now)).join(affected, key, "left_semi")
+        losses = affected.selectExpr(*key, "_ingested_at AS withdrawn_ingested_at")
         outcome = F.when(F.col("_silver_processed_at").isNull(), "deleted").otherwise("restored")
-        changes = materialize(affected.join(restored, "event_id", "left"))
+        changes = materialize(losses.join(restored, key, "left").withColumn("outcome", outcome))
 
-        incoming = changes.filter(outcome == "restored").select(*map(quoted, restored.columns))
-        places = incoming.select("date").union(changes.select("_old_date"))
-        replace_keys(writer, changes, incoming, ["event_id"], places)
-    return changes.drop("_old_date").withColumn("outcome", outcome)
+        incoming = changes.filter("outcome = 'restored'").select(*map(quoted, restored.columns))
+        exchange_rows(writer, affected, incoming, key)
+    return changes
 
 
 def _winners(deliveries: DataFrame, rules: SilverRules, processed_at: datetime) -> DataFrame:

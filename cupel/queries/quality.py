@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.audits import constraints, deliveries
-from cupel.events import DELIVERY_COLUMNS, EVENT_COLUMNS, EVENT_TYPES
+from cupel.events import DELIVERY_COLUMNS, EVENT_COLUMNS, EVENT_TYPES, LOAD_ID
 from cupel.operators.enrich import cast_columns
 from cupel.operators.validation import is_valid
 from cupel.plans import quarantine, records
 from cupel.queries import sql_parts as sql
 from cupel.queries.workspace import new_lakehouse, over_bronze
-from cupel.sinks.table import LOAD_ID
 from cupel.sources.tables import read_export
 
 

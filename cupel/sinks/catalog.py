@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from cupel.functions.columns import quoted, sql_text
 
+# The table property that says up to which write the catalog knows a table's columns and partitions.
+_WRITE_NUMBER = "cupel.write"
+
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database unless it exists."""
@@ -30,6 +33,25 @@ def declare_table(
         spark.catalog.recoverPartitions(name)
 
 
+def link_table(spark: SparkSession, name: str, location: str) -> None:
+    """Declare an external table with the columns and partitions that its files turn out to have."""
+    spark.catalog.createTable(name, path=location, source="parquet")
+    if "PARTITIONED BY" in spark.sql(f"SHOW CREATE TABLE {name}").collect()[0][0]:
+        spark.catalog.recoverPartitions(name)
+
+
+def write_number(spark: SparkSession, name: str) -> int:
+    """The last write of a table that the catalog knows of; 0 if it knows none."""
+    if not spark.catalog.tableExists(name):
+        return 0
+    return int(dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_WRITE_NUMBER, 0))
+
+
+def set_write_number(spark: SparkSession, name: str, number: int) -> None:
+    """Note that the catalog has been told all about a table's writes up to ``number``."""
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_WRITE_NUMBER}' = '{number}')")
+
+
 def add_partitions(
     spark: SparkSession,
     name: str,
@@ -49,6 +71,8 @@ def drop_partition(spark: SparkSession, name: str, column: str, value: str | Non
     It is overwritten with no rows first, or the next declaration would bring the old ones back.
     """
     spec = _partition_spec([column], [value])
+    if not spark.sql(f"SHOW PARTITIONS {name} {spec}").collect():
+        return
     nothing = ", ".join("NULL" for other in spark.table(name).columns if other != column)
     spark.sql(f"INSERT OVERWRITE TABLE {name} {spec} SELECT {nothing} WHERE false")
     spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")

@@ -20,9 +20,9 @@ class Written:
     partitions: list[list[str | None]]
 
     @property
-    def leading_values(self) -> list[str | None]:
-        """The distinct values of the first partition column."""
-        return list(dict.fromkeys(values[0] for values in self.partitions if values))
+    def leading_values(self) -> set[str | None]:
+        """The values of the first partition column; ``None`` stands in if there is no such."""
+        return {values[0] if values else None for values in self.partitions}
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -58,6 +58,6 @@ def write_files(
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", mode)
     # Many small partitions cost by the file, not by the byte, so they must not share one task.
     spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
-    with overridden(rows.sparkSession, spread if partition_by else {}):
+    with overridden(rows.sparkSession, spread if partition_by and in_folders else {}):
         writer.parquet(path, partitionBy=list(partition_by) if in_folders else [])
     return Written(**seen.get)

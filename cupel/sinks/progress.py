@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
+from pyspark.sql import types as T
+
 from cupel.folders import Folder
 
 
@@ -32,45 +34,55 @@ class Write:
     whole_table: bool = False
     staged_at: str | None = None
 
+    @property
+    def columns(self) -> T.StructType:
+        """The schema as Spark's type."""
+        return T.StructType.fromDDL(self.schema) if self.schema else T.StructType()
+
 
 class ProgressLog:
     """A folder with one small JSON file per write, which ``spark.read.json`` can query too."""
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
-        self._finished: dict[str, Write] = {}
+        self._latest: Write | None = None
 
     def latest(self) -> Write:
-        """The last finished write; number 0 if there has been none."""
-        name = self._folder.last("write-*.json")
-        return self._read_finished(name) if name else Write()
+        """The last finished write; number 0 if there has been none.
+
+        The folder is listed once. From then on it is enough to look for the next number.
+        """
+        if self._latest is None:
+            name = self._folder.last("write-*.json")
+            self._latest = self._read(name) if name else Write()
+        while self._folder.has(name := _file_name(self._latest.number + 1, "json")):
+            self._latest = self._read(name)
+        return self._latest
 
     def after(self, number: int) -> list[Write]:
         """The finished writes that followed write ``number``, oldest first."""
         numbers = range(number + 1, self.latest().number + 1)
-        return [self._read_finished(_file_name(later, "json")) for later in numbers]
+        return [self._read(_file_name(later, "json")) for later in numbers]
 
     def unfinished(self) -> Write | None:
         """The write that a failed run began and did not finish, if there is one."""
         name = _file_name(self.latest().number + 1, "begun")
-        return Write(**json.loads(self._folder.read(name))) if self._folder.has(name) else None
+        return self._read(name) if self._folder.has(name) else None
 
     def begin(self, write: Write) -> None:
-        """Note a write before it touches the table, so that a later run can finish it."""
+        """Note a staged write before it touches the table, so that a later run can finish it."""
         self._folder.write(_file_name(write.number, "begun"), json.dumps(asdict(write)))
 
-    def finish(self, write: Write) -> None:
-        """Mark a begun write as finished."""
-        self._folder.rename(_file_name(write.number, "begun"), _file_name(write.number, "json"))
-
     def record(self, write: Write) -> None:
-        """Note a finished write that put no stored row at risk, and so needed no ``begin``."""
-        self._folder.write(_file_name(write.number, "json"), json.dumps(asdict(write)))
-
-    def _read_finished(self, name: str) -> Write:
-        if name not in self._finished:
-            self._finished = {name: Write(**json.loads(self._folder.read(name)))}
-        return self._finished[name]
+        """Note that a write has finished."""
+        finished = _file_name(write.number, "json")
+        if write.staged_at:
+            self._folder.rename(_file_name(write.number, "begun"), finished)
+        else:
+            self._folder.write(finished, json.dumps(asdict(write)))
+
+    def _read(self, name: str) -> Write:
+        return Write(**json.loads(self._folder.read(name)))
 
 
 def _file_name(number: int, ending: str) -> str:

@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-import dataclasses
-import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.errors import IncompatibleSchemaError, ReadOnlyTableError
+from cupel.errors import ReadOnlyTableError
 from cupel.folders import Folder
 from cupel.functions.columns import quoted, sql_text
-from cupel.session import overridden
 from cupel.sinks import catalog
-from cupel.sinks.evolution import conform, widen
-from cupel.sinks.files import clustered, write_files
 from cupel.sinks.lock import exclusive
 from cupel.sinks.progress import ProgressLog, Write
-
-log = logging.getLogger(__name__)
-
-LOAD_ID = "load_id"
-
-Positions = Mapping[str, int]
+from cupel.sinks.writer import TableWriter
 
 
 class Table:
-    """An ordinary Hive-layout Parquet table, with a progress log in a folder beside it."""
+    """An ordinary Hive-layout Parquet table, with its jobs' progress in a folder beside it.
+
+    A partition is known by the text of its leading partition column. An unpartitioned table
+    counts as the single partition ``None``.
+    """
 
     def __init__(self, spark: SparkSession, database: str, home: str, table: str) -> None:
         self.spark = spark
@@ -56,8 +50,10 @@ class Table:
         return rows.selectExpr(*map(quoted, self.schema.names))
 
     def read_partitions(self, values: Iterable[str | None]) -> DataFrame:
-        """The rows whose leading partition column has one of the values, given as text."""
+        """The rows of the given partitions; no file of another one is opened."""
         rows, values = self.read(), set(values)
+        if not self.partition_by:
+            return rows.filter(F.lit(None in values))
         name = self.partition_by[0]
         kind = rows.schema[name].dataType.simpleString()
         literals = ", ".join(f"CAST({sql_text(value)} AS {kind})" for value in values - {None})
@@ -69,14 +65,23 @@ class Table:
     @property
     def schema(self) -> T.StructType:
         """The columns as the last write left them; none before the first."""
-        ddl = self.progress.latest().schema
-        return T.StructType.fromDDL(ddl) if ddl else T.StructType()
+        return self.progress.latest().columns
 
     @property
     def partition_by(self) -> list[str]:
         """The partition columns."""
         return self.progress.latest().partition_by
 
+    @property
+    def partition_value(self) -> Column:
+        """The partition that a row belongs to."""
+        value = F.col(quoted(self.partition_by[0])) if self.partition_by else F.lit(None)
+        return value.cast("string")
+
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+        """The partitions that some rows belong to; one value per partition is fetched."""
+        return {value for (value,) in rows.select(self.partition_value).distinct().collect()}
+
     def position(self, source: str) -> int:
         """How far finished writes have read ``source``; 0 before the first."""
         return self.progress.latest().positions.get(source, 0)
@@ -84,11 +89,11 @@ class Table:
     def link(self, path: str) -> None:
         """Give the table's name to existing Parquet files, which jobs then read but never write."""
         catalog.create_database(self.spark, self.database, self.home)
-        self.spark.catalog.createTable(self.name, path=path, source="parquet")
+        catalog.link_table(self.spark, self.name, path)
 
     def at_rest(self) -> AbstractContextManager[None]:
         """Wait until no run is writing the table, and keep it that way for the block."""
-        return exclusive(self.state)
+        return exclusive(Folder(self.spark, f"{self.state_path}/claims"))
 
     @contextmanager
     def writer(self) -> Iterator[TableWriter]:
@@ -109,148 +114,16 @@ class Table:
             catalog.declare_table(
                 self.spark, self.name, self.location, write.schema, write.partition_by
             )
+        catalog.set_write_number(self.spark, self.name, write.number)
         self._in_catalog = write
 
     def _catch_up(self) -> None:
-        # Another process may have written since, and a session's own catalog starts out empty.
+        # Another process may have written since. A shared metastore knows of that already, but a
+        # session's own catalog does not, and even starts out empty.
         latest = self.progress.latest()
-        if latest.number > self._in_catalog.number:
+        if latest.number == self._in_catalog.number:
+            return
+        if catalog.write_number(self.spark, self.name) < latest.number:
             self.announce(latest)
-
-
-class TableWriter:
-    """The ways to write a table; get one from ``Table.writer``.
-
-    Plain Parquet has no transactions. So a write that replaces stored rows first computes all
-    the new ones into a staging folder and only then copies them in. If the computation fails,
-    the table is untouched; if the copy fails, the next writer repeats it. Readers that run
-    during the copy may see some partitions old and others new.
-
-    Each method returns the number of rows written. Its ``positions`` say how far the inputs have
-    been read, and are recorded only once the rows are stored.
-    """
-
-    def __init__(self, table: Table) -> None:
-        self.table = table
-
-    def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), positions: Positions | None = None
-    ) -> int:
-        """Create the table, or replace its rows, columns and partitioning.
-
-        Unpartitioned rows are stored as they are distributed and sorted.
-        """
-        write = self._next(
-            positions, schema=_ddl(rows.schema), partition_by=list(partition_by), whole_table=True
-        )
-        rows = clustered(rows, partition_by)
-        if write.number > 1:
-            return self._stage_and_copy(rows, write)
-        written = write_files(rows, self.table.location, partition_by)
-        write = dataclasses.replace(write, partitions=written.leading_values)
-        self.table.progress.record(write)
-        self.table.announce(write)
-        return self._logged(written.rows)
-
-    def replace_partitions(
-        self, rows: DataFrame, values: Iterable[str | None], positions: Positions | None = None
-    ) -> int:
-        """Make ``rows`` the whole content of the named partitions, and touch no other file.
-
-        The rows must lie in those partitions. A partition that gets none is dropped.
-        """
-        values, partition_by = list(values), self.table.partition_by
-        if len(partition_by) != 1:
-            raise IncompatibleSchemaError(f"{self.table.name} needs exactly one partition column")
-        if not values:
-            return self.advance(positions)
-        schema = widen(self.table.schema, rows.schema)
-        write = self._next(positions, schema=_ddl(schema), partitions=values)
-        return self._stage_and_copy(clustered(conform(rows, schema), partition_by), write)
-
-    def append(
-        self,
-        rows: DataFrame,
-        load_id: str,
-        partition_by: Sequence[str] = (),
-        positions: Positions | None = None,
-    ) -> int:
-        """Add a load of rows, along with any fields that the table does not have yet.
-
-        Each load has its own subfolder in every partition. So repeating a failed load overwrites
-        its own leftovers instead of storing rows twice, and later stages can read just the new
-        loads. ``partition_by`` applies if this load creates the table.
-        """
-        latest = self.table.progress.latest()
-        partition_by = latest.partition_by if latest.number else [*partition_by, LOAD_ID]
-        if LOAD_ID not in partition_by:
-            raise IncompatibleSchemaError(f"{self.table.name} is not laid out for appending")
-        rows = rows.withColumn(LOAD_ID, F.lit(load_id))
-        schema = widen(self.table.schema, rows.schema)
-        rows = clustered(conform(rows, schema), partition_by[:-1])
-        written = write_files(rows, self.table.location, partition_by, keep_other_partitions=True)
-        write = self._next(
-            positions,
-            schema=_ddl(schema),
-            partition_by=partition_by,
-            load_id=load_id,
-            partitions=written.leading_values,
-        )
-        self.table.progress.record(write)
-        self.table.announce(write, written.partitions)
-        return self._logged(written.rows)
-
-    def advance(self, positions: Positions | None) -> int:
-        """Record that inputs have been read which changed nothing in the table."""
-        write = self._next(positions, partitions=[])
-        if write.positions != self.table.progress.latest().positions:
-            self.table.progress.record(write)
-            self.table.announce(write, [])
-        return 0
-
-    def recover(self) -> None:
-        """Repeat the copy of a write that a failed run left unfinished."""
-        if write := self.table.progress.unfinished():
-            log.warning("finishing interrupted write %d of %s", write.number, self.table.name)
-            self._copy_in(write)
-
-    def _stage_and_copy(self, rows: DataFrame, write: Write) -> int:
-        with self.table.state.temporary("staged", keep_on_error=True) as name:
-            write = dataclasses.replace(write, staged_at=f"{self.table.state_path}/{name}")
-            staged = write_files(rows, write.staged_at, write.partition_by, in_folders=False)
-            if write.whole_table:
-                write = dataclasses.replace(write, partitions=staged.leading_values)
-            elif strays := set(staged.leading_values) - set(write.partitions):
-                raise ValueError(f"rows lie outside the replaced partitions: {strays}")
-            self.table.progress.begin(write)
-            return self._copy_in(write)
-
-    def _copy_in(self, write: Write) -> int:
-        table, spark = self.table, self.table.spark
-        partial = not write.whole_table
-        # Files that are this costly to open never share a task, so their layout survives the copy.
-        task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
-        with overridden(spark, {"spark.sql.files.openCostInBytes": task_bytes}):
-            staged = spark.read.schema(write.schema).parquet(write.staged_at)
-            written = write_files(
-                staged, table.location, write.partition_by, keep_other_partitions=partial
-            )
-        table.announce(write, written.partitions if partial else None)
-        for emptied in set(write.partitions) - set(written.leading_values):
-            catalog.drop_partition(spark, table.name, write.partition_by[0], emptied)
-        table.progress.finish(write)
-        return self._logged(written.rows)
-
-    def _next(self, positions: Positions | None, **changes) -> Write:
-        latest = self.table.progress.latest()
-        reached = {**latest.positions, **(positions or {})}
-        following = Write(latest.number + 1, latest.schema, latest.partition_by, reached)
-        return dataclasses.replace(following, **changes)
-
-    def _logged(self, rows: int) -> int:
-        log.info("wrote %d rows to %s", rows, self.table.name)
-        return rows
-
-
-def _ddl(schema: T.StructType) -> str:
-    return schema.toNullable().toDDL()
+        self.spark.catalog.refreshTable(self.name)
+        self._in_catalog = latest

@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.errors import DuplicateKeyError
 from cupel.functions.columns import quoted, require_columns, same_key
-from cupel.scratch import materialize, scratch_folder
-from cupel.sinks.evolution import conform, widen
-from cupel.sinks.table import Positions, Table, TableWriter
+from cupel.sinks.evolution import conform
+from cupel.sinks.table import Table
+from cupel.sinks.writer import Positions, Stage, TableWriter
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +34,14 @@ def upsert(
     """
     require_columns(source, keys)
     table = writer.table
-    with scratch_folder(table.spark) as scratch:
-        source = materialize(source, scratch)
-        count = _count_unique(source, keys)
+    with writer.rewriting(source.schema, partition_by, positions) as stage:
+        source = stage.add(conform(source, stage.schema))
+        count = stage.row_count
+        _require_unique(source, keys)
         if table.exists():
-            source = conform(source, widen(table.schema, source.schema))
-            places = source.select(*table.partition_by).union(_places_of(table, source, keys))
-            replace_keys(writer, source, source, keys, places, positions)
-        else:
-            writer.replace(source, partition_by, positions)
+            if not set(table.partition_by) <= set(keys):
+                stage.partitions |= partitions_with_keys(table, source, keys)
+            _keep_other_rows(table, stage, source, keys)
     log.info("upserted %d source rows into %s on %s", count, table.name, ", ".join(keys))
     return count
 
@@ -68,85 +67,81 @@ def merge(
     table = writer.table
     if not table.exists():
         return writer.replace(source, partition_by, positions)
-    schema = widen(table.schema, source.schema)
-    source = conform(source, schema)
-    rivals, _ = _read_places(table, _places_of(table, source, keys))
-    rivals = conform(rivals, schema).withColumn("_matched", F.lit(True))
-    is_new = F.col("_matched").isNull()
-
-    values = {name: F.col(f"source.{quoted(name)}") for name in schema.names}
-    for name, updated in (update or {}).items():
-        values[name] = F.when(is_new, values[name]).otherwise(updated).alias(name)
-    old_place = F.struct(*[f"stored.{quoted(name)}" for name in table.partition_by], "_matched")
-    matching = same_key("source", "stored", keys, null_keys=null_keys)
-    changes = (
-        source.alias("source")
-        .join(rivals.alias("stored"), matching, "left")
-        .filter(is_new | when_matched)
-        .select(*values.values(), old_place.alias("_was"))
-    )
-
-    with scratch_folder(table.spark) as scratch:
-        changes = materialize(changes, scratch)
-        updates = changes.filter("_was._matched")
-        places = changes.select(*table.partition_by).union(
-            updates.select("_was.*").drop("_matched")
+    with writer.rewriting(source.schema, positions=positions) as stage:
+        source = conform(source, stage.schema)
+        rivals = table.read_partitions(partitions_with_keys(table, source, keys))
+        rivals = conform(rivals, stage.schema).withColumn("_was_in", F.array(table.partition_value))
+        is_new = F.col("_was_in").isNull()
+
+        values = {name: F.col(f"source.{quoted(name)}") for name in stage.schema.names}
+        for name, updated in (update or {}).items():
+            values[name] = F.when(is_new, values[name]).otherwise(updated).alias(name)
+        matching = same_key("source", "stored", keys, null_keys=null_keys)
+        updated_rows = Observation()
+        changes = stage.add(
+            source.alias("source")
+            .join(rivals.alias("stored"), matching, "left")
+            .filter(is_new | when_matched)
+            .select(*values.values(), "_was_in")
+            .observe(updated_rows, F.collect_set("_was_in").alias("were_in"))
         )
-        replace_keys(writer, updates, changes.drop("_was"), keys, places, positions)
-        return changes.count()
+        count = stage.row_count
+        stage.partitions |= {value for (value,) in updated_rows.get["were_in"]}
+        _keep_other_rows(table, stage, changes.filter(~is_new), keys)
+    return count
 
 
-def replace_keys(
-    writer: TableWriter,
-    outgoing: DataFrame,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    places: DataFrame,
-    positions: Positions | None = None,
+def insert(writer: TableWriter, rows: DataFrame) -> None:
+    """Add rows whose keys are known to be new."""
+    with writer.rewriting(rows.schema) as stage:
+        stage.add(conform(rows, stage.schema))
+        if stage.partitions:
+            stage.add(conform(writer.table.read_partitions(stage.partitions), stage.schema))
+
+
+def exchange_rows(
+    writer: TableWriter, outgoing: DataFrame, incoming: DataFrame, keys: Sequence[str]
 ) -> None:
-    """Delete the stored rows whose key is in ``outgoing`` and add ``incoming``, in one write.
+    """Delete some stored rows and add others, in one write.
 
-    ``places`` holds the partition value of every row that goes or comes. Pass materialized
-    rows: their size is then known, so Spark broadcasts few keys and shuffles many.
+    ``outgoing`` has the key and the partition column of each row to be deleted.
     """
-    stored, partitions = _read_places(writer.table, places)
-    leaving = outgoing.select(*map(quoted, keys)).alias("leaving")
-    staying = stored.alias("stored").join(leaving, same_key("stored", "leaving", keys), "left_anti")
-    schema = widen(stored.schema, incoming.schema)
-    rows = conform(staying, schema).unionByName(conform(incoming, schema))
-    if partitions is not None:
-        writer.replace_partitions(rows, partitions, positions)
-    elif outgoing.isEmpty() and incoming.isEmpty():
-        writer.advance(positions)
-    else:
-        writer.replace(rows, positions=positions)
-
-
-def _places_of(table: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The partition values under which the table may hold a key of the source.
+    with writer.rewriting(incoming.schema) as stage:
+        stage.add(conform(incoming, stage.schema))
+        stage.partitions |= writer.table.partitions_of(outgoing)
+        _keep_other_rows(writer.table, stage, outgoing, keys)
+
+
+def partitions_with_keys(
+    table: Table, wanted: DataFrame, keys: Sequence[str], *, repeats_keys: bool = False
+) -> set[str | None]:
+    """The partitions in which the table may hold a key of ``wanted``.
 
     Unless the partition column is part of the key, a stored row can be anywhere. The search
-    reads only the key columns and shuffles only their hashes; a collision merely adds a place.
+    reads only the key columns and shuffles only their hashes; a collision merely adds a
+    partition. Say if the table ``repeats_keys``, so that a hot key is reduced before the join.
     """
-    if set(table.partition_by) <= set(keys):
-        return source.select(*table.partition_by)
+    if not table.partition_by:
+        return {None}
+    if table.partition_by[0] in keys:
+        return table.partitions_of(wanted)
     digest = F.xxhash64(*map(quoted, keys)).alias("_digest")
-    stored = table.read().select(digest, *table.partition_by)
-    return stored.join(source.select(digest), "_digest", "left_semi").drop("_digest")
+    stored = table.read().select(digest, quoted(table.partition_by[0]))
+    if repeats_keys:
+        stored = stored.distinct()
+    return table.partitions_of(stored.join(wanted.select(digest), "_digest", "left_semi"))
 
 
-def _read_places(table: Table, places: DataFrame) -> tuple[DataFrame, list[str | None] | None]:
-    """The rows and the list of the partitions in ``places``; one value per partition is fetched."""
-    if not table.partition_by:
-        return table.read(), None
-    distinct = places.select(table.partition_by[0]).distinct().toDF("value")
-    partitions = [value for (value,) in distinct.selectExpr("string(value)").collect()]
-    return table.read_partitions(partitions), partitions
+def _keep_other_rows(table: Table, stage: Stage, leaving: DataFrame, keys: Sequence[str]) -> None:
+    """Stage those stored rows of the partitions to be replaced whose key is not ``leaving``."""
+    if stage.partitions:
+        stored = table.read_partitions(stage.partitions).alias("stored")
+        leaving = leaving.select(*map(quoted, keys)).alias("leaving")
+        staying = stored.join(leaving, same_key("stored", "leaving", keys), "left_anti")
+        stage.add(conform(staying, stage.schema))
 
 
-def _count_unique(source: DataFrame, keys: Sequence[str]) -> int:
-    per_key = source.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_copies"))
-    count, repeated = per_key.agg(F.count("*"), F.count_if(F.col("_copies") > 1)).first()
-    if repeated:
-        raise DuplicateKeyError(f"the source repeats {repeated} keys of ({', '.join(keys)})")
-    return count
+def _require_unique(source: DataFrame, keys: Sequence[str]) -> None:
+    per_key = source.groupBy(*map(quoted, keys)).agg(F.count("*").alias("copies"))
+    if repeated := per_key.filter("copies > 1").first():
+        raise DuplicateKeyError(f"the source repeats keys, such as {repeated.asDict()}")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.functions.columns import quoted
+from cupel.functions.columns import computed_once, quoted
 from cupel.functions.conversion import parse_text
 from cupel.sources.naming import column_names
 
@@ -31,9 +31,7 @@ def with_record(lines: DataFrame) -> DataFrame:
     pair = F.try_parse_json(F.when(F.col("raw_line").rlike(r"^\s*\{"), wrapped))
     complete = F.try_variant_get("_pair", "$[1]", "string") == _END_MARK
     record = F.when(complete, F.try_variant_get("_pair", "$[0]", "variant"))
-    # Without the generator, each filter on a field would be pushed down with a parse of its own.
-    parsed = lines.withColumn("_pair", F.explode(F.array(pair)))
-    return parsed.withColumn("record", record).drop("_pair")
+    return lines.withColumn("_pair", pair).withColumn("record", computed_once(record)).drop("_pair")
 
 
 def infer_fields(lines: DataFrame, stored: T.StructType | None = None) -> T.StructType:

@@ -8,9 +8,8 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.events import AUDIT_COLUMNS
+from cupel.events import AUDIT_COLUMNS, LOAD_ID
 from cupel.folders import Folder
-from cupel.sinks.table import LOAD_ID
 
 # The columns that the layers add. A raw field of such a name is stored as ``raw_<name>``.
 RESERVED = frozenset({*AUDIT_COLUMNS, "_silver_processed_at", "date", LOAD_ID})

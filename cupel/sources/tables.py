@@ -8,9 +8,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.events import LOAD_ID
 from cupel.functions.periods import in_utc, instant
 from cupel.session import configure
-from cupel.sinks.table import LOAD_ID, Table, TableWriter
+from cupel.sinks.table import Table
+from cupel.sinks.writer import TableWriter
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.sinks.table import Table, TableWriter
+from cupel.sinks.table import Table
+from cupel.sinks.writer import TableWriter
 
 
 def start_writing(

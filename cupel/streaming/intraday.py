@@ -16,8 +16,9 @@ from cupel.lakehouse import Lakehouse
 from cupel.operators.enrich import with_date
 from cupel.operators.revenue import is_revenue
 from cupel.operators.running import trailing_distinct
-from cupel.sinks.table import Table, TableWriter
+from cupel.sinks.table import Table
 from cupel.sinks.upsert import upsert
+from cupel.sinks.writer import TableWriter
 from cupel.sources.tables import changed_partitions
 from cupel.streaming.batches import start_writing
 

@@ -21,7 +21,7 @@ from cupel.lakehouse import Lakehouse
 from cupel.operators.enrich import as_bronze
 from cupel.plans import bronze, gold, marts, silver
 from cupel.plans.silver import DEFAULT_RULES, SilverRules
-from cupel.sinks.table import TableWriter
+from cupel.sinks.writer import TableWriter
 from cupel.sources.json_lines import parse_declared
 from cupel.streaming.batches import start_writing
 

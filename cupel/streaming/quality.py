@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.functions.conversion import iso_time
 from cupel.functions.numbers import percent_valid
 from cupel.session import overridden
-from cupel.sinks.table import Table, TableWriter
+from cupel.sinks.table import Table
 from cupel.sinks.upsert import upsert
+from cupel.sinks.writer import TableWriter
 from cupel.streaming.batches import start_writing
 
 # The state is a few counters per window, and rows are counted before they are shuffled.
