@@ -1,8 +1,9 @@
 """Refine raw event files into Bronze, Silver and Gold tables and a revenue mart, on plain Spark."""
 
+from cupel.config import Config
 from cupel.lakehouse import Lakehouse, TableNames
 from cupel.plans.silver import SilverRules
 from cupel.session import configure, start_session
 from cupel.sources.feed import Feed
 
-__all__ = ["Feed", "Lakehouse", "SilverRules", "TableNames", "configure", "start_session"]
+__all__ = ["Config", "Feed", "Lakehouse", "SilverRules", "TableNames", "configure", "start_session"]

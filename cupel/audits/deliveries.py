@@ -24,11 +24,13 @@ ACCEPTABLE = 4 * 60 * 60
 LATE = 24 * 60 * 60
 
 
-def column_profile(bronze: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
+def column_profile(bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per ingest day and column: its nulls, its exact distinct values and its commonest one's rows.
 
-    One grouping set per column counts all their values in a single scan, each in its own type.
+    The columns default to those of ``PROFILED_COLUMNS`` that the feed has. One grouping set per
+    column counts all their values in a single scan, each in its own type.
     """
+    columns = columns or [name for name in PROFILED_COLUMNS if name in bronze.columns]
     values = [F.col(quoted(name)) for name in columns]
     which = F.coalesce(*[F.when(F.grouping(quoted(name)) == 0, name) for name in columns])
     has_value = F.greatest(F.lit(False), *[value.isNotNull() for value in values])
@@ -134,6 +136,25 @@ def freshness(bronze: DataFrame) -> DataFrame:
     )
 
 
+def completeness(bronze: DataFrame) -> DataFrame:
+    """Per event date and days since, the events first seen then and the share known by then.
+
+    This shows how long a Gold date keeps changing, and so when it is safe to close. An event
+    that arrives before its own date counts as on time.
+    """
+    day = F.to_date("event_time")
+    days_late = F.greatest(F.datediff("_ingested_at", day), F.lit(0))
+    same_date = Window.partitionBy("event_date")
+    so_far = F.sum("event_count").over(same_date.orderBy("days_late"))
+    return (
+        first_arrivals(bronze)
+        .groupBy(day.alias("event_date"), days_late.alias("days_late"))
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("events_so_far", so_far)
+        .withColumn("completeness", F.col("events_so_far") / F.sum("event_count").over(same_date))
+    )
+
+
 def feed_overlap(bronze: DataFrame) -> DataFrame:
     """Per feed and date, its rows and event ids, and how many ids another feed also has."""
     feed = F.substring_index(LOAD_ID, "-", 1).alias("feed")

@@ -5,6 +5,10 @@ class CupelError(Exception):
     """Base class of the library's errors."""
 
 
+class ConfigError(CupelError):
+    """The configuration file or the arguments do not describe a job that can run."""
+
+
 class MissingColumnError(CupelError):
     """The input lacks a column that the job needs."""
 

@@ -20,7 +20,6 @@ from cupel.operators.summary import SUMMARY_KEY, SUMMARY_METRICS, daily_summary
 from cupel.plans.upstream import is_missing
 from cupel.scratch import materialize
 from cupel.sinks.upsert import upsert
-from cupel.sinks.writer import Positions, TableWriter
 from cupel.sources.tables import between, changed_partitions, everything
 
 PARTITION_BY = ("event_date",)
@@ -47,8 +46,7 @@ def refresh(lake: Lakehouse, *, now: datetime | None = None) -> int:
         changed = changed_partitions(lake.silver, lake.gold)
         if changed is None:
             return 0
-        dates = changed.partitions or []
-        return _replace_dates(writer, _summary(changed.rows, now), dates, changed.positions)
+        return changed.store_by(writer, _summary(changed.rows, now), "event_date")
 
 
 def backfill(lake: Lakehouse, first: date, last: date, *, now: datetime | None = None) -> int:
@@ -62,7 +60,7 @@ def backfill(lake: Lakehouse, first: date, last: date, *, now: datetime | None =
     with lake.gold.writer() as writer:
         events = between(lake.silver.read(), start, start + timedelta(days))
         dates = [str(first + timedelta(offset)) for offset in range(days)]
-        return _replace_dates(writer, _summary(events, now), dates)
+        return writer.replace_partitions(_summary(events, now), "event_date", dates)
 
 
 def rebuild(lake: Lakehouse, *, now: datetime | None = None) -> int:
@@ -77,29 +75,19 @@ def rebuild(lake: Lakehouse, *, now: datetime | None = None) -> int:
 def upsert_changed(
     lake: Lakehouse, events: DataFrame | None = None, *, now: datetime | None = None
 ) -> DataFrame:
-    """Upsert into the existing Gold only those summary rows whose figures are new or different.
+    """Upsert into Gold only those summary rows whose figures are new or different.
 
     Other rows keep their stamp, and dates without a change keep their files. ``events`` default
     to Silver. Returns the ``change_type`` of every key.
     """
     summary = daily_summary(lake.silver.read() if events is None else events)
     with lake.gold.writer() as writer:
-        labels = materialize(label_changes(summary, lake.gold.read(), SUMMARY_KEY, SUMMARY_METRICS))
+        stored = lake.gold.read() if lake.gold.exists() else summary.limit(0)
+        labels = materialize(label_changes(summary, stored, SUMMARY_KEY, SUMMARY_METRICS))
         differing = labels.filter(F.col("change_type").isin("insert", "update")).drop("change_type")
-        upsert(writer, stamped(differing, STAMP, run_time(now)), SUMMARY_KEY)
+        upsert(writer, stamped(differing, STAMP, run_time(now)), SUMMARY_KEY, PARTITION_BY)
     return labels.select(*SUMMARY_KEY, "change_type")
 
 
 def _summary(events: DataFrame, now: datetime | None) -> DataFrame:
     return stamped(daily_summary(events), STAMP, run_time(now))
-
-
-def _replace_dates(
-    writer: TableWriter,
-    summary: DataFrame,
-    dates: list[str | None],
-    positions: Positions | None = None,
-) -> int:
-    if writer.table.exists():
-        return writer.replace_partitions(summary, dates, positions)
-    return writer.replace(summary, PARTITION_BY, positions)

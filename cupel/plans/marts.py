@@ -14,14 +14,18 @@ from cupel.plans.upstream import is_missing
 from cupel.sinks.table import Table
 
 
-def create_staging_view(lake: Lakehouse, start_date: date = START_DATE) -> str:
-    """Show Gold from ``start_date`` on as a view that holds no rows itself; returns its name."""
-    query = f"""
+def staging_query(lake: Lakehouse, start_date: date = START_DATE) -> str:
+    """The SQL that shows Gold from ``start_date`` on, with its audit column renamed."""
+    return f"""
         SELECT {", ".join((*SUMMARY_KEY, *SUMMARY_METRICS))}, {STAMP} AS dbt_loaded_at
-        FROM {lake.gold.name}
+        FROM {lake.gold.sql_name()}
         WHERE event_date >= DATE '{start_date.isoformat()}'
     """
-    return lake.create_view("staging", lake.names.staging, query)
+
+
+def create_staging_view(lake: Lakehouse, start_date: date = START_DATE) -> str:
+    """Create or replace the view over Gold, which holds no rows itself; returns its name."""
+    return lake.create_view("staging", lake.names.staging, staging_query(lake, start_date))
 
 
 def build_revenue_mart(lake: Lakehouse, start_date: date = START_DATE) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -48,7 +49,7 @@ def split_raw_lines(lake: Lakehouse, lines: DataFrame) -> Split:
     return split
 
 
-def split_invalid_rows(lake: Lakehouse, required: tuple[str, ...] = REQUIRED_COLUMNS) -> Split:
+def split_invalid_rows(lake: Lakehouse, required: Sequence[str] = REQUIRED_COLUMNS) -> Split:
     """Sort Bronze's new rows into those with all required fields and a quarantine of the rest.
 
     Both tables remember which loads they hold, so a rerun adds nothing twice.
@@ -61,12 +62,16 @@ def split_invalid_rows(lake: Lakehouse, required: tuple[str, ...] = REQUIRED_COL
     return split
 
 
-def accept_iso_times(lake: Lakehouse, deliveries: DataFrame) -> Split:
-    """Merge deliveries whose time is still text into Silver, and quarantine those it rejects.
+def accept_iso_times(lake: Lakehouse, messages: DataFrame) -> Split:
+    """Merge raw messages, whose time is still text, into Silver and quarantine those it rejects.
 
-    Unlike Bronze, this quarantine keeps the text of the time, which ``replay`` needs. Pass all
-    deliveries so far: they replace the quarantine's rows.
+    ``delivered_at`` and ``source_file`` become the audit columns. Unlike Bronze, this quarantine
+    keeps the text of the time, which ``replay`` needs. Pass all messages so far: they replace
+    the quarantine's rows.
     """
+    deliveries = messages.withColumnsRenamed(
+        {"delivered_at": "_ingested_at", "source_file": "_source_file"}
+    )
     split = Split(lake.silver, _unparsed(lake))
     with lake.silver.writer() as writer:
         store_deliveries(lake, writer, deliveries, rules=SilverRules({"event_time": "timestamp"}))

@@ -1,16 +1,20 @@
-"""Tables that keep a record of the loads: their quality, and the versions of each event."""
+"""Side tables of the layers: quality per run, versions per event and user sketches per day."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from cupel.analytics.sketches import user_sketches
+from cupel.events import REQUIRED_COLUMNS
 from cupel.lakehouse import Lakehouse
 from cupel.operators.history import version_history
 from cupel.operators.validation import emit_quality, quality_records
 from cupel.scratch import materialize, scratch_folder
 from cupel.sinks.table import Table
-from cupel.sources.tables import new_loads
+from cupel.sources.tables import changed_partitions, new_loads
 
 
-def record_quality(lake: Lakehouse) -> Table:
+def record_quality(lake: Lakehouse, required: Sequence[str] = REQUIRED_COLUMNS) -> Table:
     """Append, and log as JSON, the quality record of each ingest run that has none yet."""
     metrics = lake.beside_events("silver", "quality")
     with metrics.writer() as writer, scratch_folder(lake.spark) as scratch:
@@ -19,7 +23,7 @@ def record_quality(lake: Lakehouse) -> Table:
             backlog = new_loads(lake.bronze, metrics)
         if backlog is None:
             return metrics
-        records = quality_records(backlog.rows, lake.names.events, per=["_ingested_at"])
+        records = quality_records(backlog.rows, lake.names.events, required, per=["_ingested_at"])
         if metrics.exists():
             records = records.join(metrics.read(), "_ingested_at", "left_anti")
         records = materialize(records, scratch)
@@ -36,3 +40,12 @@ def record_versions(lake: Lakehouse) -> Table:
     with history.writer() as writer:
         writer.replace(version_history(lake.bronze.read()))
     return history
+
+
+def record_sketches(lake: Lakehouse) -> Table:
+    """Sketch the users of each date and type anew on the dates on which Silver has changed."""
+    sketches = lake.beside_events("gold", "user_sketches")
+    with sketches.writer() as writer:
+        if changed := changed_partitions(lake.silver, sketches):
+            changed.store_by(writer, user_sketches(changed.rows), "event_date")
+    return sketches

@@ -79,6 +79,12 @@ def transform(
         return store_deliveries(lake, writer, backlog.rows, backlog.positions, rules, now=now)
 
 
+def pending_deliveries(lake: Lakehouse) -> DataFrame:
+    """The Bronze rows that the next ``transform`` would read."""
+    backlog = new_loads(lake.bronze, lake.silver)
+    return backlog.rows.filter(~is_withdrawn(lake)) if backlog else lake.bronze.read().limit(0)
+
+
 def rebuild(
     lake: Lakehouse, rules: SilverRules = DEFAULT_RULES, *, now: datetime | None = None
 ) -> SilverCounts:

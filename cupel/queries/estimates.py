@@ -11,16 +11,14 @@ from cupel.analytics.anomalies import metric_anomalies
 from cupel.analytics.forecast import forecast_revenue
 from cupel.analytics.propensity import purchase_propensity
 from cupel.analytics.segments import segment_payers
-from cupel.queries.workspace import new_lakehouse
+from cupel.plans.records import record_sketches
+from cupel.queries.workspace import over_silver
 from cupel.sources.tables import read_export
 
 
 def approx_unique_users_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's users, and estimate longer periods from those alone."""
-    table = new_lakehouse(spark).beside_events("gold", "user_sketches")
-    with table.writer() as writer:
-        writer.replace(sketches.user_sketches(read_export(spark, data_dir, "silver_events")))
-    return sketches.users_by_period(table.read())
+    return sketches.users_by_period(record_sketches(over_silver(spark, data_dir)).read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

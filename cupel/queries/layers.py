@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.audits.accounting import rows_by_stage
 from cupel.events import DELIVERY_COLUMNS, START_DATE
 from cupel.lakehouse import TableNames
 from cupel.operators.dedup import latest_per_key
 from cupel.plans import bronze, gold, marts, medallion, silver
+from cupel.plans.reports import stage_counts
 from cupel.queries import sql_parts as sql
 from cupel.queries.workspace import copy_gold, new_lakehouse, over_bronze, over_gold, over_silver
 from cupel.sources.feed import Feed
@@ -139,9 +139,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers from Bronze and account for every row on the way."""
     lake = over_bronze(spark, data_dir)
     medallion.rebuild(lake)
-    staging = lake.table("staging", lake.names.staging)
-    layers = (lake.bronze, lake.silver, lake.gold, staging, lake.revenue)
-    return rows_by_stage(*(layer.read() for layer in layers))
+    return stage_counts(lake)
 
 
 ROWS_BY_STAGE_SQL = f"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.audits.accounting import contents
+from cupel.audits.storage import partition_sizes
 from cupel.events import DELIVERY_COLUMNS
 from cupel.plans import maintenance
 from cupel.queries import sql_parts as sql
@@ -79,3 +80,10 @@ def zorder_cluster(
     table = new_lakehouse(spark).beside_events("bronze", "clustered")
     maintenance.cluster_table(read_export(spark, data_dir, "bronze_events"), table, columns, files)
     return table.read().selectExpr(*DELIVERY_COLUMNS, "_metadata.file_name AS data_file")
+
+
+def partition_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Bronze by date, and report each partition's rows, files and bytes."""
+    table = new_lakehouse(spark).bronze
+    store_by_date(read_export(spark, data_dir, "bronze_events"), table)
+    return partition_sizes(table.read(), "date")

@@ -43,10 +43,7 @@ INVALID_ROWS_SQL = f"""
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the message feed, then recover the events that only a non-ISO time kept out."""
     lake = new_lakehouse(spark)
-    messages = read_export(spark, data_dir, "raw_events").withColumnsRenamed(
-        {"delivered_at": "_ingested_at", "source_file": "_source_file"}
-    )
-    quarantine.accept_iso_times(lake, messages)
+    quarantine.accept_iso_times(lake, read_export(spark, data_dir, "raw_events"))
     added = quarantine.replay(lake)
     return added.select(*EVENT_COLUMNS, "time_form", F.col("_source_file").alias("source_file"))
 
@@ -188,3 +185,22 @@ FRESHNESS_SQL = f"""
         FROM {_FIRST_ARRIVALS}
     ) GROUP BY ingest_date
 """
+
+
+def event_date_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each event date had reached Bronze after how many days."""
+    return deliveries.completeness(read_export(spark, data_dir, "bronze_events"))
+
+
+COMPLETENESS_SQL = f"""
+    WITH arrivals AS (
+        SELECT {sql.utc_date()} AS event_date,
+            greatest({sql.utc_date("_ingested_at")} - event_date, 0)::INTEGER AS days_late
+        FROM {_FIRST_ARRIVALS}
+    )
+    SELECT event_date, mark AS days_late, count(*) FILTER (days_late = mark) AS event_count,
+        count(*) FILTER (days_late <= mark) AS events_so_far,
+        events_so_far / count(*) AS completeness
+    FROM (SELECT DISTINCT event_date, days_late AS mark FROM arrivals)
+    JOIN arrivals USING (event_date) GROUP BY event_date, mark
+"""

@@ -40,10 +40,10 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def start_session(name: str, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a configured session without a web page; ``options`` are further Spark settings."""
+def start_session(name: str) -> SparkSession:
+    """Start a configured session without a web page, or configure the one that is running."""
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    return configure(builder.config(map=dict(options or {})).getOrCreate())
+    return configure(builder.getOrCreate())
 
 
 @contextmanager

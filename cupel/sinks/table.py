@@ -36,15 +36,18 @@ class Table:
         self.progress = ProgressLog(self.state)
         self._in_catalog = Write()
 
+    def sql_name(self) -> str:
+        """The table's name, after making sure that SQL in this session sees all its writes."""
+        self._catch_up()
+        return self.name
+
     def exists(self) -> bool:
         """Tell whether the table can be read."""
-        self._catch_up()
-        return self.spark.catalog.tableExists(self.name)
+        return self.spark.catalog.tableExists(self.sql_name())
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in the order in which they were written."""
-        self._catch_up()
-        rows = self.spark.table(self.name)
+        rows = self.spark.table(self.sql_name())
         if not self._in_catalog.partition_by:
             return rows
         return rows.selectExpr(*map(quoted, self.schema.names))

@@ -88,15 +88,19 @@ class TableWriter:
     def replace_partitions(
         self,
         rows: DataFrame,
+        column: str,
         emptied: Iterable[str | None] = (),
         positions: Positions | None = None,
     ) -> int:
-        """Make ``rows`` the whole content of their partitions, and return how many they are.
+        """Make ``rows`` the whole content of their partitions by ``column``; returns the rows.
 
         Those of ``emptied`` that get no rows are dropped, and no other file is touched. Nothing
         is staged, so the rows must come from another table, where a rerun can find them again.
         """
-        self._require_partition_columns(1)
+        if not self.table.exists():
+            return self.replace(rows, [column], positions)
+        if self.table.partition_by != [column]:
+            raise IncompatibleSchemaError(f"{self.table.name} is not partitioned by {column} alone")
         schema = widen(self.table.schema, rows.schema)
         write = self._next(schema, positions, partitions=list(emptied))
         return self._store(conform(rows, schema), write)
@@ -133,9 +137,10 @@ class TableWriter:
 
         The table gains any new fields of ``incoming``. ``partition_by`` applies if it is absent.
         """
-        self._require_partition_columns(0, 1)
         exists = self.table.exists()
         layout = self.table.partition_by if exists else [*partition_by]
+        if len(layout) > 1:
+            raise IncompatibleSchemaError(f"{self.table.name} has more than one partition column")
         schema, whole = widen(self.table.schema, incoming), not (exists and layout)
         write = self._next(schema, positions, partition_by=layout, whole_table=whole)
         with self._staging(write) as stage:
@@ -199,10 +204,3 @@ class TableWriter:
         ddl = schema.toNullable().toDDL()
         following = Write(latest.number + 1, ddl, latest.partition_by, reached)
         return dataclasses.replace(following, **changes)
-
-    def _require_partition_columns(self, *counts: int) -> None:
-        if len(self.table.partition_by) not in counts:
-            raise IncompatibleSchemaError(
-                f"cannot rewrite parts of {self.table.name}, "
-                f"which is partitioned by {self.table.partition_by}"
-            )

@@ -1,16 +1,13 @@
-"""The description of a raw feed, in code or in a YAML file."""
+"""The description of a raw feed."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-import yaml
-from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from cupel.events import EVENT_TYPES
-from cupel.folders import Folder
 from cupel.functions.conversion import data_types
 
 FORMATS = ("json", "csv", "parquet")
@@ -49,13 +46,6 @@ class Feed:
         if not self.name.isidentifier():
             raise ValueError(f"feed name {self.name!r} must be letters, digits and underscores")
 
-    @classmethod
-    def from_yaml(cls, spark: SparkSession, path: str, **attributes) -> Feed:
-        """Read the attributes from a YAML file on any file system; keyword arguments win."""
-        folder, _, name = path.rpartition("/")
-        listed = yaml.safe_load(Folder(spark, folder or ".").read(name)) or {}
-        return cls(**{**listed, **attributes})
-
     def pinned_types(self) -> dict[str, T.DataType]:
         """The types that are not inferred, by the field names that the raw files use."""
         usual = {name: kind for name, kind in EVENT_TYPES.items() if name != "event_time"}

@@ -42,6 +42,10 @@ class Backlog:
         whole = derived.withColumn(LOAD_ID, F.lit("whole"))
         return writer.replace(whole, [LOAD_ID], self.positions)
 
+    def store_by(self, writer: TableWriter, derived: DataFrame, column: str) -> int:
+        """Store what a stage derived from changed partitions under the same partition values."""
+        return writer.replace_partitions(derived, column, self.partitions or (), self.positions)
+
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the table that was exported to ``<folder>/<name>.parquet``."""

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.conversion import has_text
+from cupel.scratch import materialize
 from cupel.sources.naming import source_file
 
 
@@ -17,3 +18,30 @@ def read_lines(spark: SparkSession, landing: str, paths: Sequence[str] | None =
     return lines.filter(has_text(F.col("value"))).select(
         F.col("value").alias("raw_line"), source_file(spark, landing).alias("_source_file")
     )
+
+
+def read_archive(spark: SparkSession, landing: str) -> DataFrame:
+    """Every ``raw_line`` below ``landing`` with its ``source_file``, ``line_no`` and arrival.
+
+    A large file is read in several splits. Each numbers its own lines and then adds the lines of
+    the splits before it, so no file has to pass through one task.
+    """
+    split = ["source_file", "split_start"]
+    lines = materialize(
+        spark.read.text(landing, recursiveFileLookup=True).select(
+            source_file(spark, landing).alias("source_file"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_modification_time").alias("delivered_at"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("raw_line"),
+        )
+    )
+    so_far = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+        .select(*split, (so_far - F.col("last")).alias("shift"))
+    )
+    return lines.join(shifts, split).selectExpr(
+        "source_file", "position + shift AS line_no", "delivered_at", "raw_line"
+    )

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.conversion import iso_time
 from cupel.functions.numbers import percent_valid
+from cupel.lakehouse import Lakehouse
 from cupel.session import overridden
 from cupel.sinks.table import Table
 from cupel.sinks.upsert import upsert
@@ -36,14 +37,19 @@ def quality_by_window(messages: DataFrame, length: str = "4 hours") -> DataFrame
     )
 
 
+def monitor_table(lake: Lakehouse) -> Table:
+    """The table that ``monitor_quality`` keeps current."""
+    return lake.beside_events("bronze", "quality")
+
+
 def monitor_quality(
-    messages: DataFrame, metrics: Table, length: str = "4 hours", every: str | None = None
+    lake: Lakehouse, messages: DataFrame, length: str = "4 hours", every: str | None = None
 ) -> StreamingQuery:
-    """Start a query that upserts the windows which each batch has changed into ``metrics``."""
+    """Start a query that upserts the windows which each batch has changed into that table."""
 
     def publish(writer: TableWriter, changed: DataFrame, number: int) -> None:
         upsert(writer, changed, ["window_start"], positions={"stream": number})
 
     with overridden(messages.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
         windows = quality_by_window(messages, length)
-        return start_writing(windows, metrics, "stream", publish, every=every)
+        return start_writing(windows, monitor_table(lake), "stream", publish, every=every)

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import io
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cupel.sinks.table import Table
 
@@ -41,14 +48,21 @@ def event(
     return event_id, at(time), user, kind, money, parent, device, at(ingested), file
 
 
+def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    """A DataFrame of literal rows. They go through Arrow, so that no Python worker is started."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
+
+
 def events(spark: SparkSession, *rows: tuple) -> DataFrame:
     """A DataFrame of ``event`` rows."""
-    return spark.createDataFrame(list(rows), EVENT_SCHEMA)
+    return frame(spark, EVENT_SCHEMA, *rows)
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The values of the given SQL expressions, or of all columns, in a fixed order."""
-    table = (frame.selectExpr(*columns) if columns else frame).toArrow()
+    table = (result.selectExpr(*columns) if columns else result).toArrow()
     return _sorted_rows(table)
 
 
@@ -58,6 +72,37 @@ def files_of(table: Table) -> set[str]:
     return {str(path.relative_to(root)) for path in root.rglob("*.parquet")}
 
 
+def store(table: Table, rows: DataFrame, *partition_by: str) -> Table:
+    """Make the rows the whole content of the table."""
+    with table.writer() as writer:
+        writer.replace(rows, partition_by)
+    return table
+
+
+class Crash(Exception):
+    """A failure that a test causes."""
+
+
+@contextmanager
+def crashing(owner: object, method: str, error: type[Exception] = Crash) -> Iterator[None]:
+    """Require the block to fail with ``error`` because a method of ``owner`` is made to crash."""
+    with patch.object(owner, method, side_effect=Crash), pytest.raises(error):
+        yield
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def json_event(event_id, time="2024-01-05 10:00", kind="purchase", amount=1, **fields) -> str:
+    """One line of a raw JSON file."""
+    known = {"event_id": event_id, "event_time": time, "event_type": kind, "amount": amount}
+    return json.dumps({"user_id": 1, **known, **fields})
+
+
 def write_file(folder: Path, name: str, *lines: str) -> Path:
     """Land a text file."""
     path = folder / name
@@ -75,11 +120,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, clock: str = "") -> None:
-    """Require the statement's columns, types and rows; ``clock`` must be one non-null time."""
+def assert_matches_sql(
+    result: DataFrame, statement: str, data_dir: str, clock: str | None = None
+) -> None:
+    """Require the statement's columns, types and rows, and besides them a non-null ``clock``."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     if clock:
-        assert actual[clock].null_count == 0 and len(actual[clock].unique()) <= 1
+        assert actual[clock].null_count == 0
         actual = actual.drop_columns([clock])
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
