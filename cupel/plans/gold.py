@@ -74,12 +74,14 @@ def rebuild(lake: Lakehouse, *, now: datetime | None = None) -> int:
 
 def upsert_changed(
     lake: Lakehouse, events: DataFrame | None = None, *, now: datetime | None = None
-) -> DataFrame:
+) -> DataFrame | None:
     """Upsert into Gold only those summary rows whose figures are new or different.
 
     Other rows keep their stamp, and dates without a change keep their files. ``events`` default
-    to Silver. Returns the ``change_type`` of every key.
+    to Silver. Returns the ``change_type`` of every key, or nothing if there is no Silver yet.
     """
+    if events is None and is_missing(lake.silver, "the Gold job"):
+        return None
     summary = daily_summary(lake.silver.read() if events is None else events)
     with lake.gold.writer() as writer:
         stored = lake.gold.read() if lake.gold.exists() else summary.limit(0)

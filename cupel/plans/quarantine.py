@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.audits.raw_lines import with_fault
-from cupel.events import DELIVERY_ORDER, EVENT_TYPES, REQUIRED_COLUMNS
+from cupel.events import EVENT_TYPES, REQUIRED_COLUMNS
 from cupel.functions.columns import names_where
 from cupel.functions.conversion import data_types, fallback_times, iso_time
 from cupel.functions.periods import run_time
@@ -26,6 +26,8 @@ from cupel.sinks.upsert import insert
 from cupel.sources.json_lines import infer_fields, record_columns
 from cupel.sources.tables import new_loads
 
+_TEXT_TIMES = SilverRules(types={"event_time": "timestamp"})
+
 
 class Split(NamedTuple):
     """The two tables that together hold a job's input."""
@@ -74,7 +76,7 @@ def accept_iso_times(lake: Lakehouse, messages: DataFrame) -> Split:
     )
     split = Split(lake.silver, _unparsed(lake))
     with lake.silver.writer() as writer:
-        store_deliveries(lake, writer, deliveries, rules=SilverRules({"event_time": "timestamp"}))
+        store_deliveries(lake, writer, deliveries, rules=_TEXT_TIMES)
     rejected = F.col("event_id").isNull() | iso_time(F.col("event_time")).isNull()
     with split.quarantine.writer() as writer:
         writer.replace(deliveries.filter(rejected))
@@ -98,7 +100,7 @@ def replay(lake: Lakehouse, *, now: datetime | None = None) -> DataFrame:
         repaired = held.filter(repairable).withColumns(
             {"event_time": repaired_time, "time_form": form}
         )
-        latest = latest_per_key(repaired, ["event_id"], DELIVERY_ORDER)
+        latest = latest_per_key(repaired, ["event_id"], _TEXT_TIMES.order_in(repaired))
         added = materialize(latest.join(lake.silver.read(), "event_id", "left_anti"))
         if not added.isEmpty():
             rows = with_date(added.drop("time_form"))

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import SparkSession
 
 from cupel.functions.columns import quoted, sql_text
+from cupel.session import overridden
 
 # The table property that says up to which write the catalog knows a table's columns and partitions.
 _WRITE_NUMBER = "cupel.write"
@@ -65,17 +66,24 @@ def add_partitions(
     spark.catalog.refreshTable(name)
 
 
-def drop_partition(spark: SparkSession, name: str, column: str, value: str | None) -> None:
+def drop_partition(
+    spark: SparkSession, name: str, location: str, column: str, value: str | None
+) -> None:
     """Take a partition whose last row has gone out of a table with one partition column.
 
     It is overwritten with no rows first, or the next declaration would bring the old ones back.
     """
     spec = _partition_spec([column], [value])
-    if not spark.sql(f"SHOW PARTITIONS {name} {spec}").collect():
-        return
-    nothing = ", ".join("NULL" for other in spark.table(name).columns if other != column)
-    spark.sql(f"INSERT OVERWRITE TABLE {name} {spec} SELECT {nothing} WHERE false")
-    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+    for (folder,) in spark.sql(f"SHOW PARTITIONS {name} {spec}").collect():
+        if value is None:
+            # Spark cannot name the null partition in an INSERT statement.
+            nothing = spark.createDataFrame([], spark.table(name).schema).drop(column)
+            nothing.write.parquet(f"{location}/{folder}", mode="overwrite")
+        else:
+            nulls = ", ".join("NULL" for other in spark.table(name).columns if other != column)
+            with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+                spark.sql(f"INSERT OVERWRITE TABLE {name} {spec} SELECT {nulls} WHERE false")
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
 
 
 def _partition_spec(columns: Sequence[str], values: Sequence[str | None]) -> str:

@@ -116,13 +116,17 @@ class TableWriter:
 
         Each load has its own subfolder in every partition. So repeating a failed load overwrites
         its own leftovers instead of storing rows twice, and later stages can read just the new
-        loads. ``partition_by`` applies if this load creates the table.
+        loads. No stored file is rewritten, unless the table is not yet partitioned by the columns
+        asked for, as when a feed's first files had no event times.
         """
-        layout = self.table.partition_by if self.table.exists() else [*partition_by, LOAD_ID]
-        if LOAD_ID not in layout:
-            raise IncompatibleSchemaError(f"{self.table.name} is not laid out for appending")
+        table, layout = self.table, [*partition_by, LOAD_ID]
         rows = rows.withColumn(LOAD_ID, F.lit(load_id))
-        schema = widen(self.table.schema, rows.schema)
+        schema = widen(table.schema, rows.schema)
+        if set(layout) <= set(table.partition_by):
+            layout = table.partition_by
+        elif table.exists():
+            log.warning("rewriting %s once, to partition it by %s", table.name, ", ".join(layout))
+            self.replace(conform(table.read(), schema), layout)
         write = self._next(schema, positions, partition_by=layout, load_id=load_id)
         return self._store(conform(rows, schema), write)
 
@@ -191,7 +195,8 @@ class TableWriter:
         )
         emptied = set(write.partitions) - written.leading_values if partial else set()
         for value in emptied:
-            catalog.drop_partition(table.spark, table.name, write.partition_by[0], value)
+            column = write.partition_by[0]
+            catalog.drop_partition(table.spark, table.name, table.location, column, value)
         write = dataclasses.replace(write, partitions=[*written.leading_values, *emptied])
         table.progress.record(write)
         table.announce(write, written.partitions if partial else None)

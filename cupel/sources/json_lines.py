@@ -35,15 +35,15 @@ def with_record(lines: DataFrame) -> DataFrame:
 
 
 def infer_fields(lines: DataFrame, stored: T.StructType | None = None) -> T.StructType:
-    """The fields of all the lines, not of a sample.
+    """The fields of all the lines, not of a sample. A field of mixed kinds is text.
 
-    A field of mixed kinds is text. One that is always null has no type of its own, so it takes
-    the type that it has in ``stored``, or else is text too.
+    A field that never has a value takes the type that it has in ``stored``. If it has none there,
+    it is left out for now: any guess could make the table refuse its first real value.
     """
     described = with_record(lines).agg(F.schema_of_variant_agg("record")).first()[0]
     ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda found: found[1] or "STRUCT<", described)
-    found = T.DataType.fromDDL(ddl)
-    return T.StructType() if _is_untyped(found) else _column_type(found, stored)
+    known = T.StructType([T.StructField("event_time", T.StringType()), *(stored or [])])
+    return _column_type(T.DataType.fromDDL(ddl), known) or T.StructType()
 
 
 def parse_lines(
@@ -89,19 +89,17 @@ def record_columns(
     return values.select(*columns, *[quoted(name) for name in records.columns if name != "record"])
 
 
-def _is_untyped(kind: T.DataType) -> bool:
-    return kind in (T.NullType(), T.StructType())
-
-
-def _column_type(kind: T.DataType, stored: T.DataType | None) -> T.DataType:
-    if _is_untyped(kind):
-        return stored or T.StringType()
+def _column_type(kind: T.DataType, stored: T.DataType | None) -> T.DataType | None:
+    if isinstance(kind, T.NullType):
+        return None if isinstance(stored, T.StructType) else stored
     if isinstance(kind, T.StructType):
         known = {field.name.lower(): field.dataType for field in getattr(stored, "fields", [])}
-        kinds = [_column_type(field.dataType, known.get(field.name.lower())) for field in kind]
-        return T.StructType(list(map(T.StructField, kind.names, kinds)))
+        kinds = {f.name: _column_type(f.dataType, known.get(f.name.lower())) for f in kind}
+        typed = [T.StructField(name, found) for name, found in kinds.items() if found]
+        return T.StructType(typed) if typed else None
     if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_column_type(kind.elementType, getattr(stored, "elementType", None)))
+        known = getattr(stored, "elementType", None)
+        return T.ArrayType(_column_type(kind.elementType, known) or known or T.StringType())
     if isinstance(kind, T.DecimalType):
         return T.DoubleType()
     return T.StringType() if isinstance(kind, T.VariantType) else kind

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cupel import Lakehouse
+from cupel.operators.enrich import with_date
+from cupel.plans.bronze import store_load
 from cupel.sinks.table import Table
 
 EVENT_SCHEMA = (
@@ -79,6 +82,13 @@ def store(table: Table, rows: DataFrame, *partition_by: str) -> Table:
     return table
 
 
+def deliver(lake: Lakehouse, *rows: tuple) -> None:
+    """Append ``event`` rows to Bronze as one load."""
+    with lake.bronze.writer() as writer:
+        number = lake.bronze.position("test") + 1
+        store_load(writer, with_date(events(lake.spark, *rows)), "test", number)
+
+
 class Crash(Exception):
     """A failure that a test causes."""
 
