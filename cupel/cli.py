@@ -17,6 +17,7 @@ from cupel.lakehouse import Lakehouse
 from cupel.operators import history
 from cupel.operators.validation import quality_log
 from cupel.plans import bronze, gold, maintenance, marts, medallion, quarantine, records, silver
+from cupel.plans.imports import import_bronze, import_gold, import_silver
 from cupel.plans.reports import REPORTS, publish, stage_counts
 from cupel.session import start_session
 from cupel.sources.feed import FORMATS
@@ -37,6 +38,7 @@ _FORMAT = "--format", {"choices": FORMATS, "help": "of the raw files; json unles
 _INPUT = "input", {"help": "a folder of Parquet files"}
 
 _GOLD_MODES = {"upsert": gold.aggregate, "changed": gold.upsert_changed, "refresh": gold.refresh}
+_IMPORTS = {"bronze": import_bronze, "silver": import_silver, "gold": import_gold}
 _RAW_REPORTS = {
     "schema": raw_schema.inferred_schema,
     "drift": raw_schema.schema_drift,
@@ -256,6 +258,12 @@ def _cluster(lake: Lakehouse, config: Config, args: Namespace) -> None:
     maintenance.cluster_table(lake.bronze.read(), table, args.columns, args.files)
 
 
+@_job("import", ("layer", {"choices": _IMPORTS}), _INPUT)
+def _import(lake: Lakehouse, config: Config, args: Namespace) -> None:
+    """Take over a layer's table from an earlier system."""
+    _IMPORTS[args.layer](lake, lake.spark.read.parquet(args.input))
+
+
 @_job("migrate", _INPUT, ("--old-partition", {"default": "load_day"}))
 def _migrate(lake: Lakehouse, config: Config, args: Namespace) -> None:
     """Copy an all-text event table into a typed one, and check that no row was lost."""

@@ -19,6 +19,10 @@ class Folder:
         self._files = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(given)
 
+    def location(self) -> str:
+        """The folder's full path, with its scheme."""
+        return self._root.toString()
+
     def encoded_location(self) -> str:
         """The folder's authority and path as Spark spells them in ``_metadata.file_path``."""
         uri = self._root.toUri()

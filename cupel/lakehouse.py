@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from cupel.errors import ConfigError
+from cupel.folders import Folder
 from cupel.session import configure
 from cupel.sinks.catalog import create_database
 from cupel.sinks.table import Table
@@ -39,7 +41,7 @@ class Lakehouse:
         self.spark = configure(spark)
         self.names = names or TableNames()
         self._prefix = _identifier(f"{database}_{env}")
-        self._root = f"{root.rstrip('/')}/{self._prefix}"
+        self._root = Folder(spark, f"{root}/{self._prefix}").location()
         self._tables: dict[tuple[str, str], Table] = {}
 
     def table(self, layer: str, name: str) -> Table:
@@ -86,5 +88,5 @@ class Lakehouse:
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-        raise ValueError(f"{name!r} must be a letter followed by letters, digits or underscores")
+        raise ConfigError(f"{name!r} must be a letter followed by letters, digits or underscores")
     return name.lower()

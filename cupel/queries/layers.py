@@ -10,9 +10,10 @@ from cupel.events import DELIVERY_COLUMNS, START_DATE
 from cupel.lakehouse import TableNames
 from cupel.operators.dedup import latest_per_key
 from cupel.plans import bronze, gold, marts, medallion, silver
+from cupel.plans.imports import import_gold
 from cupel.plans.reports import stage_counts
 from cupel.queries import sql_parts as sql
-from cupel.queries.workspace import copy_gold, new_lakehouse, over_bronze, over_gold, over_silver
+from cupel.queries.workspace import new_lakehouse, over_bronze, over_gold, over_silver
 from cupel.sources.feed import Feed
 from cupel.sources.tables import export_path, read_export
 
@@ -40,7 +41,7 @@ DAILY_SUMMARY_SQL = f"SELECT * FROM {sql.summary_of('silver_events')}"
 def gold_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the summary of Silver into the standing Gold table."""
     lake = over_silver(spark, data_dir)
-    copy_gold(lake, data_dir)
+    import_gold(lake, read_export(spark, data_dir, "gold_event_summary"))
     gold.aggregate(lake)
     return lake.gold.read()
 
@@ -63,7 +64,7 @@ def gold_backfill_range(
 ) -> DataFrame:
     """Rebuild a range of dates in the standing Gold table from Silver."""
     lake = over_silver(spark, data_dir)
-    copy_gold(lake, data_dir)
+    import_gold(lake, read_export(spark, data_dir, "gold_event_summary"))
     gold.backfill(lake, first, last)
     return lake.gold.read().drop(gold.STAMP)
 

@@ -12,8 +12,9 @@ from cupel.audits.accounting import contents
 from cupel.audits.storage import partition_sizes
 from cupel.events import DELIVERY_COLUMNS
 from cupel.plans import maintenance
+from cupel.plans.imports import store_by_date
 from cupel.queries import sql_parts as sql
-from cupel.queries.workspace import new_lakehouse, store_by_date
+from cupel.queries.workspace import new_lakehouse
 from cupel.sources.tables import between, read_export
 
 

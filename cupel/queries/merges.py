@@ -12,15 +12,16 @@ from cupel.operators import changes
 from cupel.operators.dedup import current_events
 from cupel.operators.summary import SUMMARY_KEY
 from cupel.plans import gold, silver
+from cupel.plans.imports import import_silver
 from cupel.queries import sql_parts as sql
-from cupel.queries.workspace import over_bronze, over_silver, store_by_date
+from cupel.queries.workspace import over_bronze, over_silver
 from cupel.sources.tables import read_export
 
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge Bronze into a stored copy of Silver."""
     lake = over_bronze(spark, data_dir)
-    store_by_date(read_export(spark, data_dir, "silver_events"), lake.silver)
+    import_silver(lake, read_export(spark, data_dir, "silver_events"))
     silver.transform(lake)
     return lake.silver.read().select(*DELIVERY_COLUMNS, "date")
 
@@ -103,7 +104,7 @@ CHANGED_SUMMARY_SQL = f"""
 def gold_refresh_affected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge Bronze into Silver, then recompute only the Gold dates that this has affected."""
     lake = over_bronze(spark, data_dir)
-    store_by_date(read_export(spark, data_dir, "silver_events"), lake.silver)
+    import_silver(lake, read_export(spark, data_dir, "silver_events"))
     gold.aggregate(lake)
     silver.transform(lake)
     refreshed_at = run_time()

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from cupel.lakehouse import Lakehouse, TableNames
-from cupel.operators.enrich import with_date
-from cupel.plans import gold
 from cupel.scratch import fresh_path
-from cupel.sinks.table import Table
-from cupel.sources.tables import export_path, read_export
+from cupel.sources.tables import export_path
 
 
 def new_lakehouse(spark: SparkSession, names: TableNames | None = None) -> Lakehouse:
@@ -39,15 +36,3 @@ def over_gold(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = new_lakehouse(spark)
     lake.gold.link(export_path(data_dir, "gold_event_summary"))
     return lake
-
-
-def store_by_date(events: DataFrame, table: Table) -> None:
-    """Make the events the whole content of a table that is partitioned by their date."""
-    with table.writer() as writer:
-        writer.replace(with_date(events), ["date"])
-
-
-def copy_gold(lake: Lakehouse, data_dir: str) -> None:
-    """Store the exported Gold table in the lakehouse, where jobs may change it."""
-    with lake.gold.writer() as writer:
-        writer.replace(read_export(lake.spark, data_dir, "gold_event_summary"), gold.PARTITION_BY)

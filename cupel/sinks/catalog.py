@@ -7,7 +7,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import SparkSession
 
 from cupel.functions.columns import quoted, sql_text
-from cupel.session import overridden
 
 # The table property that says up to which write the catalog knows a table's columns and partitions.
 _WRITE_NUMBER = "cupel.write"
@@ -81,8 +80,10 @@ def drop_partition(
             nothing.write.parquet(f"{location}/{folder}", mode="overwrite")
         else:
             nulls = ", ".join("NULL" for other in spark.table(name).columns if other != column)
-            with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-                spark.sql(f"INSERT OVERWRITE TABLE {name} {spec} SELECT {nulls} WHERE false")
+            # A dynamic overwrite would clear nothing, and other threads may rely on that mode.
+            private = spark.newSession()
+            private.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+            private.sql(f"INSERT OVERWRITE TABLE {name} {spec} SELECT {nulls} WHERE false")
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
 
 

@@ -32,7 +32,7 @@ def exclusive(folder: Folder, *, patience: float = 3600, expiry: float = 300) ->
                     yield
                 return
         if time.monotonic() >= deadline:
-            raise TableBusyError(f"another run holds {folder.encoded_location()}")
+            raise TableBusyError(f"another run holds {folder.location()}")
         time.sleep(random.uniform(0.2, 2.0))
 
 

@@ -102,8 +102,8 @@ class Table:
     def writer(self) -> Iterator[TableWriter]:
         """Become the table's only writer, after finishing what a failed run left half done."""
         with self.at_rest():
-            if self.exists() and not self._in_catalog.number:
-                raise ReadOnlyTableError(f"{self.name} is maintained elsewhere; write to a copy")
+            self._take_ownership()
+            self._catch_up()
             writer = TableWriter(self)
             writer.recover()
             yield writer
@@ -120,6 +120,13 @@ class Table:
         catalog.set_write_number(self.spark, self.name, write.number)
         self._in_catalog = write
 
+    def _take_ownership(self) -> None:
+        """Make sure that a write can overwrite nothing but what this library has put there."""
+        if not self.state.has("_owned"):
+            if self.exists() or Folder(self.spark, self.location).has("."):
+                raise ReadOnlyTableError(f"{self.name} is maintained elsewhere; import a copy")
+            self.state.touch("_owned")
+
     def _catch_up(self) -> None:
         # Another process may have written since. A shared metastore knows of that already, but a
         # session's own catalog does not, and even starts out empty.

@@ -25,8 +25,6 @@ from cupel.sinks.writer import TableWriter
 from cupel.sources.json_lines import parse_declared
 from cupel.streaming.batches import start_writing
 
-SOURCE = "stream"
-
 # Messages rank by when they were delivered. Their ingest time only tells which batch they fell in.
 MESSAGE_RULES = SilverRules(order_by=("delivered_at", *DELIVERY_ORDER[1:]))
 
@@ -44,7 +42,7 @@ def lines_to_bronze(
     """
     filled = _with_audit_name(lines).filter(has_text(F.col("raw_line")))
     records = parse_declared(filled, data_types(fields))
-    return start_writing(records, lake.bronze, SOURCE, _append_to_bronze, every=every)
+    return _start_appending(lake, records, "line_stream", every=every)
 
 
 def deliveries_to_silver(
@@ -62,10 +60,10 @@ def deliveries_to_silver(
     """
 
     def merge(writer: TableWriter, batch: DataFrame, number: int) -> None:
-        silver.store_deliveries(lake, writer, batch, {SOURCE: number}, rules)
+        silver.store_deliveries(lake, writer, batch, {"stream": number}, rules)
 
     then = (lambda: gold.refresh(lake)) if refresh_gold else None
-    return start_writing(deliveries, lake.silver, SOURCE, merge, then=then, every=every)
+    return start_writing(deliveries, lake.silver, "stream", merge, then=then, every=every)
 
 
 def messages_to_mart(
@@ -79,11 +77,14 @@ def messages_to_mart(
         marts.build_revenue_mart(lake, start_date)
 
     records = _with_audit_name(messages)
-    return start_writing(records, lake.bronze, SOURCE, _append_to_bronze, then=refine, every=every)
+    return _start_appending(lake, records, "message_stream", then=refine, every=every)
+
 
+def _start_appending(lake: Lakehouse, records: DataFrame, source: str, **options) -> StreamingQuery:
+    def append(writer: TableWriter, batch: DataFrame, number: int) -> None:
+        bronze.store_load(writer, as_bronze(batch, run_time()), source, number)
 
-def _append_to_bronze(writer: TableWriter, batch: DataFrame, number: int) -> None:
-    bronze.store_load(writer, as_bronze(batch, run_time()), SOURCE, number)
+    return start_writing(records, lake.bronze, source, append, **options)
 
 
 def _with_audit_name(stream: DataFrame) -> DataFrame:

@@ -69,9 +69,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows(table)
 
 
+def folder_of(table: Table) -> Path:
+    """Where the table's files are on this machine."""
+    return Path(table.location.removeprefix("file:"))
+
+
 def files_of(table: Table) -> set[str]:
     """The table's data files, relative to its folder."""
-    root = Path(table.location)
+    root = folder_of(table)
     return {str(path.relative_to(root)) for path in root.rglob("*.parquet")}
 
 

@@ -7,8 +7,10 @@ import pytest
 
 from cupel import Config
 from cupel.cli import main
+from cupel.events import DELIVERY_COLUMNS
 from cupel.plans.reports import REPORTS
-from tests.support import json_event, rows_of, write_file
+from cupel.queries.merges import MERGED_EVENTS_SQL
+from tests.support import assert_matches_sql, json_event, rows_of, write_file
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -74,6 +76,14 @@ def test_jobs_that_read_a_folder_of_parquet_files(spark, cupel, lake, landing, o
     assert not lake.revenue.read().isEmpty() and lake.silver.read().count() > streamed
 
 
+def test_the_jobs_go_on_from_imported_tables(cupel, lake, odd_dir):
+    for layer in ("bronze", "bronze", "silver"):
+        cupel(f"import {layer} {odd_dir}/{layer}_events.parquet")
+    cupel("silver")
+    merged = lake.silver.read().select(*DELIVERY_COLUMNS, "date")
+    assert_matches_sql(merged, MERGED_EVENTS_SQL, odd_dir)
+
+
 @pytest.mark.parametrize("command", ["silver", "gold", "gold --mode changed", "mart", "rebuild"])
 def test_a_stage_without_input_succeeds(cupel, command):
     cupel(command)

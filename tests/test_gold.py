@@ -1,14 +1,13 @@
 """Keeping Gold, the staging view and the marts up to date."""
 
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from cupel.plans import gold, marts, records, silver
 from cupel.queries.workspace import over_silver
-from tests.support import at, deliver, event, files_of, rows_of
+from tests.support import at, deliver, event, files_of, folder_of, rows_of
 
 FIRST_RUN, SECOND_RUN = at("2024-03-01"), at("2024-03-02")
 
@@ -95,5 +94,5 @@ def test_a_rebuilt_mart_is_still_sorted_by_date(spark, odd_dir):
     for _ in range(2):
         mart = marts.build_user_revenue_mart(lake)
     for name in files_of(mart):
-        dates = pq.read_table(Path(mart.location, name))["event_date"].to_pylist()
+        dates = pq.read_table(folder_of(mart) / name)["event_date"].to_pylist()
         assert dates == sorted(dates)

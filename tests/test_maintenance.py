@@ -1,7 +1,6 @@
 """File layout: pruning, compaction, clustering and migration."""
 
 from collections import Counter, defaultdict
-from pathlib import Path
 from statistics import mean
 
 import pytest
@@ -10,10 +9,10 @@ from cupel.audits.storage import partition_sizes
 from cupel.errors import RowCountError
 from cupel.events import DELIVERY_COLUMNS
 from cupel.plans import maintenance
+from cupel.plans.imports import store_by_date
 from cupel.queries.maintenance import partition_storage_report, zorder_cluster
-from cupel.queries.workspace import store_by_date
 from cupel.sources.tables import between, read_export
-from tests.support import at, event, events, files_of, frame, rows_of, write_file
+from tests.support import at, event, events, files_of, folder_of, frame, rows_of, write_file
 
 
 def share_of_files_to_read(stored, column):
@@ -32,7 +31,7 @@ def test_a_time_range_opens_no_file_of_another_date(spark, lake):
     for name in files_of(lake.bronze):
         if "2024-01-02" not in name:
             # Deliberately corrupted, so that opening the file would fail the scan.
-            Path(lake.bronze.location, name).write_text("no Parquet")
+            (folder_of(lake.bronze) / name).write_text("no Parquet")
     found = between(lake.bronze.read(), at("2024-01-02 12:00"), at("2024-01-03"))
     assert rows_of(found, "event_id") == [("2024-01-02 12:00",)]
 
@@ -67,7 +66,7 @@ def test_z_order_takes_text_and_spreads_a_hot_value(spark, lake):
 
 def test_partition_sizes_are_those_on_disk(spark, lake, odd_dir):
     store_by_date(events(spark, event("a"), event("b"), event("c", None)), lake.bronze)
-    paths = [Path(lake.bronze.location, name) for name in sorted(files_of(lake.bronze))]
+    paths = [folder_of(lake.bronze) / name for name in sorted(files_of(lake.bronze))]
     dated, undated = (path.stat().st_size for path in paths)
     sizes = partition_sizes(lake.bronze.read(), "date", small=dated).drop("date")
     assert rows_of(sizes) == [(1, 1, undated, 1), (2, 1, dated, 0)]

@@ -3,7 +3,6 @@
 import json
 import logging
 from itertools import permutations
-from pathlib import Path
 
 import pytest
 
@@ -13,7 +12,7 @@ from cupel.plans.silver import SilverCounts
 from cupel.sinks import catalog
 from cupel.sinks.progress import ProgressLog
 from cupel.sinks.writer import TableWriter
-from tests.support import at, crashing, deliver, event, files_of, frame, rows_of, store
+from tests.support import at, crashing, deliver, event, files_of, folder_of, frame, rows_of, store
 
 
 def stored(lake, *further):
@@ -51,7 +50,7 @@ def test_a_correction_moves_its_event_and_touches_nothing_else(lake, reopen):
     assert silver.transform(lake, now=at("2024-03-09")).written == 1
     assert stored(reopen(), "day(_silver_processed_at)") == [("a", 2, 9), ("b", 2, 1), ("c", 3, 1)]
     assert untouched in files_of(lake.silver)
-    assert not Path(lake.silver.location, "date=2024-01-01").exists()
+    assert not (folder_of(lake.silver) / "date=2024-01-01").exists()
 
 
 @pytest.mark.parametrize("days", list(permutations([1, 2, 3]))[1::2])

@@ -1,17 +1,17 @@
 """Replacing and appending to tables, and taking turns at it."""
 
 import os
-from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
+from cupel import Lakehouse
 from cupel.errors import IncompatibleSchemaError, ReadOnlyTableError, TableBusyError
 from cupel.folders import Folder
 from cupel.sinks import catalog
 from cupel.sinks.lock import exclusive
 from cupel.sinks.table import Table
-from tests.support import crashing, files_of, frame, rows_of, store
+from tests.support import crashing, files_of, folder_of, frame, rows_of, store
 
 
 def append(table, query, load_id):
@@ -24,7 +24,7 @@ def test_replacing_leaves_no_old_partition_or_column(spark, lake):
     store(table, frame(spark, "day int, new string", (2, "x"), (None, "y")), "day")
     assert table.read().columns == ["day", "new"]
     assert rows_of(table.read()) == [(None, "y"), (2, "x")]
-    assert len(files_of(table)) == 2 and not list(Path(table.state_path).glob("staged-*"))
+    assert len(files_of(table)) == 2 and not list(folder_of(table).parent.rglob("staged-*"))
 
 
 def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, lake):
@@ -81,6 +81,19 @@ def test_a_linked_table_is_read_but_never_written(spark, lake, tmp_path):
     assert lake.bronze.read().count() == 3
 
 
+def test_files_that_someone_else_put_in_the_tables_place_are_not_overwritten(spark, lake):
+    spark.range(3).write.parquet(lake.bronze.location)
+    before = files_of(lake.bronze)
+    with pytest.raises(ReadOnlyTableError):
+        store(lake.bronze, spark.range(1))
+    assert files_of(lake.bronze) == before
+
+
+def test_the_root_may_be_relative_and_hold_odd_characters(spark, tmp_path, env):
+    lake = Lakehouse(spark, os.path.relpath(tmp_path / "l'été 100%"), env=env)
+    assert store(lake.gold, spark.range(2).selectExpr("id", "1 AS day"), "day").read().count() == 2
+
+
 def test_a_second_run_gives_up_while_the_first_holds_the_table(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     with exclusive(folder), pytest.raises(TableBusyError), exclusive(folder, patience=0):
