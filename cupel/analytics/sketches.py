@@ -108,6 +108,8 @@ def hot_keys(
     return (
         rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("total"), *partial)
+        # Without a key, a task that has no rows would merge no sketches, which Spark cannot do.
+        .groupBy(F.lit("all"))
         .agg(F.sum("total").alias("total"), F.array(*found).alias("found"))
         .select("total", F.inline("found"))
         .select("total", "column_name", F.inline("values"))

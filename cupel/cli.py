@@ -161,10 +161,10 @@ def _rollback(lake: Lakehouse, config: Config, args: Namespace) -> None:
     publish(lake, "rolled_back", silver.roll_back(lake, args.start, args.end, config.silver))
 
 
-@_job("quarantine")
+@_job("quarantine", ("--from-start", {"action": "store_true", "help": "read all loads again"}))
 def _quarantine(lake: Lakehouse, config: Config, args: Namespace) -> None:
-    """Sort Bronze's new rows into valid ones and a quarantine."""
-    quarantine.split_invalid_rows(lake, config.silver.required)
+    """Set aside Bronze's new rows that lack a required field."""
+    quarantine.hold_invalid_rows(lake, config.silver.required, from_start=args.from_start)
 
 
 @_job("quarantine-lines", _LANDING)
@@ -173,11 +173,10 @@ def _quarantine_lines(lake: Lakehouse, config: Config, args: Namespace) -> None:
     quarantine.split_raw_lines(lake, read_archive(lake.spark, config.feed_at(args.landing).landing))
 
 
-@_job("replay", _INPUT)
+@_job("replay")
 def _replay(lake: Lakehouse, config: Config, args: Namespace) -> None:
-    """Merge raw messages into Silver, and then recover those with non-ISO times."""
-    quarantine.accept_iso_times(lake, lake.spark.read.parquet(args.input))
-    quarantine.replay(lake)
+    """Move quarantined events with epoch or day-first times into Silver."""
+    quarantine.replay(lake, config.silver)
 
 
 @_job("quality")

@@ -21,6 +21,10 @@ DELIVERY_COLUMNS = (*EVENT_COLUMNS, *AUDIT_COLUMNS)
 # Names the load that brought a row, in tables that are appended to.
 LOAD_ID = "load_id"
 
+# Where Bronze keeps the text that it could not read, for inspection and repair. Mostly null.
+UNPARSED_TIME = "_unparsed_time"
+UNPARSED_LINE = "_unparsed_line"
+
 REQUIRED_COLUMNS = ("event_id", "event_time")
 
 # Of several deliveries of an event, the greatest in this order counts. All rows of a run share

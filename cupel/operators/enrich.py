@@ -7,7 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cupel.events import UNPARSED_TIME
 from cupel.functions.columns import names_where, quoted, require_columns
 from cupel.functions.conversion import convert, data_types
 from cupel.functions.periods import instant
@@ -51,6 +53,12 @@ def as_bronze(records: DataFrame, ingested_at: datetime) -> DataFrame:
     require_columns(records, ["_source_file"])
     fields = [quoted(name) for name in records.columns if name != "_source_file"]
     rows = records.select(*fields, instant(ingested_at).alias("_ingested_at"), "_source_file")
-    if "event_time" not in rows.columns:
-        return rows
-    return with_date(cast_columns(rows, {"event_time": "timestamp"}))
+    return parse_event_time(rows) if "event_time" in rows.columns else rows
+
+
+def parse_event_time(rows: DataFrame) -> DataFrame:
+    """Make ``event_time`` a timestamp, keep the text of what is none, and derive the date."""
+    given = F.col("event_time")
+    text = convert(given, rows.schema["event_time"].dataType, T.StringType())
+    typed = cast_columns(rows.withColumn(UNPARSED_TIME, text), {"event_time": "timestamp"})
+    return with_date(typed.withColumn(UNPARSED_TIME, F.when(given.isNull(), F.col(UNPARSED_TIME))))

@@ -10,23 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.audits.raw_lines import with_fault
-from cupel.events import EVENT_TYPES, REQUIRED_COLUMNS
-from cupel.functions.columns import names_where
-from cupel.functions.conversion import data_types, fallback_times, iso_time
+from cupel.events import EVENT_TYPES, LOAD_ID, REQUIRED_COLUMNS, UNPARSED_TIME
+from cupel.functions.columns import names_where, require_columns
+from cupel.functions.conversion import data_types, fallback_times
 from cupel.functions.periods import run_time
 from cupel.lakehouse import Lakehouse
-from cupel.operators.dedup import latest_per_key
-from cupel.operators.enrich import stamped, with_date
+from cupel.operators.enrich import cast_columns, with_date
 from cupel.operators.skew import join_lookup
 from cupel.operators.validation import invalid_rows, valid_rows
-from cupel.plans.silver import SilverRules, store_deliveries
+from cupel.plans.silver import DEFAULT_RULES, SilverRules
+from cupel.plans.withdrawals import is_withdrawn
 from cupel.scratch import materialize
 from cupel.sinks.table import Table
 from cupel.sinks.upsert import insert
 from cupel.sources.json_lines import infer_fields, record_columns
-from cupel.sources.tables import new_loads
-
-_TEXT_TIMES = SilverRules(types={"event_time": "timestamp"})
+from cupel.sources.tables import everything, new_loads
 
 
 class Split(NamedTuple):
@@ -51,65 +49,56 @@ def split_raw_lines(lake: Lakehouse, lines: DataFrame) -> Split:
     return split
 
 
-def split_invalid_rows(lake: Lakehouse, required: Sequence[str] = REQUIRED_COLUMNS) -> Split:
-    """Sort Bronze's new rows into those with all required fields and a quarantine of the rest.
+def hold_invalid_rows(
+    lake: Lakehouse, required: Sequence[str] = REQUIRED_COLUMNS, *, from_start: bool = False
+) -> Table:
+    """Add those new Bronze rows that lack a required field to the quarantine.
 
-    Both tables remember which loads they hold, so a rerun adds nothing twice.
+    The table remembers which loads it has seen, so a rerun adds nothing twice. ``from_start``
+    refills it from all of Bronze, which lets a replay be repeated after Silver has been rebuilt.
     """
-    split = Split(*(lake.beside_events("silver", part) for part in ("valid", "quarantine")))
-    for table, choose in zip(split, (valid_rows, invalid_rows), strict=True):
-        with table.writer() as writer:
-            if backlog := new_loads(lake.bronze, table):
-                backlog.store(writer, choose(backlog.rows, required))
-    return split
+    table = _quarantine(lake)
+    with table.writer() as writer:
+        if backlog := everything(lake.bronze) if from_start else new_loads(lake.bronze, table):
+            backlog.store(writer, invalid_rows(backlog.rows, required))
+    return table
 
 
-def accept_iso_times(lake: Lakehouse, messages: DataFrame) -> Split:
-    """Merge raw messages, whose time is still text, into Silver and quarantine those it rejects.
-
-    ``delivered_at`` and ``source_file`` become the audit columns. Unlike Bronze, this quarantine
-    keeps the text of the time, which ``replay`` needs. Pass all messages so far: they replace
-    the quarantine's rows.
-    """
-    deliveries = messages.withColumnsRenamed(
-        {"delivered_at": "_ingested_at", "source_file": "_source_file"}
-    )
-    split = Split(lake.silver, _unparsed(lake))
-    with lake.silver.writer() as writer:
-        store_deliveries(lake, writer, deliveries, rules=_TEXT_TIMES)
-    rejected = F.col("event_id").isNull() | iso_time(F.col("event_time")).isNull()
-    with split.quarantine.writer() as writer:
-        writer.replace(deliveries.filter(rejected))
-    return split
+def split_invalid_rows(lake: Lakehouse, required: Sequence[str] = REQUIRED_COLUMNS) -> Split:
+    """Quarantine Bronze's new invalid rows, and copy all its other new rows to a second table."""
+    table = lake.beside_events("silver", "valid")
+    with table.writer() as writer:
+        if backlog := new_loads(lake.bronze, table):
+            backlog.store(writer, valid_rows(backlog.rows, required))
+    return Split(table, hold_invalid_rows(lake, required))
 
 
-def replay(lake: Lakehouse, *, now: datetime | None = None) -> DataFrame:
+def replay(
+    lake: Lakehouse, rules: SilverRules = DEFAULT_RULES, *, now: datetime | None = None
+) -> DataFrame:
     """Move quarantined events whose time is an epoch number or day-first into Silver.
 
     An event that Silver already has is never overwritten; its rows stay in the quarantine with
     those that still fail. Returns the events added, with the ``time_form`` that was recognized.
     """
-    forms = fallback_times(F.col("event_time"))
+    forms = fallback_times(F.col(UNPARSED_TIME))
     repaired_time = F.coalesce(*forms.values())
     form = names_where({name: moment.isNotNull() for name, moment in forms.items()})
-    repairable = F.col("event_id").isNotNull() & repaired_time.isNotNull()
+    repairable = repaired_time.isNotNull() & ~is_withdrawn(lake)
 
-    quarantine = _unparsed(lake)
+    quarantine = _quarantine(lake)
     with lake.silver.writer() as silver_writer, quarantine.writer() as quarantine_writer:
         held = quarantine.read()
-        repaired = held.filter(repairable).withColumns(
-            {"event_time": repaired_time, "time_form": form}
-        )
-        latest = latest_per_key(repaired, ["event_id"], _TEXT_TIMES.order_in(repaired))
+        require_columns(held, [UNPARSED_TIME])
+        repaired = held.filter(repairable).withColumn("event_time", repaired_time)
+        typed = cast_columns(repaired.drop("missing_fields"), rules.types)
+        latest = rules.winners(typed, run_time(now))
         added = materialize(latest.join(lake.silver.read(), "event_id", "left_anti"))
-        if not added.isEmpty():
-            rows = with_date(added.drop("time_form"))
-            insert(silver_writer, stamped(rows, "_silver_processed_at", run_time(now)))
-
+        if insert(silver_writer, added):
             left_over = join_lookup(held.filter(repairable), added, ["event_id"], "left_anti")
-            quarantine_writer.replace(held.filter(~repairable).unionByName(left_over))
-    return added
+            quarantine_writer.replace(held.filter(~repairable).unionByName(left_over), [LOAD_ID])
+    return added.withColumn("time_form", form)
 
 
-def _unparsed(lake: Lakehouse) -> Table:
-    return lake.beside_events("silver", "unparsed")
+def _quarantine(lake: Lakehouse) -> Table:
+    return lake.beside_events("silver", "quarantine")

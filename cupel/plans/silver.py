@@ -52,9 +52,18 @@ class SilverRules:
         """The ordering columns that ``rows`` has."""
         return [name for name in self.order_by if name in rows.columns]
 
+    def winners(self, deliveries: DataFrame, processed_at: datetime) -> DataFrame:
+        """The Silver row of each event that has a valid one among the typed deliveries."""
+        valid = valid_rows(deliveries, self.required)
+        latest = latest_per_key(valid, ["event_id"], self.order_in(valid), self.count_as)
+        return stamped(with_date(latest), "_silver_processed_at", processed_at)
+
 
 DEFAULT_RULES = SilverRules()
 
+# Messages rank by when they were delivered. Their ingest time only tells which batch they fell in.
+MESSAGE_RULES = SilverRules(order_by=("delivered_at", *DELIVERY_ORDER[1:]))
+
 
 @dataclass(frozen=True)
 class SilverCounts:
@@ -116,7 +125,7 @@ def store_deliveries(
     require_columns(deliveries, [*rules.required, "event_time", rules.order_by[0]])
     typed = cast_columns(deliveries, rules.types).filter(~is_withdrawn(lake))
     quality = report_quality(typed, lake.names.events, rules.required)
-    events = _winners(typed, rules, run_time(now))
+    events = rules.winners(typed, run_time(now))
     if replace:
         written = writer.replace(events, ["date"], positions)
     else:
@@ -151,7 +160,7 @@ def roll_back(
         remaining = cast_columns(lake.bronze.read_partitions(dates), rules.types).filter(~withdrawn)
         # Spark moves this join ahead of the deduplication if the affected ids are few enough to
         # broadcast. Otherwise it comes after, when even a stuck id is down to one row.
-        restored = _winners(remaining, rules, run_time(now)).join(affected, key, "left_semi")
+        restored = rules.winners(remaining, run_time(now)).join(affected, key, "left_semi")
         losses = affected.selectExpr(*key, "_ingested_at AS withdrawn_ingested_at")
         outcome = F.when(F.col("_silver_processed_at").isNull(), "deleted").otherwise("restored")
         changes = materialize(losses.join(restored, key, "left").withColumn("outcome", outcome))
@@ -161,12 +170,6 @@ def roll_back(
     return changes
 
 
-def _winners(deliveries: DataFrame, rules: SilverRules, processed_at: datetime) -> DataFrame:
-    valid = valid_rows(deliveries, rules.required)
-    latest = latest_per_key(valid, ["event_id"], rules.order_in(valid), rules.count_as)
-    return stamped(with_date(latest), "_silver_processed_at", processed_at)
-
-
 def _merge_events(
     writer: TableWriter, events: DataFrame, rules: SilverRules, positions: Positions | None
 ) -> int:

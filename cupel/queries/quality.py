@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cupel.audits import constraints, deliveries
 from cupel.events import DELIVERY_COLUMNS, EVENT_COLUMNS, EVENT_TYPES, LOAD_ID
-from cupel.operators.enrich import cast_columns
+from cupel.functions.periods import run_time
+from cupel.operators.enrich import as_bronze, cast_columns
 from cupel.operators.validation import is_valid
-from cupel.plans import quarantine, records
+from cupel.plans import quarantine, records, silver
+from cupel.plans.imports import import_bronze
 from cupel.queries import sql_parts as sql
 from cupel.queries.workspace import new_lakehouse, over_bronze
 from cupel.sources.tables import read_export
@@ -43,8 +45,12 @@ INVALID_ROWS_SQL = f"""
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the message feed, then recover the events that only a non-ISO time kept out."""
     lake = new_lakehouse(spark)
-    quarantine.accept_iso_times(lake, read_export(spark, data_dir, "raw_events"))
-    added = quarantine.replay(lake)
+    messages = read_export(spark, data_dir, "raw_events")
+    records = messages.withColumnRenamed("source_file", "_source_file")
+    import_bronze(lake, as_bronze(records, run_time()))
+    silver.transform(lake, silver.MESSAGE_RULES)
+    quarantine.hold_invalid_rows(lake)
+    added = quarantine.replay(lake, silver.MESSAGE_RULES)
     return added.select(*EVENT_COLUMNS, "time_form", F.col("_source_file").alias("source_file"))
 
 

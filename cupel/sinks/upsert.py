@@ -91,12 +91,13 @@ def merge(
     return count
 
 
-def insert(writer: TableWriter, rows: DataFrame) -> None:
-    """Add rows whose keys are known to be new."""
+def insert(writer: TableWriter, rows: DataFrame) -> int:
+    """Add rows whose keys are known to be new, and return how many they are."""
     with writer.rewriting(rows.schema) as stage:
         stage.add(conform(rows, stage.schema))
-        if stage.partitions:
+        if count := stage.row_count:
             stage.add(conform(writer.table.read_partitions(stage.partitions), stage.schema))
+    return count
 
 
 def exchange_rows(

@@ -25,8 +25,8 @@ class Feed:
         name: tells apart the feeds that share a Bronze table, each with its own position.
         columns: the name in Bronze for each field that the feed calls something else.
         types: types that override inference, by name in Bronze. Such a column always exists.
-            The known event fields have their usual types unless listed; ``event_time`` alone
-            is left out if neither the feed nor this mapping has it.
+            The known event fields have their usual types unless listed. ``event_time`` alone
+            may be absent, and is parsed only after it has been read.
         tolerant: what to do when a field arrives in a type that Bronze's column cannot hold.
             Normally the load is refused; a tolerant feed stores the field as ``<name>_as_text``.
         group_bytes: how many bytes of small files one task reads.
@@ -51,4 +51,6 @@ class Feed:
         usual = {name: kind for name, kind in EVENT_TYPES.items() if name != "event_time"}
         raw_name = {stored: raw for raw, stored in self.columns.items()}
         pinned = data_types({**usual, **self.types})
+        if pinned.get("event_time") == T.TimestampType():
+            pinned["event_time"] = T.StringType()
         return {raw_name.get(name, name): kind for name, kind in pinned.items()}

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cupel.events import UNPARSED_LINE
 from cupel.functions.columns import computed_once, quoted
 from cupel.functions.conversion import parse_text
 from cupel.sources.naming import column_names
@@ -51,9 +52,10 @@ def parse_lines(
 ) -> DataFrame:
     """Replace ``raw_line`` by the given and the pinned fields; other columns stay.
 
-    A broken line has null in every field, and a value that does not fit spoils no other.
+    A broken line has null in every field and keeps its text in ``_unparsed_line``. A value that
+    does not fit spoils no other.
     """
-    return record_columns(with_record(lines).drop("raw_line"), fields, pinned)
+    return record_columns(_records(lines), fields, pinned)
 
 
 def parse_declared(lines: DataFrame, declared: Mapping[str, T.DataType]) -> DataFrame:
@@ -63,7 +65,7 @@ def parse_declared(lines: DataFrame, declared: Mapping[str, T.DataType]) -> Data
     """
     entries = F.col("record").try_cast("map<string, string>")
     others = F.map_filter(entries, lambda name, _: ~name.isin(*declared))
-    records = with_record(lines).drop("raw_line").withColumn("other_fields", others)
+    records = _records(lines).withColumn("other_fields", others)
     return record_columns(records, T.StructType(), declared)
 
 
@@ -89,6 +91,11 @@ def record_columns(
     return values.select(*columns, *[quoted(name) for name in records.columns if name != "record"])
 
 
+def _records(lines: DataFrame) -> DataFrame:
+    broken = F.when(F.col("record").isNull(), F.col("raw_line"))
+    return with_record(lines).withColumn(UNPARSED_LINE, broken).drop("raw_line")
+
+
 def _column_type(kind: T.DataType, stored: T.DataType | None) -> T.DataType | None:
     if isinstance(kind, T.NullType):
         return None if isinstance(stored, T.StructType) else stored

@@ -8,11 +8,11 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.events import AUDIT_COLUMNS, LOAD_ID
+from cupel.events import AUDIT_COLUMNS, LOAD_ID, UNPARSED_LINE, UNPARSED_TIME
 from cupel.folders import Folder
 
 # The columns that the layers add. A raw field of such a name is stored as ``raw_<name>``.
-RESERVED = frozenset({*AUDIT_COLUMNS, "_silver_processed_at", "date", LOAD_ID})
+RESERVED = (*AUDIT_COLUMNS, UNPARSED_TIME, UNPARSED_LINE, "_silver_processed_at", "date", LOAD_ID)
 
 
 def source_file(spark: SparkSession, landing: str) -> Column:

@@ -14,20 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.events import DELIVERY_ORDER, EVENT_TYPES, START_DATE
+from cupel.events import EVENT_TYPES, START_DATE
 from cupel.functions.conversion import data_types, has_text
 from cupel.functions.periods import run_time
 from cupel.lakehouse import Lakehouse
 from cupel.operators.enrich import as_bronze
 from cupel.plans import bronze, gold, marts, silver
-from cupel.plans.silver import DEFAULT_RULES, SilverRules
+from cupel.plans.silver import DEFAULT_RULES, MESSAGE_RULES, SilverRules
 from cupel.sinks.writer import TableWriter
 from cupel.sources.json_lines import parse_declared
 from cupel.streaming.batches import start_writing
 
-# Messages rank by when they were delivered. Their ingest time only tells which batch they fell in.
-MESSAGE_RULES = SilverRules(order_by=("delivered_at", *DELIVERY_ORDER[1:]))
-
 
 def lines_to_bronze(
     lake: Lakehouse,
@@ -41,7 +38,7 @@ def lines_to_bronze(
     gets lost.
     """
     filled = _with_audit_name(lines).filter(has_text(F.col("raw_line")))
-    records = parse_declared(filled, data_types(fields))
+    records = parse_declared(filled, data_types({**fields, "event_time": "string"}))
     return _start_appending(lake, records, "line_stream", every=every)
 
 

@@ -33,6 +33,14 @@ def test_rows_are_stamped_and_partitioned_by_utc_date(lake, landing, feed, caplo
     assert "wrote 2 rows" in caplog.text
 
 
+def test_text_that_cannot_be_read_is_kept(lake, landing, feed):
+    # The cut-off line is made up for this test.
+    write_file(landing, "a.json", json_event("a"), json_event("b", "soon"), '{"event_id": "c')
+    bronze.ingest(lake, feed)
+    unparsed = rows_of(lake.bronze.read(), "_unparsed_time", "_unparsed_line")
+    assert unparsed == [(None, None), (None, '{"event_id": "c'), ("soon", None)]
+
+
 def test_only_unseen_files_are_loaded_however_old(lake, reopen, landing, feed):
     assert bronze.ingest(lake, feed) == 0 and not lake.bronze.exists()
     write_file(landing, "a.json", json_event("a"))

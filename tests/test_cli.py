@@ -71,8 +71,8 @@ def test_jobs_that_read_a_folder_of_parquet_files(spark, cupel, lake, landing, o
     spark.read.parquet(f"{odd_dir}/raw_events.parquet").write.parquet(f"{landing}/messages")
     cupel(f"stream mart {landing}")
     streamed = lake.silver.read().count()
-    cupel(f"replay {landing}/messages")
-    cupel(f"migrate {odd_dir}/legacy_events.parquet")
+    for command in ("quarantine", "replay", f"migrate {odd_dir}/legacy_events.parquet"):
+        cupel(command)
     assert not lake.revenue.read().isEmpty() and lake.silver.read().count() > streamed
 
 

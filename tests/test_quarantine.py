@@ -1,7 +1,8 @@
 """Quarantines and the record of each run's quality. The faulty input is made up for these tests."""
 
-from cupel.plans import quarantine, records
-from tests.support import at, deliver, event, files_of, frame, json_event, rows_of
+from cupel import Feed
+from cupel.plans import medallion, quarantine, records, silver
+from tests.support import deliver, event, files_of, frame, json_event, rows_of, write_file
 
 
 def test_each_bronze_row_is_sorted_once(lake):
@@ -33,14 +34,19 @@ def test_sound_lines_become_events_and_faulty_ones_stay_verbatim(spark, lake):
     ]
 
 
-def test_replay_adds_only_new_events_and_only_once(spark, lake):
-    times = [("known", "2024-01-17"), ("known", "1705000000"), ("new", "17/01/2024 09:15")]
-    rows = [(*pair, "a", at("2024-02-01")) for pair in [*times, ("lost", "soon")]]
-    schema = "event_id string, event_time string, source_file string, delivered_at timestamp"
-    split = quarantine.accept_iso_times(lake, frame(spark, schema, *rows))
+def test_replay_adds_only_new_events_and_only_once(lake, landing):
+    times = [("known", "2024-01-17"), ("known", 1705000000), ("new", "17/01/2024 09:15")]
+    write_file(landing, "a.json", *[json_event(*pair) for pair in [*times, ("lost", "soon")]])
+    medallion.run(lake, Feed(str(landing)), stop_after="silver")
+    tables = lake.silver, quarantine.hold_invalid_rows(lake)
 
     assert rows_of(quarantine.replay(lake), "event_id", "time_form") == [("new", "day_first")]
     assert rows_of(lake.silver.read(), "event_id", "day(date)") == [("known", 17), ("new", 17)]
-    assert rows_of(split.quarantine.read(), "event_id") == [("known",), ("lost",)]
-    before = list(map(files_of, split))
-    assert quarantine.replay(lake).isEmpty() and list(map(files_of, split)) == before
+    held = quarantine.hold_invalid_rows(lake).read()
+    assert rows_of(held, "event_id") == [("known",), ("lost",)]
+    before = list(map(files_of, tables))
+    assert quarantine.replay(lake).isEmpty() and list(map(files_of, tables)) == before
+
+    silver.rebuild(lake)
+    quarantine.hold_invalid_rows(lake, from_start=True)
+    assert rows_of(quarantine.replay(lake), "event_id") == [("new",)]

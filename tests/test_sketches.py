@@ -3,9 +3,10 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
-from cupel.analytics.sketches import QUANTILES
+from cupel.analytics.sketches import QUANTILES, hot_keys
 from cupel.operators.revenue import is_revenue
 from cupel.queries import estimates, users
+from cupel.session import overridden
 from cupel.sources.tables import read_export
 from tests.support import rows_of
 
@@ -47,3 +48,9 @@ def test_all_hot_keys_and_no_cold_ones_are_found(spark, data_dir):
     assert {key for key, count in exact.items() if count >= 0.005 * len(rows)} <= set(found)
     for key, estimate in found.items():
         assert exact[key] >= 0.004 * len(rows) and abs(estimate - exact[key]) <= 0.001 * len(rows)
+
+
+def test_hot_keys_when_tasks_have_no_rows(spark):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert rows_of(hot_keys(spark.range(1), ["id"])) == [("id", "0", 1)]
+        assert rows_of(hot_keys(spark.range(0), ["id"])) == []
