@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted
-from cupel.session import overridden
+from cupel.session import is_single_machine, overridden
+
+# The session setting for how many shuffled bytes of one partition go into a file. One machine
+# holds so little that files of a cluster's size would leave most of its cores idle.
+FILE_SIZE_SETTING = "spark.cupel.fileSize"
+_CLUSTER_FILE_SIZE = "128m"
+_SINGLE_MACHINE_FILE_SIZE = "16m"
 
 
 @dataclass(frozen=True)
@@ -56,8 +62,16 @@ def write_files(
     # As a writer option the mode binds this write alone; the session's setting is shared.
     mode = "dynamic" if keep_other_partitions else "static"
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    # Many small partitions cost by the file, not by the byte, so they must not share one task.
-    spread = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
-    with overridden(rows.sparkSession, spread if partition_by and in_folders else {}):
-        writer.parquet(path, partitionBy=list(partition_by) if in_folders else [])
+    spark, folders = rows.sparkSession, list(partition_by) if in_folders else []
+    with overridden(spark, _task_sizes(spark) if folders else {}):
+        writer.parquet(path, partitionBy=folders)
     return Written(**seen.get)
+
+
+def _task_sizes(spark: SparkSession) -> dict[str, str]:
+    usual = _SINGLE_MACHINE_FILE_SIZE if is_single_machine(spark) else _CLUSTER_FILE_SIZE
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": spark.conf.get(FILE_SIZE_SETTING, usual),
+        # Many small partitions cost by the file, not by the byte, so they must not share one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb",
+    }

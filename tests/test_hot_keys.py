@@ -10,7 +10,8 @@ from cupel.operators.running import exact_percentiles, with_running_sum
 from cupel.operators.skew import HOT_ROWS_SETTING, join_lookup
 from cupel.queries import finance, quality, raw_feed, users
 from cupel.session import overridden
-from tests.support import assert_matches_sql, frame, rows_of
+from cupel.sinks.files import FILE_SIZE_SETTING
+from tests.support import assert_matches_sql, files_of, frame, rows_of, store
 from tests.test_queries import STATEMENTS
 
 
@@ -40,6 +41,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, hot):
     assert sizes.total() == 9000 and len(sizes) == 32 and max(sizes.values()) < 900
 
 
+def test_a_busy_partition_is_written_by_several_tasks_and_any_other_by_one(spark, lake):
+    rows = spark.range(30000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 20) AS day")
+    with overridden(spark, {FILE_SIZE_SETTING: "40k", "spark.sql.shuffle.partitions": 200}):
+        files = Counter(name.split("/")[0] for name in files_of(store(lake.silver, rows, "day")))
+    assert files.pop("day=0") > 1 and set(files.values()) == {1}
+
+
 def test_a_running_sum_carries_over_from_chunk_to_chunk(spark):
     rows = spark.range(600).selectExpr("id", "if(id < 500, NULL, 'other') AS key")
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):

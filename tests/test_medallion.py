@@ -25,6 +25,17 @@ def test_late_events_and_corrections_reach_the_mart_despite_a_stop(reopen, landi
     assert rows_of(lake.silver.read(), "coupon") == [(None,), (None,), ("new field",)]
 
 
+def test_the_most_implausible_dates_are_stored_and_can_be_corrected(lake, reopen, landing):
+    times = ["0001-01-01T00:00:00+01:00", "1582-10-10", "9999-12-31T23:00:00-05:00"]
+    write_file(landing, "1.json", *[json_event(time, time) for time in times])
+    medallion.run(lake, Feed(str(landing)))
+    days = rows_of(reopen().gold.read(), "string(event_date)")
+    assert days == [("+10000-01-01",), ("0000-12-31",), ("1582-10-10",)]
+    write_file(landing, "2.json", *map(json_event, times))
+    medallion.run(reopen(), Feed(str(landing)))
+    assert rows_of(reopen().gold.read(), "day(event_date)", "event_count") == [(5, 3)]
+
+
 def test_a_load_without_valid_events_gives_empty_tables(lake, landing):
     write_file(landing, "1.json", json_event(None))
     medallion.run(lake, Feed(str(landing)))
