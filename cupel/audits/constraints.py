@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.events import PAYMENT_TYPES, REVENUE_TYPES
+from cupel.functions.conversion import tidied
 from cupel.operators.revenue import is_revenue
 from cupel.operators.skew import join_lookup
 
@@ -15,11 +14,10 @@ from cupel.operators.skew import join_lookup
 def row_rules() -> dict[str, Column]:
     """By rule name, the condition under which an event breaks it; null breaks no rule."""
     kind, amount = F.col("event_type"), F.col("amount")
-    tidied = F.translate(F.trim(kind), string.ascii_uppercase, string.ascii_lowercase)
     paid_back = (kind == "refund") & (amount > 0)
     return {
         "missing_type": kind.isNull() | (kind == ""),
-        "misspelt_type": ~is_revenue() & tidied.isin(*REVENUE_TYPES),
+        "misspelt_type": ~is_revenue() & tidied(kind).isin(*REVENUE_TYPES),
         "missing_amount": is_revenue() & amount.isNull(),
         "missing_user": is_revenue() & F.col("user_id").isNull(),
         "wrong_sign": paid_back | (kind.isin(*PAYMENT_TYPES) & (amount < 0)),

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.events import DELIVERY_COLUMNS, EVENT_COLUMNS, EVENT_VALUES, LOAD_ID
+from cupel.events import DELIVERY_COLUMNS, DELIVERY_ORDER, EVENT_COLUMNS, EVENT_VALUES, LOAD_ID
 from cupel.functions.columns import packed, quoted
+from cupel.functions.conversion import tidied
 from cupel.functions.numbers import TOTAL, or_zero
 from cupel.operators.dedup import current_events
+from cupel.operators.revenue import is_revenue
 from cupel.operators.running import exact_percentiles
 from cupel.operators.skew import join_lookup
 from cupel.operators.validation import is_valid, valid_rows
@@ -75,6 +77,22 @@ def repeated_deliveries(bronze: DataFrame) -> DataFrame:
     )
 
 
+def lookalike_ids(events: DataFrame) -> DataFrame:
+    """The ids that several events share but for ASCII case and surrounding spaces.
+
+    Deduplication compares ids exactly, so a producer that mangles one on a retry gets its event
+    counted twice. ``surplus_revenue`` is what all but the latest of the spellings add.
+    """
+    revenue = or_zero(F.when(is_revenue(), F.col("amount")))
+    latest = F.max_by(revenue, packed(DELIVERY_ORDER))
+    return (
+        events.groupBy(tidied(F.col("event_id")).alias("tidy_id"))
+        .agg(F.count("*").alias("spellings"), F.sum(revenue).alias("total"), latest.alias("latest"))
+        .filter("spellings > 1")
+        .selectExpr("tidy_id", "spellings", f"CAST(total - latest AS {TOTAL}) AS surplus_revenue")
+    )
+
+
 def file_lineage(bronze: DataFrame) -> DataFrame:
     """Per raw file, how many of its rows Silver rejects, supersedes and keeps."""
     delivered = bronze.groupBy("_source_file").agg(

@@ -8,6 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import quoted
+from cupel.functions.numbers import ratio
+from cupel.operators.running import with_running_sum
+
 # Below this size, opening a file costs about as much as reading it.
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
@@ -22,3 +26,29 @@ def partition_sizes(stored: DataFrame, partition: str, small: int = SMALL_FILE_B
         F.sum("bytes").alias("byte_count"),
         F.count_if(F.col("bytes") < small).alias("small_files"),
     )
+
+
+def lookup_cost(stored: DataFrame, column: str) -> DataFrame:
+    """How many files a lookup by the column has to open, on average over the rows' own values.
+
+    A reader skips a file unless the value lies between the file's least and greatest. Instead of
+    testing each value against each file, the values and the ends of those ranges are put in one
+    order, in which a running sum counts the ranges that are open.
+    """
+    values = stored.select(F.col(quoted(column)).alias("value"), "_metadata.file_path").dropna()
+    ends = (
+        values.groupBy("file_path")
+        .agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
+        .selectExpr("stack(2, least, -1, greatest, 1) AS (value, side)", "0L AS count")
+    )
+    lookups = values.groupBy("value").count().withColumn("side", F.lit(0))
+    in_order = ends.unionByName(lookups)
+    swept = with_running_sum(in_order, [], ["value", "side"], -F.col("side"), "open")
+    files = F.count_if(F.col("side") > 0)
+    opened = ratio(F.sum(F.col("open").cast("double") * F.col("count")), F.sum("count"))
+    return swept.agg(
+        F.lit(column).alias("column_name"),
+        files.alias("file_count"),
+        opened.alias("files_opened"),
+        ratio(opened, files).alias("share_opened"),
+    )

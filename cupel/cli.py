@@ -18,7 +18,7 @@ from cupel.operators import history
 from cupel.operators.validation import quality_log
 from cupel.plans import bronze, gold, maintenance, marts, medallion, quarantine, records, silver
 from cupel.plans.imports import import_bronze, import_gold, import_silver
-from cupel.plans.reports import REPORTS, publish, stage_counts
+from cupel.plans.reports import REPORTS, lookup_costs, publish, stage_counts
 from cupel.session import start_session
 from cupel.sources.feed import FORMATS
 from cupel.sources.text_files import read_archive
@@ -252,9 +252,10 @@ def _compact(lake: Lakehouse, config: Config, args: Namespace) -> None:
 
 @_job("cluster", ("columns", {"nargs": "+"}), ("--files", {"type": int}))
 def _cluster(lake: Lakehouse, config: Config, args: Namespace) -> None:
-    """Store a copy of Bronze in Z-order, for lookups by any of the columns."""
-    table = lake.beside_events("bronze", "clustered")
+    """Store a copy of Bronze in Z-order, and report what that saves a lookup by each column."""
+    table = maintenance.clustered_bronze(lake)
     maintenance.cluster_table(lake.bronze.read(), table, args.columns, args.files)
+    publish(lake, "lookup_costs", lookup_costs(lake, args.columns))
 
 
 @_job("import", ("layer", {"choices": _IMPORTS}), _INPUT)

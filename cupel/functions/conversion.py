@@ -6,6 +6,7 @@ and ``NaN`` or ``1d`` for a number. So text has to match a pattern before it is
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -34,6 +35,11 @@ def has_text(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
+def tidied(text: Column) -> Column:
+    """The text without surrounding spaces and with its ASCII letters lowered."""
+    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def iso_time(text: Column) -> Column:
     """An ISO date with optional time, fraction and offset; UTC unless it says otherwise."""
     with_seconds = F.regexp_replace(text, _ISO_MINUTES_WITH_OFFSET, "$1:00$2")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import RowCountError
 from cupel.events import EVENT_TYPES
+from cupel.lakehouse import Lakehouse
 from cupel.operators.enrich import cast_columns, with_date
 from cupel.operators.layout import z_ordered
 from cupel.session import overridden
@@ -33,6 +34,11 @@ def compact_raw_files(landing: str, target: Table, group_bytes: int = GROUP_BYTE
         return writer.replace(lines.withColumnRenamed("_source_file", "source_file"))
 
 
+def clustered_bronze(lake: Lakehouse) -> Table:
+    """The copy of Bronze that serves lookups; Bronze itself stays laid out for appending."""
+    return lake.beside_events("bronze", "clustered")
+
+
 def cluster_table(
     rows: DataFrame, target: Table, columns: Sequence[str], files: int | None = None
 ) -> int:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import functions as F
+
 from cupel.analytics.sketches import user_sketches
-from cupel.events import REQUIRED_COLUMNS
+from cupel.events import LOAD_ID, REQUIRED_COLUMNS
 from cupel.lakehouse import Lakehouse
 from cupel.operators.history import version_history
 from cupel.operators.validation import emit_quality, quality_records
@@ -24,10 +26,12 @@ def record_quality(lake: Lakehouse, required: Sequence[str] = REQUIRED_COLUMNS)
         if backlog is None:
             return metrics
         records = quality_records(backlog.rows, lake.names.events, required, per=["_ingested_at"])
+        load_id = f"runs-{metrics.progress.latest().number + 1:06d}"
         if metrics.exists():
-            records = records.join(metrics.read(), "_ingested_at", "left_anti")
+            # What a failed attempt left under this load's name is about to be overwritten.
+            recorded = metrics.read().filter(F.col(LOAD_ID) != load_id)
+            records = records.join(recorded, "_ingested_at", "left_anti")
         records = materialize(records, scratch)
-        load_id = f"runs-{metrics.progress.latest().number + 1:06d}"
         writer.append(records, load_id, positions=backlog.positions)
         for record in records.toLocalIterator():
             emit_quality(record)

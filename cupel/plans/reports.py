@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cupel.analytics import finance, payments, sketches, users
 from cupel.analytics.anomalies import metric_anomalies
@@ -16,7 +18,7 @@ from cupel.events import START_DATE
 from cupel.lakehouse import Lakehouse
 from cupel.operators import changes, history
 from cupel.operators.summary import summary_rollup
-from cupel.plans import marts, records
+from cupel.plans import maintenance, marts, records
 from cupel.plans.silver import pending_deliveries
 from cupel.sinks.table import Table
 
@@ -33,6 +35,7 @@ REPORTS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "bronze_storage": lambda lake: storage.partition_sizes(lake.bronze.read(), "date"),
     "merge_actions": lambda lake: changes.merge_actions(*_next_merge(lake)),
     "merge_impact": lambda lake: changes.partition_impact(*_next_merge(lake)),
+    "lookalike_ids": lambda lake: deliveries.lookalike_ids(lake.silver.read()),
     "violations": lambda lake: constraints.violations(lake.silver.read()),
     "reconciliation": lambda lake: changes.reconcile_summary(lake.gold.read(), lake.silver.read()),
     "anomalies": lambda lake: metric_anomalies(lake.silver.read()),
@@ -68,5 +71,16 @@ def stage_counts(lake: Lakehouse, start_date: date = START_DATE) -> DataFrame:
     return accounting.rows_by_stage(*stored, staging, lake.revenue.read(), start_date)
 
 
+def lookup_costs(lake: Lakehouse, columns: Sequence[str]) -> DataFrame:
+    """What a lookup by each column costs in Bronze, and in its clustered copy."""
+    layouts = {"by_date": lake.bronze, "z_order": maintenance.clustered_bronze(lake)}
+    costs = [
+        storage.lookup_cost(table.read(), column).select(F.lit(layout).alias("layout"), "*")
+        for layout, table in layouts.items()
+        for column in columns
+    ]
+    return reduce(DataFrame.union, costs)
+
+
 def _next_merge(lake: Lakehouse) -> tuple[DataFrame, DataFrame]:
     return pending_deliveries(lake), lake.silver.read()

@@ -13,6 +13,7 @@ from cupel.audits.storage import partition_sizes
 from cupel.events import DELIVERY_COLUMNS
 from cupel.plans import maintenance
 from cupel.plans.imports import store_by_date
+from cupel.plans.reports import lookup_costs
 from cupel.queries import sql_parts as sql
 from cupel.queries.workspace import new_lakehouse
 from cupel.sources.tables import between, read_export
@@ -78,7 +79,7 @@ def zorder_cluster(
     files: int | None = None,
 ) -> DataFrame:
     """Store Bronze in Z-order, and read each row with the ``data_file`` that holds it."""
-    table = new_lakehouse(spark).beside_events("bronze", "clustered")
+    table = maintenance.clustered_bronze(new_lakehouse(spark))
     maintenance.cluster_table(read_export(spark, data_dir, "bronze_events"), table, columns, files)
     return table.read().selectExpr(*DELIVERY_COLUMNS, "_metadata.file_name AS data_file")
 
@@ -88,3 +89,13 @@ def partition_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_lakehouse(spark).bronze
     store_by_date(read_export(spark, data_dir, "bronze_events"), table)
     return partition_sizes(table.read(), "date")
+
+
+def file_skipping_report(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("user_id", "event_time")
+) -> DataFrame:
+    """Store Bronze by date and in Z-order, and compare how many files a lookup opens in each."""
+    lake, deliveries = new_lakehouse(spark), read_export(spark, data_dir, "bronze_events")
+    store_by_date(deliveries, lake.bronze)
+    maintenance.cluster_table(deliveries, maintenance.clustered_bronze(lake), columns)
+    return lookup_costs(lake, columns)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.audits import constraints, deliveries
 from cupel.events import DELIVERY_COLUMNS, EVENT_COLUMNS, EVENT_TYPES, LOAD_ID
 from cupel.functions.periods import run_time
+from cupel.operators.dedup import current_events
 from cupel.operators.enrich import as_bronze, cast_columns
 from cupel.operators.validation import is_valid
 from cupel.plans import quarantine, records, silver
@@ -146,6 +149,22 @@ REPEATED_DELIVERIES_SQL = f"""
 """
 
 
+def lookalike_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that survive deduplication under several spellings of their id."""
+    return deliveries.lookalike_ids(current_events(read_export(spark, data_dir, "bronze_events")))
+
+
+LOOKALIKE_IDS_SQL = f"""
+    SELECT tidy_id, count(*) + 1 AS spellings,
+        coalesce(sum(amount) FILTER ({sql.REVENUE}), 0)::DECIMAL(28, 2) AS surplus_revenue
+    FROM (
+        SELECT *, translate(trim(event_id), '{ascii_uppercase}', '{ascii_lowercase}') AS tidy_id
+        FROM {sql.kept()}
+        QUALIFY row_number() OVER (PARTITION BY tidy_id ORDER BY {sql.greatest_first(sql.RANK)}) > 1
+    ) GROUP BY tidy_id
+"""
+
+
 def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each raw file's rows in Silver."""
     return deliveries.file_lineage(read_export(spark, data_dir, "bronze_events"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.errors import CupelError
 from cupel.folders import Folder
-from cupel.session import is_single_machine
+from cupel.session import PARQUET_SETTINGS, is_single_machine, overridden
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,5 +48,6 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or shared_root(spark)}/rows-{uuid4().hex}"
-    rows.write.parquet(path)
+    with overridden(spark, PARQUET_SETTINGS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

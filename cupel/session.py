@@ -10,11 +10,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Day boundaries, and times written without an offset, are UTC.
     "spark.sql.session.timeZone": "UTC",
-    # The default, INT96, has no min/max statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a key is still a record; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Hot join keys are split over many tasks, even where that costs another shuffle.
+    # Oversized partitions are split over many tasks, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -26,6 +24,9 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.hive.gatherFastStats": "false",
 }
 
+# For the library's own writes. The default, INT96, has no statistics for time filters to skip by.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Tell whether all of Spark runs on this machine."""

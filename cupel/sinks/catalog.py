@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -22,15 +23,18 @@ def declare_table(
 ) -> None:
     """Declare an external table anew, with all the partitions that its folder holds.
 
-    The table is external, so dropping its earlier declaration removes no file.
+    It takes its name only once they are all known, or a job that is reading meanwhile could find
+    it empty and count it as read. The table is external, so dropping it removes no file.
     """
+    draft = f"{name}_{uuid4().hex[:8]}"
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
-        f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {sql_text(location)}"
+        f"CREATE TABLE {draft} ({schema}) USING parquet {layout} LOCATION {sql_text(location)}"
     )
     if partition_by:
-        spark.catalog.recoverPartitions(name)
+        spark.catalog.recoverPartitions(draft)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
 def link_table(spark: SparkSession, name: str, location: str) -> None:

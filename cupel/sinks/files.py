@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted
-from cupel.session import is_single_machine, overridden
+from cupel.session import PARQUET_SETTINGS, is_single_machine, overridden
 
 # The session setting for how many shuffled bytes of one partition go into a file. One machine
 # holds so little that files of a cluster's size would leave most of its cores idle.
@@ -63,7 +63,7 @@ def write_files(
     mode = "dynamic" if keep_other_partitions else "static"
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", mode)
     spark, folders = rows.sparkSession, list(partition_by) if in_folders else []
-    with overridden(spark, _task_sizes(spark) if folders else {}):
+    with overridden(spark, PARQUET_SETTINGS | (_task_sizes(spark) if folders else {})):
         writer.parquet(path, partitionBy=folders)
     return Written(**seen.get)
 

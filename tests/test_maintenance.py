@@ -5,12 +5,12 @@ from statistics import mean
 
 import pytest
 
-from cupel.audits.storage import partition_sizes
+from cupel.audits.storage import lookup_cost, partition_sizes
 from cupel.errors import RowCountError
 from cupel.events import DELIVERY_COLUMNS
 from cupel.plans import maintenance
 from cupel.plans.imports import store_by_date
-from cupel.queries.maintenance import partition_storage_report, zorder_cluster
+from cupel.queries.maintenance import file_skipping_report, partition_storage_report, zorder_cluster
 from cupel.sources.tables import between, read_export
 from tests.support import at, event, events, files_of, folder_of, frame, rows_of, write_file
 
@@ -64,6 +64,21 @@ def test_z_order_takes_text_and_spreads_a_hot_value(spark, lake):
     assert share_of_files_to_read(stored, "name") < 0.4
 
 
+@pytest.mark.parametrize("column", ["user_id", "event_id"])
+def test_the_cost_of_a_lookup_equals_brute_force(spark, lake, odd_dir, column):
+    store_by_date(read_export(spark, odd_dir, "bronze_events"), lake.bronze)
+    stored = lake.bronze.read()
+    placed = stored.selectExpr("*", "_metadata.file_path AS data_file")
+    expected = share_of_files_to_read(placed, column)
+    assert rows_of(lookup_cost(stored, column), "share_opened") == [(pytest.approx(expected),)]
+
+
+def test_z_order_makes_lookups_by_user_cheaper(spark, data_root):
+    costs = file_skipping_report(spark, f"{data_root}/sf0.01").filter("column_name = 'user_id'")
+    shares = dict(rows_of(costs, "layout", "share_opened"))
+    assert shares["z_order"] < shares["by_date"] / 2
+
+
 def test_partition_sizes_are_those_on_disk(spark, lake, odd_dir):
     store_by_date(events(spark, event("a"), event("b"), event("c", None)), lake.bronze)
     paths = [folder_of(lake.bronze) / name for name in sorted(files_of(lake.bronze))]

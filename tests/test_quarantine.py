@@ -2,7 +2,8 @@
 
 from cupel import Feed
 from cupel.plans import medallion, quarantine, records, silver
-from tests.support import deliver, event, files_of, frame, json_event, rows_of, write_file
+from cupel.sinks.progress import ProgressLog
+from tests.support import crashing, deliver, event, files_of, frame, json_event, rows_of, write_file
 
 
 def test_each_bronze_row_is_sorted_once(lake):
@@ -22,6 +23,17 @@ def test_each_run_is_recorded_once(lake):
     assert rows_of(metrics.read(), "day(_ingested_at)", "pct_valid") == [(1, 100), (2, 0)]
 
 
+def test_a_run_whose_recording_failed_is_recorded_with_the_next(lake, reopen):
+    deliver(lake, event("a", ingested="2024-02-01"))
+    records.record_quality(lake)
+    deliver(lake, event("a", ingested="2024-02-02"))
+    with crashing(ProgressLog, "record"):
+        records.record_quality(lake)
+    deliver(lake, event("a", ingested="2024-02-03"))
+    metrics = records.record_quality(reopen())
+    assert rows_of(metrics.read(), "day(_ingested_at)") == [(1,), (2,), (3,)]
+
+
 def test_sound_lines_become_events_and_faulty_ones_stay_verbatim(spark, lake):
     texts = [json_event("a", None, extra=1), "{cut", json_event("b", "", amount="x"), " "]
     rows = [("a.json", number, text) for number, text in enumerate(texts)]

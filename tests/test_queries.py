@@ -43,6 +43,7 @@ STATEMENTS = {
     quality.duplicate_delivery_audit: quality.REPEATED_DELIVERIES_SQL,
     quality.event_date_completeness: quality.COMPLETENESS_SQL,
     quality.invalid_row_quarantine: quality.INVALID_ROWS_SQL,
+    quality.lookalike_event_ids: quality.LOOKALIKE_IDS_SQL,
     quality.quality_metric_by_run: quality.QUALITY_BY_RUN_SQL,
     quality.quarantine_replay: quality.RECOVERED_EVENTS_SQL,
     quality.silver_cast_columns: quality.CAST_EVENTS_SQL,

@@ -67,6 +67,14 @@ def test_a_catalog_that_missed_a_write_catches_up(spark, lake):
     assert rows_of(Table(spark, table.database, table.home, "events").read(), "id") == [(1,), (2,)]
 
 
+def test_a_table_keeps_its_rows_while_it_is_being_declared_anew(spark, lake):
+    append(lake.bronze, "SELECT 1 AS id", "first")
+    with crashing(spark.catalog, "recoverPartitions"):
+        append(lake.bronze, "SELECT 2 AS id, 'x' AS new_field", "next")
+    assert rows_of(spark.table(lake.bronze.name), "id") == [(1,)]
+    assert rows_of(lake.bronze.read(), "id") == [(1,), (2,)]
+
+
 def test_a_catalog_that_is_current_is_left_alone(spark, lake):
     table = store(lake.bronze, spark.range(2))
     with patch.object(catalog, "declare_table", side_effect=AssertionError):
