@@ -15,7 +15,7 @@ from cupel.operators.summary import SUMMARY_KEY, with_event_date
 from cupel.scratch import materialize
 
 # Dates further than this from the feed's main run of dates come from wrong clocks.
-_LONGEST_SILENCE_DAYS = 60
+_LONGEST_SILENCE = "60 days"
 
 # Turns the median absolute value of normal noise into its standard deviation.
 _MEDIAN_TO_DEVIATION = 1.4826
@@ -94,10 +94,11 @@ def _scored(days: DataFrame) -> DataFrame:
 
 def _main_dates(days: DataFrame) -> tuple[date, date]:
     """The first and last date of the run of dates that has the most events."""
-    runs: list[list[tuple[date, int]]] = []
-    for day, count in sorted(days.groupBy("event_date").sum("events").collect()):
-        if not runs or (day - runs[-1][-1][0]).days > _LONGEST_SILENCE_DAYS:
-            runs.append([])
-        runs[-1].append((day, count))
-    busiest = max(runs, key=lambda run: sum(count for _, count in run), default=[(START_DATE, 0)])
-    return busiest[0][0], busiest[-1][0]
+    run = F.session_window(F.col("event_date").cast("timestamp"), _LONGEST_SILENCE)
+    runs = days.groupBy(run).agg(
+        F.sum("events").alias("events"),
+        F.min("event_date").alias("first"),
+        F.max("event_date").alias("last"),
+    )
+    busiest = runs.orderBy(F.desc("events"), "first").first()
+    return (busiest.first, busiest.last) if busiest else (START_DATE, START_DATE)

@@ -250,6 +250,12 @@ def _compact(lake: Lakehouse, config: Config, args: Namespace) -> None:
     maintenance.compact_raw_files(feed.landing, table, feed.group_bytes)
 
 
+@_job("fold-loads", ("--min-loads", {"type": int, "default": 100, "help": "default: %(default)s"}))
+def _fold_loads(lake: Lakehouse, config: Config, args: Namespace) -> None:
+    """Merge the small files of the Bronze dates that many loads have added to."""
+    bronze.fold_loads(lake, args.min_loads)
+
+
 @_job("cluster", ("columns", {"nargs": "+"}), ("--files", {"type": int}))
 def _cluster(lake: Lakehouse, config: Config, args: Namespace) -> None:
     """Store a copy of Bronze in Z-order, and report what that saves a lookup by each column."""

@@ -21,6 +21,9 @@ DELIVERY_COLUMNS = (*EVENT_COLUMNS, *AUDIT_COLUMNS)
 # Names the load that brought a row, in tables that are appended to.
 LOAD_ID = "load_id"
 
+# The position that says up to which of its own writes a table may have folded loads together.
+FOLDED = "folded.loads"
+
 # Where Bronze keeps the text that it could not read, for inspection and repair. Mostly null.
 UNPARSED_TIME = "_unparsed_time"
 UNPARSED_LINE = "_unparsed_line"

@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.events import LOAD_ID
+from cupel.events import FOLDED, LOAD_ID
+from cupel.functions.columns import any_of
 from cupel.functions.periods import run_time
 from cupel.lakehouse import Lakehouse
 from cupel.operators.enrich import as_bronze
@@ -63,7 +64,7 @@ def store_load(
 ) -> int:
     """Write Bronze rows as load ``number`` of ``source``, by date if they have event times."""
     by_date = ["date"] if "event_time" in rows.columns else []
-    load_id, positions = f"{source}-{number:06d}", {source: number}
+    load_id, positions = _load_id(source, number), {source: number}
     if not replace:
         return writer.append(rows, load_id, by_date, positions)
     if not by_date:
@@ -71,6 +72,35 @@ def store_load(
     return writer.replace(rows.withColumn(LOAD_ID, F.lit(load_id)), ["date", LOAD_ID], positions)
 
 
+def fold_loads(lake: Lakehouse, min_loads: int = 100) -> int:
+    """Merge the folders of each date that has gathered many loads; returns how many dates had.
+
+    Late events give a date another small file with every run. Only loads that Silver has read
+    are folded, since it finds the others by their name. Rows keep their audit columns.
+    """
+    table = lake.bronze
+    with lake.silver.at_rest(), table.writer() as writer:
+        read = lake.silver.position(table.name)
+        if not read:
+            return 0
+        # Numbers are padded, so the loads of a source up to some number are a range of names.
+        reached = table.progress.numbered(read).positions.items()
+        ranges = [(_load_id(source, 0), _load_id(source, last)) for source, last in reached]
+        is_read = any_of(F.col(LOAD_ID).between(*names) for names in ranges)
+        loads = table.read().filter(is_read).select("date", LOAD_ID).distinct()
+        crowded = loads.groupBy("date").count().filter(F.col("count") >= min_loads)
+        if dates := table.partitions_of(crowded):
+            folded = F.regexp_replace(LOAD_ID, r"\d+$", "folded")
+            renamed = F.when(is_read, folded).otherwise(F.col(LOAD_ID))
+            with writer.rewriting(table.schema, positions={FOLDED: read}) as stage:
+                stage.add(table.read_partitions(dates).withColumn(LOAD_ID, renamed))
+    return len(dates)
+
+
+def _load_id(source: str, number: int) -> str:
+    return f"{source}-{number:09d}"
+
+
 def _load_files(
     writer: TableWriter,
     feed: Feed,

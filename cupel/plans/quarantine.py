@@ -58,7 +58,7 @@ def hold_invalid_rows(
     refills it from all of Bronze, which lets a replay be repeated after Silver has been rebuilt.
     """
     table = _quarantine(lake)
-    with table.writer() as writer:
+    with table.writer() as writer, lake.bronze.at_rest():
         if backlog := everything(lake.bronze) if from_start else new_loads(lake.bronze, table):
             backlog.store(writer, invalid_rows(backlog.rows, required))
     return table
@@ -67,7 +67,7 @@ def hold_invalid_rows(
 def split_invalid_rows(lake: Lakehouse, required: Sequence[str] = REQUIRED_COLUMNS) -> Split:
     """Quarantine Bronze's new invalid rows, and copy all its other new rows to a second table."""
     table = lake.beside_events("silver", "valid")
-    with table.writer() as writer:
+    with table.writer() as writer, lake.bronze.at_rest():
         if backlog := new_loads(lake.bronze, table):
             backlog.store(writer, valid_rows(backlog.rows, required))
     return Split(table, hold_invalid_rows(lake, required))

@@ -19,10 +19,9 @@ from cupel.sources.tables import changed_partitions, new_loads
 def record_quality(lake: Lakehouse, required: Sequence[str] = REQUIRED_COLUMNS) -> Table:
     """Append, and log as JSON, the quality record of each ingest run that has none yet."""
     metrics = lake.beside_events("silver", "quality")
-    with metrics.writer() as writer, scratch_folder(lake.spark) as scratch:
-        # Waiting for Bronze's writer keeps a run of several loads from being recorded halfway.
-        with lake.bronze.at_rest():
-            backlog = new_loads(lake.bronze, metrics)
+    # Waiting for Bronze's writer keeps a run of several loads from being recorded halfway.
+    with metrics.writer() as writer, lake.bronze.at_rest(), scratch_folder(lake.spark) as scratch:
+        backlog = new_loads(lake.bronze, metrics)
         if backlog is None:
             return metrics
         records = quality_records(backlog.rows, lake.names.events, required, per=["_ingested_at"])

@@ -9,6 +9,8 @@ from uuid import uuid4
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cupel.folders import Folder
+from cupel.functions.columns import any_of
 from cupel.functions.periods import in_utc, instant
 from cupel.lakehouse import Lakehouse
 
@@ -17,18 +19,20 @@ def withdraw(lake: Lakehouse, start: datetime, end: datetime) -> None:
     """Record that the loads from ``start`` up to, not including, ``end`` no longer count."""
     stretch = [in_utc(start).isoformat(), in_utc(end).isoformat()]
     if stretch not in _stretches(lake):
-        lake.bronze.state.write(f"withdrawn-{uuid4().hex}.json", json.dumps(stretch))
+        _folder(lake).write(f"{uuid4().hex}.json", json.dumps(stretch))
 
 
 def is_withdrawn(lake: Lakehouse) -> Column:
     """Whether a row's ``_ingested_at`` lies in a withdrawn stretch."""
-    withdrawn, ingested = F.lit(False), F.col("_ingested_at")
-    for stretch in _stretches(lake):
-        start, end = (instant(datetime.fromisoformat(text)) for text in stretch)
-        withdrawn |= (ingested >= start) & (ingested < end)
-    return withdrawn
+    ingested = F.col("_ingested_at")
+    bounds = [[instant(datetime.fromisoformat(text)) for text in ends] for ends in _stretches(lake)]
+    return any_of((ingested >= start) & (ingested < end) for start, end in bounds)
 
 
 def _stretches(lake: Lakehouse) -> list[list[str]]:
-    state = lake.bronze.state
-    return [json.loads(state.read(name)) for name in state.modified("withdrawn-*.json")]
+    folder = _folder(lake)
+    return [json.loads(folder.read(name)) for name in folder.modified("*.json")]
+
+
+def _folder(lake: Lakehouse) -> Folder:
+    return Folder(lake.spark, f"{lake.bronze.state_path}/withdrawn")

@@ -63,34 +63,38 @@ def add_partitions(
     partitions: Iterable[Sequence[str | None]],
 ) -> None:
     """Make newly written partitions visible to the table's readers."""
-    specs = " ".join(_partition_spec(partition_by, values) for values in partitions)
+    specs = " ".join(f"PARTITION ({_assignments(partition_by, values)})" for values in partitions)
     if specs:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
     spark.catalog.refreshTable(name)
 
 
 def drop_partition(
-    spark: SparkSession, name: str, location: str, column: str, value: str | None
+    spark: SparkSession, name: str, location: str, partition_by: Sequence[str], value: str | None
 ) -> None:
-    """Take a partition whose last row has gone out of a table with one partition column.
+    """Take a value of the leading partition column, and all that lies below it, out of a table.
 
     It is overwritten with no rows first, or the next declaration would bring the old ones back.
     """
-    spec = _partition_spec([column], [value])
-    for (folder,) in spark.sql(f"SHOW PARTITIONS {name} {spec}").collect():
-        if value is None:
-            # Spark cannot name the null partition in an INSERT statement.
-            nothing = spark.createDataFrame([], spark.table(name).schema).drop(column)
-            nothing.write.parquet(f"{location}/{folder}", mode="overwrite")
-        else:
-            nulls = ", ".join("NULL" for other in spark.table(name).columns if other != column)
-            # A dynamic overwrite would clear nothing, and other threads may rely on that mode.
-            private = spark.newSession()
-            private.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-            private.sql(f"INSERT OVERWRITE TABLE {name} {spec} SELECT {nulls} WHERE false")
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
-
-
-def _partition_spec(columns: Sequence[str], values: Sequence[str | None]) -> str:
+    leading = _assignments(partition_by[:1], [value])
+    found = spark.sql(f"SHOW PARTITIONS {name} PARTITION ({leading})").collect()
+    if not found:
+        return
+    columns = spark.table(name).schema
+    if value is None:
+        # Spark cannot name the null partition in an INSERT statement.
+        folder = f"{location}/{found[0].partition.split('/')[0]}"
+        spark.createDataFrame([], columns).write.parquet(folder, "overwrite", list(partition_by))
+    else:
+        spec = ", ".join([leading, *map(quoted, partition_by[1:])])
+        nulls = ", ".join(["NULL"] * (len(columns) - 1))
+        # A dynamic overwrite would clear nothing, and other threads may rely on that mode.
+        private = spark.newSession()
+        private.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        private.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
+    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({leading})")
+
+
+def _assignments(columns: Sequence[str], values: Sequence[str | None]) -> str:
     pairs = zip(columns, values, strict=True)
-    return f"PARTITION ({', '.join(f'{quoted(key)} = {sql_text(text)}' for key, text in pairs)})"
+    return ", ".join(f"{quoted(column)} = {sql_text(text)}" for column, text in pairs)

@@ -61,8 +61,11 @@ class ProgressLog:
 
     def after(self, number: int) -> list[Write]:
         """The finished writes that followed write ``number``, oldest first."""
-        numbers = range(number + 1, self.latest().number + 1)
-        return [self._read(_file_name(later, "json")) for later in numbers]
+        return [self.numbered(later) for later in range(number + 1, self.latest().number + 1)]
+
+    def numbered(self, number: int) -> Write:
+        """The finished write of that number."""
+        return self._read(_file_name(number, "json"))
 
     def unfinished(self) -> Write | None:
         """The write that a failed run began and did not finish, if there is one."""

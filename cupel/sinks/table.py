@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +37,9 @@ class Table:
         self._in_catalog = Write()
 
     def sql_name(self) -> str:
-        """The table's name, after making sure that SQL in this session sees all its writes."""
-        self._catch_up()
+        """The table's name, once SQL in this session sees all its writes and none half done."""
+        with self.at_rest() if self.progress.unfinished() else nullcontext():
+            self._catch_up()
         return self.name
 
     def exists(self) -> bool:
@@ -94,19 +95,20 @@ class Table:
         catalog.create_database(self.spark, self.database, self.home)
         catalog.link_table(self.spark, self.name, path)
 
-    def at_rest(self) -> AbstractContextManager[None]:
-        """Wait until no run is writing the table, and keep it that way for the block."""
-        return exclusive(Folder(self.spark, f"{self.state_path}/claims"))
+    @contextmanager
+    def at_rest(self) -> Iterator[None]:
+        """Keep all writers out for the block, after finishing what a failed run left half done."""
+        with exclusive(Folder(self.spark, f"{self.state_path}/claims")):
+            self._catch_up()
+            TableWriter(self).recover()
+            yield
 
     @contextmanager
     def writer(self) -> Iterator[TableWriter]:
-        """Become the table's only writer, after finishing what a failed run left half done."""
+        """Become the table's only writer."""
         with self.at_rest():
             self._take_ownership()
-            self._catch_up()
-            writer = TableWriter(self)
-            writer.recover()
-            yield writer
+            yield TableWriter(self)
 
     def announce(self, write: Write, added: Sequence[Sequence[str | None]] | None = None) -> None:
         """Bring the catalog up to ``write``, by adding the given partitions where that suffices."""

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from cupel.errors import IncompatibleSchemaError
 from cupel.events import LOAD_ID
 from cupel.session import overridden
-from cupel.sinks import catalog
+from cupel.sinks.catalog import drop_partition
 from cupel.sinks.evolution import conform, widen
 from cupel.sinks.files import clustered, write_files
 from cupel.sinks.progress import Write
@@ -60,8 +60,8 @@ class TableWriter:
 
     Plain Parquet has no transactions. So a write that would put rows at risk which only this
     table has first stages all that it is going to store, and only then copies that in. If the
-    staging fails, the table is untouched; if the copy fails, the next writer repeats it. Readers
-    that run during the copy may see some partitions old and others new.
+    staging fails, the table is untouched; if the copy fails, the next job to use the table
+    repeats it. A query that is already running may see some partitions old and others new.
 
     The ``positions`` of a write say how far its inputs have been read. They are recorded only
     once the rows are stored.
@@ -143,8 +143,6 @@ class TableWriter:
         """
         exists = self.table.exists()
         layout = self.table.partition_by if exists else [*partition_by]
-        if len(layout) > 1:
-            raise IncompatibleSchemaError(f"{self.table.name} has more than one partition column")
         schema, whole = widen(self.table.schema, incoming), not (exists and layout)
         write = self._next(schema, positions, partition_by=layout, whole_table=whole)
         with self._staging(write) as stage:
@@ -180,6 +178,9 @@ class TableWriter:
 
     def _copy_in(self, write: Write) -> None:
         spark = self.table.spark
+        if len(write.partition_by) > 1 and not write.whole_table:
+            # The copy itself would replace only those subfolders for which it has rows.
+            self._drop(write.partitions)
         # Files that are this costly to open never share a task, so their layout survives the copy.
         task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
         apart = {} if write.partition_by else {"spark.sql.files.openCostInBytes": task_bytes}
@@ -194,15 +195,18 @@ class TableWriter:
             rows, table.location, write.partition_by, keep_other_partitions=partial
         )
         emptied = set(write.partitions) - written.leading_values if partial else set()
-        for value in emptied:
-            column = write.partition_by[0]
-            catalog.drop_partition(table.spark, table.name, table.location, column, value)
+        self._drop(emptied)
         write = dataclasses.replace(write, partitions=[*written.leading_values, *emptied])
         table.progress.record(write)
         table.announce(write, written.partitions if partial else None)
         log.info("wrote %d rows to %s", written.rows, table.name)
         return written.rows
 
+    def _drop(self, partitions: Iterable[str | None]) -> None:
+        table = self.table
+        for value in partitions:
+            drop_partition(table.spark, table.name, table.location, table.partition_by, value)
+
     def _next(self, schema: T.StructType, positions: Positions | None, **changes) -> Write:
         latest = self.table.progress.latest()
         reached = {**latest.positions, **(positions or {})}

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.events import LOAD_ID
+from cupel.events import FOLDED, LOAD_ID
 from cupel.functions.periods import in_utc, instant
 from cupel.session import configure
 from cupel.sinks.table import Table
@@ -66,16 +66,19 @@ def everything(upstream: Table) -> Backlog:
 def new_loads(upstream: Table, consumer: Table) -> Backlog | None:
     """The loads appended to ``upstream`` since ``consumer`` read it; ``None`` without any.
 
-    A table that has been replaced meanwhile, or is maintained elsewhere, is new as a whole.
+    A table is new as a whole if it is maintained elsewhere, has been replaced meanwhile, or has
+    folded loads that the consumer had not read.
     """
-    if not upstream.progress.latest().number:
+    position = consumer.position(upstream.name)
+    writes = upstream.progress.after(position)
+    is_linked = not upstream.progress.latest().number
+    if is_linked or any(w.whole_table for w in writes) or position < upstream.position(FOLDED):
         return everything(upstream)
-    writes = upstream.progress.after(consumer.position(upstream.name))
-    loads = [write.load_id for write in writes]
-    if not writes or None in loads:
-        return everything(upstream) if writes else None
+    loads = [write.load_id for write in writes if write.load_id]
+    if not loads:
+        return None
     rows = upstream.read().filter(F.col(LOAD_ID).isin(loads))
-    return Backlog(rows, {upstream.name: writes[-1].number}, follows=writes[0].number - 1)
+    return Backlog(rows, {upstream.name: writes[-1].number}, follows=position)
 
 
 def changed_partitions(upstream: Table, consumer: Table) -> Backlog | None:

@@ -9,10 +9,11 @@ import pytest
 
 from cupel import Feed, Lakehouse
 from cupel.errors import IncompatibleSchemaError, MissingColumnError
-from cupel.plans import bronze, silver
+from cupel.plans import bronze, quarantine, silver
 from cupel.sinks.progress import ProgressLog
 from cupel.sinks.table import Table
-from tests.support import at, crashing, files_of, json_event, rows_of, write_file
+from cupel.sinks.writer import TableWriter
+from tests.support import at, crashing, deliver, event, files_of, json_event, rows_of, write_file
 
 
 @pytest.fixture
@@ -119,3 +120,27 @@ def test_an_untimed_feed_replaces_the_layout_and_silver_refuses_it(lake, landing
     assert not {"event_time", "date"} & set(stored.columns) and lake.bronze.partition_by == []
     with pytest.raises(MissingColumnError, match="event_time"):
         silver.transform(lake)
+
+
+@pytest.mark.parametrize("interrupted", [False, True])
+def test_folding_merges_only_the_loads_that_silver_has_read(reopen, lake, interrupted):
+    for name in "ab":
+        deliver(lake, event(name), event(name, None))
+        if name == "a":
+            quarantine.hold_invalid_rows(lake)
+    deliver(lake, event("alone", "2024-01-01"))
+    silver.transform(lake)
+    deliver(lake, event("unread"))
+    rows, untouched = rows_of(lake.bronze.read().drop("load_id")), min(files_of(lake.bronze))
+
+    if interrupted:
+        with crashing(TableWriter, "_store"):
+            bronze.fold_loads(lake, min_loads=2)
+    else:
+        assert bronze.fold_loads(lake, min_loads=2) == 2
+    assert rows_of(lake.bronze.read().drop("load_id")) == rows
+    assert bronze.fold_loads(lake, min_loads=2) == 0
+    assert len(files_of(lake.bronze)) == 4 and untouched in files_of(lake.bronze)
+    assert rows_of(reopen().bronze.read().drop("load_id")) == rows
+    assert silver.transform(reopen()).read == 1
+    assert quarantine.hold_invalid_rows(reopen()).read().count() == 2

@@ -9,7 +9,6 @@ import pytest
 from cupel import SilverRules
 from cupel.plans import silver
 from cupel.plans.silver import SilverCounts
-from cupel.sinks import catalog
 from cupel.sinks.progress import ProgressLog
 from cupel.sinks.writer import TableWriter
 from tests.support import at, crashing, deliver, event, files_of, folder_of, frame, rows_of, store
@@ -66,7 +65,7 @@ def test_the_order_of_merges_does_not_matter(lake, days):
     [
         (ProgressLog, "begin"),
         (TableWriter, "_store"),
-        (catalog, "drop_partition"),
+        (TableWriter, "_drop"),
         (ProgressLog, "record"),
     ],
 )

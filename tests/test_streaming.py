@@ -9,7 +9,7 @@ from cupel import SilverRules
 from cupel.sinks.table import Table
 from cupel.streaming import intraday, layers, quality
 from cupel.streaming.inputs import RAW_LINES, parquet_stream
-from tests.support import at, crashing, event, events, frame, json_event, rows_of
+from tests.support import EVENT_SCHEMA, at, crashing, event, events, frame, json_event, rows_of
 
 
 @pytest.fixture
@@ -81,3 +81,17 @@ def test_sliding_windows_count_a_user_once_across_batches_and_midnight(spark, pl
     assert windows[0][:2] == (at("2024-01-05 20:00"), at("2024-01-06"))
     figures = [(1, 1, 2), *[(2, 1, 3)] * 7, (1, 1, 1), *[(1, 1, 9)] * 8]
     assert [window[3:6] for window in windows] == figures
+
+
+def test_a_query_with_an_interval_keeps_running(spark, lake, landing):
+    stream = parquet_stream(spark, str(landing), EVENT_SCHEMA)
+    query = layers.deliveries_to_silver(lake, stream, every="100 milliseconds")
+    try:
+        for count, name in enumerate("ab", 1):
+            events(spark, event(name)).coalesce(1).write.parquet(f"{landing}/{name}")
+            # The first wait may end with a trigger that had listed the folder before the write.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert lake.silver.read().count() == count
+    finally:
+        query.stop()
