@@ -18,10 +18,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# On one machine, launching a Spark job to list folders is slower than listing them directly.
 SINGLE_MACHINE_SETTINGS = {
+    # Launching a Spark job to list local folders is slower than listing them directly.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     "spark.sql.hive.gatherFastStats": "false",
+    # A local file is cheap to open. Pricing it higher packs a table's large files into one task.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 # For the library's own writes. The default, INT96, has no statistics for time filters to skip by.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import DuplicateKeyError
 from cupel.functions.columns import quoted, require_columns, same_key
+from cupel.scratch import materialize, scratch_folder
 from cupel.sinks.evolution import conform
 from cupel.sinks.table import Table
 from cupel.sinks.writer import Positions, Stage, TableWriter
@@ -67,27 +68,41 @@ def merge(
     table = writer.table
     if not table.exists():
         return writer.replace(source, partition_by, positions)
-    with writer.rewriting(source.schema, positions=positions) as stage:
+    key = list(map(quoted, keys))
+    matching = same_key("source", "stored", keys, null_keys=null_keys)
+    with (
+        writer.rewriting(source.schema, positions=positions) as stage,
+        scratch_folder(table.spark) as scratch,
+    ):
+        # Keys that are stored on their own have a known size. Where that allows a broadcast, as
+        # with a small batch or few updates, the table's other rows are never shuffled by key.
         source = conform(source, stage.schema)
-        rivals = table.read_partitions(partitions_with_keys(table, source, keys))
-        rivals = conform(rivals, stage.schema).withColumn("_was_in", F.array(table.partition_value))
-        is_new = F.col("_was_in").isNull()
+        wanted = materialize(source.select(*key), scratch)
+        nearby = table.read_partitions(partitions_with_keys(table, wanted, keys))
+        rivals = (
+            conform(nearby, stage.schema)
+            .withColumn("_was_in", F.array(table.partition_value))
+            .alias("stored")
+            .join(wanted.alias("source"), matching, "left_semi")
+        )
 
+        is_new = F.col("_was_in").isNull()
         values = {name: F.col(f"source.{quoted(name)}") for name in stage.schema.names}
         for name, updated in (update or {}).items():
             values[name] = F.when(is_new, values[name]).otherwise(updated).alias(name)
-        matching = same_key("source", "stored", keys, null_keys=null_keys)
         updated_rows = Observation()
         changes = stage.add(
             source.alias("source")
-            .join(rivals.alias("stored"), matching, "left")
+            .join(rivals, matching, "left")
             .filter(is_new | when_matched)
             .select(*values.values(), "_was_in")
             .observe(updated_rows, F.collect_set("_was_in").alias("were_in"))
         )
+
         count = stage.row_count
         stage.partitions |= {value for (value,) in updated_rows.get["were_in"]}
-        _keep_other_rows(table, stage, changes.filter(~is_new), keys)
+        replaced = materialize(changes.filter(~is_new).select(*key), scratch)
+        _keep_other_rows(table, stage, replaced, keys)
     return count
 
 

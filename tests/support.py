@@ -138,10 +138,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(
     result: DataFrame, statement: str, data_dir: str, clock: str | None = None
 ) -> None:
-    """Require the statement's columns, types and rows, and besides them a non-null ``clock``."""
+    """Require the statement's columns, types and rows, and one non-null time in ``clock``."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     if clock:
-        assert actual[clock].null_count == 0
+        assert actual[clock].null_count == 0 and len(actual[clock].unique()) <= 1
         actual = actual.drop_columns([clock])
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows

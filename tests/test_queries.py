@@ -2,7 +2,9 @@
 
 import pytest
 
+from cupel.plans.gold import STAMP
 from cupel.queries import finance, history, layers, maintenance, merges, quality, raw_feed, users
+from cupel.sources.tables import read_export
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -19,7 +21,6 @@ STATEMENTS = {
     history.silver_change_feed: history.NET_CHANGES_SQL,
     history.silver_rollback_loads: history.ROLLED_BACK_EVENTS_SQL,
     layers.daily_revenue_mart: layers.REVENUE_FROM_GOLD_SQL,
-    layers.gold_aggregation: layers.UPSERTED_SUMMARY_SQL,
     layers.gold_backfill_range: layers.BACKFILLED_SUMMARY_SQL,
     layers.gold_first_load: layers.DAILY_SUMMARY_SQL,
     layers.latest_row_per_user: layers.LATEST_ROW_PER_USER_SQL,
@@ -61,8 +62,7 @@ STATEMENTS = {
 
 # The columns that hold the time of the run, which no statement can know.
 CLOCKS = {
-    layers.gold_aggregation: "_gold_aggregated_at",
-    layers.gold_first_load: "_gold_aggregated_at",
+    layers.gold_first_load: STAMP,
     layers.silver_transform: "_silver_processed_at",
 }
 
@@ -70,3 +70,10 @@ CLOCKS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_gives_the_rows_of_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir, CLOCKS.get(query))
+
+
+def test_the_gold_upsert_stamps_its_own_rows_and_no_others(spark, data_dir):
+    stored = layers.gold_aggregation(spark, data_dir)
+    assert_matches_sql(stored.drop(STAMP), layers.UPSERTED_SUMMARY_SQL, data_dir)
+    renewed = stored.exceptAll(read_export(spark, data_dir, "gold_event_summary"))
+    assert_matches_sql(renewed, layers.DAILY_SUMMARY_SQL, data_dir, STAMP)
