@@ -1 +1 @@
-"""Reports on the health of the feeds and layers. They read and never write."""
+"""Reports on the health of the feeds and layers. They change no table."""

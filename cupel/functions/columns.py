@@ -36,6 +36,12 @@ def packed(names: Iterable[str]) -> Column:
     return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash for spreading rows evenly. Nested columns are left out; they may hold maps."""
+    plain = [quoted(name) for name, kind in rows.dtypes if "<" not in kind and kind != "variant"]
+    return F.xxhash64(*plain)
+
+
 def computed_once(value: Column) -> Column:
     """The value, for a column that is costly and that later steps filter on.
 

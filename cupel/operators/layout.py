@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import quoted, require_columns, sql_text
+from cupel.functions.columns import quoted, require_columns, row_hash, sql_text
 
 # Without a given file count, a file gets this many rows, but there are enough files to skip some.
 _ROWS_PER_FILE = 4_000_000
@@ -52,8 +52,7 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], files: int | None = None)
             )
 
     # The row's hash lets a file end in the middle of a combination of values that is too common.
-    plain = [quoted(name) for name, kind in rows.dtypes if "<" not in kind and kind != "variant"]
-    keyed = keyed.drop(*buckets).withColumn("_spread", F.xxhash64(*plain))
+    keyed = keyed.drop(*buckets).withColumn("_spread", row_hash(rows))
     arranged = keyed.repartitionByRange(files, "_z", "_spread")
     return arranged.sortWithinPartitions("_z", *map(quoted, columns)).drop("_z", "_spread")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import quoted
+from cupel.functions.columns import quoted, row_hash
 
 # The session setting that says above how many rows a key is hot, and its default.
 HOT_ROWS_SETTING = "spark.cupel.hotKeyRows"
@@ -42,7 +42,7 @@ def join_lookup(
 
     is_hot = F.expr(f"{digest} IN ({', '.join(f'{value}L' for value in hot)})")
     salts = F.when(is_hot, int(settings.get("spark.sql.shuffle.partitions"))).otherwise(1)
-    mix = F.hash(F.spark_partition_id(), *map(quoted, rows.columns))
+    mix = F.hash(F.spark_partition_id(), row_hash(rows))
     salted = rows.withColumn("_salt", F.pmod(mix, salts))
     # Equal values of different types hash differently, so the keys are given the same types.
     alike = {name: F.col(quoted(name)).try_cast(rows.schema[name].dataType) for name in keys}

@@ -16,10 +16,12 @@ from cupel.functions.periods import run_time
 from cupel.lakehouse import Lakehouse
 from cupel.operators.dedup import latest_per_key, outranks
 from cupel.operators.enrich import cast_columns, stamped, with_date
+from cupel.operators.skew import join_lookup
 from cupel.operators.validation import report_quality, valid_rows
 from cupel.plans.upstream import is_missing
 from cupel.plans.withdrawals import is_withdrawn, withdraw
 from cupel.scratch import materialize, scratch_folder
+from cupel.sinks.evolution import widen
 from cupel.sinks.upsert import exchange_rows, merge, partitions_with_keys
 from cupel.sinks.writer import Positions, TableWriter
 from cupel.sources.tables import everything, new_loads
@@ -36,7 +38,8 @@ class SilverRules:
         required: the columns in which a null, after conversion, makes a row invalid.
         order_by: which delivery of an event wins. The first column must exist; the others only
             break ties and are skipped if the feed lacks them.
-        count_as: if set, a column of this name counts each event's valid deliveries.
+        count_as: if set, a column of this name counts each event's valid deliveries. That needs
+            each to be merged only once, so it does not suit a linked Bronze table.
     """
 
     types: Mapping[str, str] = field(default_factory=dict)
@@ -158,16 +161,15 @@ def roll_back(
 
         dates = partitions_with_keys(lake.bronze, affected, key, repeats_keys=True)
         remaining = cast_columns(lake.bronze.read_partitions(dates), rules.types).filter(~withdrawn)
-        # Spark moves this join ahead of the deduplication if the affected ids are few enough to
-        # broadcast. Otherwise it comes after, when even a stuck id is down to one row.
-        restored = rules.winners(remaining, run_time(now)).join(affected, key, "left_semi")
+        candidates = join_lookup(remaining, affected, key, "left_semi")
+        restored = rules.winners(candidates, run_time(now))
         losses = affected.selectExpr(*key, "_ingested_at AS withdrawn_ingested_at")
-        outcome = F.when(F.col("_silver_processed_at").isNull(), "deleted").otherwise("restored")
-        changes = materialize(losses.join(restored, key, "left").withColumn("outcome", outcome))
+        changes = materialize(losses.join(restored, key, "left"))
 
-        incoming = changes.filter("outcome = 'restored'").select(*map(quoted, restored.columns))
+        is_restored = F.col("_silver_processed_at").isNotNull()
+        incoming = changes.filter(is_restored).select(*map(quoted, restored.columns))
         exchange_rows(writer, affected, incoming, key)
-    return changes
+    return changes.withColumn("outcome", F.when(is_restored, "restored").otherwise("deleted"))
 
 
 def _merge_events(
@@ -177,7 +179,7 @@ def _merge_events(
     update = {}
     if rules.count_as:
         # A delivery that loses still counts, so every match is updated, mostly to what it was.
-        for name in events.columns:
+        for name in widen(writer.table.schema, events.schema).names:
             new, old = F.col(f"source.{quoted(name)}"), F.col(f"stored.{quoted(name)}")
             if name == rules.count_as:
                 update[name] = new + F.coalesce(old, F.lit(1))

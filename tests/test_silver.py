@@ -5,13 +5,28 @@ import logging
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
-from cupel import SilverRules
-from cupel.plans import silver
+from cupel import Feed, SilverRules
+from cupel.plans import bronze, silver
+from cupel.plans.imports import import_silver
 from cupel.plans.silver import SilverCounts
 from cupel.sinks.progress import ProgressLog
 from cupel.sinks.writer import TableWriter
-from tests.support import at, crashing, deliver, event, files_of, folder_of, frame, rows_of, store
+from tests.support import (
+    at,
+    crashing,
+    deliver,
+    event,
+    events,
+    files_of,
+    folder_of,
+    frame,
+    json_event,
+    rows_of,
+    store,
+    write_file,
+)
 
 
 def stored(lake, *further):
@@ -95,3 +110,22 @@ def test_a_rollback_restores_or_deletes_and_outlasts_a_rebuild(lake):
     assert silver.roll_back(lake, *stretch).isEmpty() and files_of(lake.silver) == before
     silver.rebuild(lake)
     assert stored(lake) == [("later", 3), ("restored", 1)]
+
+
+def test_a_losing_delivery_leaves_the_columns_that_it_lacks(spark, lake):
+    standing = events(spark, event("a", ingested="2024-02-09")).withColumn("region", F.lit("north"))
+    import_silver(lake, standing)
+    deliver(lake, event("a"))
+    silver.transform(lake, SilverRules(count_as="deliveries"))
+    assert stored(lake, "region", "deliveries") == [("a", 5, "north", 2)]
+
+
+def test_fields_may_have_the_names_that_the_jobs_use_themselves(lake, landing):
+    names = ["source", "stored", "leaving", "outcome", "count", "record", "value"]
+    for day in (1, 2):
+        write_file(landing, f"{day}.json", json_event("a", **dict.fromkeys(names, day)))
+        bronze.ingest(lake, Feed(str(landing)), now=at(f"2024-02-0{day}"))
+        silver.transform(lake)
+        assert rows_of(lake.silver.read(), *names) == [(day,) * len(names)]
+    silver.roll_back(lake, at("2024-02-02"), at("2024-02-03"))
+    assert rows_of(lake.silver.read(), *names) == [(1,) * len(names)]
