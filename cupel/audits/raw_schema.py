@@ -17,7 +17,7 @@ from cupel.sources.json_lines import with_record
 _SHAPE_PART = r"(?:(`(?:[^`]++|``)*+`|\w+): )?([A-Z]+)(?:\(\d+,\d+\))?|>"
 
 # An integer too long for 64 bits, which would be described like a fraction.
-_LONG_INTEGER = r'(":\s*)-?[1-9]\d{18,}(?=\s*[,}])'
+_LONG_INTEGER = r'("\s*:\s*)-?[1-9]\d{18,}(?=\s*[,}])'
 
 _VALUE_KINDS = {"BIGINT": "integer", "DECIMAL": "fraction", "DOUBLE": "fraction"}
 

@@ -28,6 +28,9 @@ FOLDED = "folded.loads"
 UNPARSED_TIME = "_unparsed_time"
 UNPARSED_LINE = "_unparsed_line"
 
+# Ends the name of a column that keeps, as text, values for which their own has no fitting type.
+AS_TEXT = "_as_text"
+
 REQUIRED_COLUMNS = ("event_id", "event_time")
 
 # Of several deliveries of an event, the greatest in this order counts. All rows of a run share

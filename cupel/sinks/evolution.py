@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cupel.errors import IncompatibleSchemaError
+from cupel.events import AS_TEXT
 from cupel.functions.columns import quoted
 from cupel.functions.conversion import convert
 
@@ -57,7 +58,7 @@ def set_conflicts_aside(rows: DataFrame, stored: T.StructType) -> DataFrame:
         try:
             widen(stored, T.StructType([field]))
         except IncompatibleSchemaError:
-            value = convert(value, field.dataType, T.StringType()).alias(f"{field.name}_as_text")
+            value = convert(value, field.dataType, T.StringType()).alias(field.name + AS_TEXT)
         columns.append(value)
     return rows.select(*columns)
 

@@ -8,16 +8,16 @@ every digit of a number, and each field is converted on its own.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.events import UNPARSED_LINE
+from cupel.events import AS_TEXT, UNPARSED_LINE
 from cupel.functions.columns import computed_once, quoted
 from cupel.functions.conversion import parse_text
-from cupel.sources.naming import column_names
+from cupel.sources.naming import RESERVED, column_names
 
 _END_MARK = "end-of-line-5f0c9a7e"
 
@@ -39,12 +39,13 @@ def infer_fields(lines: DataFrame, stored: T.StructType | None = None) -> T.Stru
     """The fields of all the lines, not of a sample. A field of mixed kinds is text.
 
     A field that never has a value takes the type that it has in ``stored``. If it has none there,
-    it is left out for now: any guess could make the table refuse its first real value.
+    any guess could make the table refuse its first real value. So it is left out for now if it
+    is always null, and goes to ``<name>_as_text`` if it holds objects that have no values.
     """
     described = with_record(lines).agg(F.schema_of_variant_agg("record")).first()[0]
     ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda found: found[1] or "STRUCT<", described)
-    known = T.StructType([T.StructField("event_time", T.StringType()), *(stored or [])])
-    return _column_type(T.DataType.fromDDL(ddl), known) or T.StructType()
+    found = getattr(T.DataType.fromDDL(ddl), "fields", [])
+    return _field_types(found, [T.StructField("event_time", T.StringType()), *(stored or [])])
 
 
 def parse_lines(
@@ -73,21 +74,16 @@ def record_columns(
     records: DataFrame, fields: T.StructType, pinned: Mapping[str, T.DataType]
 ) -> DataFrame:
     """Replace ``record`` by one column for each of the given and the pinned fields."""
-    raw_types = dict.fromkeys(pinned, T.StringType())
-    raw_types |= {field.name: field.dataType for field in fields if field.name not in pinned}
-    readable = T.StructType([T.StructField(name, kind) for name, kind in raw_types.items()])
+    as_text = [T.StructField(name, T.StringType()) for name in pinned]
+    readable = T.StructType([*as_text, *(field for field in fields if field.name not in pinned)])
     # Raw names may differ only in case, which a cast by position tells apart and a lookup cannot.
-    numbered = T.StructType(
-        [T.StructField(f"_{i}", _storable(field.dataType)) for i, field in enumerate(readable)]
-    )
-    values = records.withColumn("record", F.col("record").try_cast(readable).cast(numbered))
+    storable = _storable(readable, pinned, RESERVED)
+    values = records.withColumn("record", F.col("record").try_cast(readable).cast(storable))
 
     columns = []
-    for position, (raw, name) in enumerate(column_names(raw_types, pinned).items()):
-        value = F.col(f"record._{position}")
-        if raw in pinned:
-            value = parse_text(value, pinned[raw])
-        columns.append(value.alias(name))
+    for raw, name in zip(readable.names, storable.names, strict=True):
+        value = F.col("record").getField(name)
+        columns.append((parse_text(value, pinned[raw]) if raw in pinned else value).alias(name))
     return values.select(*columns, *[quoted(name) for name in records.columns if name != "record"])
 
 
@@ -97,23 +93,38 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def _column_type(kind: T.DataType, stored: T.DataType | None) -> T.DataType | None:
+    """The type to read values as: none if all are null, an empty struct for empty objects."""
     if isinstance(kind, T.NullType):
-        return None if isinstance(stored, T.StructType) else stored
+        return stored
     if isinstance(kind, T.StructType):
-        known = {field.name.lower(): field.dataType for field in getattr(stored, "fields", [])}
-        kinds = {f.name: _column_type(f.dataType, known.get(f.name.lower())) for f in kind}
-        typed = [T.StructField(name, found) for name, found in kinds.items() if found]
-        return T.StructType(typed) if typed else None
+        known = stored if isinstance(stored, T.StructType) else T.StructType()
+        return _field_types(kind, known) or known
     if isinstance(kind, T.ArrayType):
-        known = getattr(stored, "elementType", None)
-        return T.ArrayType(_column_type(kind.elementType, known) or known or T.StringType())
+        element = _column_type(kind.elementType, getattr(stored, "elementType", None))
+        return T.ArrayType(element or T.StringType())
     if isinstance(kind, T.DecimalType):
         return T.DoubleType()
     return T.StringType() if isinstance(kind, T.VariantType) else kind
 
 
-def _storable(kind: T.DataType) -> T.DataType:
+def _field_types(seen: Iterable[T.StructField], stored: Iterable[T.StructField]) -> T.StructType:
+    known = {field.name.lower(): field.dataType for field in stored}
+    fields = T.StructType()
+    for field in seen:
+        found = _column_type(field.dataType, known.get(field.name.lower()))
+        if found == T.StructType():
+            fields.add(field.name, T.StringType(), metadata={"suffix": AS_TEXT})
+        elif found:
+            fields.add(field.name, found)
+    return fields
+
+
+def _storable(
+    kind: T.DataType, preferred: Collection[str] = (), reserved: Collection[str] = ()
+) -> T.DataType:
+    """The type with the names under which its fields are stored."""
     if isinstance(kind, T.StructType):
-        names = column_names(kind.names, reserved=())
-        return T.StructType([T.StructField(names[f.name], _storable(f.dataType)) for f in kind])
+        plain = column_names(kind.names, preferred, reserved)
+        names = [plain[field.name] + field.metadata.get("suffix", "") for field in kind]
+        return T.StructType(list(map(T.StructField, names, (_storable(f.dataType) for f in kind))))
     return T.ArrayType(_storable(kind.elementType)) if isinstance(kind, T.ArrayType) else kind
