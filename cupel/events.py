@@ -1,4 +1,4 @@
-"""What an event is: its known fields, when it is valid and which of its deliveries counts."""
+"""What an event is: its fields, those that the layers add, and which of its deliveries counts."""
 
 from datetime import date
 

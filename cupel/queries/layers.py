@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.config import Config
 from cupel.events import DELIVERY_COLUMNS, START_DATE
 from cupel.lakehouse import TableNames
 from cupel.operators.dedup import latest_per_key
 from cupel.plans import bronze, gold, marts, medallion, silver
 from cupel.plans.imports import import_gold
 from cupel.plans.reports import stage_counts
+from cupel.plans.silver import SilverRules
 from cupel.queries import sql_parts as sql
 from cupel.queries.workspace import new_lakehouse, over_bronze, over_gold, over_silver
-from cupel.sources.feed import Feed
 from cupel.sources.tables import export_path, read_export
 
+APP_FEED = Config(
+    feed={"format": "parquet", "name": "app", "columns": {"ts": "event_time", "value": "amount"}},
+    tables=TableNames(events="app_events", summary="daily_app_summary"),
+    # How an export is cut into files says nothing about its rows, so file names break no ties.
+    silver=SilverRules(order_by=("_ingested_at", "event_time", "amount", "user_id", "event_type")),
+)
+
+MOST_RECENT = ("event_time", "_ingested_at", "_source_file", "event_id", "amount", "event_type")
+
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and deduplicate Bronze into a new Silver table."""
@@ -161,19 +172,11 @@ ROWS_BY_STAGE_SQL = f"""
 """
 
 
-def mapped_feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapped_feed_to_gold(spark: SparkSession, data_dir: str, config: Config = APP_FEED) -> DataFrame:
     """Put a feed with other column names and types through Bronze, Silver and Gold."""
-    lake = new_lakehouse(spark, TableNames(events="app_events", summary="daily_app_summary"))
-    feed = Feed(
-        export_path(data_dir, "events"),
-        format="parquet",
-        name="app",
-        columns={"ts": "event_time", "value": "amount"},
-    )
-    bronze.load_export(lake, feed)
-    # How an export is cut into files says nothing about its rows, so file names break no ties.
-    order = ("_ingested_at", "event_time", "amount", "user_id", "event_type")
-    silver.transform(lake, silver.SilverRules(order_by=order))
+    lake = new_lakehouse(spark, config.tables)
+    bronze.load_export(lake, config.feed_at(export_path(data_dir, "events")))
+    silver.transform(lake, config.silver)
     gold.aggregate(lake)
     return lake.gold.read().drop(gold.STAMP)
 
@@ -189,12 +192,13 @@ MAPPED_FEED_SUMMARY_SQL = "SELECT * FROM " + sql.summary_of(
 )
 
 
-def latest_row_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_row_per_user(
+    spark: SparkSession, data_dir: str, key: str = "user_id", order_by: Sequence[str] = MOST_RECENT
+) -> DataFrame:
     """Each user's most recent Bronze row, valid or not."""
-    order = ["event_time", "_ingested_at", "_source_file", "event_id", "amount", "event_type"]
-    others = [name for name in DELIVERY_COLUMNS if name != "user_id"]
-    rows = read_export(spark, data_dir, "bronze_events").select("user_id", *others)
-    return latest_per_key(rows, ["user_id"], order)
+    others = [name for name in DELIVERY_COLUMNS if name != key]
+    rows = read_export(spark, data_dir, "bronze_events").select(key, *others)
+    return latest_per_key(rows, [key], order_by)
 
 
 LATEST_ROW_PER_USER_SQL = f"""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.audits import constraints, deliveries
-from cupel.events import DELIVERY_COLUMNS, EVENT_COLUMNS, EVENT_TYPES, LOAD_ID
+from cupel.events import DELIVERY_COLUMNS, EVENT_COLUMNS, EVENT_TYPES, LOAD_ID, REQUIRED_COLUMNS
 from cupel.functions.periods import run_time
 from cupel.operators.dedup import current_events
 from cupel.operators.enrich import as_bronze, cast_columns
@@ -20,10 +21,12 @@ from cupel.queries.workspace import new_lakehouse, over_bronze
 from cupel.sources.tables import read_export
 
 
-def silver_cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_cast_columns(
+    spark: SparkSession, data_dir: str, types: Mapping[str, str] = EVENT_TYPES
+) -> DataFrame:
     """Cast the all-text legacy table, and say per row what failed and whether it is still valid."""
     legacy = read_export(spark, data_dir, "legacy_events").select(*EVENT_COLUMNS)
-    return cast_columns(legacy, EVENT_TYPES, "failed_columns").withColumn("is_valid", is_valid())
+    return cast_columns(legacy, types, "failed_columns").withColumn("is_valid", is_valid())
 
 
 CAST_EVENTS_SQL = f"""
@@ -31,9 +34,11 @@ CAST_EVENTS_SQL = f"""
 """
 
 
-def invalid_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_row_quarantine(
+    spark: SparkSession, data_dir: str, required: Sequence[str] = REQUIRED_COLUMNS
+) -> DataFrame:
     """Split Bronze into valid and invalid rows, and read the quarantine of the latter."""
-    split = quarantine.split_invalid_rows(over_bronze(spark, data_dir))
+    split = quarantine.split_invalid_rows(over_bronze(spark, data_dir), required)
     return split.quarantine.read().select(*DELIVERY_COLUMNS, "missing_fields")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import random
 import threading
 import time
@@ -11,6 +12,8 @@ from contextlib import contextmanager
 from cupel.errors import TableBusyError
 from cupel.folders import Folder
 
+log = logging.getLogger(__name__)
+
 
 @contextmanager
 def exclusive(folder: Folder, *, patience: float = 3600, expiry: float = 300) -> Iterator[None]:
@@ -42,7 +45,10 @@ def _renewing(folder: Folder, claim: str, interval: float) -> Iterator[None]:
 
     def renew() -> None:
         while not done.wait(interval):
-            folder.touch(claim)
+            try:
+                folder.touch(claim)
+            except Exception:
+                log.warning("could not renew %s; trying again", claim, exc_info=True)
 
     renewer = threading.Thread(target=renew, daemon=True)
     renewer.start()

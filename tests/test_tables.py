@@ -1,6 +1,7 @@
 """Replacing and appending to tables, and taking turns at it."""
 
 import os
+from queue import Queue
 from unittest.mock import patch
 
 import pytest
@@ -11,7 +12,7 @@ from cupel.folders import Folder
 from cupel.sinks import catalog
 from cupel.sinks.lock import exclusive
 from cupel.sinks.table import Table
-from tests.support import crashing, files_of, folder_of, frame, rows_of, store
+from tests.support import Crash, crashing, files_of, folder_of, frame, rows_of, store
 
 
 def append(table, query, load_id):
@@ -114,3 +115,14 @@ def test_the_claim_of_a_dead_run_expires(spark, tmp_path):
     os.utime(tmp_path / "claim-dead", (0, 0))
     with exclusive(Folder(spark, str(tmp_path)), patience=0):
         assert len(list(tmp_path.glob("claim-*"))) == 2
+
+
+def test_a_claim_goes_on_being_renewed_after_one_renewal_has_failed(spark, tmp_path):
+    folder, attempts = Folder(spark, str(tmp_path)), Queue()
+
+    def failing_touch(name):
+        attempts.put(name)
+        raise Crash
+
+    with exclusive(folder, expiry=0.1), patch.object(folder, "touch", failing_touch):
+        assert attempts.get(timeout=10) == attempts.get(timeout=10)
