@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import same_key
+from cupel.functions.columns import any_of, same_key
 from cupel.functions.numbers import or_zero
 from cupel.scratch import materialize
 
@@ -18,9 +18,9 @@ def with_running_sum(
     """Add the sum of ``value`` over the key's rows up to this one; nulls count as 0.
 
     A plain window would sort all rows of a key in one task. Here the rows are cut into sorted
-    chunks of equal size, wherever the keys begin and end. Each chunk sums its own rows and adds
-    what the key's earlier chunks total. The cuts come from a sample, so they are written down
-    once and every later step, retried or not, sees the same ones.
+    chunks of equal size, wherever the keys begin and end. Each chunk sums its own rows, after an
+    opening row with the total of the key's earlier chunks. The cuts come from a sample, so they
+    are written down once and every later step, retried or not, sees the same ones.
     """
     chunked = materialize(
         rows.withColumn("_value", or_zero(value))
@@ -30,19 +30,18 @@ def with_running_sum(
     part = [*keys, "_chunk"]
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     # Only a key that straddles a cut carries anything over, so this has fewer rows than chunks.
-    carried = (
+    openings = (
         chunked.groupBy(*part)
         .agg(F.sum("_value").alias("_total"))
-        .select(*part, F.sum("_total").over(earlier).alias("_carried"))
-        .filter(F.col("_carried").isNotNull())
+        .select(*part, F.sum("_total").over(earlier).alias("_value"), F.lit(True).alias("_opens"))
+        .filter(F.col("_value").isNotNull())
     )
-    within = F.sum("_value").over(Window.partitionBy(*part).orderBy(*order_by))
+    in_order = Window.partitionBy(*part).orderBy(F.desc("_opens"), *order_by)
     return (
-        chunked.withColumn("_within", within)
-        .alias("row")
-        .join(carried.alias("carry"), same_key("row", "carry", part), "left")
-        .select("row.*", (F.col("_within") + or_zero("_carried")).alias(name))
-        .drop("_value", "_chunk", "_within")
+        chunked.unionByName(openings, allowMissingColumns=True)
+        .withColumn(name, F.sum("_value").over(in_order))
+        .filter(F.col("_opens").isNull())
+        .drop("_value", "_chunk", "_opens")
     )
 
 
@@ -88,33 +87,37 @@ def trailing_distinct(
 def exact_percentiles(
     counts: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int]
 ) -> DataFrame:
-    """Per key, the smallest whole-number value that the given percentages of rows do not exceed.
+    """Per key, the smallest whole-number value that 1 to 100 percent of the rows do not exceed.
 
     ``counts`` has one row per key and value, with the number of rows in ``count``. Values are
-    grouped into blocks of 4096; one window runs over a key's blocks and another inside each.
+    grouped into blocks of 4096. One window runs over a key's blocks, and another inside just
+    those in which a percentile falls.
     """
     blocked = counts.withColumn("_block", F.shiftright(value, 12))
     part = [*keys, "_block"]
     per_key = Window.partitionBy(*keys)
+
+    def reaches(rank: Column, percent: int) -> Column:
+        return rank * 100 >= F.col("_all") * percent
+
+    before, through = F.col("_through") - F.col("_size"), F.col("_through")
     blocks = (
         blocked.groupBy(*part)
         .agg(F.sum("count").alias("_size"))
-        .select(
-            *part,
-            (F.sum("_size").over(per_key.orderBy("_block")) - F.col("_size")).alias("_before"),
-            F.sum("_size").over(per_key).alias("_all"),
-        )
+        .withColumn("_through", F.sum("_size").over(per_key.orderBy("_block")))
+        .withColumn("_all", F.sum("_size").over(per_key))
+        .filter(any_of(reaches(through, p) & ~reaches(before, p) for p in percentiles.values()))
     )
     within = F.sum("count").over(Window.partitionBy(*part).orderBy(value))
     ranked = (
-        blocked.withColumn("_within", within)
-        .alias("row")
+        blocked.alias("row")
         .join(blocks.alias("block"), same_key("row", "block", part))
-        .select("row.*", (F.col("_before") + F.col("_within")).alias("_rank"), "_all")
+        .select("row.*", "_through", "_size", "_all")
+        .withColumn("_rank", before + within)
     )
     return ranked.groupBy(*keys).agg(
         *[
-            F.min(F.when(F.col("_rank") * 100 >= F.col("_all") * percent, F.col(value))).alias(name)
+            F.min(F.when(reaches(F.col("_rank"), percent), F.col(value))).alias(name)
             for name, percent in percentiles.items()
         ]
     )
