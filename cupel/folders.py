@@ -50,12 +50,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write(self, name: str, text: str) -> None:
-        """Create a file whose readers see either all of ``text`` or no file."""
+    def write(self, name: str, content: str | bytes) -> None:
+        """Create a file whose readers see either all of ``content`` or no file."""
         draft = f"_{uuid4().hex}"
         stream = self._files.create(self._child(draft))
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self.rename(draft, name)

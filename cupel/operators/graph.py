@@ -2,18 +2,18 @@
 
 Each pass is written to shared storage, which keeps plans short and lost executors cheap. No
 node's neighbours are ever gathered in one place: hubs are reduced by partial aggregation, and
-salted where they are joined.
+salted where they are joined. The result is materialized in ``folder``.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import join_lookup
-from cupel.scratch import materialize, scratch_folder
+from cupel.scratch import materialize, materialize_measured, scratch_folder
 
 
 class _Pass(NamedTuple):
@@ -24,7 +24,7 @@ class _Pass(NamedTuple):
     flagged: int
 
 
-def follow_links(links: DataFrame) -> DataFrame:
+def follow_links(links: DataFrame, folder: str | None = None) -> DataFrame:
     """Follow each ``node``'s ``link`` until it leads to something that is not among the nodes.
 
     Returns per node the ``label`` of the ``last`` node on its way, the ``link`` with which that
@@ -45,10 +45,11 @@ def follow_links(links: DataFrame) -> DataFrame:
             finished = finished.union(extended.filter("ended"))
             walks, still_open = extended.filter("NOT ended"), still_open - ended
         looping = walks.select("node")
-        return materialize(finished.drop("ended").unionByName(looping, allowMissingColumns=True))
+        every_walk = finished.drop("ended").unionByName(looping, allowMissingColumns=True)
+        return materialize(every_walk, folder)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
     """For the undirected edges between ``node`` and ``other``, each node's ``component``.
 
     That is the smallest node connected to it; a node that is its own component has no row.
@@ -60,13 +61,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while not _is_stars(downhill.rows):
             for step in (_large_star, _small_star):
                 downhill = _stored(step(downhill), scratch)
-        return materialize(downhill.rows.toDF("node", "component"))
+        return materialize(downhill.rows.toDF("node", "component"), folder)
 
 
 def _stored(rows: DataFrame, folder: str, flag: str = "false") -> _Pass:
-    seen = Observation()
-    counts = F.count("*").alias("total"), F.count_if(F.expr(flag)).alias("flagged")
-    return _Pass(materialize(rows.observe(seen, *counts), folder), **seen.get)
+    counts = {"total": F.count("*"), "flagged": F.count_if(F.expr(flag))}
+    stored, seen = materialize_measured(rows, folder, **counts)
+    return _Pass(stored, **seen)
 
 
 def _extended(open_walks: DataFrame, count: int, all_walks: DataFrame) -> DataFrame:

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted, row_hash
+from cupel.scratch import materialize_measured
 
 # The session setting that says above how many rows a key is hot, and its default.
 HOT_ROWS_SETTING = "spark.cupel.hotKeyRows"
 _HOT_ROWS = 50_000
+_TASKS_SETTING = "spark.sql.shuffle.partitions"
 
-# Only the hottest keys are split. Any other has less than a ten-thousandth of the rows.
-_MAX_HOT_KEYS = 10_000
+# Up to so many hot keys, of eight bytes each, are broadcast. More are joined by a shuffle, which
+# adaptive execution can split because they come straight from storage.
+_BROADCAST_KEYS = 1_000_000
 
 
 def join_lookup(
@@ -35,22 +38,30 @@ def join_lookup(
     """
     settings = rows.sparkSession.conf
     limit = int(settings.get(HOT_ROWS_SETTING, str(_HOT_ROWS)))
-    digest = f"xxhash64({', '.join(map(quoted, keys))})"
-    hot = _hot_digests(rows, digest, limit) if row_count is None or row_count > limit else []
-    if not hot:
+    digest = F.xxhash64(*map(quoted, keys))
+    hot = _hot_digests(rows, digest, limit) if row_count is None or row_count > limit else None
+    if hot is None:
         return rows.join(lookup, list(keys), how)
 
-    is_hot = F.expr(f"{digest} IN ({', '.join(f'{value}L' for value in hot)})")
-    salts = F.when(is_hot, int(settings.get("spark.sql.shuffle.partitions"))).otherwise(1)
-    mix = F.hash(F.spark_partition_id(), row_hash(rows))
-    salted = rows.withColumn("_salt", F.pmod(mix, salts))
+    def with_salts(side: DataFrame) -> DataFrame:
+        salts = F.when(F.isnull("_hot"), 1).otherwise(int(settings.get(_TASKS_SETTING)))
+        marked = side.join(hot, digest == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salts).drop("_hot")
+
+    mixed = with_salts(rows.withColumn("_mix", F.hash(F.spark_partition_id(), row_hash(rows))))
+    salted = mixed.withColumn("_salt", F.pmod("_mix", "_salt")).drop("_mix")
     # Equal values of different types hash differently, so the keys are given the same types.
-    alike = {name: F.col(quoted(name)).try_cast(rows.schema[name].dataType) for name in keys}
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    repeated = lookup.withColumns(alike).withColumn("_salt", every_salt)
+    types = rows.schema.toNullable()
+    alike = {name: F.col(quoted(name)).try_cast(types[name].dataType) for name in keys}
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
+    repeated = with_salts(lookup.withColumns(alike)).withColumn("_salt", every_salt)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_digests(rows: DataFrame, digest: str, limit: int) -> list[int]:
-    counts = rows.groupBy(F.expr(digest)).count().filter(F.col("count") > limit)
-    return [value for value, _ in counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+def _hot_digests(rows: DataFrame, digest: Column, limit: int) -> DataFrame | None:
+    """The digests that more than ``limit`` rows have, as ``_hot``, if there are any."""
+    counts = rows.groupBy(digest.alias("_hot")).count().filter(F.col("count") > limit)
+    hot, seen = materialize_measured(counts.select("_hot"), keys=F.count("*"))
+    if not seen["keys"]:
+        return None
+    return F.broadcast(hot) if seen["keys"] <= _BROADCAST_KEYS else hot

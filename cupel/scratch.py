@@ -5,13 +5,16 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cupel.errors import CupelError
 from cupel.folders import Folder
-from cupel.session import PARQUET_SETTINGS, is_single_machine, overridden
+from cupel.session import WRITE_SETTINGS, is_single_machine, with_settings
+
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,15 +42,36 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield f"{root}/{name}"
 
 
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove all that is materialized inside the block when it ends; publish the result before."""
+    with scratch_folder(spark) as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet files below ``folder`` and read them back.
 
     This cuts the lineage, fixes the values for every later reader, and tells the planner their
     true size, so that it broadcasts them only if they really are small. Without ``folder`` the
-    files stay in the shared checkpoint folder, where a lazy result can go on reading them.
+    files last as long as the enclosing ``job_scratch``. Outside any, they stay in the shared
+    checkpoint folder, where a lazy result can go on reading them.
     """
-    spark = rows.sparkSession
-    path = f"{folder or shared_root(spark)}/rows-{uuid4().hex}"
-    with overridden(spark, PARQUET_SETTINGS):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_measured(rows, folder)[0]
+
+
+def materialize_measured(
+    rows: DataFrame, folder: str | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and also the values of some aggregates, taken during the write."""
+    spark, seen = rows.sparkSession, Observation()
+    path = f"{folder or _job_folder.get() or shared_root(spark)}/rows-{uuid4().hex}"
+    writing = with_settings(rows, WRITE_SETTINGS)
+    if aggregates:
+        writing = writing.observe(seen, *[value.alias(name) for name, value in aggregates.items()])
+    writing.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), seen.get if aggregates else {}

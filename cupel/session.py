@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # Day boundaries, and times written without an offset, are UTC.
@@ -29,10 +30,14 @@ SINGLE_MACHINE_SETTINGS = {
 # For the library's own writes. The default, INT96, has no statistics for time filters to skip by.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Once a result is stored, the shuffles that led to it need not wait for a garbage collection.
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+WRITE_SETTINGS = PARQUET_SETTINGS | _SHUFFLE_CLEANUP
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Tell whether all of Spark runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -49,6 +54,27 @@ def start_session(name: str) -> SparkSession:
     return configure(builder.getOrCreate())
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of the session with other settings, which jobs that share the original never see."""
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        private.conf.set(key, str(value))
+    return private
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same rows in a ``private_session``. Add any observation to these, not to the original.
+
+    How files are split into tasks is still up to the session that opened them.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    rows.select("*").createTempView(view)
+    try:
+        return private_session(spark, settings).table(view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the actions inside the block, then put the old ones back."""
