@@ -19,6 +19,7 @@ from cupel.operators.validation import quality_log
 from cupel.plans import bronze, gold, maintenance, marts, medallion, quarantine, records, silver
 from cupel.plans.imports import import_bronze, import_gold, import_silver
 from cupel.plans.reports import REPORTS, lookup_costs, publish, stage_counts
+from cupel.scratch import job_scratch
 from cupel.session import start_session
 from cupel.sources.feed import FORMATS
 from cupel.sources.text_files import read_archive
@@ -62,7 +63,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         config = Config.load(spark, args.config) if args.config else Config()
         lake = Lakehouse(spark, args.root, args.database, args.env, config.tables)
-        args.run(lake, config, args)
+        with job_scratch(spark):
+            args.run(lake, config, args)
     except CupelError as error:
         log.error("%s failed: %s", args.job, error)
         return 1

@@ -14,7 +14,7 @@ from cupel.functions.columns import any_of
 from cupel.functions.periods import run_time
 from cupel.lakehouse import Lakehouse
 from cupel.operators.enrich import as_bronze
-from cupel.session import overridden
+from cupel.session import private_session
 from cupel.sinks.evolution import set_conflicts_aside
 from cupel.sinks.writer import TableWriter
 from cupel.sources.feed import Feed
@@ -111,8 +111,8 @@ def _load_files(
 ) -> int:
     table = writer.table
     stored = None if replace else table.schema
-    with overridden(table.spark, {"spark.sql.files.maxPartitionBytes": feed.group_bytes}):
-        rows = as_bronze(read_feed(table.spark, feed, paths, stored), ingested_at)
-        if stored and feed.tolerant:
-            rows = set_conflicts_aside(rows, stored)
-        return store_load(writer, rows, feed.name, number, replace)
+    reading = private_session(table.spark, {"spark.sql.files.maxPartitionBytes": feed.group_bytes})
+    rows = as_bronze(read_feed(reading, feed, paths, stored), ingested_at)
+    if stored and feed.tolerant:
+        rows = set_conflicts_aside(rows, stored)
+    return store_load(writer, rows, feed.name, number, replace)

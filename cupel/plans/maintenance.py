@@ -12,7 +12,7 @@ from cupel.events import EVENT_TYPES
 from cupel.lakehouse import Lakehouse
 from cupel.operators.enrich import cast_columns, with_date
 from cupel.operators.layout import z_ordered
-from cupel.session import overridden
+from cupel.session import private_session
 from cupel.sinks.table import Table
 from cupel.sources.feed import GROUP_BYTES
 from cupel.sources.text_files import read_lines
@@ -29,8 +29,8 @@ def compact_raw_files(landing: str, target: Table, group_bytes: int = GROUP_BYTE
         "spark.sql.files.openCostInBytes": 1,
         "spark.sql.files.minPartitionNum": 1,
     }
-    with target.writer() as writer, overridden(target.spark, full_groups):
-        lines = read_lines(target.spark, landing)
+    with target.writer() as writer:
+        lines = read_lines(private_session(target.spark, full_groups), landing)
         return writer.replace(lines.withColumnRenamed("_source_file", "source_file"))
 
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
-SINGLE_MACHINE_SETTINGS = {
-    # Launching a Spark job to list local folders is slower than listing them directly.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    # Declaring a table need not list every partition's files for statistics that no job reads.
     "spark.sql.hive.gatherFastStats": "false",
-    # A local file is cheap to open. Pricing it higher packs a table's large files into one task.
-    "spark.sql.files.openCostInBytes": "512k",
 }
 
 # For the library's own writes. The default, INT96, has no statistics for time filters to skip by.
@@ -42,8 +35,10 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session and return it."""
-    wanted = SETTINGS | SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else SETTINGS
-    for key, value in wanted.items():
+    # By default each listed path gets a task, which costs more to launch than to run.
+    listing_tasks = max(16, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
+    for key, value in SETTINGS.items():
         spark.conf.set(key, value)
     return spark
 
@@ -73,19 +68,3 @@ def with_settings(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
         return private_session(spark, settings).table(view)
     finally:
         spark.catalog.dropTempView(view)
-
-
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the actions inside the block, then put the old ones back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted
-from cupel.session import PARQUET_SETTINGS, is_single_machine, overridden
+from cupel.session import WRITE_SETTINGS, with_settings
 
-# The session setting for how many shuffled bytes of one partition go into a file. One machine
-# holds so little that files of a cluster's size would leave most of its cores idle.
+# The session setting for how many shuffled bytes of one partition go into a file, and its default.
 FILE_SIZE_SETTING = "spark.cupel.fileSize"
-_CLUSTER_FILE_SIZE = "128m"
-_SINGLE_MACHINE_FILE_SIZE = "16m"
+_FILE_SIZE = "128m"
 
 
 @dataclass(frozen=True)
@@ -53,8 +51,9 @@ def write_files(
     however often it had to be attempted.
     """
     values = ", ".join(f"string({quoted(name)})" for name in partition_by)
-    seen = Observation()
-    observed = rows.observe(
+    folders, seen = list(partition_by) if in_folders else [], Observation()
+    settings = WRITE_SETTINGS | (_task_sizes(rows.sparkSession) if folders else {})
+    observed = with_settings(rows, settings).observe(
         seen,
         F.count("*").alias("rows"),
         F.collect_set(F.expr(f"CAST(array({values}) AS array<string>)")).alias("partitions"),
@@ -62,16 +61,14 @@ def write_files(
     # As a writer option the mode binds this write alone; the session's setting is shared.
     mode = "dynamic" if keep_other_partitions else "static"
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    spark, folders = rows.sparkSession, list(partition_by) if in_folders else []
-    with overridden(spark, PARQUET_SETTINGS | (_task_sizes(spark) if folders else {})):
-        writer.parquet(path, partitionBy=folders)
+    writer.parquet(path, partitionBy=folders)
     return Written(**seen.get)
 
 
 def _task_sizes(spark: SparkSession) -> dict[str, str]:
-    usual = _SINGLE_MACHINE_FILE_SIZE if is_single_machine(spark) else _CLUSTER_FILE_SIZE
+    file_size = spark.conf.get(FILE_SIZE_SETTING, _FILE_SIZE)
     return {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": spark.conf.get(FILE_SIZE_SETTING, usual),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_size,
         # Many small partitions cost by the file, not by the byte, so they must not share one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb",
     }

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cupel.errors import IncompatibleSchemaError
 from cupel.events import LOAD_ID
-from cupel.session import overridden
+from cupel.session import private_session
 from cupel.sinks.catalog import drop_partition
 from cupel.sinks.evolution import conform, widen
 from cupel.sinks.files import clustered, write_files
@@ -181,12 +181,12 @@ class TableWriter:
         if len(write.partition_by) > 1 and not write.whole_table:
             # The copy itself would replace only those subfolders for which it has rows.
             self._drop(write.partitions)
-        # Files that are this costly to open never share a task, so their layout survives the copy.
-        task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
-        apart = {} if write.partition_by else {"spark.sql.files.openCostInBytes": task_bytes}
-        with overridden(spark, apart):
-            staged = spark.read.schema(write.schema).option("recursiveFileLookup", True)
-            self._store(staged.parquet(write.staged_at), write)
+        if not write.partition_by:
+            # Files that are this costly to open never share a task, so their layout survives.
+            task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+            spark = private_session(spark, {"spark.sql.files.openCostInBytes": task_bytes})
+        staged = spark.read.schema(write.schema).option("recursiveFileLookup", True)
+        self._store(staged.parquet(write.staged_at), write)
 
     def _store(self, rows: DataFrame, write: Write) -> int:
         table, partial = self.table, not write.whole_table

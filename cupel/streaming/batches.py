@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.scratch import job_scratch
 from cupel.sinks.table import Table
 from cupel.sinks.writer import TableWriter
 
@@ -30,6 +31,7 @@ def start_writing(
     ends once it has processed what had arrived when it started.
     """
 
+    @job_scratch(table.spark)
     def process(batch: DataFrame, batch_id: int) -> None:
         with table.writer() as writer:
             if batch_id >= table.position(source):

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.functions.conversion import iso_time
 from cupel.functions.numbers import percent_valid
 from cupel.lakehouse import Lakehouse
-from cupel.session import overridden
+from cupel.session import with_settings
 from cupel.sinks.table import Table
 from cupel.sinks.upsert import upsert
 from cupel.sinks.writer import TableWriter
@@ -50,6 +50,6 @@ def monitor_quality(
     def publish(writer: TableWriter, changed: DataFrame, number: int) -> None:
         upsert(writer, changed, ["window_start"], positions={"stream": number})
 
-    with overridden(messages.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
-        windows = quality_by_window(messages, length)
-        return start_writing(windows, monitor_table(lake), "stream", publish, every=every)
+    own = with_settings(messages, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS})
+    windows = quality_by_window(own, length)
+    return start_writing(windows, monitor_table(lake), "stream", publish, every=every)

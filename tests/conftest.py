@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 from cupel import Lakehouse, configure
 from tests.odd_tables import write_odd_tables
 
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,6 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+        # The inputs are so small that optimised machine code would never repay its compilation.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from cupel.operators.running import exact_percentiles, with_running_sum
 from cupel.operators.skew import HOT_ROWS_SETTING, join_lookup
 from cupel.queries import finance, history, quality, raw_feed, users
-from cupel.session import overridden
 from cupel.sinks.files import FILE_SIZE_SETTING
-from tests.support import assert_matches_sql, files_of, frame, rows_of, store
+from tests.support import assert_matches_sql, files_of, frame, overridden, rows_of, store
 from tests.test_queries import STATEMENTS
 
 

@@ -8,9 +8,8 @@ from cupel.analytics.payments import chain_roots
 from cupel.analytics.users import identity_groups
 from cupel.operators.skew import HOT_ROWS_SETTING
 from cupel.queries.users import user_identity_groups
-from cupel.session import overridden
 from cupel.sources.tables import read_export
-from tests.support import event, events, rows_of
+from tests.support import event, events, overridden, rows_of
 
 
 def groups_by_flooding(silver):

@@ -7,10 +7,9 @@ import pyarrow.parquet as pq
 
 from cupel import Feed
 from cupel.audits.raw_schema import inferred_schema
-from cupel.session import overridden
 from cupel.sources.raw_files import read_feed
 from cupel.sources.text_files import read_archive
-from tests.support import frame, rows_of, write_file
+from tests.support import frame, overridden, rows_of, write_file
 
 
 def test_nested_folders_are_read_and_each_row_names_its_file(spark, landing):

@@ -6,9 +6,8 @@ from collections import Counter, defaultdict
 from cupel.analytics.sketches import QUANTILES, hot_keys
 from cupel.operators.revenue import is_revenue
 from cupel.queries import estimates, users
-from cupel.session import overridden
 from cupel.sources.tables import read_export
-from tests.support import rows_of
+from tests.support import overridden, rows_of
 
 
 def test_distinct_users_are_within_five_percent(spark, data_dir):

@@ -3,9 +3,8 @@
 import pytest
 
 from cupel.errors import DuplicateKeyError, IncompatibleSchemaError
-from cupel.session import overridden
 from cupel.sinks.upsert import upsert
-from tests.support import files_of, frame, rows_of, store
+from tests.support import files_of, frame, overridden, rows_of, store
 
 SCHEMA = "day int, kind string, total int"
 STANDING = [(1, None, 1), (1, None, 2), (1, "a", 3), (1, "a", 3), (2, "a", 4)]
