@@ -31,3 +31,7 @@ class TableBusyError(CupelError):
 
 class RowCountError(CupelError):
     """A job stored a different number of rows than it was given."""
+
+
+class LapsedClaimError(CupelError):
+    """A run could not renew its claim on a table in time, so another run may have taken over."""

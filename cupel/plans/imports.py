@@ -1,4 +1,8 @@
-"""Taking over the tables that an earlier system has left, so that the jobs can go on from them."""
+"""Taking over the tables that an earlier system has left, so that the jobs can go on from them.
+
+An imported Silver or Gold table owes nothing to the layer before it, so the next run of its job
+reads all of that layer again.
+"""
 
 from __future__ import annotations
 
@@ -24,13 +28,14 @@ def import_bronze(lake: Lakehouse, deliveries: DataFrame) -> int:
 def import_silver(lake: Lakehouse, events: DataFrame) -> int:
     """Replace Silver with events that are valid and have one row each."""
     require_columns(events, AUDIT_COLUMNS)
-    return store_by_date(events, lake.silver)
+    with lake.silver.writer() as writer:
+        return writer.replace(with_date(events), ["date"], {lake.bronze.name: 0})
 
 
 def import_gold(lake: Lakehouse, summary: DataFrame) -> int:
     """Replace Gold with the rows of a daily summary, as they are."""
     with lake.gold.writer() as writer:
-        return writer.replace(summary, gold.PARTITION_BY)
+        return writer.replace(summary, gold.PARTITION_BY, {lake.silver.name: 0})
 
 
 def store_by_date(events: DataFrame, table: Table) -> int:

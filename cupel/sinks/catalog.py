@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 from cupel.functions.columns import quoted, sql_text
 
@@ -21,7 +22,7 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 def declare_table(
     spark: SparkSession, name: str, location: str, schema: str, partition_by: Sequence[str]
 ) -> None:
-    """Declare an external table anew, with all the partitions that its folder holds.
+    """Declare an external table anew, with its properties and all the partitions in its folder.
 
     It takes its name only once they are all known, or a job that is reading meanwhile could find
     it empty and count it as read. The table is external, so dropping it removes no file.
@@ -33,6 +34,7 @@ def declare_table(
     )
     if partition_by:
         spark.catalog.recoverPartitions(draft)
+    _set_properties(spark, draft, _properties(spark, name))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
@@ -46,14 +48,23 @@ def link_table(spark: SparkSession, name: str, location: str) -> None:
 
 def write_number(spark: SparkSession, name: str) -> int:
     """The last write of a table that the catalog knows of; 0 if it knows none."""
-    if not spark.catalog.tableExists(name):
-        return 0
-    return int(dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_WRITE_NUMBER, 0))
+    return int(_properties(spark, name).get(_WRITE_NUMBER, 0))
 
 
 def set_write_number(spark: SparkSession, name: str, number: int) -> None:
     """Note that the catalog has been told all about a table's writes up to ``number``."""
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_WRITE_NUMBER}' = '{number}')")
+    _set_properties(spark, name, {_WRITE_NUMBER: str(number)})
+
+
+def add_columns(spark: SparkSession, name: str, columns: Iterable[T.StructField]) -> None:
+    """Declare those of the columns that the table does not have yet."""
+    if missing := [column for column in columns if column.name not in spark.table(name).columns]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({T.StructType(missing).toDDL()})")
+
+
+def sync_partitions(spark: SparkSession, name: str) -> None:
+    """Declare the partitions that the table's folder holds, and no others."""
+    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
 
 def add_partitions(
@@ -95,6 +106,17 @@ def drop_partition(
     spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({leading})")
 
 
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    if not spark.catalog.tableExists(name):
+        return {}
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
+def _set_properties(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
+    if pairs := ", ".join(f"{sql_text(key)} = {sql_text(v)}" for key, v in properties.items()):
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
+
+
 def _assignments(columns: Sequence[str], values: Sequence[str | None]) -> str:
     pairs = zip(columns, values, strict=True)
     return ", ".join(f"{quoted(column)} = {sql_text(text)}" for column, text in pairs)

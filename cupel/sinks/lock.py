@@ -9,14 +9,38 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from cupel.errors import TableBusyError
+from cupel.errors import LapsedClaimError, TableBusyError
 from cupel.folders import Folder
 
 log = logging.getLogger(__name__)
 
+# A run gives up its claim this far into the time after which others would ignore it.
+_TRUSTED_SHARE = 0.8
+
+
+class Claim:
+    """A run's hold on a folder. Once it has gone unrenewed for too long, it is lost for good."""
+
+    def __init__(self, folder: Folder, name: str, expiry: float) -> None:
+        self._folder, self._name, self._trusted = folder, name, _TRUSTED_SHARE * expiry
+        self._held_until = time.time() + self._trusted
+        folder.touch(name)
+
+    def renew(self) -> None:
+        """Show other runs that this one is still alive."""
+        started = time.time()
+        self._folder.touch(self._name)
+        if time.time() <= self._held_until:
+            self._held_until = started + self._trusted
+
+    def require_held(self) -> None:
+        """Fail if another run may have been let in since this claim was made."""
+        if time.time() > self._held_until:
+            raise LapsedClaimError(f"the claim on {self._folder.location()} has lapsed")
+
 
 @contextmanager
-def exclusive(folder: Folder, *, patience: float = 3600, expiry: float = 300) -> Iterator[None]:
+def exclusive(folder: Folder, *, patience: float = 3600, expiry: float = 300) -> Iterator[Claim]:
     """Run the block while no other run is inside such a block for ``folder``.
 
     A run first puts down a claim and only then looks for the claims of others, so of two
@@ -26,13 +50,13 @@ def exclusive(folder: Folder, *, patience: float = 3600, expiry: float = 300) ->
     """
     deadline = time.monotonic() + patience
     while True:
-        with folder.temporary("claim") as claim:
-            folder.touch(claim)
+        with folder.temporary("claim") as name:
+            claim = Claim(folder, name, expiry)
             claims = folder.modified("claim-*")
-            now = claims.pop(claim)
+            now = claims.pop(name)
             if all(now - renewed > expiry for renewed in claims.values()):
-                with _renewing(folder, claim, expiry / 5):
-                    yield
+                with _renewing(claim, expiry / 5):
+                    yield claim
                 return
         if time.monotonic() >= deadline:
             raise TableBusyError(f"another run holds {folder.location()}")
@@ -40,15 +64,15 @@ def exclusive(folder: Folder, *, patience: float = 3600, expiry: float = 300) ->
 
 
 @contextmanager
-def _renewing(folder: Folder, claim: str, interval: float) -> Iterator[None]:
+def _renewing(claim: Claim, interval: float) -> Iterator[None]:
     done = threading.Event()
 
     def renew() -> None:
         while not done.wait(interval):
             try:
-                folder.touch(claim)
+                claim.renew()
             except Exception:
-                log.warning("could not renew %s; trying again", claim, exc_info=True)
+                log.warning("could not renew a claim; trying again", exc_info=True)
 
     renewer = threading.Thread(target=renew, daemon=True)
     renewer.start()

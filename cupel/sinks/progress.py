@@ -39,6 +39,15 @@ class Write:
         """The schema as Spark's type."""
         return T.StructType.fromDDL(self.schema) if self.schema else T.StructType()
 
+    def columns_added_since(self, earlier: Write) -> list[T.StructField] | None:
+        """The columns that have been added at the end, or ``None`` if anything else has changed."""
+        if not earlier.number or earlier.partition_by != self.partition_by:
+            return None
+        if earlier.schema == self.schema:
+            return []
+        before, now = earlier.columns.fields, self.columns.fields
+        return now[len(before) :] if now[: len(before)] == before else None
+
 
 class ProgressLog:
     """A folder with one small JSON file per write, which ``spark.read.json`` can query too."""

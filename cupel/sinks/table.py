@@ -13,7 +13,7 @@ from cupel.errors import ReadOnlyTableError
 from cupel.folders import Folder
 from cupel.functions.columns import quoted, sql_text
 from cupel.sinks import catalog
-from cupel.sinks.lock import exclusive
+from cupel.sinks.lock import Claim, exclusive
 from cupel.sinks.progress import ProgressLog, Write
 from cupel.sinks.writer import TableWriter
 
@@ -96,30 +96,35 @@ class Table:
         catalog.link_table(self.spark, self.name, path)
 
     @contextmanager
-    def at_rest(self) -> Iterator[None]:
+    def at_rest(self) -> Iterator[Claim]:
         """Keep all writers out for the block, after finishing what a failed run left half done."""
-        with exclusive(Folder(self.spark, f"{self.state_path}/claims")):
+        with exclusive(Folder(self.spark, f"{self.state_path}/claims")) as claim:
             self._catch_up()
-            TableWriter(self).recover()
-            yield
+            TableWriter(self, claim).recover()
+            yield claim
 
     @contextmanager
     def writer(self) -> Iterator[TableWriter]:
         """Become the table's only writer."""
-        with self.at_rest():
+        with self.at_rest() as claim:
             self._take_ownership()
-            yield TableWriter(self)
+            yield TableWriter(self, claim)
 
     def announce(self, write: Write, added: Sequence[Sequence[str | None]] | None = None) -> None:
-        """Bring the catalog up to ``write``, by adding the given partitions where that suffices."""
-        if added is not None and write.schema == self._in_catalog.schema:
-            catalog.add_partitions(self.spark, self.name, write.partition_by, added)
+        """Bring the catalog up to ``write``; without the ``added`` partitions, it lists them all.
+
+        The table's entry is replaced only if its layout or one of its columns has changed.
+        """
+        spark, new_columns = self.spark, write.columns_added_since(self._in_catalog)
+        if new_columns is None or not spark.catalog.tableExists(self.name):
+            catalog.create_database(spark, self.database, self.home)
+            catalog.declare_table(spark, self.name, self.location, write.schema, write.partition_by)
         else:
-            catalog.create_database(self.spark, self.database, self.home)
-            catalog.declare_table(
-                self.spark, self.name, self.location, write.schema, write.partition_by
-            )
-        catalog.set_write_number(self.spark, self.name, write.number)
+            catalog.add_columns(spark, self.name, new_columns)
+            if added is None and write.partition_by:
+                catalog.sync_partitions(spark, self.name)
+            catalog.add_partitions(spark, self.name, write.partition_by, added or [])
+        catalog.set_write_number(spark, self.name, write.number)
         self._in_catalog = write
 
     def _take_ownership(self) -> None:
@@ -135,7 +140,9 @@ class Table:
         latest = self.progress.latest()
         if latest.number == self._in_catalog.number:
             return
-        if catalog.write_number(self.spark, self.name) < latest.number:
+        known = catalog.write_number(self.spark, self.name)
+        if known < latest.number:
+            self._in_catalog = self.progress.numbered(known) if known else Write()
             self.announce(latest)
         self.spark.catalog.refreshTable(self.name)
         self._in_catalog = latest

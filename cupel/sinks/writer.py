@@ -19,6 +19,7 @@ from cupel.session import private_session
 from cupel.sinks.catalog import drop_partition
 from cupel.sinks.evolution import conform, widen
 from cupel.sinks.files import clustered, write_files
+from cupel.sinks.lock import Claim
 from cupel.sinks.progress import Write
 
 if TYPE_CHECKING:
@@ -64,11 +65,13 @@ class TableWriter:
     repeats it. A query that is already running may see some partitions old and others new.
 
     The ``positions`` of a write say how far its inputs have been read. They are recorded only
-    once the rows are stored.
+    once the rows are stored. A writer whose claim has lapsed fails before it touches the table,
+    and before it records anything.
     """
 
-    def __init__(self, table: Table) -> None:
+    def __init__(self, table: Table, claim: Claim) -> None:
         self.table = table
+        self._claim = claim
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), positions: Positions | None = None
@@ -166,6 +169,7 @@ class TableWriter:
 
     def _apply(self, stage: Stage) -> None:
         write = dataclasses.replace(stage.write, partitions=list(stage.partitions))
+        self._claim.require_held()
         self.table.progress.begin(write)
         self._copy_in(write)
 
@@ -173,8 +177,7 @@ class TableWriter:
         """Record that inputs have been read which changed nothing in the table."""
         write = self._next(self.table.schema, positions)
         if write.positions != self.table.progress.latest().positions:
-            self.table.progress.record(write)
-            self.table.announce(write, [])
+            self._finish(write, [])
 
     def _copy_in(self, write: Write) -> None:
         spark = self.table.spark
@@ -191,20 +194,26 @@ class TableWriter:
     def _store(self, rows: DataFrame, write: Write) -> int:
         table, partial = self.table, not write.whole_table
         rows = clustered(rows, [name for name in write.partition_by if name != LOAD_ID])
+        self._claim.require_held()
         written = write_files(
             rows, table.location, write.partition_by, keep_other_partitions=partial
         )
         emptied = set(write.partitions) - written.leading_values if partial else set()
         self._drop(emptied)
         write = dataclasses.replace(write, partitions=[*written.leading_values, *emptied])
-        table.progress.record(write)
-        table.announce(write, written.partitions if partial else None)
+        self._finish(write, written.partitions if partial else None)
         log.info("wrote %d rows to %s", written.rows, table.name)
         return written.rows
 
+    def _finish(self, write: Write, added: Sequence[Sequence[str | None]] | None) -> None:
+        self._claim.require_held()
+        self.table.progress.record(write)
+        self.table.announce(write, added)
+
     def _drop(self, partitions: Iterable[str | None]) -> None:
         table = self.table
         for value in partitions:
+            self._claim.require_held()
             drop_partition(table.spark, table.name, table.location, table.partition_by, value)
 
     def _next(self, schema: T.StructType, positions: Positions | None, **changes) -> Write:

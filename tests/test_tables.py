@@ -1,16 +1,24 @@
 """Replacing and appending to tables, and taking turns at it."""
 
 import os
+import time
+from pathlib import Path
 from queue import Queue
 from unittest.mock import patch
 
 import pytest
 
 from cupel import Lakehouse
-from cupel.errors import IncompatibleSchemaError, ReadOnlyTableError, TableBusyError
+from cupel.errors import (
+    IncompatibleSchemaError,
+    LapsedClaimError,
+    ReadOnlyTableError,
+    TableBusyError,
+)
 from cupel.folders import Folder
-from cupel.sinks import catalog
-from cupel.sinks.lock import exclusive
+from cupel.scratch import job_scratch, materialize, shared_root
+from cupel.sinks import catalog, lock
+from cupel.sinks.lock import Claim, exclusive
 from cupel.sinks.table import Table
 from tests.support import Crash, crashing, files_of, folder_of, frame, rows_of, store
 
@@ -69,13 +77,38 @@ def test_a_catalog_that_missed_a_write_catches_up(spark, lake):
 
 
 def test_a_table_keeps_its_rows_while_it_is_being_declared_anew(spark, lake):
-    append(lake.bronze, "SELECT 1 AS id", "first")
+    append(lake.bronze, "SELECT 1 AS id, struct(1 AS old_field) AS app", "first")
     with crashing(spark.catalog, "recoverPartitions"):
-        append(lake.bronze, "SELECT 2 AS id, 'x' AS new_field", "next")
+        append(lake.bronze, "SELECT 2 AS id, struct('x' AS new_field) AS app", "next")
     assert rows_of(spark.table(lake.bronze.name), "id") == [(1,)]
     assert rows_of(lake.bronze.read(), "id") == [(1,), (2,)]
 
 
+def test_a_table_keeps_its_entry_through_replacements_and_new_columns(spark, lake):
+    table = store(lake.gold, frame(spark, "day int, n int", (1, 1), (None, 2)), "day")
+    append(lake.bronze, "SELECT 1 AS id", "first")
+    with patch.object(catalog, "declare_table", side_effect=AssertionError):
+        store(table, frame(spark, "day int, n int", (3, 3)), "day")
+        append(lake.bronze, "SELECT 2 AS id, 'x' AS new_field", "next")
+    assert rows_of(spark.sql(f"SHOW PARTITIONS {table.name}")) == [("day=3",)]
+    assert rows_of(table.read()) == [(3, 3)]
+    assert rows_of(lake.bronze.read(), "id", "new_field") == [(1, None), (2, "x")]
+
+
+def test_properties_outlast_a_replacement_whatever_its_columns(spark, lake):
+    mart = store(lake.revenue, spark.range(1))
+    spark.sql(f"ALTER TABLE {mart.name} SET TBLPROPERTIES ('team' = 'finance')")
+    for rows in (spark.range(2), spark.range(3).toDF("renamed")):
+        assert rows_of(store(mart, rows).read()) == rows_of(rows)
+        assert ("team", "finance") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {mart.name}"))
+
+
+def test_a_write_leaves_the_sessions_settings_alone(spark, lake):
+    with patch.object(spark.conf, "set", side_effect=AssertionError):
+        for _ in range(2):
+            store(lake.gold, spark.range(2))
+
+
 def test_a_catalog_that_is_current_is_left_alone(spark, lake):
     table = store(lake.bronze, spark.range(2))
     with patch.object(catalog, "declare_table", side_effect=AssertionError):
@@ -126,3 +159,32 @@ def test_a_claim_goes_on_being_renewed_after_one_renewal_has_failed(spark, tmp_p
 
     with exclusive(folder, expiry=0.1), patch.object(folder, "touch", failing_touch):
         assert attempts.get(timeout=10) == attempts.get(timeout=10)
+
+
+@pytest.mark.parametrize("staged", [False, True])
+def test_a_writer_whose_claim_has_lapsed_changes_nothing(spark, lake, staged):
+    table = lake.bronze
+    append(table, "SELECT 1L AS id", "first")
+    before = files_of(table), table.progress.latest()
+    with table.writer() as writer, patch.object(lock, "time") as clock:
+        clock.time.return_value = time.time() + 301
+        with pytest.raises(LapsedClaimError):
+            writer.replace(spark.range(5)) if staged else writer.append(spark.range(5), "next")
+    assert rows_of(table.read(), "id") == [(1,)]
+    assert (files_of(table), table.progress.latest()) == before
+
+
+def test_a_late_renewal_does_not_revive_a_claim(spark, tmp_path):
+    claim = Claim(Folder(spark, str(tmp_path)), "claim", expiry=0.01)
+    time.sleep(0.02)
+    claim.renew()
+    with pytest.raises(LapsedClaimError):
+        claim.require_held()
+
+
+def test_a_job_removes_its_own_scratch_data_and_no_other(spark):
+    earlier = materialize(spark.range(2))
+    before = set(Path(shared_root(spark)).iterdir())
+    with job_scratch(spark):
+        assert materialize(spark.range(3)).count() == 3
+    assert set(Path(shared_root(spark)).iterdir()) == before and earlier.count() == 2
