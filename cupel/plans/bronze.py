@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from cupel.functions.columns import any_of
 from cupel.functions.periods import run_time
 from cupel.lakehouse import Lakehouse
 from cupel.operators.enrich import as_bronze
+from cupel.scratch import job_scratch
 from cupel.session import private_session
 from cupel.sinks.evolution import set_conflicts_aside
 from cupel.sinks.writer import TableWriter
@@ -23,15 +24,13 @@ from cupel.sources.raw_files import read_feed
 
 log = logging.getLogger(__name__)
 
-# A run with more new files than this makes several loads, so a failure repeats only the last.
-FILES_PER_LOAD = 100_000
-
 
 def ingest(
     lake: Lakehouse, feed: Feed, *, replace: bool = False, now: datetime | None = None
 ) -> int:
     """Append the feed's files that no finished run has seen, and return the rows written.
 
+    All of them are one load with one schema, so a run that is refused leaves the table unchanged.
     A run that fails is simply started again: it neither loses nor repeats a row. Runs that
     overlap take turns, and a run without new files changes nothing. With ``replace``, the new
     files take the place of the table's rows, columns and partitioning instead.
@@ -41,13 +40,11 @@ def ingest(
         # Read under the lock, so that a later load always has the later ingest time.
         started = run_time(now)
 
-        def load(paths: list[str], number: int) -> None:
+        def load(portions: Iterable[Sequence[str]], number: int) -> None:
             if number > table.position(feed.name):
-                written.append(_load_files(writer, feed, paths, number, started, replace))
+                written.append(_load_files(writer, feed, portions, number, started, replace))
 
-        checkpoint = f"{table.state_path}/position-{feed.name}"
-        limit = None if replace else FILES_PER_LOAD
-        for_new_files(lake.spark, feed.landing, checkpoint, load, limit)
+        for_new_files(lake.spark, feed.landing, f"{table.state_path}/position-{feed.name}", load)
     log.info("ingested %d rows of feed %s into %s", sum(written), feed.name, table.name)
     return sum(written)
 
@@ -56,7 +53,7 @@ def load_export(lake: Lakehouse, feed: Feed, *, now: datetime | None = None) ->
     """Replace Bronze with a full export, be it one file or a folder. No position is kept."""
     with lake.bronze.writer() as writer:
         number = lake.bronze.position(feed.name)
-        return _load_files(writer, feed, [feed.landing], number, run_time(now), replace=True)
+        return _load_files(writer, feed, None, number, run_time(now), replace=True)
 
 
 def store_load(
@@ -104,7 +101,7 @@ def _load_id(source: str, number: int) -> str:
 def _load_files(
     writer: TableWriter,
     feed: Feed,
-    paths: Sequence[str],
+    portions: Iterable[Sequence[str]] | None,
     number: int,
     ingested_at: datetime,
     replace: bool,
@@ -112,7 +109,8 @@ def _load_files(
     table = writer.table
     stored = None if replace else table.schema
     reading = private_session(table.spark, {"spark.sql.files.maxPartitionBytes": feed.group_bytes})
-    rows = as_bronze(read_feed(reading, feed, paths, stored), ingested_at)
-    if stored and feed.tolerant:
-        rows = set_conflicts_aside(rows, stored)
-    return store_load(writer, rows, feed.name, number, replace)
+    with job_scratch(table.spark):
+        rows = as_bronze(read_feed(reading, feed, portions, stored), ingested_at)
+        if stored and feed.tolerant:
+            rows = set_conflicts_aside(rows, stored)
+        return store_load(writer, rows, feed.name, number, replace)

@@ -20,7 +20,7 @@ from cupel.operators.skew import join_lookup
 from cupel.operators.validation import invalid_rows, valid_rows
 from cupel.plans.silver import DEFAULT_RULES, SilverRules
 from cupel.plans.withdrawals import is_withdrawn
-from cupel.scratch import materialize
+from cupel.scratch import job_scratch, materialize
 from cupel.sinks.table import Table
 from cupel.sinks.upsert import insert
 from cupel.sources.json_lines import infer_fields, record_columns
@@ -37,15 +37,17 @@ class Split(NamedTuple):
 def split_raw_lines(lake: Lakehouse, lines: DataFrame) -> Split:
     """Store faulty JSON lines verbatim with a ``reason``, and the other lines as typed events."""
     split = Split(*(lake.beside_events("bronze", part) for part in ("sound", "faulty_lines")))
-    judged = with_fault(lines)
-    with split.quarantine.writer() as writer:
-        writer.replace(judged.filter(F.col("reason").isNotNull()).drop("record"))
-
-    sound = judged.filter(F.col("reason").isNull())
-    records = sound.select("record", F.col("source_file").alias("_source_file"))
-    events = record_columns(records, infer_fields(lines), data_types(EVENT_TYPES))
-    with split.accepted.writer() as writer:
-        writer.replace(with_date(events), ["date"])
+    with job_scratch(lake.spark):
+        judged = materialize(with_fault(lines))
+        with split.quarantine.writer() as writer:
+            writer.replace(judged.filter(F.col("reason").isNotNull()).drop("record"))
+
+        sound = judged.filter(F.col("reason").isNull())
+        records = sound.select("raw_line", "record", F.col("source_file").alias("_source_file"))
+        fields = infer_fields(judged, as_text=EVENT_TYPES)
+        events = record_columns(records, fields, data_types(EVENT_TYPES))
+        with split.accepted.writer() as writer:
+            writer.replace(with_date(events), ["date"])
     return split
 
 

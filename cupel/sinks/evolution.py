@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +46,31 @@ def widen(stored: T.DataType, incoming: T.DataType, path: str = "") -> T.DataTyp
     return stored
 
 
+def common_type(kinds: Sequence[T.DataType], path: str) -> T.DataType:
+    """The type for a field that the files of one load have in these types, in whatever order.
+
+    Raises:
+        IncompatibleSchemaError: unless they differ only in nested fields, or in numeric types of
+            which one holds the others.
+    """
+    if all(isinstance(kind, T.StructType) for kind in kinds):
+        by_name = defaultdict(list)
+        for field in (field for kind in kinds for field in kind):
+            by_name[field.name.lower()].append(field)
+        merged = T.StructType()
+        for name, fields in by_name.items():
+            merged.add(fields[0].name, common_type([f.dataType for f in fields], f"{path}.{name}"))
+        return merged
+    if all(isinstance(kind, T.ArrayType) for kind in kinds):
+        return T.ArrayType(common_type([kind.elementType for kind in kinds], path))
+    distinct = dict(sorted({kind.simpleString(): kind for kind in kinds}.items()))
+    for kind in distinct.values():
+        may_widen = len(distinct) == 1 or isinstance(kind, T.NumericType)
+        if may_widen and all(_holds(kind, other) for other in kinds):
+            return kind
+    raise IncompatibleSchemaError(f"{path} arrives as {' and as '.join(distinct)}")
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``rows`` the columns of a schema that ``widen`` made; what they lack becomes null."""
     if rows.schema.simpleString() == schema.simpleString():
@@ -52,15 +80,15 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 def set_conflicts_aside(rows: DataFrame, stored: T.StructType) -> DataFrame:
     """Turn each column that ``widen`` would refuse into a text column ``<name>_as_text``."""
-    columns = []
+    columns = defaultdict(list)
     for field in rows.schema:
-        value = F.col(quoted(field.name))
+        name, value = field.name, F.col(quoted(field.name))
         try:
             widen(stored, T.StructType([field]))
         except IncompatibleSchemaError:
-            value = convert(value, field.dataType, T.StringType()).alias(field.name + AS_TEXT)
-        columns.append(value)
-    return rows.select(*columns)
+            name, value = name + AS_TEXT, convert(value, field.dataType, T.StringType())
+        columns[name].append(value)
+    return rows.select(*[F.coalesce(*values).alias(name) for name, values in columns.items()])
 
 
 def _holds(stored: T.DataType, incoming: T.DataType) -> bool:

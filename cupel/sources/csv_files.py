@@ -1,54 +1,80 @@
 """CSV files that each have their own header.
 
-Spark's CSV reader maps all files by position to one header. Here it only splits the lines; a
-join with the files' headers then gives each value its name. One scan serves any number of
-different headers.
+Spark's CSV reader maps all files by position to one header. So the files are grouped by their
+first line, and each group is scanned under its own header.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import csv
+import io
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.functions.columns import quoted
-from cupel.functions.conversion import has_text, parse_text
-from cupel.scratch import materialize
+from cupel.functions.columns import computed_once, quoted
+from cupel.functions.conversion import parse_text
+from cupel.sources.listing import grouped_by, literally
 from cupel.sources.naming import column_names, source_file
 
-_HEADER_FIELD = r'("(?:[^"]++|"")*+"|[^,]*),'
-
 # The types that inference tries, narrowest first.
 _CANDIDATES = (T.LongType(), T.DoubleType(), T.BooleanType(), T.TimestampType())
 
 
-def read_csv(
-    spark: SparkSession,
-    landing: str,
-    paths: Sequence[str],
+def scan_csv(spark: SparkSession, landing: str, paths: Sequence[str]) -> list[DataFrame]:
+    """For each distinct header, its files' cells as text, with ``_source_file``.
+
+    A header may say anything, so the columns are numbered and have their names as metadata.
+    """
+
+    def first_line(files: FileSystem, path: str) -> str:
+        with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace") as lines:
+            return next((line.removesuffix("\n") for line in lines if line.strip()), "")
+
+    scans = []
+    for line, files in grouped_by(spark, paths, first_line).items():
+        schema = T.StructType()
+        for place, name in enumerate(next(csv.reader([line])) or [""]):
+            schema.add(f"_{place}", T.StringType(), metadata={"header": name})
+        options = {"header": True, "escape": '"', "recursiveFileLookup": True}
+        cells = spark.read.csv(literally(files), schema, **options)
+        scans.append(cells.withColumn("_source_file", source_file(spark, landing)))
+    return scans
+
+
+def typed_cells(
+    scans: Sequence[DataFrame],
     pinned: Mapping[str, T.DataType],
     stored: T.StructType | None = None,
+    as_text: Collection[str] = (),
 ) -> DataFrame:
     """One row per non-blank line after a header, with every column that any header names.
 
-    Empty and missing fields are null and surplus ones are ignored. A column that is not pinned
-    gets the first type that all its values fit, trying the one that it has in ``stored`` first.
+    Empty and missing fields are null and surplus ones are ignored. A column that is neither pinned
+    nor wanted ``as_text`` gets the first type that all its values fit, trying the one that it has
+    in ``stored`` first.
     """
-    headers = materialize(_headers(spark, landing, paths))
-    positions = headers.select(F.posexplode("_header")).groupBy("col").agg(F.max("pos"))
-    last_position = dict(positions.collect())
-    named = sorted(filter(None, last_position), key=lambda name: (last_position[name], name))
+    # Of the columns that one header gives the same name, the first counts.
+    headers = [{f.metadata["header"]: f.name for f in scan.schema.fields[-2::-1]} for scan in scans]
+    named = sorted({name for header in headers for name in header if name})
     names = column_names(dict.fromkeys([*pinned, *named]), pinned)
 
-    width = max(last_position.values(), default=0) + 1
-    texts = (
-        _fields(spark, landing, paths, width)
-        .join(headers, "_source_file")
-        .select(*[_field_named(raw).alias(name) for raw, name in names.items()], "_source_file")
+    def aligned(scan: DataFrame, header: dict[str, str]) -> DataFrame:
+        cells = F.array(*[header.get(raw, F.lit(None).cast("string")) for raw in names])
+        return scan.select(cells.alias("cells"), "_source_file")
+
+    # The conversions stay above the union, rather than being compiled anew for each header.
+    lines = reduce(DataFrame.union, map(aligned, scans, headers))
+    texts = lines.withColumn("cells", computed_once(F.col("cells"))).select(
+        *[F.col("cells")[place].alias(name) for place, name in enumerate(names.values())],
+        "_source_file",
     )
     types = {names[raw]: kind for raw, kind in pinned.items()}
+    types |= {names[raw]: T.StringType() for raw in named if raw in as_text and raw not in pinned}
     types |= infer_types(texts, [name for name in names.values() if name not in types], stored)
     typed = [parse_text(F.col(quoted(name)), kind).alias(name) for name, kind in types.items()]
     return texts.select(*typed, "_source_file")
@@ -80,30 +106,3 @@ def _fits(text: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.BooleanType):
         return F.lower(text).isin("true", "false")
     return F.when(text.isNotNull(), parse_text(text, kind).isNotNull())
-
-
-def _headers(spark: SparkSession, landing: str, paths: Sequence[str]) -> DataFrame:
-    """Each file's header: the first non-blank line of its first split, as a list of names."""
-    lines = spark.read.text(list(paths), recursiveFileLookup=True)
-    first_lines = (
-        lines.filter((F.col("_metadata.file_block_start") == 0) & has_text(F.col("value")))
-        .select(source_file(spark, landing).alias("_source_file"), "value")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("_source_file")
-        .agg(F.min_by("value", "position").alias("line"))
-    )
-    cells = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_HEADER_FIELD))
-    header = F.transform(cells, lambda cell: F.regexp_replace(cell, r'^"|"$|"(")', "$1"))
-    return first_lines.select("_source_file", header.alias("_header"))
-
-
-def _fields(spark: SparkSession, landing: str, paths: Sequence[str], width: int) -> DataFrame:
-    schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(width)])
-    rows = spark.read.csv(list(paths), schema, header=True, escape='"', recursiveFileLookup=True)
-    return rows.select(
-        F.array(*schema.names).alias("_fields"), source_file(spark, landing).alias("_source_file")
-    )
-
-
-def _field_named(name: str) -> Column:
-    return F.get("_fields", F.array_position("_header", name).cast("int") - 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -27,6 +27,8 @@ class Feed:
         types: types that override inference, by name in Bronze. Such a column always exists.
             The known event fields have their usual types unless listed. ``event_time`` alone
             may be absent, and is parsed only after it has been read.
+        text_fields: JSON or CSV fields, such as codes, that stay text even where they look like
+            numbers. Unlike a pinned one, such a column exists only once a file has brought it.
         tolerant: what to do when a field arrives in a type that Bronze's column cannot hold.
             Normally the load is refused; a tolerant feed stores the field as ``<name>_as_text``.
         group_bytes: how many bytes of small files one task reads.
@@ -37,6 +39,7 @@ class Feed:
     name: str = "events"
     columns: Mapping[str, str] = field(default_factory=dict)
     types: Mapping[str, str] = field(default_factory=dict)
+    text_fields: Sequence[str] = ()
     tolerant: bool = False
     group_bytes: int = GROUP_BYTES
 
@@ -49,8 +52,12 @@ class Feed:
     def pinned_types(self) -> dict[str, T.DataType]:
         """The types that are not inferred, by the field names that the raw files use."""
         usual = {name: kind for name, kind in EVENT_TYPES.items() if name != "event_time"}
-        raw_name = {stored: raw for raw, stored in self.columns.items()}
         pinned = data_types({**usual, **self.types})
         if pinned.get("event_time") == T.TimestampType():
             pinned["event_time"] = T.StringType()
-        return {raw_name.get(name, name): kind for name, kind in pinned.items()}
+        return dict(zip(self.raw_names(pinned), pinned.values(), strict=True))
+
+    def raw_names(self, names: Iterable[str]) -> list[str]:
+        """What the raw files call these columns of Bronze."""
+        raw_name = {stored: raw for raw, stored in self.columns.items()}
+        return [raw_name.get(name, name) for name in names]

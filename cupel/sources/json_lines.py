@@ -10,17 +10,21 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cupel.events import AS_TEXT, UNPARSED_LINE
-from cupel.functions.columns import computed_once, quoted
+from cupel.functions.columns import any_of, computed_once, quoted
 from cupel.functions.conversion import parse_text
 from cupel.sources.naming import RESERVED, column_names
 
 _END_MARK = "end-of-line-5f0c9a7e"
 
+# All that lies before the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_PRINTED_NUMBER = r"^-?(?:\d++(?:\.\d++)?(?:E[+-]?\d++)?|Infinity)$"
+
 
 def with_record(lines: DataFrame) -> DataFrame:
     """Add ``record``: the ``raw_line`` as a variant, null unless it is exactly one JSON object.
@@ -35,17 +39,36 @@ def with_record(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_pair", pair).withColumn("record", computed_once(record)).drop("_pair")
 
 
-def infer_fields(lines: DataFrame, stored: T.StructType | None = None) -> T.StructType:
-    """The fields of all the lines, not of a sample. A field of mixed kinds is text.
+def infer_fields(
+    records: DataFrame, stored: T.StructType | None = None, as_text: Collection[str] = ()
+) -> T.StructType:
+    """The fields of every ``record``, not of a sample.
+
+    A field of mixed kinds is text, as are those named in ``as_text``. But if some of a top-level
+    field's values are objects, it keeps their structure, and only the others go to
+    ``<name>_as_text``.
 
     A field that never has a value takes the type that it has in ``stored``. If it has none there,
     any guess could make the table refuse its first real value. So it is left out for now if it
     is always null, and goes to ``<name>_as_text`` if it holds objects that have no values.
     """
-    described = with_record(lines).agg(F.schema_of_variant_agg("record")).first()[0]
-    ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda found: found[1] or "STRUCT<", described)
-    found = getattr(T.DataType.fromDDL(ddl), "fields", [])
-    return _field_types(found, [T.StructField("event_time", T.StringType()), *(stored or [])])
+    found = {field.name: field for field in _object_types(records, [F.col("record")])[0]}
+    for name in found.keys() & set(as_text):
+        found[name] = T.StructField(name, T.StringType())
+    variant = T.VariantType()
+    if mixed := [n for n, f in found.items() if f.dataType == variant and n != "event_time"]:
+        values = [_field_of(F.col("record"), name, variant) for name in mixed]
+        objects = [F.when(F.schema_of_variant(v).startswith("OBJECT"), v) for v in values]
+        for name, kind in zip(mixed, _object_types(records, objects), strict=True):
+            if _field_types(kind, []):
+                found[name] = T.StructField(name, kind)
+
+    fields = _field_types(
+        found.values(), [T.StructField("event_time", T.StringType()), *(stored or [])]
+    )
+    for name in mixed:
+        fields[name].metadata["has_strays"] = isinstance(fields[name].dataType, T.StructType)
+    return fields
 
 
 def parse_lines(
@@ -73,23 +96,54 @@ def parse_declared(lines: DataFrame, declared: Mapping[str, T.DataType]) -> Data
 def record_columns(
     records: DataFrame, fields: T.StructType, pinned: Mapping[str, T.DataType]
 ) -> DataFrame:
-    """Replace ``record`` by one column for each of the given and the pinned fields."""
+    """Replace ``raw_line`` and its ``record`` by the given and the pinned fields."""
     as_text = [T.StructField(name, T.StringType()) for name in pinned]
     readable = T.StructType([*as_text, *(field for field in fields if field.name not in pinned)])
     # Raw names may differ only in case, which a cast by position tells apart and a lookup cannot.
     storable = _storable(readable, pinned, RESERVED)
-    values = records.withColumn("record", F.col("record").try_cast(readable).cast(storable))
+    values = records.withColumn("_values", F.col("record").try_cast(readable).cast(storable))
+    by_column = dict(zip(storable.names, readable, strict=True))
+
+    # A variant forgets how a number was written, so the few lines that have one in a text field
+    # are parsed again with their numbers quoted.
+    texts = [n for n, f in by_column.items() if pinned.get(f.name, f.dataType) == T.StringType()]
+    is_number = {name: F.col("_values")[name].rlike(_PRINTED_NUMBER) for name in texts}
+    again = F.try_parse_json(F.regexp_replace("raw_line", _NEXT_NUMBER, '$1"$2"'))
+    values = values.withColumn("_spelled", F.when(any_of(is_number.values()), again))
 
     columns = []
-    for raw, name in zip(readable.names, storable.names, strict=True):
-        value = F.col("record").getField(name)
-        columns.append((parse_text(value, pinned[raw]) if raw in pinned else value).alias(name))
-    return values.select(*columns, *[quoted(name) for name in records.columns if name != "record"])
+    for name, field in by_column.items():
+        value = F.col("_values")[name]
+        if name in texts:
+            spelled = _field_of(F.col("_spelled"), field.name, T.StringType())
+            value = F.when(is_number[name], spelled).otherwise(value)
+        elif field.name in pinned:
+            value = parse_text(value, pinned[field.name])
+        columns.append(value.alias(name))
+        if field.metadata.get("has_strays"):
+            stray = F.when(value.isNull(), _field_of(F.col("record"), field.name, T.StringType()))
+            columns.append(stray.alias(name + AS_TEXT))
+    others = [quoted(name) for name in records.columns if name not in ("raw_line", "record")]
+    return values.select(*columns, *others)
 
 
 def _records(lines: DataFrame) -> DataFrame:
     broken = F.when(F.col("record").isNull(), F.col("raw_line"))
-    return with_record(lines).withColumn(UNPARSED_LINE, broken).drop("raw_line")
+    return with_record(lines).withColumn(UNPARSED_LINE, broken)
+
+
+def _field_of(record: Column, name: str, kind: T.DataType) -> Column:
+    """One field of a variant. A path could not express every name."""
+    return record.try_cast(T.StructType().add(name, kind))[name]
+
+
+def _object_types(records: DataFrame, objects: list[Column]) -> list[T.StructType]:
+    """For each column of variant objects, the fields that they have between them, in one pass."""
+    kinds = []
+    for described in records.agg(*map(F.schema_of_variant_agg, objects)).first():
+        ddl = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<", lambda found: found[1] or "STRUCT<", described)
+        kinds.append(T.StructType(getattr(T.DataType.fromDDL(ddl), "fields", [])))
+    return kinds
 
 
 def _column_type(kind: T.DataType, stored: T.DataType | None) -> T.DataType | None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.sources.listing import in_portions
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -15,31 +17,28 @@ def for_new_files(
     spark: SparkSession,
     landing: str,
     checkpoint: str,
-    load: Callable[[list[str], int], None],
-    files_per_load: int | None = None,
+    load: Callable[[Iterator[list[str]], int], None],
 ) -> None:
-    """Call ``load(paths, number)`` until every file now below ``landing`` has been handed over.
+    """Call ``load(portions, number)`` with the paths of all new files below ``landing``.
 
     Spark's file stream remembers in ``checkpoint`` which files it has seen. They count as loaded
     only once ``load`` has returned; if it raises, the next call hands over the same files under
-    the same number. The stream only lists the files, so that each load can read them with a
-    schema of their own. Numbers count from 1.
+    the same number, and then any newer ones. The stream only lists the files, so that each load
+    can read them with a schema of their own. Numbers count from 1.
     """
     failures = []
 
     def hand_over(listing: DataFrame, batch_id: int) -> None:
-        paths = sorted(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in listing.collect())
+        portions = in_portions(listing)
         try:
-            if paths:
-                load(paths, batch_id + 1)
+            if first := next(portions, None):
+                load(chain([first], portions), batch_id + 1)
         except Exception as failure:
             failures.append(failure)
             raise
 
     # By default the stream would skip a new file that is a week older than the newest one.
     options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-    if files_per_load:
-        options["maxFilesPerTrigger"] = files_per_load
     files = spark.readStream.load(landing, "binaryFile", _LISTING_SCHEMA, **options)
     writer = files.select("path").writeStream.foreachBatch(hand_over).trigger(availableNow=True)
     try:

@@ -2,54 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.functions.columns import quoted
-from cupel.functions.conversion import convert
-from cupel.sources.csv_files import read_csv
+from cupel.errors import ConfigError
+from cupel.scratch import materialize
+from cupel.sources.csv_files import scan_csv, typed_cells
 from cupel.sources.feed import Feed
-from cupel.sources.json_lines import infer_fields, parse_lines
-from cupel.sources.naming import column_names, source_file
+from cupel.sources.json_lines import infer_fields, parse_lines, with_record
+from cupel.sources.listing import literally, portions_below, report_skipped
+from cupel.sources.parquet_files import scan_parquet, typed_records
 from cupel.sources.text_files import read_lines
 
 
 def read_feed(
     spark: SparkSession,
     feed: Feed,
-    paths: Sequence[str] | None = None,
+    portions: Iterable[Sequence[str]] | None = None,
     stored: T.StructType | None = None,
 ) -> DataFrame:
     """Every record and field of the given files, or of the whole feed, with ``_source_file``.
 
-    The types that the feed does not pin are inferred from these files. ``stored`` is the schema
-    of the table that the rows are bound for; it decides where their values leave a type open.
+    The types that the feed does not pin are settled over all these files at once, however they
+    are portioned. ``stored`` is the schema of the table that the rows are bound for; it decides
+    where their values leave a type open.
     """
-    paths = list(paths or [feed.landing])
-    pinned = feed.pinned_types()
+    scans = _scans(spark, feed, portions or portions_below(spark, feed.landing))
+    if not scans:
+        raise ConfigError(f"there is no file with any content below {feed.landing}")
+    pinned, texts = feed.pinned_types(), feed.raw_names(feed.text_fields)
     if feed.format == "json":
-        lines = read_lines(spark, feed.landing, paths)
-        rows = parse_lines(lines, infer_fields(lines, stored), pinned)
+        lines = reduce(DataFrame.union, scans)
+        fields = infer_fields(with_record(lines), stored, [*pinned, *texts])
+        rows = parse_lines(lines, fields, pinned)
     elif feed.format == "csv":
-        rows = read_csv(spark, feed.landing, paths, pinned, stored)
+        rows = typed_cells(scans, pinned, stored, texts)
     else:
-        rows = _read_parquet(spark, feed.landing, paths, pinned)
+        rows = typed_records(scans, pinned, feed.tolerant)
     return rows.withColumnsRenamed(dict(feed.columns))
 
 
-def _read_parquet(
-    spark: SparkSession, landing: str, paths: Sequence[str], pinned: Mapping[str, T.DataType]
-) -> DataFrame:
-    rows = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths)
-    values = {name: F.lit(None).cast(kind) for name, kind in pinned.items()}
-    for field in rows.schema:
-        wanted = pinned.get(field.name, field.dataType)
-        values[field.name] = convert(F.col(quoted(field.name)), field.dataType, wanted)
-    names = column_names(values, pinned)
-    return rows.select(
-        *[value.alias(names[raw]) for raw, value in values.items()],
-        source_file(spark, landing).alias("_source_file"),
-    )
+def _scans(spark: SparkSession, feed: Feed, portions: Iterable[Sequence[str]]) -> list[DataFrame]:
+    """The files' content, not yet typed.
+
+    Several portions are each packed into a few large files first, so that no plan has to hold
+    the paths of a whole backlog.
+    """
+
+    def scan(paths: Sequence[str]) -> list[DataFrame]:
+        report_skipped(spark, feed.landing, paths)
+        if feed.format == "json":
+            return [read_lines(spark, feed.landing, literally(paths))]
+        return (scan_csv if feed.format == "csv" else scan_parquet)(spark, feed.landing, paths)
+
+    portions = iter(portions)
+    first_two = list(islice(portions, 2))
+    scans = chain.from_iterable(map(scan, chain(first_two, portions)))
+    return list(scans if len(first_two) < 2 else map(materialize, scans))

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.conversion import has_text
 from cupel.scratch import materialize
 from cupel.sources.naming import source_file
 
+# By default a bare carriage return would end a line too, although JSON allows it as white space.
+_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+
 
 def read_lines(spark: SparkSession, landing: str, paths: Sequence[str] | None = None) -> DataFrame:
     """The non-blank lines of the given files, or of all below ``landing``, as ``raw_line``."""
-    lines = spark.read.text(list(paths or [landing]), recursiveFileLookup=True)
+    lines = spark.read.text(list(paths or [landing]), **_OPTIONS)
     return lines.filter(has_text(F.col("value"))).select(
-        F.col("value").alias("raw_line"), source_file(spark, landing).alias("_source_file")
+        _raw_line(), source_file(spark, landing).alias("_source_file")
     )
 
 
@@ -28,12 +31,12 @@ def read_archive(spark: SparkSession, landing: str) -> DataFrame:
     """
     split = ["source_file", "split_start"]
     lines = materialize(
-        spark.read.text(landing, recursiveFileLookup=True).select(
+        spark.read.text(landing, **_OPTIONS).select(
             source_file(spark, landing).alias("source_file"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("_metadata.file_modification_time").alias("delivered_at"),
             F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("raw_line"),
+            _raw_line(),
         )
     )
     so_far = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
@@ -45,3 +48,10 @@ def read_archive(spark: SparkSession, landing: str) -> DataFrame:
     return lines.join(shifts, split).selectExpr(
         "source_file", "position + shift AS line_no", "delivered_at", "raw_line"
     )
+
+
+def _raw_line() -> Column:
+    """The line without the carriage return of a Windows line end."""
+    line = F.col("value")
+    shortened = F.left(line, F.length(line) - 1)
+    return F.when(line.endswith("\r"), shortened).otherwise(line).alias("raw_line")

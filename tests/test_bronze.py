@@ -1,10 +1,13 @@
 """Loading raw files exactly once."""
 
+import json
 import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cupel import Feed, Lakehouse
@@ -13,6 +16,8 @@ from cupel.plans import bronze, quarantine, silver
 from cupel.sinks.progress import ProgressLog
 from cupel.sinks.table import Table
 from cupel.sinks.writer import TableWriter
+from cupel.sources import listing
+from cupel.sources.feed import FORMATS
 from tests.support import at, crashing, deliver, event, files_of, json_event, rows_of, write_file
 
 
@@ -75,13 +80,39 @@ def test_overlapping_runs_load_no_file_twice(spark, tmp_path, env, lake, landing
     assert lake.bronze.read().count() == 1
 
 
-def test_a_large_backlog_is_loaded_in_several_loads(lake, landing, feed, monkeypatch):
-    monkeypatch.setattr(bronze, "FILES_PER_LOAD", 2)
-    for name in "abc":
-        write_file(landing, name, json_event(name))
-    assert bronze.ingest(lake, feed) == 3
-    counts = "count(DISTINCT load_id)", "count(DISTINCT _ingested_at)"
-    assert rows_of(lake.bronze.read(), *counts) == [(2, 1)]
+def land_quantity(landing, format, name, quantity):
+    if format == "parquet":
+        pq.write_table(pa.table({"event_id": [name], "quantity": [quantity]}), landing / name)
+    elif format == "csv":
+        write_file(landing, name, "event_id,quantity", f"{name},{quantity}")
+    else:
+        write_file(landing, name, json.dumps({"event_id": name, "quantity": quantity}))
+
+
+@pytest.mark.parametrize("files_per_scan", [1, 2, 100])
+@pytest.mark.parametrize("format", FORMATS)
+def test_a_backlog_is_one_load_with_one_schema(lake, landing, monkeypatch, format, files_per_scan):
+    monkeypatch.setattr(listing, "FILES_PER_SCAN", files_per_scan)
+    for name, quantity in {"a": 1, "b": 2, "c": 1.5}.items():
+        land_quantity(landing, format, name, quantity)
+    assert bronze.ingest(lake, Feed(str(landing), format)) == 3
+    stored = lake.bronze.read()
+    assert rows_of(stored, "event_id", "quantity") == [("a", 1), ("b", 2), ("c", 1.5)]
+    assert [pair for pair in stored.dtypes if "quantity" in pair[0]] == [("quantity", "double")]
+    assert lake.bronze.progress.latest().number == 1
+
+
+def test_a_refused_backlog_leaves_the_table_unchanged(lake, landing, monkeypatch):
+    monkeypatch.setattr(listing, "FILES_PER_SCAN", 1)
+    feed = Feed(str(landing), "parquet")
+    land_quantity(landing, "parquet", "a", 1)
+    bronze.ingest(lake, feed)
+    before = files_of(lake.bronze)
+    for name, quantity in {"b": 2, "c": "many", "d": 3}.items():
+        land_quantity(landing, "parquet", name, quantity)
+    with pytest.raises(IncompatibleSchemaError, match="quantity arrives as bigint and as string"):
+        bronze.ingest(lake, feed)
+    assert files_of(lake.bronze) == before
 
 
 def test_a_first_load_without_any_event_does_not_settle_the_layout(lake, landing, feed):

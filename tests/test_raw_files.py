@@ -9,14 +9,15 @@ from cupel import Feed
 from cupel.audits.raw_schema import inferred_schema
 from cupel.sources.raw_files import read_feed
 from cupel.sources.text_files import read_archive
-from tests.support import frame, overridden, rows_of, write_file
+from tests.support import frame, overridden, plan_of, rows_of, write_file
 
 
-def test_nested_folders_are_read_and_each_row_names_its_file(spark, landing):
+def test_nested_folders_are_read_and_each_row_names_its_file(spark, landing, caplog):
     names = ["a.json", "x/day=1/b é+%20.json"]
     for name in [*names, "x/_uploading.json"]:
         write_file(landing, name, '{"event_id": "e"}')
     assert rows_of(read_feed(spark, Feed(str(landing))), "_source_file") == [(n,) for n in names]
+    assert "_uploading.json" in caplog.text
 
 
 def test_every_non_blank_json_line_gives_exactly_one_row(spark, landing):
@@ -50,6 +51,33 @@ def test_json_types_are_inferred_from_all_lines(spark, landing):
     ]
 
 
+def test_only_a_line_feed_ends_a_json_line(spark, landing):
+    (landing / "a.json").write_bytes(b'{"event_id":\r"a"}\r\n\r\nbroken\r\n')
+    rows = rows_of(read_feed(spark, Feed(str(landing))), "event_id", "_unparsed_line")
+    assert rows == [(None, "broken"), ("a", None)]
+
+
+def test_a_stray_value_does_not_cost_a_field_its_structure(spark, landing):
+    write_file(landing, "a.json", '{"app": {"locale": "ja"}}', '{"app": "web"}', '{"app": [1]}')
+    rows = rows_of(read_feed(spark, Feed(str(landing))), "app.locale", "app_as_text")
+    assert rows == [(None, "[1]"), (None, "web"), ("ja", None)]
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark, landing):
+    write_file(
+        landing,
+        "a.json",
+        r'{"note": "5 \" 6", "event_id": 1.50, "coupon": 10, "price": 10}',
+        '{"event_id": -1E5, "app": {"coupon": 7}, "coupon": 2.50, "price": 2.50}',
+    )
+    rows = read_feed(spark, Feed(str(landing), text_fields=["coupon", "absent"]))
+    assert "absent" not in rows.columns
+    assert rows_of(rows, "event_id", "coupon", "price", "note") == [
+        ("-1E5", "2.50", 2.5, None),
+        ("1.50", "10", 10.0, '5 " 6'),
+    ]
+
+
 def test_no_field_is_lost_to_a_clash_of_names(spark, landing):
     write_file(landing, "a.json", '{"date": 1, "kind": 2, "Kind": 3, "a.b `c`": 4}')
     [row] = read_feed(spark, Feed(str(landing))).collect()
@@ -69,6 +97,16 @@ def test_csv_fields_follow_each_files_own_header(spark, landing):
     ]
 
 
+def test_csv_files_are_scanned_once_for_each_header_and_never_shuffled(spark, landing):
+    for name, header in {"a[1]": "event_id,n", "b é%20": "n,event_id", "c": "event_id,n"}.items():
+        write_file(landing, name, header, "1,2")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        rows = read_feed(spark, Feed(str(landing), "csv"))
+        plan = plan_of(rows)
+    assert plan.count(") Scan csv") == 2 and "Exchange" not in plan and "Join" not in plan
+    assert rows_of(rows, "event_id", "n") == [("1", 2), ("1", 2), ("2", 1)]
+
+
 def test_a_csv_file_that_is_read_in_splits_has_one_header(spark, landing):
     write_file(landing, "a.csv", "n,event_id", *[f"{n},e{n}" for n in range(500)])
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
@@ -95,6 +133,17 @@ def test_parquet_files_may_differ_in_columns_and_use_other_names(spark, landing)
     ]
 
 
+def test_a_pin_settles_the_types_of_drifting_parquet_files(spark, landing):
+    for name, amount, code in (("a", 7, 1), ("b", 2.675, "x"), ("c", "n/a", 2.5)):
+        pq.write_table(pa.table({"amount": [amount], "code": [code]}), landing / name)
+    rows = read_feed(spark, Feed(str(landing), "parquet", tolerant=True))
+    assert rows_of(rows, "_source_file", "amount", "code") == [
+        ("a", Decimal("7.00"), "1"),
+        ("b", Decimal("2.68"), "x"),
+        ("c", None, "2.5"),
+    ]
+
+
 def test_lines_keep_their_numbers_across_splits(spark, landing):
     lines = [f"line {n}" if n % 7 else "" for n in range(1, 400)]
     for name in ("a", "b"):
