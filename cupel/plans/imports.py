@@ -13,6 +13,7 @@ from cupel.functions.columns import require_columns
 from cupel.lakehouse import Lakehouse
 from cupel.operators.enrich import with_date
 from cupel.plans import bronze, gold
+from cupel.plans.silver import DEFAULT_RULES, SilverRules
 from cupel.sinks.table import Table
 
 
@@ -25,11 +26,13 @@ def import_bronze(lake: Lakehouse, deliveries: DataFrame) -> int:
         return bronze.store_load(writer, with_date(deliveries), "import", 1)
 
 
-def import_silver(lake: Lakehouse, events: DataFrame) -> int:
+def import_silver(lake: Lakehouse, events: DataFrame, rules: SilverRules = DEFAULT_RULES) -> int:
     """Replace Silver with events that are valid and have one row each."""
     require_columns(events, AUDIT_COLUMNS)
     with lake.silver.writer() as writer:
-        return writer.replace(with_date(events), ["date"], {lake.bronze.name: 0})
+        written = writer.replace(with_date(events), ["date"], {lake.bronze.name: 0})
+        rules.index_of(lake).rebuild(written)
+    return written
 
 
 def import_gold(lake: Lakehouse, summary: DataFrame) -> int:

@@ -21,8 +21,8 @@ from cupel.operators.validation import invalid_rows, valid_rows
 from cupel.plans.silver import DEFAULT_RULES, SilverRules
 from cupel.plans.withdrawals import is_withdrawn
 from cupel.scratch import job_scratch, materialize
+from cupel.sinks.evolution import conform
 from cupel.sinks.table import Table
-from cupel.sinks.upsert import insert
 from cupel.sources.json_lines import infer_fields, record_columns
 from cupel.sources.tables import everything, new_loads
 
@@ -81,7 +81,8 @@ def replay(
     """Move quarantined events whose time is an epoch number or day-first into Silver.
 
     An event that Silver already has is never overwritten; its rows stay in the quarantine with
-    those that still fail. Returns the events added, with the ``time_form`` that was recognized.
+    those that still fail. The others go into new files, and Silver's existing ones are neither
+    read nor rewritten. Returns the events added, with the ``time_form`` that was recognized.
     """
     forms = fallback_times(F.col(UNPARSED_TIME))
     repaired_time = F.coalesce(*forms.values())
@@ -94,9 +95,12 @@ def replay(
         require_columns(held, [UNPARSED_TIME])
         repaired = held.filter(repairable).withColumn("event_time", repaired_time)
         typed = cast_columns(repaired.drop("missing_fields"), rules.types)
+        index = rules.index_of(lake)
+        known = index.lookup(typed, typed.count())
         latest = rules.winners(typed, run_time(now))
-        added = materialize(latest.join(lake.silver.read(), "event_id", "left_anti"))
-        if insert(silver_writer, added):
+        added = materialize(latest.join(known, "event_id", "left_anti"))
+        if count := silver_writer.add_files(added):
+            index.add(conform(added, lake.silver.schema), count)
             left_over = join_lookup(held.filter(repairable), added, ["event_id"], "left_anti")
             quarantine_writer.replace(held.filter(~repairable).unionByName(left_over), [LOAD_ID])
     return added.withColumn("time_form", form)

@@ -14,15 +14,16 @@ from cupel.events import DELIVERY_ORDER, REQUIRED_COLUMNS
 from cupel.functions.columns import quoted, require_columns
 from cupel.functions.periods import run_time
 from cupel.lakehouse import Lakehouse
-from cupel.operators.dedup import latest_per_key, outranks
+from cupel.operators.dedup import latest_per_key
 from cupel.operators.enrich import cast_columns, stamped, with_date
 from cupel.operators.skew import join_lookup
 from cupel.operators.validation import report_quality, valid_rows
+from cupel.plans.event_index import EventIndex
+from cupel.plans.silver_merge import stage_merge
 from cupel.plans.upstream import is_missing
 from cupel.plans.withdrawals import is_withdrawn, withdraw
-from cupel.scratch import materialize, scratch_folder
-from cupel.sinks.evolution import widen
-from cupel.sinks.upsert import exchange_rows, merge, partitions_with_keys
+from cupel.scratch import job_scratch, materialize, scratch_folder
+from cupel.sinks.upsert import exchange_rows, partitions_with_keys
 from cupel.sinks.writer import Positions, TableWriter
 from cupel.sources.tables import everything, new_loads
 
@@ -55,6 +56,10 @@ class SilverRules:
         """The ordering columns that ``rows`` has."""
         return [name for name in self.order_by if name in rows.columns]
 
+    def index_of(self, lake: Lakehouse) -> EventIndex:
+        """The index that merges by these rules need."""
+        return EventIndex(lake, [*self.order_by, *([self.count_as] if self.count_as else [])])
+
     def winners(self, deliveries: DataFrame, processed_at: datetime) -> DataFrame:
         """The Silver row of each event that has a valid one among the typed deliveries."""
         valid = valid_rows(deliveries, self.required)
@@ -129,10 +134,15 @@ def store_deliveries(
     typed = cast_columns(deliveries, rules.types).filter(~is_withdrawn(lake))
     quality = report_quality(typed, lake.names.events, rules.required)
     events = rules.winners(typed, run_time(now))
-    if replace:
+    index = rules.index_of(lake)
+    if replace or not lake.silver.exists():
         written = writer.replace(events, ["date"], positions)
+        index.rebuild(written)
     else:
-        written = _merge_events(writer, events, rules, positions)
+        with job_scratch(lake.spark), writer.rewriting(events.schema, positions=positions) as stage:
+            known, order = index.lookup(typed, quality.total), rules.order_in(events)
+            changed, written = stage_merge(writer, stage, events, known, order, rules.count_as)
+            stage.afterwards = lambda: index.add(changed, written)
     counts = SilverCounts(quality.total, quality.invalid, written)
     log.info("Silver read %d rows, rejected %d and wrote %d", counts.read, counts.rejected, written)
     return counts
@@ -170,28 +180,3 @@ def roll_back(
         incoming = changes.filter(is_restored).select(*map(quoted, restored.columns))
         exchange_rows(writer, affected, incoming, key)
     return changes.withColumn("outcome", F.when(is_restored, "restored").otherwise("deleted"))
-
-
-def _merge_events(
-    writer: TableWriter, events: DataFrame, rules: SilverRules, positions: Positions | None
-) -> int:
-    newer = outranks("source", "stored", rules.order_in(events))
-    update = {}
-    if rules.count_as:
-        # A delivery that loses still counts, so every match is updated, mostly to what it was.
-        for name in widen(writer.table.schema, events.schema).names:
-            new, old = F.col(f"source.{quoted(name)}"), F.col(f"stored.{quoted(name)}")
-            if name == rules.count_as:
-                update[name] = new + F.coalesce(old, F.lit(1))
-            else:
-                update[name] = F.when(newer, new).otherwise(old)
-    return merge(
-        writer,
-        events,
-        ["event_id"],
-        when_matched=F.lit(True) if update else newer,
-        update=update,
-        null_keys=False,
-        partition_by=["date"],
-        positions=positions,
-    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,26 +43,32 @@ def write_files(
     path: str,
     partition_by: Sequence[str],
     *,
-    in_folders: bool = True,
-    keep_other_partitions: bool = False,
+    folders: Sequence[str] | None = None,
+    mode: Literal["whole", "partitions", "append"] = "whole",
 ) -> Written:
-    """Overwrite ``path`` with the rows as they are distributed, and report what was written.
+    """Write the rows to ``path`` as they are distributed, and report what was written.
+
+    They replace its ``whole`` content, or only their own ``partitions``, or nothing. The files lie
+    in folders by ``partition_by`` unless other ``folders`` are given.
 
     The figures are observed in the last stage of the write, where Spark counts each task once
     however often it had to be attempted.
     """
     values = ", ".join(f"string({quoted(name)})" for name in partition_by)
-    folders, seen = list(partition_by) if in_folders else [], Observation()
-    settings = WRITE_SETTINGS | (_task_sizes(rows.sparkSession) if folders else {})
+    is_final, seen = folders is None and partition_by, Observation()
+    settings = WRITE_SETTINGS | (_task_sizes(rows.sparkSession) if is_final else {})
     observed = with_settings(rows, settings).observe(
         seen,
         F.count("*").alias("rows"),
         F.collect_set(F.expr(f"CAST(array({values}) AS array<string>)")).alias("partitions"),
     )
     # As a writer option the mode binds this write alone; the session's setting is shared.
-    mode = "dynamic" if keep_other_partitions else "static"
-    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.parquet(path, partitionBy=folders)
+    extent = "dynamic" if mode == "partitions" else "static"
+    observed.write.option("partitionOverwriteMode", extent).parquet(
+        path,
+        mode="append" if mode == "append" else "overwrite",
+        partitionBy=list(partition_by if folders is None else folders),
+    )
     return Written(**seen.get)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import TYPE_CHECKING
 from uuid import uuid4
@@ -39,6 +39,7 @@ class Stage:
         partitions: the partitions to be replaced. Staging rows adds theirs; add those by hand
             that only lose rows.
         row_count: how many rows have been staged.
+        afterwards: is called once the table has the rows, while the staged ones can still be read.
     """
 
     def __init__(self, write: Write) -> None:
@@ -46,12 +47,22 @@ class Stage:
         self.schema = write.columns
         self.partitions: set[str | None] = set()
         self.row_count = 0
+        self.afterwards: Callable[[], object] = lambda: None
 
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Stage the rows and read them back, so that using them again computes nothing twice."""
-        path = f"{self.write.staged_at}/{uuid4().hex}"
-        written = write_files(rows, path, self.write.partition_by, in_folders=False)
+    def add(
+        self, rows: DataFrame, leaving: str | None = None, apart_by: str | None = None
+    ) -> DataFrame:
+        """Stage the rows and read them back, so that using them again computes nothing twice.
+
+        The column ``leaving`` may name the partition that a row moves out of, which is then
+        replaced too. Rows with different values of ``apart_by`` go into different files.
+        """
+        path, layout = f"{self.write.staged_at}/{uuid4().hex}", self.write.partition_by
+        noted = [*layout, leaving] if leaving else layout
+        written = write_files(rows, path, noted, folders=[apart_by] if apart_by else [])
         self.partitions |= written.leading_values
+        if leaving:
+            self.partitions |= {values[-1] for values in written.partitions} - {None}
         self.row_count += written.rows
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -133,6 +144,22 @@ class TableWriter:
         write = self._next(schema, positions, partition_by=layout, load_id=load_id)
         return self._store(conform(rows, schema), write)
 
+    def add_files(self, rows: DataFrame) -> int:
+        """Put rows beside the stored ones of their partitions, and return how many they are.
+
+        A failure may leave some of them stored, so a retry must leave those out. The partitions
+        are therefore recorded as changed before they get any file, and again afterwards.
+        """
+        table, schema = self.table, widen(self.table.schema, rows.schema)
+        partitions = list(table.partitions_of(rows))
+        if not partitions:
+            return 0
+        self._finish(self._next(schema, None, partitions=partitions), [[p] for p in partitions])
+        rows = clustered(conform(rows, schema), table.partition_by)
+        written = write_files(rows, table.location, table.partition_by, mode="append")
+        self._finish(self._next(schema, None, partitions=partitions), [])
+        return written.rows
+
     @contextmanager
     def rewriting(
         self,
@@ -154,6 +181,7 @@ class TableWriter:
                 self._apply(stage)
             else:
                 self._advance(positions)
+            stage.afterwards()
 
     def recover(self) -> None:
         """Repeat the copy of a write that a failed run left unfinished."""
@@ -195,9 +223,8 @@ class TableWriter:
         table, partial = self.table, not write.whole_table
         rows = clustered(rows, [name for name in write.partition_by if name != LOAD_ID])
         self._claim.require_held()
-        written = write_files(
-            rows, table.location, write.partition_by, keep_other_partitions=partial
-        )
+        mode = "partitions" if partial else "whole"
+        written = write_files(rows, table.location, write.partition_by, mode=mode)
         emptied = set(write.partitions) - written.leading_values if partial else set()
         self._drop(emptied)
         write = dataclasses.replace(write, partitions=[*written.leading_values, *emptied])

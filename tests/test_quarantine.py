@@ -51,9 +51,11 @@ def test_replay_adds_only_new_events_and_only_once(lake, landing):
     write_file(landing, "a.json", *[json_event(*pair) for pair in [*times, ("lost", "soon")]])
     medallion.run(lake, Feed(str(landing)), stop_after="silver")
     tables = lake.silver, quarantine.hold_invalid_rows(lake)
+    existing = files_of(lake.silver)
 
     assert rows_of(quarantine.replay(lake), "event_id", "time_form") == [("new", "day_first")]
     assert rows_of(lake.silver.read(), "event_id", "day(date)") == [("known", 17), ("new", 17)]
+    assert existing < files_of(lake.silver)
     held = quarantine.hold_invalid_rows(lake).read()
     assert rows_of(held, "event_id") == [("known",), ("lost",)]
     before = list(map(files_of, tables))

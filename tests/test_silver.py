@@ -4,11 +4,13 @@ import json
 import logging
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cupel import Feed, SilverRules
 from cupel.plans import bronze, silver
+from cupel.plans.event_index import EventIndex
 from cupel.plans.imports import import_silver
 from cupel.plans.silver import SilverCounts
 from cupel.sinks.progress import ProgressLog
@@ -82,6 +84,7 @@ def test_the_order_of_merges_does_not_matter(lake, days):
         (TableWriter, "_store"),
         (TableWriter, "_drop"),
         (ProgressLog, "record"),
+        (EventIndex, "add"),
     ],
 )
 def test_a_merge_that_fails_at_any_step_can_be_retried(lake, reopen, owner, step):
@@ -93,6 +96,35 @@ def test_a_merge_that_fails_at_any_step_can_be_retried(lake, reopen, owner, step
         silver.transform(lake, rules)
     silver.transform(reopen(), rules)
     assert stored(reopen(), "deliveries") == [("a", 2, 2), ("b", 2, 1)]
+    if owner is EventIndex:
+        deliver(lake := reopen(), event("a", "2024-01-03", ingested="2024-02-03"))
+        silver.transform(lake, rules)
+        assert stored(lake, "deliveries") == [("a", 3, 3), ("b", 2, 1)]
+
+
+def test_a_one_row_merge_reads_under_a_tenth_of_silver(spark, lake):
+    standing = [event(f"e{n}", f"2024-01-{1 + n % 25:02}") for n in range(2000)]
+    import_silver(lake, events(spark, *standing))
+    index = SilverRules().index_of(lake).table
+    [(bucket,)] = rows_of(index.read().filter("event_id = 'e0'"), "id_bucket")
+
+    # All files but those of the event's bucket and date are made unreadable on purpose.
+    readable, contents = 0, {}
+    for table, needed in ((index, f"id_bucket={bucket}/"), (lake.silver, "date=2024-01-01/")):
+        for name in files_of(table):
+            path = folder_of(table) / name
+            if name.startswith(needed):
+                readable += pq.read_metadata(path).num_rows
+            else:
+                contents[path] = path.read_bytes()
+                path.write_bytes(bytes(len(contents[path])))
+    deliver(lake, event("e0", "2024-01-31", ingested="2024-02-02"))
+    assert silver.transform(lake).written == 1 and readable < 2000 / 10
+
+    for path, content in contents.items():
+        path.write_bytes(content)
+    after = stored(lake)
+    assert after[0] == ("e0", 31) and len(after) == 2000
 
 
 def test_a_rollback_restores_or_deletes_and_outlasts_a_rebuild(lake):
