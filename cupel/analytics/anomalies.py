@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from cupel.analytics.seasonality import every_day, with_expected
 from cupel.events import START_DATE
+from cupel.functions.columns import any_of, field_or_null
 from cupel.functions.numbers import or_zero
 from cupel.operators.revenue import is_revenue
 from cupel.operators.summary import SUMMARY_KEY, with_event_date
 from cupel.scratch import materialize
 
-# Dates further than this from the feed's main run of dates come from wrong clocks.
-_LONGEST_SILENCE = "60 days"
+# Dates with events that are at most this far apart form a run.
+_RUN_GAP = "7 days"
+
+# A run is real traffic if most of its events were ingested within so many days of their date,
+# or if it has the events of so many usual days, or this share of all events.
+_TIMELY_DAYS, _USUAL_DAYS, _LARGE_SHARE = 7, 3, 0.1
 
 # Turns the median absolute value of normal noise into its standard deviation.
 _MEDIAN_TO_DEVIATION = 1.4826
@@ -26,22 +31,29 @@ def metric_anomalies(events: DataFrame, threshold: float = 4.0) -> DataFrame:
 
     ``score`` says by how many of the series' usual deviations ``observed`` is above or below
     ``expected``. From ``threshold`` on, ``anomaly`` calls it an ``outage`` (nothing at all), a
-    ``drop``, an ``error_storm`` or a ``spike``. Days without events are scored too. Dates far
-    from all others are not learnt from and are reported as ``stray_date``.
+    ``drop``, an ``error_storm`` or a ``spike``. Every day from the first real traffic to the last
+    is scored, so a pause of any length shows as an outage, though it is not learnt from. The few
+    events before and after, which were not ingested near their date either, come from wrong clocks
+    and are reported as ``stray_date``.
     """
     amount = F.col("amount").cast("double")
+    days_late = F.datediff(field_or_null(events, "_ingested_at"), "event_date")
     days = materialize(
         with_event_date(events)
         .groupBy(*SUMMARY_KEY)
         .agg(
             F.count("*").alias("events"),
+            F.count_if(days_late.between(0, _TIMELY_DAYS)).alias("timely"),
             F.sum("amount").alias("amount"),
             F.sum(amount * amount).alias("squares"),
         )
     )
-    first, last = _main_dates(days)
+    runs = _real_runs(days)
+    first, last = runs[0][0], runs[-1][1]
     calendar = every_day(days.select("event_type").distinct(), days, first, last)
-    scored = _scored(with_expected(_metrics(calendar), ["event_type", "metric"], "observed"))
+    has_traffic = any_of(F.col("event_date").between(*run) for run in runs)
+    metrics = _metrics(calendar).withColumn("learnt", F.when(has_traffic, F.col("observed")))
+    scored = _scored(with_expected(metrics, ["event_type", "metric"], "learnt"))
 
     score = F.col("score")
     anomaly = (
@@ -84,7 +96,8 @@ def _scored(days: DataFrame) -> DataFrame:
         steps = F.try_divide(column, "step") + 3 / 8
         return 2 * F.signum(steps) * F.sqrt(F.abs(steps))
 
-    deviation = _MEDIAN_TO_DEVIATION * F.median(F.abs("residual")).over(series)
+    distance = F.when(F.isnotnull("learnt"), F.abs("residual"))
+    deviation = _MEDIAN_TO_DEVIATION * F.median(distance).over(series)
     return (
         days.withColumn("step", F.median("step").over(series))
         .withColumn("residual", root("observed") - root("expected"))
@@ -92,13 +105,19 @@ def _scored(days: DataFrame) -> DataFrame:
     )
 
 
-def _main_dates(days: DataFrame) -> tuple[date, date]:
-    """The first and last date of the run of dates that has the most events."""
-    run = F.session_window(F.col("event_date").cast("timestamp"), _LONGEST_SILENCE)
-    runs = days.groupBy(run).agg(
-        F.sum("events").alias("events"),
-        F.min("event_date").alias("first"),
-        F.max("event_date").alias("last"),
-    )
-    busiest = runs.orderBy(F.desc("events"), "first").first()
-    return (busiest.first, busiest.last) if busiest else (START_DATE, START_DATE)
+def _real_runs(days: DataFrame) -> list[tuple[date, date]]:
+    """The first and last date of each run of real traffic, in order."""
+    sums = F.sum("events").alias("events"), F.sum("timely").alias("timely")
+    window = F.session_window(F.col("event_date").cast("timestamp"), _RUN_GAP)
+    ends = F.min("event_date").alias("first"), F.max("event_date").alias("last")
+    squares = F.sum(F.pow("events", 2)).alias("squares")
+    dates = days.groupBy("event_date").agg(*sums)
+    runs = dates.groupBy(window).agg(*ends, *sums, squares).collect()
+    if not runs:
+        return [(START_DATE, START_DATE)]
+    # The size of the day on which the average event happens, which stray dates barely move.
+    total = sum(run.events for run in runs)
+    usual_day = sum(run.squares for run in runs) / total
+    enough = min(_USUAL_DAYS * usual_day, _LARGE_SHARE * total, max(run.events for run in runs))
+    real = [run for run in runs if run.events >= enough or 2 * run.timely > run.events]
+    return sorted((run.first, run.last) for run in real)

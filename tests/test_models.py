@@ -102,6 +102,18 @@ def test_planted_anomalies_are_found_and_quiet_weekends_are_not(spark):
     ]
 
 
+@pytest.mark.parametrize(("pause", "days_after"), [(61, 90), (400, 1)])
+def test_a_long_pause_is_an_outage_and_both_sides_of_it_are_scored(spark, pause, days_after):
+    days = [str(date(2024, 1, 1) + timedelta(n)) for n in range(100 + pause + days_after)]
+    busy, silent = days[:100] + days[-days_after:], days[100:-days_after]
+    rows = [event("e", day, kind="view", ingested=day) for day in busy] * 50
+    scored = metric_anomalies(events(spark, *rows, event("wrong clock", "1970-01-01", kind="view")))
+    expected = {day: (True, None) for day in busy} | {day: (True, "outage") for day in silent}
+    found = rows_of(scored, "string(event_date)", "score IS NOT NULL", "anomaly")
+    assert found[0] == ("1970-01-01", False, "stray_date")
+    assert found[1:] == [(day, *expected[day]) for day in days]
+
+
 def test_anomalies_account_for_every_event_and_forecasts_are_finite(spark, data_dir):
     volumes = estimates.daily_metric_anomalies(spark, data_dir).filter("metric = 'event_count'")
     total = read_export(spark, data_dir, "silver_events").count()
