@@ -8,12 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import quoted, require_columns, row_hash, sql_text
+from cupel.functions.columns import packed, quoted, require_columns, row_hash, sql_text
+from cupel.scratch import materialize, materialize_measured
 
 # Without a given file count, a file gets this many rows, but there are enough files to skip some.
 _ROWS_PER_FILE = 4_000_000
 _MIN_FILES = 32
 
+# A partition with at least so many rows is cut into at least so many files. Fewer Z-ordered files
+# would each span most of some column's values.
+_MIN_PARTITION_ROWS, _MIN_PARTITION_FILES = 256, 16
+
 _MAX_BITS_PER_COLUMN = 12
 _SAMPLES_PER_BUCKET = 100
 
@@ -38,23 +43,81 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], files: int | None = None)
         raise ValueError("Z-ordering needs at least one column")
     count = max(rows.count(), 1)
     files = files or max(_MIN_FILES, math.ceil(count / _ROWS_PER_FILE))
-    bits = min(files.bit_length() // len(columns) + 3, _MAX_BITS_PER_COLUMN, 62 // len(columns))
+    bits = _bits_per_column(files, len(columns))
     bounds = _bucket_bounds(rows.select(*map(quoted, columns)), count, 2**bits)
 
-    buckets = [f"_bucket_{position}" for position in range(len(columns))]
-    keyed = rows.withColumns(dict.fromkeys(buckets, F.lit(0)) | {"_z": F.lit(0).cast("bigint")})
+    arranged = _with_z_value(rows, bounds, bits).repartitionByRange(files, "_z", "_spread")
+    return arranged.sortWithinPartitions("_z", *map(quoted, columns)).drop("_z", "_spread")
+
+
+def z_ordered_partitions(
+    rows: DataFrame, partition_by: Sequence[str], columns: Sequence[str], rows_per_file: int
+) -> DataFrame:
+    """Arrange the rows so that a partitioned write cuts each partition into Z-ordered files.
+
+    Each partition has its own bucket bounds, since ids that rise with time share few of the whole
+    table's buckets on any one date. A task gets at most one file of each partition. The bounds
+    come from a sample of fixed size per file, and only steer the layout.
+    """
+    require_columns(rows, columns)
+    partition = F.to_json(packed(partition_by)) if partition_by else F.lit("")
+    keyed, count = rows.withColumn("_partition", partition), F.count("*")
+    least = F.when(count >= _MIN_PARTITION_ROWS, _MIN_PARTITION_FILES)
+    files = F.greatest(F.ceil(count / rows_per_file), least).cast("int")
+    rate = (files * _SAMPLES_PER_BUCKET / count).alias("_rate")
+    sizes = keyed.groupBy("_partition").agg(files.alias("_files"), rate)
+    sizes, seen = materialize_measured(sizes, most=F.max("_files"))
+    most_files = seen["most"] or 1
+    bits = _bits_per_column(most_files, len(columns))
+
+    narrow = keyed.select("_partition", *map(quoted, columns)).join(sizes, "_partition")
+    sample = materialize(narrow.filter(F.rand(0) < F.col("_rate")).withColumn("_rate", F.rand(1)))
+    bounds = {name: F.col(f"_bounds.col{place}") for place, name in enumerate(columns, start=1)}
+    per_column = F.struct(*[_quantiles(F.col(quoted(name)), F.lit(2**bits)) for name in columns])
+    buckets = sample.groupBy("_partition").agg(per_column.alias("_bounds"))
+    place = F.struct("_z", "_spread")
+    layouts = _with_z_value(sample.join(buckets, "_partition"), bounds, bits).groupBy("_partition")
+    cuts = _quantiles(place, F.first("_files")).alias("_cuts")
+    layouts = materialize(layouts.agg(cuts).join(buckets, "_partition"))
+
+    placed = _with_z_value(keyed.join(layouts, "_partition", "left"), bounds, bits)
+    placed = placed.withColumn("_file", F.lit(0))
+    for step in (2**bit for bit in reversed(range((most_files - 1).bit_length()))):
+        above = place >= F.get("_cuts", F.col("_file") + step)
+        placed = placed.withColumn("_file", F.col("_file") + F.when(above, step).otherwise(0))
+    tasks = max(most_files, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    task = F.pmod(F.pmod(F.hash("_partition"), F.lit(tasks)) + F.col("_file"), F.lit(tasks))
+    arranged = placed.drop("_bounds", "_cuts").repartitionById(tasks, task)
+    ordered = arranged.sortWithinPartitions(*partition_by, "_z", *map(quoted, columns))
+    return ordered.select(*map(quoted, rows.columns))
+
+
+def _bits_per_column(files: int, columns: int) -> int:
+    return min(files.bit_length() // columns + 3, _MAX_BITS_PER_COLUMN, 62 // columns)
+
+
+def _with_z_value(rows: DataFrame, bounds: dict[str, Column], bits: int) -> DataFrame:
+    """Add ``_z``, and a ``_spread`` that lets a file end among rows that all have the same."""
+    buckets = [f"_bucket_{position}" for position in range(len(bounds))]
+    start = {"_z": F.lit(0).cast("bigint"), "_spread": row_hash(rows)}
+    keyed = rows.withColumns(dict.fromkeys(buckets, F.lit(0)) | start)
     for step in (2**bit for bit in reversed(range(bits))):
-        for name, bucket in zip(columns, buckets, strict=True):
+        for name, bucket in zip(bounds, buckets, strict=True):
             above = F.col(quoted(name)) >= F.get(bounds[name], F.col(bucket) + step)
             bit = F.when(above, 1).otherwise(0)
             keyed = keyed.withColumns(
                 {bucket: F.col(bucket) + bit * step, "_z": F.col("_z") * 2 + bit}
             )
+    return keyed.drop(*buckets)
 
-    # The row's hash lets a file end in the middle of a combination of values that is too common.
-    keyed = keyed.drop(*buckets).withColumn("_spread", row_hash(rows))
-    arranged = keyed.repartitionByRange(files, "_z", "_spread")
-    return arranged.sortWithinPartitions("_z", *map(quoted, columns)).drop("_z", "_spread")
+
+def _quantiles(value: Column, parts: Column) -> Column:
+    """The aggregate that gives the lowest value of each of so many equally filled parts."""
+    values = F.sort_array(F.collect_list(value))
+    return F.transform(
+        F.sequence(F.lit(0), parts - 1),
+        lambda part: F.get(values, (part / parts * F.size(values)).cast("int")),
+    )
 
 
 def _bucket_bounds(rows: DataFrame, count: int, buckets: int) -> dict[str, Column]:
@@ -64,16 +127,8 @@ def _bucket_bounds(rows: DataFrame, count: int, buckets: int) -> dict[str, Colum
     """
     columns = rows.columns
     sample = rows.sample(min(1.0, buckets * _SAMPLES_PER_BUCKET / count), seed=0)
-    ordered = sample.agg(*[F.sort_array(F.collect_list(quoted(name))) for name in columns])
-
-    def quantiles(values: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.lit(buckets - 1))
-        picked = F.transform(
-            starts, lambda start: F.get(values, (start / buckets * F.size(values)).cast("int"))
-        )
-        return picked.cast("array<string>")
-
-    found = ordered.select(*[quantiles(ordered[i]) for i in range(len(columns))]).first()
+    lowest = [_quantiles(F.col(quoted(name)), F.lit(buckets)) for name in columns]
+    found = sample.agg(*[values.cast("array<string>") for values in lowest]).first()
     kinds = dict(rows.dtypes)
     return {
         name: F.expr(f"CAST(array({', '.join(map(sql_text, texts))}) AS array<{kinds[name]}>)")

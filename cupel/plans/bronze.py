@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from cupel.functions.columns import any_of
 from cupel.functions.periods import run_time
 from cupel.lakehouse import Lakehouse
 from cupel.operators.enrich import as_bronze
+from cupel.operators.layout import z_ordered_partitions
 from cupel.scratch import job_scratch
 from cupel.session import private_session
 from cupel.sinks.evolution import set_conflicts_aside
@@ -69,11 +71,12 @@ def store_load(
     return writer.replace(rows.withColumn(LOAD_ID, F.lit(load_id)), ["date", LOAD_ID], positions)
 
 
-def fold_loads(lake: Lakehouse, min_loads: int = 100) -> int:
+def fold_loads(lake: Lakehouse, min_loads: int = 100, feed: Feed | None = None) -> int:
     """Merge the folders of each date that has gathered many loads; returns how many dates had.
 
     Late events give a date another small file with every run. Only loads that Silver has read
-    are folded, since it finds the others by their name. Rows keep their audit columns.
+    are folded, since it finds the others by their name. Rows keep their audit columns, and are
+    clustered as ``feed`` asks.
     """
     table = lake.bronze
     with lake.silver.at_rest(), table.writer() as writer:
@@ -89,11 +92,20 @@ def fold_loads(lake: Lakehouse, min_loads: int = 100) -> int:
         if dates := table.partitions_of(crowded):
             folded = F.regexp_replace(LOAD_ID, r"\d+$", "folded")
             renamed = F.when(is_read, folded).otherwise(F.col(LOAD_ID))
-            with writer.rewriting(table.schema, positions={FOLDED: read}) as stage:
+            folding = _clustering(writer, feed)
+            with folding.rewriting(table.schema, positions={FOLDED: read}) as stage:
                 stage.add(table.read_partitions(dates).withColumn(LOAD_ID, renamed))
     return len(dates)
 
 
+def _clustering(writer: TableWriter, feed: Feed | None) -> TableWriter:
+    """The writer, set to lay out files as the feed asks."""
+    if not (feed and feed.cluster_by):
+        return writer
+    layout = {"columns": feed.cluster_by, "rows_per_file": feed.rows_per_file}
+    return writer.arranged_by(partial(z_ordered_partitions, **layout))
+
+
 def _load_id(source: str, number: int) -> str:
     return f"{source}-{number:09d}"
 
@@ -113,4 +125,4 @@ def _load_files(
         rows = as_bronze(read_feed(reading, feed, portions, stored), ingested_at)
         if stored and feed.tolerant:
             rows = set_conflicts_aside(rows, stored)
-        return store_load(writer, rows, feed.name, number, replace)
+        return store_load(_clustering(writer, feed), rows, feed.name, number, replace)

@@ -55,16 +55,25 @@ class Table:
 
     def read_partitions(self, values: Iterable[str | None]) -> DataFrame:
         """The rows of the given partitions; no file of another one is opened."""
-        rows, values = self.read(), set(values)
+        return self.read().filter(self.is_in(values))
+
+    def declared_rows(self) -> DataFrame:
+        """The rows in the files as they are now, even in the middle of a write."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def is_in(self, values: Iterable[str | None]) -> Column:
+        """Whether a row lies in one of these partitions, in a form that a metastore prunes by."""
+        values = set(values)
         if not self.partition_by:
-            return rows.filter(F.lit(None in values))
+            return F.lit(None in values)
         name = self.partition_by[0]
-        kind = rows.schema[name].dataType.simpleString()
+        kind = self.schema[name].dataType.simpleString()
         literals = ", ".join(f"CAST({sql_text(value)} AS {kind})" for value in values - {None})
         tests = [f"{quoted(name)} IN ({literals})"] if literals else ["false"]
         if None in values:
             tests.append(f"{quoted(name)} IS NULL")
-        return rows.filter(" OR ".join(tests))
+        return F.expr(" OR ".join(tests))
 
     @property
     def schema(self) -> T.StructType:

@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 
 Positions = Mapping[str, int]
 
+# Deals rows out to the tasks that write them, given the table's partition columns.
+Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class Stage:
     """The future content of some partitions, put aside before any stored row is touched.
@@ -80,9 +83,13 @@ class TableWriter:
     and before it records anything.
     """
 
-    def __init__(self, table: Table, claim: Claim) -> None:
+    def __init__(self, table: Table, claim: Claim, arrange: Arrangement = clustered) -> None:
         self.table = table
-        self._claim = claim
+        self._claim, self._arrange = claim, arrange
+
+    def arranged_by(self, arrange: Arrangement) -> TableWriter:
+        """The same writer, with another way to decide which rows share a file."""
+        return TableWriter(self.table, self._claim, arrange)
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), positions: Positions | None = None
@@ -155,7 +162,7 @@ class TableWriter:
         if not partitions:
             return 0
         self._finish(self._next(schema, None, partitions=partitions), [[p] for p in partitions])
-        rows = clustered(conform(rows, schema), table.partition_by)
+        rows = self._arrange(conform(rows, schema), table.partition_by)
         written = write_files(rows, table.location, table.partition_by, mode="append")
         self._finish(self._next(schema, None, partitions=partitions), [])
         return written.rows
@@ -209,19 +216,22 @@ class TableWriter:
 
     def _copy_in(self, write: Write) -> None:
         spark = self.table.spark
-        if len(write.partition_by) > 1 and not write.whole_table:
-            # The copy itself would replace only those subfolders for which it has rows.
-            self._drop(write.partitions)
         if not write.partition_by:
             # Files that are this costly to open never share a task, so their layout survives.
             task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
             spark = private_session(spark, {"spark.sql.files.openCostInBytes": task_bytes})
-        staged = spark.read.schema(write.schema).option("recursiveFileLookup", True)
-        self._store(staged.parquet(write.staged_at), write)
+        reader = spark.read.schema(write.schema).option("recursiveFileLookup", True)
+        staged = reader.parquet(write.staged_at)
+        if len(write.partition_by) > 1 and not write.whole_table:
+            # The copy itself replaces only those subfolders for which it has rows.
+            stored = self.table.declared_rows().filter(self.table.is_in(write.partitions))
+            folders = [rows.select(write.partition_by).distinct() for rows in (stored, staged)]
+            self._drop(self.table.partitions_of(DataFrame.subtract(*folders)))
+        self._store(staged, write)
 
     def _store(self, rows: DataFrame, write: Write) -> int:
         table, partial = self.table, not write.whole_table
-        rows = clustered(rows, [name for name in write.partition_by if name != LOAD_ID])
+        rows = self._arrange(rows, [name for name in write.partition_by if name != LOAD_ID])
         self._claim.require_held()
         mode = "partitions" if partial else "whole"
         written = write_files(rows, table.location, write.partition_by, mode=mode)

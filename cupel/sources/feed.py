@@ -32,6 +32,9 @@ class Feed:
         tolerant: what to do when a field arrives in a type that Bronze's column cannot hold.
             Normally the load is refused; a tolerant feed stores the field as ``<name>_as_text``.
         group_bytes: how many bytes of small files one task reads.
+        cluster_by: columns on which each load's rows of a date are Z-ordered, so that a lookup by
+            any of them skips most of the date's files.
+        rows_per_file: about the most rows in such a file.
     """
 
     landing: str
@@ -42,6 +45,8 @@ class Feed:
     text_fields: Sequence[str] = ()
     tolerant: bool = False
     group_bytes: int = GROUP_BYTES
+    cluster_by: Sequence[str] = ()
+    rows_per_file: int = 4_000_000
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:

@@ -12,6 +12,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -167,6 +168,16 @@ def assert_matches_sql(
             assert list(got) == close
 
 
+def assert_lookups_skip_files(rows: pd.DataFrame, columns: list[str]) -> None:
+    """Require evenly filled values of ``data_file``, whose ranges rule out many for each column."""
+    sizes = rows.data_file.value_counts()
+    assert len(sizes) >= 8 and sizes.max() <= len(rows) / 3
+    for column in columns:
+        known = rows.dropna(subset=column)
+        ranges = known.groupby("data_file")[column].agg(["min", "max"]).itertuples(index=False)
+        assert sum(known[column].between(*ends).mean() for ends in ranges) <= 0.6 * len(sizes)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def order(row: tuple) -> list:
         return [(v is not None, repr(v) if isinstance(v, dict | list) else v) for v in row]

@@ -18,7 +18,17 @@ from cupel.sinks.table import Table
 from cupel.sinks.writer import TableWriter
 from cupel.sources import listing
 from cupel.sources.feed import FORMATS
-from tests.support import at, crashing, deliver, event, files_of, json_event, rows_of, write_file
+from tests.support import (
+    assert_lookups_skip_files,
+    at,
+    crashing,
+    deliver,
+    event,
+    files_of,
+    json_event,
+    rows_of,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -115,6 +125,23 @@ def test_a_refused_backlog_leaves_the_table_unchanged(lake, landing, monkeypatch
     assert files_of(lake.bronze) == before
 
 
+def test_a_clustered_feed_lets_lookups_skip_files_within_a_date(lake, landing):
+    feed, earlier = Feed(str(landing), cluster_by=["user_id", "event_id"], rows_per_file=25), set()
+    for load, sizes in enumerate(({5: 600, 6: 3}, {5: 300, 6: 300})):
+        lines = [
+            json_event(f"{day}-{n:04}", f"2024-01-0{day}", user_id=n * 7919 % 97 or None)
+            for day, size in sizes.items()
+            for n in range(size)
+        ]
+        write_file(landing, f"{load}.json", *lines, json_event("untimed", None))
+        assert bronze.ingest(lake, feed) == len(lines) + 1
+        assert earlier < (earlier := files_of(lake.bronze))
+    stored = lake.bronze.read().selectExpr("*", "_metadata.file_path AS data_file").toPandas()
+    portions = stored.groupby(["load_id", "date"])
+    assert portions.data_file.nunique().tolist() == [24, 1, 16, 16]
+    assert_lookups_skip_files(stored[stored.date == date(2024, 1, 5)], feed.cluster_by)
+
+
 def test_a_first_load_without_any_event_does_not_settle_the_layout(lake, landing, feed):
     # The first file's only line is made up to be unreadable.
     for name, line in {"a.json": "no JSON", "b.json": json_event("b")}.items():
