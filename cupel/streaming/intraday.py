@@ -7,17 +7,20 @@ touched are then recomputed from that table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.events import LOAD_ID
 from cupel.functions.numbers import TOTAL, or_zero
 from cupel.lakehouse import Lakehouse
 from cupel.operators.enrich import with_date
 from cupel.operators.revenue import is_revenue
 from cupel.operators.running import trailing_distinct
 from cupel.sinks.table import Table
-from cupel.sinks.upsert import upsert
 from cupel.sinks.writer import TableWriter
 from cupel.sources.tables import changed_partitions
 from cupel.streaming.batches import start_writing
@@ -25,9 +28,12 @@ from cupel.streaming.batches import start_writing
 SLOT_SECONDS = 30 * 60
 SLOTS_PER_WINDOW = 8
 
+# Each batch adds a folder to each of its dates. After so many, those of a date are merged.
+BATCHES_PER_FOLD = 50
+
 
 def intraday_table(lake: Lakehouse) -> Table:
-    """The table that ``report_intraday_revenue`` keeps current."""
+    """The table that ``report_intraday_revenue`` keeps current, by the windows' start date."""
     return lake.table("marts", f"{lake.names.revenue}_intraday")
 
 
@@ -39,6 +45,8 @@ def report_intraday_revenue(
 
     def append(writer: TableWriter, batch: DataFrame, number: int) -> None:
         writer.append(slot_subtotals(batch), f"stream-{number:06d}", ["date"], {"stream": number})
+        if number % BATCHES_PER_FOLD == 0:
+            _fold_loads(writer)
 
     def publish() -> None:
         _refresh_windows(subtotals, intraday_table(lake))
@@ -82,13 +90,19 @@ def _refresh_windows(subtotals: Table, report: Table) -> None:
         changed = changed_partitions(subtotals, report)
         if changed is None:
             return
-        dates = F.split(F.lit(",".join(changed.partitions)), ",")
+        # Windows cross midnight: those of the day before change too, and all need the day after.
+        windows = sliding_windows(subtotals.read_partitions(_shifted(changed.partitions, -1, 0, 1)))
+        dated = windows.withColumn("window_date", F.to_date("window_start"))
+        affected = dated.filter(F.col("window_date").isin(_shifted(changed.partitions, -1, 0)))
+        writer.replace_partitions(affected, "window_date", positions=changed.positions)
 
-        def is_near(day: Column, *offsets: int) -> Column:
-            nearby = [F.date_add(day, offset).cast("string") for offset in offsets]
-            return F.arrays_overlap(F.array(*nearby), dates)
 
-        # Windows cross midnight: those of the day before change too, and all need the day after.
-        windows = sliding_windows(subtotals.read().filter(is_near(F.col("date"), -1, 0, 1)))
-        affected = windows.filter(is_near(F.to_date("window_start"), 0, 1))
-        upsert(writer, affected, ["window_start", "event_type"], positions=changed.positions)
+def _shifted(days: Iterable[str], *offsets: int) -> list[str]:
+    return sorted({str(date.fromisoformat(day) + timedelta(n)) for day in days for n in offsets})
+
+
+def _fold_loads(writer: TableWriter) -> None:
+    table = writer.table
+    if dates := table.partitions_of(table.read().filter(F.col(LOAD_ID) != "folded")):
+        with writer.rewriting(table.schema) as stage:
+            stage.add(table.read_partitions(dates).withColumn(LOAD_ID, F.lit("folded")))

@@ -9,7 +9,17 @@ from cupel import SilverRules
 from cupel.sinks.table import Table
 from cupel.streaming import intraday, layers, quality
 from cupel.streaming.inputs import RAW_LINES, parquet_stream
-from tests.support import EVENT_SCHEMA, at, crashing, event, events, frame, json_event, rows_of
+from tests.support import (
+    EVENT_SCHEMA,
+    at,
+    crashing,
+    event,
+    events,
+    files_of,
+    frame,
+    json_event,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -83,6 +93,19 @@ def test_sliding_windows_count_a_user_once_across_batches_and_midnight(spark, pl
     assert [window[3:6] for window in windows] == figures
 
 
+def test_a_batch_leaves_other_dates_windows_alone_and_loads_are_folded(spark, play, monkeypatch):
+    monkeypatch.setattr(intraday, "BATCHES_PER_FOLD", 3)
+    lake = play(intraday.report_intraday_revenue, events(spark, event("a", "2024-01-01 12:00")))
+    before = files_of(intraday.intraday_table(lake))
+    play(intraday.report_intraday_revenue, events(spark, event("b", "2024-01-09 12:00")))
+    assert before < files_of(intraday.intraday_table(lake))
+
+    lake = play(intraday.report_intraday_revenue, events(spark, event("c", "2024-01-09 12:00")))
+    assert len(files_of(lake.beside_events("gold", "revenue_slots"))) == 2
+    windows = rows_of(intraday.intraday_table(lake).read(), "day(window_date)", "transaction_count")
+    assert windows == [(1, 1)] * 8 + [(9, 2)] * 8
+
+
 def test_a_query_with_an_interval_keeps_running(spark, lake, landing):
     stream = parquet_stream(spark, str(landing), EVENT_SCHEMA)
     query = layers.deliveries_to_silver(lake, stream, every="100 milliseconds")
