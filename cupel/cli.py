@@ -17,6 +17,7 @@ from cupel.lakehouse import Lakehouse
 from cupel.operators import history
 from cupel.operators.validation import quality_log
 from cupel.plans import bronze, gold, maintenance, marts, medallion, quarantine, records, silver
+from cupel.plans.erasure import erase_users
 from cupel.plans.imports import import_bronze, import_gold, import_silver
 from cupel.plans.reports import REPORTS, lookup_costs, publish, stage_counts
 from cupel.scratch import job_scratch
@@ -163,6 +164,12 @@ def _rollback(lake: Lakehouse, config: Config, args: Namespace) -> None:
     publish(lake, "rolled_back", silver.roll_back(lake, args.start, args.end, config.silver))
 
 
+@_job("erase", _INPUT)
+def _erase(lake: Lakehouse, config: Config, args: Namespace) -> None:
+    """Delete from all layers the events of each user_id that the input lists."""
+    erase_users(lake, lake.spark.read.parquet(args.input), config.start_date, config.silver)
+
+
 @_job("quarantine", ("--from-start", {"action": "store_true", "help": "read all loads again"}))
 def _quarantine(lake: Lakehouse, config: Config, args: Namespace) -> None:
     """Set aside Bronze's new rows that lack a required field."""
@@ -255,7 +262,7 @@ def _compact(lake: Lakehouse, config: Config, args: Namespace) -> None:
 @_job("fold-loads", ("--min-loads", {"type": int, "default": 100, "help": "default: %(default)s"}))
 def _fold_loads(lake: Lakehouse, config: Config, args: Namespace) -> None:
     """Merge the small files of the Bronze dates that many loads have added to."""
-    bronze.fold_loads(lake, args.min_loads)
+    bronze.fold_loads(lake, args.min_loads, config.feed_at(landing=""))
 
 
 @_job("cluster", ("columns", {"nargs": "+"}), ("--files", {"type": int}))
