@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Declaring a table need not list every partition's files for statistics that no job reads.
     "spark.sql.hive.gatherFastStats": "false",
+    # Copies of the session share one class loader, or each would compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # For the library's own writes. The default, INT96, has no statistics for time filters to skip by.

@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.driver.memory", "3g")
         # The inputs are so small that optimised machine code would never repay its compilation.
         .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
