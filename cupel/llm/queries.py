@@ -6,10 +6,7 @@ The tables are ``documents``, ``benchmark``, ``labels`` and ``pages``.
 from __future__ import annotations
 
 import os
-from hashlib import sha256
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +17,6 @@ from cupel.llm.language_model import LanguageModel
 from cupel.llm.near_dedup import find_near_copies
 from cupel.llm.pseudonyms import pseudonymize
 from cupel.llm.quality import QualityClassifier
-from cupel.llm.tasks import batch_function
 from cupel.llm.text_statistics import text_statistics
 from cupel.llm.tokenization import CorpusTokenizer
 from cupel.llm.warc import Archive
@@ -137,11 +133,11 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """
     spark, folder = docs.sparkSession, tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokenizer = CorpusTokenizer(spark, os.path.join(folder, "byte_bpe_50k.json"))
-    return tokenizer.encode(docs).select(
+    return tokenizer.round_trip(docs).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        batch_function(spark, _id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
@@ -185,9 +181,3 @@ def _held_out(folds: int) -> Column:
 
 def _with_fold(results: DataFrame, held_out: Column) -> DataFrame:
     return results.select("doc_id", held_out.alias("held_out"), *results.columns[1:])
-
-
-def _id_digests(token_ids: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, as little-endian 32-bit numbers."""
-    ids, bounds = token_ids.values.to_numpy().astype("<u4"), token_ids.offsets.to_pylist()
-    return pa.array([sha256(ids[a:b]).hexdigest() for a, b in pairwise(bounds)], pa.string())

@@ -8,6 +8,7 @@ Only digests and one copy per task of each shared chunk are shuffled, never the
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.byte_bpe import load_vocabulary
 from cupel.llm.chunking import content_chunks
-from cupel.llm.tasks import Batches, batch_function, map_batches
+from cupel.llm.tasks import Batches, batch_function, map_batches, struct_of
 from cupel.llm.words import prefix_sums
 
 
@@ -58,11 +59,19 @@ class CorpusTokenizer:
         A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Ids of
         documents are only passed through, so they may repeat or be null.
         """
-        known = self._spark.sparkContext.broadcast(self.shared_chunks(docs))
-        compute = partial(_encode_batch, self._definition, known, self._reuse.mean_bytes)
-        encode = batch_function(self._spark, compute, "array<int>")
+        encode = batch_function(self._spark, self._encoder(docs), "array<int>")
         return docs.select("doc_id", encode(F.make_valid_utf8("text")).alias("token_ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like ``encode``, and also the ids' ``decoded_text``, from the same Python worker.
+
+        ``packed_ids`` has the ids as little-endian 32-bit numbers, as training files store them.
+        """
+        compute = partial(_round_trip_batch, self._encoder(docs), self._definition)
+        returns = "token_ids array<int>, packed_ids binary, decoded_text string"
+        both = batch_function(self._spark, compute, returns)(F.make_valid_utf8("text"))
+        return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")
+
     def decode(self, token_ids: Column | str) -> Column:
         """The text of a column of ids, special tokens included. A null list gives an empty text."""
         compute = partial(_decode_batch, self._definition)
@@ -86,6 +95,10 @@ class CorpusTokenizer:
         encoded = shared.select("digest", encode("chunk")).toArrow()
         return dict(zip(*(column.to_pylist() for column in encoded.columns), strict=True))
 
+    def _encoder(self, docs: DataFrame) -> Callable[[pa.Array], pa.Array]:
+        known = self._spark.sparkContext.broadcast(self.shared_chunks(docs))
+        return partial(_encode_batch, self._definition, known, self._reuse.mean_bytes)
+
 
 def _digest(chunk: bytes) -> bytes:
     return blake2b(chunk, digest_size=16).digest()
@@ -139,3 +152,15 @@ def _encode_batch(
 
 def _decode_batch(definition: Broadcast[str], token_ids: pa.Array) -> pa.Array:
     return load_vocabulary(definition.value).decode(token_ids)
+
+
+def _round_trip_batch(
+    encode: Callable[[pa.Array], pa.Array], definition: Broadcast[str], texts: pa.Array
+) -> pa.Array:
+    token_ids = encode(texts)
+    packed = [ids.values.to_numpy().astype("<u4").tobytes() for ids in token_ids]
+    return struct_of(
+        token_ids=token_ids,
+        packed_ids=pa.array(packed, pa.binary()),
+        decoded_text=_decode_batch(definition, token_ids),
+    )
