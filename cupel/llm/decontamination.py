@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.groups import spare_name
@@ -27,7 +27,7 @@ from cupel.llm.words import NOT_ALPHANUMERIC, Words, concatenated, split_words
 from cupel.scratch import materialize
 
 _LEAK = """struct<n_words: bigint, n_hit: bigint, longest_match: bigint, item_ids: array<string>,
-    spans: array<struct<start: int, end: int>>, remaining_text: string>"""
+    spans: array<struct<start: int, end: int>>, remaining_text: string, still_leaks: boolean>"""
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
@@ -62,8 +62,8 @@ def find_leaks(
     a null item id is reported as ``null``. Document ids are only passed through.
     """
     blocks = _broadcast_blocks(benchmark, limits)
-    scanned = _scanned(docs.select("doc_id", "text"), F.col("text"), blocks, "leak")
-    return scanned.select("doc_id", "leak.*")
+    scanned = _scanned(docs.select("doc_id", "text"), [(block, False) for block in blocks], "leak")
+    return scanned.select("doc_id", "leak.*").drop("still_leaks")
 
 
 def remove_leaks(
@@ -74,14 +74,12 @@ def remove_leaks(
     A row is dropped if leaks cover too much of it, or if cutting joins its parts into a new leak.
     """
     blocks = _broadcast_blocks(benchmark, limits)
-    first, second = spare_name(docs, "leak"), spare_name(docs, "leak_after_cut")
-    leak = F.col(first)
-    salvaged = _scanned(docs, F.col("text"), blocks, first).filter(
-        leak["n_hit"] <= limits.document_coverage * leak["n_words"]
-    )
-    checked = _scanned(salvaged, leak["remaining_text"], blocks, second)
-    clean = checked.filter(F.col(second)["n_hit"] == 0)
-    return clean.withColumn("text", F.coalesce(leak["remaining_text"], "text")).drop(first, second)
+    # The cut is final with the last block, and from then on every block verifies it once.
+    passes = [(block, False) for block in blocks[:-1]] + [(block, True) for block in blocks[::-1]]
+    leak = F.col(name := spare_name(docs, "leak"))
+    is_salvaged = leak["n_hit"] <= limits.document_coverage * leak["n_words"]
+    clean = _scanned(docs, passes, name).filter(is_salvaged & ~leak["still_leaks"])
+    return clean.withColumn("text", F.coalesce(leak["remaining_text"], "text")).drop(name)
 
 
 @dataclass
@@ -179,28 +177,36 @@ def _broadcast_blocks(benchmark: DataFrame, limits: LeakLimits) -> list[Broadcas
     return [share(_Matcher(items.filter(block == n).toArrow(), limits)) for n in range(count)]
 
 
-def _scanned(rows: DataFrame, text: Column, blocks: list[Broadcast], name: str) -> DataFrame:
-    """Add the leaks of ``text`` as a struct. Each block has a pass of its own over the rows."""
+def _scanned(rows: DataFrame, passes: list[tuple[Broadcast, bool]], name: str) -> DataFrame:
+    """Add the leaks of ``text`` as a struct. A pass is a block, and whether it verifies the cut."""
     rows = rows.withColumn(name, F.lit(None).cast(_LEAK))
-    for number, block in enumerate(blocks):
-        scan = batch_function(rows.sparkSession, partial(_scan_batch, block), _LEAK)
-        rows = (materialize(rows) if number else rows).withColumn(name, scan(text, name))
+    for number, (block, verifies) in enumerate(passes):
+        scan = batch_function(rows.sparkSession, partial(_scan_batch, block, verifies), _LEAK)
+        rows = (materialize(rows) if number else rows).withColumn(name, scan("text", name))
     return rows
 
 
-def _scan_batch(block: Broadcast[_Matcher], texts: pa.Array, earlier: pa.Array) -> pa.Array:
+def _scan_batch(
+    block: Broadcast[_Matcher], verifies: bool, texts: pa.Array, earlier: pa.Array
+) -> pa.Array:
     words = split_words(texts, NOT_ALPHANUMERIC)
     found = [_resumed(leak) if leak else _Leaks() for leak in earlier.to_pylist()]
     block.value.scan(words, found)
     spans, data = [_merged(leaks.spans) for leaks in found], concatenated(texts)[0]
     remaining = [_cut(data, words, row, own) if own else None for row, own in enumerate(spans)]
+    remaining = pa.array(remaining, pa.string())
+    after_cut = [_Leaks() for _ in found]
+    if verifies:
+        block.value.scan(split_words(remaining, NOT_ALPHANUMERIC), after_cut)
+    still_leaks = pa.array([bool(leaks.spans) for leaks in after_cut])
     return struct_of(
         n_words=words.counts,
         n_hit=pa.array([sum(end - start for start, end in own) for own in spans], pa.int64()),
         longest_match=pa.array([leaks.longest_match for leaks in found], pa.int64()),
         item_ids=pa.array([sorted(leaks.item_ids) for leaks in found], pa.list_(pa.string())),
         spans=pa.array(spans, _SPANS),
-        remaining_text=pa.array(remaining, pa.string()),
+        remaining_text=remaining,
+        still_leaks=pc.or_(still_leaks, pc.struct_field(earlier, "still_leaks").fill_null(False)),
     )
 
 

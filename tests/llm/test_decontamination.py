@@ -83,7 +83,8 @@ def test_no_rows_on_either_side(spark):
     assert remove_leaks(documents(spark), benchmark(spark, (1, "item"))).isEmpty()
 
 
-def test_leaks_are_cut_and_hopeless_documents_dropped(spark):
+@pytest.mark.parametrize("limits", [LeakLimits(), LeakLimits(block_bytes=50)])
+def test_leaks_are_cut_and_hopeless_documents_dropped(spark, limits):
     item, other, around = prose("item", 14), prose("other", 10).split(), prose("own", 30)
     wrapped = " ".join([*other[:5], item, *other[5:]])
     rows = [(1, f"{around}\n{item.upper()}. End"), (2, f"{item} only"), (3, f"{around} {wrapped}")]
@@ -92,7 +93,7 @@ def test_leaks_are_cut_and_hopeless_documents_dropped(spark):
 
     report = find_leaks(docs, items).filter("doc_id = 1")
     assert rows_of(report, "longest_match", "spans") == [(14, [{"start": 30, "end": 44}])]
-    cleaned = remove_leaks(docs, items)
+    cleaned = remove_leaks(docs, items, limits)
     assert rows_of(cleaned, "doc_id", "text") == [(1, f"{around}\n. End"), (4, around), (5, None)]
     assert_keeps_columns(cleaned, docs)
     assert "Exchange" not in plan_of(cleaned)
