@@ -40,7 +40,8 @@ def test_a_later_batch_yields_to_the_index_and_can_be_repeated(spark, index, tmp
 
 def test_the_index_is_sorted_in_buckets_and_merged_without_a_shuffle(spark, index, tmp_path):
     index.add(documents(spark, *[(n, f"text {n}") for n in range(60)]))
-    stored = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.glob("index/*.parquet")]
+    files = tmp_path.glob("index/*.parquet")
+    stored = [pq.read_table(path)["digest"].to_pylist() for path in files]
     assert len(stored) == 3 and all(digests == sorted(digests) for digests in stored)
     with index.declared() as table:
         plan = plan_of(index.unseen(spark.range(9).selectExpr("unhex(hex(id)) AS digest"), table))

@@ -58,7 +58,8 @@ def test_counts_and_base_scores_of_odd_rows_match_brute_force(spark):
         base = math.fsum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in seen)
         expected.append((doc_id, len(seen), np.count_nonzero(seen), counts.total(), round(base, 5)))
 
-    result = LanguageModel.fit(documents(spark, *ODD_DOCUMENTS), TINY).score(documents(spark, *scored))
+    model = LanguageModel.fit(documents(spark, *ODD_DOCUMENTS), TINY)
+    result = model.score(documents(spark, *scored))
     columns = "doc_id", "n_tokens", "n_known", "train_tokens", "round(base_score, 5)"
     assert rows_of(result, *columns) == in_order(expected)
     assert all(-math.inf < score < 0 for (score,) in rows_of(result, "score"))

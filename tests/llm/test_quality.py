@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cupel.llm.quality import FourierFeatures, KernelRidge, QualityClassifier, isotonic_curve
-from cupel.llm.text_statistics import STATISTICS, text_statistics
+from cupel.llm.text_statistics import text_statistics
 from cupel.scratch import materialize
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from tests.support import frame, rows_of
@@ -38,13 +38,14 @@ def test_statistics_by_hand(spark):
 def test_summed_equations_give_the_ridge_solution_and_tell_spam_from_prose(spark):
     texts = {n: prose(n, 20 + n) + "." for n in range(100, 220)}
     rows = [(n, text if n % 3 else text.upper().replace(" ", "!!! ")) for n, text in texts.items()]
-    statistics = materialize(text_statistics(documents(spark, *rows, *ODD_DOCUMENTS)).repartition(4))
+    docs = documents(spark, *rows, *ODD_DOCUMENTS).repartition(4)
+    statistics = materialize(text_statistics(docs))
     known = [(n, int(n % 3 > 0)) for n in range(100, 200)]
     model = QualityClassifier.fit(statistics, labels(spark, *known, *known, (None, 1), (4, None)))
 
-    taught = np.array(rows_of(statistics.filter("doc_id BETWEEN 100 AND 199"), "doc_id", *STATISTICS))
-    mapped = model.features(taught[:, 1:])
-    direct = np.linalg.solve(mapped.T @ mapped + 0.1 * np.eye(256), mapped.T @ (taught[:, 0] % 3 > 0))
+    taught = np.array(rows_of(statistics.filter("doc_id BETWEEN 100 AND 199")))
+    mapped, marks = model.features(taught[:, 1:]), taught[:, 0] % 3 > 0
+    direct = np.linalg.solve(mapped.T @ mapped + 0.1 * np.eye(256), mapped.T @ marks)
     assert model.weights == pytest.approx(direct, abs=1e-6)
 
     scores = model.score(statistics)

@@ -59,7 +59,7 @@ def test_equal_payloads_from_a_hundred_bytes_are_stored_once(spark, archive):
 def test_bundles_are_plain_zstandard_and_the_same_when_written_again(spark, archive, tmp_path):
     archive.write(pages(spark, *SITE), CAPTURED, SMALL)
     Archive(spark, str(tmp_path / "again")).write(pages(spark, *SITE[::-1]), CAPTURED, SMALL)
-    bundles, again = (sorted(tmp_path.glob(f"{name}/bundles/*")) for name in ("an archive", "again"))
+    bundles, again = (sorted(tmp_path.glob(f"{at}/bundles/*")) for at in ("an archive", "again"))
     assert len(bundles) > 1 and [path.name for path in bundles] == [path.name for path in again]
 
     stored = io.BytesIO(b"".join(path.read_bytes() for path in bundles))
