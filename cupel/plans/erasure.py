@@ -6,7 +6,6 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cupel.events import START_DATE
 from cupel.functions.columns import require_columns
