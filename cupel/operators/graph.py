@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from cupel.operators.skew import join_lookup
 from cupel.scratch import materialize, materialize_measured, scratch_folder
 
+# The most tasks over which the edges of one node are spread.
+_SALTS = 1024
+
 
 class _Pass(NamedTuple):
     """The stored rows of a pass, how many they are, and how many of them are flagged."""
@@ -57,11 +60,10 @@ def connected_components(edges: DataFrame, folder: str | None = None) -> DataFra
     in MapReduce and Beyond" (2014), until every component is a star around its smallest node.
     """
     with scratch_folder(edges.sparkSession) as scratch:
-        downhill = _stored(_downhill(edges, F.col("node"), F.col("other")), scratch)
-        while not _is_stars(downhill.rows):
-            for step in (_large_star, _small_star):
-                downhill = _stored(step(downhill), scratch)
-        return materialize(downhill.rows.toDF("node", "component"), folder)
+        downhill = materialize(_downhill(edges, F.col("node"), F.col("other")), scratch)
+        while not _is_stars(downhill):
+            downhill = materialize(_small_star(_large_star(downhill)), scratch)
+        return materialize(downhill.toDF("node", "component"), folder)
 
 
 def _stored(rows: DataFrame, folder: str, flag: str = "false") -> _Pass:
@@ -88,19 +90,27 @@ def _downhill(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
     return pairs.filter(one != other).select(*edge).distinct()
 
 
-def _with_lowest(edges: _Pass, end: str) -> DataFrame:
-    """Add the ``lowest`` of the lower neighbours of one end of each edge, if it has any."""
-    lowest = edges.rows.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return join_lookup(edges.rows, lowest, [end], row_count=edges.total)
+def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``lowest`` of the lower neighbours of one end of each edge, if it has any.
+
+    Every edge is salted, and a node's answer is repeated only for the salts that its edges have.
+    So a hub is spread over many tasks without being looked for first.
+    """
+    salted = edges.withColumn("salt", F.pmod(F.hash("high", "low"), F.lit(_SALTS)))
+    lower = edges.select(F.col("high").alias(end), F.col("low").alias("lowest"))
+    both = lower.unionByName(salted.select(end, "salt"), allowMissingColumns=True)
+    figures = F.min("lowest").alias("lowest"), F.collect_set("salt").alias("salt")
+    repeated = both.groupBy(end).agg(*figures).withColumn("salt", F.explode("salt"))
+    return salted.join(repeated.filter("lowest IS NOT NULL"), [end, "salt"], "left")
 
 
-def _large_star(edges: _Pass) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest one."""
     linked = _with_lowest(edges, "low")
     return linked.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _small_star(edges: _Pass) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return _downhill(_with_lowest(edges, "high"), moved, F.col("lowest"))
