@@ -43,11 +43,16 @@ def one_row_per(rows: DataFrame, key: str) -> DataFrame:
     return numbered.filter(F.col(place) == 1).drop(place)
 
 
-def pick_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each value of ``document_key`` in the one-column ``keys``."""
-    key = spare_name(docs, "key")
-    distinct = one_row_per(docs.withColumn(key, document_key()), key)
-    return distinct.join(keys.toDF(key), key, "left_semi").drop(key)
+def pick_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each ``document_key`` in the ``document`` of ``wanted``.
+
+    Any other columns of ``wanted`` are added. The texts are shuffled only once: the join reuses
+    the shuffle that drops repeated rows, which it can only if both keys have the very same type.
+    """
+    key, kind = spare_name(docs, "key"), wanted.schema["document"].dataType
+    distinct = one_row_per(docs.withColumn(key, document_key().cast(kind)), key)
+    how = "inner" if len(wanted.columns) > 1 else "left_semi"
+    return distinct.join(wanted.withColumnRenamed("document", key), key, how).drop(key)
 
 
 def spare_name(rows: DataFrame, wanted: str) -> str:

@@ -20,14 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.groups import (
-    attach,
-    document_key,
-    one_row_per,
-    pick_documents,
-    summarize,
-    with_group_values,
-)
+from cupel.llm.groups import attach, document_key, pick_documents, summarize, with_group_values
 from cupel.llm.minhash import SKETCH, SYMBOL, Signatures, shingle_sets, sketch_batch
 from cupel.llm.tasks import batch_function
 from cupel.llm.tiles import Comparison, GroupLinker
@@ -81,9 +74,10 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``document`` key and ``n_shingles``, and the key of its group's ``leader``."""
-    spark, texts = docs.sparkSession, docs.select(document_key().alias("document"), "text")
-    sketch = partial(sketch_batch, similarity.signatures, similarity.shingle_words)
-    sketches = texts.select("document", batch_function(spark, sketch, SKETCH)("text").alias("own"))
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+    compute = partial(sketch_batch, similarity.signatures, similarity.shingle_words)
+    sketch = batch_function(spark, compute, SKETCH)("text")
+    sketches = texts.select(document_key().alias("document"), sketch.alias("own"))
     with scratch_folder(spark) as scratch:
         sketches = materialize(sketches.select("document", "own.*"), scratch)
         worded = sketches.filter("n_shingles > 0")
@@ -154,9 +148,8 @@ def _full_sets(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         return pa.array([own.tobytes() for own in shingle_sets(batch, width)], pa.binary())
 
     wanted = members.select(F.col("first").alias("document"), "node")
-    found = one_row_per(texts, "document").join(wanted, "document")
     payload = batch_function(texts.sparkSession, packed_sets, "binary")("text")
-    return found.select("node", payload.alias("payload"))
+    return pick_documents(texts, wanted).select("node", payload.alias("payload"))
 
 
 def _signature_comparison(max_distance: int, payloads: list[bytes]) -> Comparison:

@@ -4,9 +4,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cupel.llm.groups import with_group_values
+from cupel.llm.groups import document_key, pick_documents, with_group_values
+from cupel.scratch import materialize
 from cupel.session import private_session
-from tests.support import rows_of
+from tests.llm.corpus import documents
+from tests.support import overridden, plan_of, rows_of
 
 
 def test_a_huge_group_is_spread_over_the_tasks(spark):
@@ -15,8 +17,18 @@ def test_a_huge_group_is_spread_over_the_tasks(spark):
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
-    rows = private_session(spark, settings).range(9000).selectExpr("greatest(id, 2999) AS key", "id")
+    numbers = private_session(spark, settings).range(9000)
+    rows = numbers.selectExpr("greatest(id, 2999) AS key", "id")
     sized = with_group_values(rows, "key", "id", F.count("*").alias("size"))
     found = rows_of(sized, "spark_partition_id()", "size")
     assert Counter(size for _, size in found) == {3000: 3000, 1: 6000}
     assert max(Counter(task for task, _ in found).values()) < 450
+
+
+def test_picking_documents_shuffles_their_texts_once(spark):
+    docs = documents(spark, (1, "wanted"), (1, "wanted"), (2, "other"))
+    wanted = materialize(docs.filter("doc_id = 1").select(document_key().alias("document")))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        picked = pick_documents(docs, wanted)
+        assert plan_of(picked).count(") Exchange") == 2
+    assert rows_of(picked, "doc_id", "text") == [(1, "wanted")]
