@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -43,14 +44,16 @@ def erase_users(
     Raw files, stored reports and the mart by user are not touched; delete or rebuild them.
     """
     require_columns(requests, ["user_id"])
-    with job_scratch(lake.spark), lake.silver.writer() as silver, lake.bronze.writer() as bronze:
+    copies = [table for copy in _COPIES if (table := lake.beside_events(*copy)).exists()]
+    with job_scratch(lake.spark), ExitStack() as held:
+        # Other jobs claim these tables in the same order, so that none waits for another in turn.
+        tables = lake.silver, *copies, lake.bronze
+        silver, *others, bronze = (held.enter_context(table.writer()) for table in tables)
         users = materialize(requests.select("user_id").dropna().distinct())
         theirs = lake.bronze.read().join(users, "user_id", "left_semi")
         events = materialize(theirs.select("event_id").dropna().distinct())
-        for table in (lake.beside_events(*copy) for copy in _COPIES):
-            if table.exists():
-                with table.writer() as writer:
-                    _erase(writer, users, events)
+        for writer in others:
+            _erase(writer, users, events)
         if lake.silver.exists():
             _erase(silver, users, events)
             rules.index_of(lake).catch_up()
