@@ -7,6 +7,8 @@ repeated rows in the second; each stage also accepts them, as its operator descr
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from cupel.llm.groups import spare_name
 from cupel.llm.language_id import LanguageIdentifier
 from cupel.llm.near_dedup import drop_near_copies
 from cupel.llm.queries import tokenized
-from cupel.scratch import fresh_path, materialize, scratch_folder
-from cupel.session import configure
+from cupel.scratch import fresh_path, job_scratch, materialize, scratch_folder
+from cupel.session import configure, start_session
 from cupel.sources.tables import read_export
 
 
@@ -71,5 +73,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (_, last) = STAGES
     with scratch_folder(spark) as scratch:
         for _, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir), scratch)
+            with job_scratch(spark):
+                docs = materialize(stage(spark, docs, sf_dir), scratch)
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the stages from the command line, and store the tokens."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    args, spark = parser.parse_args(), start_session("corpus pipeline")
+    with job_scratch(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
