@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# These can only be set before Spark starts. One run has more stages than the 100 whose compiled
+# code Spark keeps by default, and a stream repeats them all with every batch.
+START_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+
 # For the library's own writes. The default, INT96, has no statistics for time filters to skip by.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -47,8 +51,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def start_session(name: str) -> SparkSession:
     """Start a configured session without a web page, or configure the one that is running."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    return configure(builder.getOrCreate())
+    return configure(SparkSession.builder.appName(name).config(map=START_SETTINGS).getOrCreate())
 
 
 def private_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:

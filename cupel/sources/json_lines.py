@@ -45,8 +45,8 @@ def infer_fields(
     """The fields of every ``record``, not of a sample.
 
     A field of mixed kinds is text, as are those named in ``as_text``. But if some of a top-level
-    field's values are objects, it keeps their structure, and only the others go to
-    ``<name>_as_text``.
+    field's values are objects, and it is not stored as text already, it keeps their structure, and
+    only the others go to ``<name>_as_text``.
 
     A field that never has a value takes the type that it has in ``stored``. If it has none there,
     any guess could make the table refuse its first real value. So it is left out for now if it
@@ -55,17 +55,17 @@ def infer_fields(
     found = {field.name: field for field in _object_types(records, [F.col("record")])[0]}
     for name in found.keys() & set(as_text):
         found[name] = T.StructField(name, T.StringType())
-    variant = T.VariantType()
-    if mixed := [n for n, f in found.items() if f.dataType == variant and n != "event_time"]:
+    known, variant = [T.StructField("event_time", T.StringType()), *(stored or [])], T.VariantType()
+    stored_as_text = {field.name.lower() for field in known if field.dataType == T.StringType()}
+    mixed = [name for name, field in found.items() if field.dataType == variant]
+    if mixed := [name for name in mixed if name.lower() not in stored_as_text]:
         values = [_field_of(F.col("record"), name, variant) for name in mixed]
         objects = [F.when(F.schema_of_variant(v).startswith("OBJECT"), v) for v in values]
         for name, kind in zip(mixed, _object_types(records, objects), strict=True):
             if _field_types(kind, []):
                 found[name] = T.StructField(name, kind)
 
-    fields = _field_types(
-        found.values(), [T.StructField("event_time", T.StringType()), *(stored or [])]
-    )
+    fields = _field_types(found.values(), known)
     for name in mixed:
         fields[name].metadata["has_strays"] = isinstance(fields[name].dataType, T.StructType)
     return fields

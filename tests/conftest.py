@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cupel import Lakehouse, configure
+from cupel.plans.event_index import BUCKETS_SETTING
+from cupel.session import START_SETTINGS
 from tests.odd_tables import write_odd_tables
 
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
@@ -21,11 +23,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config(map=START_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
-        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config(BUCKETS_SETTING, "4")
         .config("spark.driver.memory", "3g")
         # The inputs are so small that optimised machine code would never repay its compilation.
         .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)

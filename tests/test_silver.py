@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel import Feed, SilverRules
 from cupel.plans import bronze, silver
-from cupel.plans.event_index import EventIndex
+from cupel.plans.event_index import BUCKETS_SETTING, EventIndex
 from cupel.plans.imports import import_silver
 from cupel.plans.silver import SilverCounts
 from cupel.sinks.progress import ProgressLog
@@ -25,6 +25,7 @@ from tests.support import (
     folder_of,
     frame,
     json_event,
+    overridden,
     rows_of,
     store,
     write_file,
@@ -104,7 +105,8 @@ def test_a_merge_that_fails_at_any_step_can_be_retried(lake, reopen, owner, step
 
 def test_a_one_row_merge_reads_under_a_tenth_of_silver(spark, lake):
     standing = [event(f"e{n}", f"2024-01-{1 + n % 25:02}") for n in range(2000)]
-    import_silver(lake, events(spark, *standing))
+    with overridden(spark, {BUCKETS_SETTING: 32}):
+        import_silver(lake, events(spark, *standing))
     index = SilverRules().index_of(lake).table
     [(bucket,)] = rows_of(index.read().filter("event_id = 'e0'"), "id_bucket")
 
