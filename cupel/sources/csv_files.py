@@ -104,5 +104,5 @@ def infer_types(
 def _fits(text: Column, kind: T.DataType) -> Column:
     """Whether the text converts; null for a null, which fits any type."""
     if isinstance(kind, T.BooleanType):
-        return F.lower(text).isin("true", "false")
+        return text.rlike(r"(?i)^(?:true|false)\z")
     return F.when(text.isNotNull(), parse_text(text, kind).isNotNull())

@@ -40,13 +40,14 @@ def literally(paths: Sequence[str]) -> list[str]:
 
 def report_skipped(spark: SparkSession, landing: str, paths: Sequence[str]) -> None:
     """Warn of what Spark skips for a leading underscore in the folders that lead to these files."""
-    top, folders = Folder(spark, landing).location(), set()
-    for path in paths:
-        while (path := posixpath.dirname(path)).startswith(top) and path not in folders:
+    root = Folder(spark, landing)
+    top, folders = root.location() + "/", set()
+    for path in (path.removeprefix(top) for path in paths if path.startswith(top)):
+        while path and (path := posixpath.dirname(path)) not in folders:
             folders.add(path)
-    for folder in sorted(folders):
-        if names := sorted(set(Folder(spark, folder).modified("_*")) - {"_SUCCESS"}):
-            log.warning("skipping %d upload(s) in %s, such as %s", len(names), folder, names[0])
+    for folder in literally(sorted(folders)):
+        if names := sorted(set(root.modified(f"./{folder}/_*")) - {"_SUCCESS"}):
+            log.warning("skipping %d upload(s) in /%s, such as %s", len(names), folder, names[0])
 
 
 def grouped_by(
