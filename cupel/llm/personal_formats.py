@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from cupel.llm.feistel import bound
 
+# Every candidate of every format has this, which most texts can be seen to lack at little cost.
+TELLTALE = r"[\d@]|A[KS]IA"
+
 _DIGIT, _ALPHANUMERIC = r"\d", "[A-Za-z0-9]"
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"

@@ -16,7 +16,7 @@ from cupel.errors import ConfigError
 from cupel.functions.columns import computed_once
 from cupel.llm.feistel import bound, permuted
 from cupel.llm.groups import spare_name
-from cupel.llm.personal_formats import Format, matches, personal_formats, refilled
+from cupel.llm.personal_formats import TELLTALE, Format, matches, personal_formats, refilled
 
 # A value is no part of a longer word or dotted number, but a date may be followed by its time.
 _BEFORE = r"(?<![A-Za-z\d])(?<!\d\.)"
@@ -71,8 +71,7 @@ def _rewritten(docs: DataFrame, key: str, formats: list[Format], *, inverse: boo
 
         return F.when(find["places"].isNull(), find["text"]).otherwise(bound(new, written))
 
-    # Every format has a digit or an at sign, which most texts can be seen to lack at little cost.
-    candidates = F.when(text.rlike(r"[\d@]"), matches(text, pattern)).otherwise(F.array())
+    candidates = F.when(text.rlike(TELLTALE), matches(text, pattern)).otherwise(F.array())
     found = docs.withColumn(name, computed_once(F.transform(candidates, _parser(formats))))
     valid = F.filter(name, lambda find: find["places"].isNotNull())
     new_text = refilled(text, pattern, F.transform(name, replacement))
