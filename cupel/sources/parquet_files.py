@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -20,6 +21,8 @@ from cupel.sinks.evolution import common_type, conform
 from cupel.sources.listing import grouped_by, literally
 from cupel.sources.naming import column_names, source_file
 
+log = logging.getLogger(__name__)
+
 
 def scan_parquet(spark: SparkSession, landing: str, paths: Sequence[str]) -> list[DataFrame]:
     """Each ``record``, as a struct, with its ``_source_file``; one scan for files that agree."""
@@ -38,6 +41,7 @@ def scan_parquet(spark: SparkSession, landing: str, paths: Sequence[str]) -> lis
     except (Py4JJavaError, PySparkException) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
+    log.info("Spark cannot merge the types of the files, so they are read in groups that agree")
     return [scan(files, merging=False) for files in grouped_by(spark, paths, footer_types).values()]
 
 
