@@ -132,7 +132,12 @@ class LanguageIdentifier:
         return docs.select("doc_id", prediction).select("doc_id", "prediction.*")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.4) -> DataFrame:
-        """Drop the rows that are in no learned language, or in none clearly enough."""
+        """Drop the rows that are in no learned language, or in none clearly enough.
+
+        If nothing was learned, nothing can be judged, and only the rows without a letter go.
+        """
+        if not self.languages:
+            return docs.filter(F.col("text").rlike(r"\p{L}"))
         name = spare_name(docs, "prediction")
         score = F.col(name)["score"]
         judged = docs.withColumn(name, self._prediction(docs.sparkSession))

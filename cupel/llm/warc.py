@@ -64,7 +64,7 @@ class BundleLayout:
         frame_bytes: a frame ends at this much content, which is what one lookup decompresses.
         bundle_bytes: a bundle ends at this much content.
         level: the Zstandard compression level.
-        least_revisit_bytes: smaller payloads are always stored; a reference would save nothing.
+        least_revisit_bytes: smaller payloads are always stored; a revisit would save nothing.
     """
 
     frame_bytes: int = 256 << 10

@@ -78,6 +78,8 @@ def test_no_rows(spark, model):
     assert model.predict(documents(spark)).isEmpty()
     untaught = LanguageIdentifier.fit(labelled(spark))
     assert rows_of(untaught.predict(documents(spark, (1, ENGLISH)))) == [(1, "und", 0, [])]
+    kept = untaught.keep_identified(documents(spark, (1, ENGLISH), (2, "42"), (3, None)))
+    assert rows_of(kept, "doc_id") == [(1,)]
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):

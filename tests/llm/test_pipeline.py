@@ -49,8 +49,8 @@ def test_a_cut_text_gets_its_new_length(spark, tmp_path):
     assert rows_of(cleaned, "n_chars <=> length(text)") == [(True,)] * (len(PLANTED) + 1)
 
 
-@pytest.mark.parametrize("name", ["language_id", "decontamination", "bpe_encoding"])
-def test_stages_that_add_to_their_operator_accept_no_rows(spark, tmp_path, name):
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_accepts_no_rows(spark, tmp_path, name):
     folder = write_tables(tmp_path, [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert dict(corpus_pipeline.STAGES)[name](spark, docs, folder).isEmpty()
