@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes the session, the documents that the one before it kept, and the folder of tables.
-All but the last return the columns that they got. Null and blank texts go in the first stage, and
-repeated rows in the second; each stage also accepts them, as its operator describes.
+All but the last return the columns that they got, whatever their names. Every stage reads whole
+texts, passes null ids through, and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -24,24 +24,39 @@ from cupel.sources.tables import read_export
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are in none of them."""
+    """Learn the languages from the labelled documents, and drop those that are in none of them.
+
+    A text that is null or has no letter goes. A null ``lang`` only keeps its row out of the
+    training, and repeated rows are judged alike.
+    """
     configure(spark)
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose texts differ at most in white space."""
+    """Keep one of the documents whose texts differ at most in white space.
+
+    The longest stays, then the smallest id, nulls last. A null text equals a blank one, and a
+    repeated row stays once.
+    """
     return DigestIndex(configure(spark), fresh_path(spark, "digests")).keep_new(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the document with the smallest id, nulls last, of each group of near copies.
+
+    A text that is null or has no words is like no other and stays. A repeated row stays once.
+    """
     configure(spark)
     return drop_near_copies(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what comes from the benchmark, and renew the ``n_chars`` of the shortened texts."""
+    """Cut out what comes from the benchmark, and renew the ``n_chars`` of the shortened texts.
+
+    A document that is mostly from the benchmark goes. Null, empty and clean texts stay as they
+    are, and repeated rows are treated alike.
+    """
     benchmark = read_export(spark, sf_dir, "benchmark")
     if "n_chars" not in docs.columns:
         return remove_leaks(docs, benchmark)
@@ -53,7 +68,10 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with their number and digests of them and of their decoding."""
+    """Each document's token ids, with their number and digests of them and of their decoding.
+
+    There is one row for each input row, and a null or empty text has no tokens.
+    """
     configure(spark)
     return tokenized(docs)
 
