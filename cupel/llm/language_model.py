@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.log_bilinear import BOUNDARY, LogBilinear, Predictor, contexts
+from cupel.llm.ranking import weightiest
 from cupel.llm.tasks import (
     Batches,
     batch_function,
@@ -50,7 +51,7 @@ class ModelShape:
         endings: how many symbols the other words share. The broadcast table of normalisers takes
             four bytes for each pair of symbols.
         width: the length of a symbol's vector.
-        common_words: how many counts are broadcast; those of rarer words are joined.
+        common_words: the most counts that are broadcast; those of rarer words are joined.
         passes: how often the tasks' models are averaged. Each pass reads its own part of the texts.
         shard_tokens: about how many tokens one task learns from before that.
         rate: the learning rate of the first pass.
@@ -180,8 +181,10 @@ def _endings(tokens: pa.Array, classes: int) -> np.ndarray:
 def _lexicon_of(vocabulary: DataFrame, shape: ModelShape) -> tuple[Lexicon, int, int]:
     """The lexicon, the number of all tokens, and the number of distinct ones."""
     short = vocabulary.filter(F.length("token") <= _LONGEST_COMMON_WORD)
-    ranked = short.orderBy(F.length("token") > 0, F.desc("count"), "token")
-    common = ranked.limit(max(shape.common_words, shape.own_words)).toArrow()
+    weight = F.when(F.col("token") == _END, 1 << 62).otherwise(F.col("count"))
+    weighted = short.withColumn("weight", weight)
+    common = weightiest(weighted, F.col("weight"), F.lit(1), shape.common_words).toArrow()
+    common = common.sort_by([("weight", "descending"), ("token", "ascending")])
     by_ending = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).toArrow()
     endings, totals, distinct = (column.to_numpy() for column in by_ending.columns)
 
