@@ -8,6 +8,7 @@ Only digests and one copy per task of each shared chunk are shuffled, never the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 from cupel.llm.byte_bpe import load_vocabulary
 from cupel.llm.chunking import content_chunks
+from cupel.llm.ranking import weightiest
 from cupel.llm.tasks import Batches, batch_function, map_batches, struct_of
 from cupel.llm.words import prefix_sums
+from cupel.scratch import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -84,9 +87,10 @@ class CorpusTokenizer:
         chunks = map_batches(texts, listed, "digest binary, size bigint")
         repeated = chunks.groupBy("digest", "size").count().filter("count > 1")
         saving = (F.col("count") - 1) * F.col("size")
-        fitting = repeated.filter(F.col("size") <= reuse.max_bytes)
-        best = fitting.orderBy(saving.desc(), "digest").limit(reuse.max_chunks).toArrow()
-        chosen = best["digest"].filter(np.cumsum(best["size"].to_numpy()) <= reuse.max_bytes)
+        cost = F.greatest("size", F.lit(math.ceil(reuse.max_bytes / reuse.max_chunks)))
+        with scratch_folder(self._spark) as scratch:
+            best = weightiest(materialize(repeated, scratch), saving, cost, reuse.max_bytes)
+            chosen = best.toArrow()["digest"]
 
         wanted = self._spark.sparkContext.broadcast(frozenset(chosen.to_pylist()))
         picked = partial(_pick_chunks, wanted, reuse.mean_bytes)
