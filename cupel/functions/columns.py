@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +51,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
