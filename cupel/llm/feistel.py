@@ -6,17 +6,12 @@ Arbitrary Finite Domains" (2002). The halves are the even and the odd places.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STEPS = 10
-
+from cupel.functions.columns import bound
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+_STEPS = 10
 
 
 def permuted(values: Column, radices: Column, key: Column, *, inverse: bool = False) -> Column:

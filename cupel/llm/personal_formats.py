@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.llm.feistel import bound
+from cupel.functions.columns import bound
 
 # Every candidate of every format has this, which most texts can be seen to lack at little cost.
 TELLTALE = r"[\d@]|A[KS]IA"

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
-from cupel.functions.columns import computed_once
-from cupel.llm.feistel import bound, permuted
+from cupel.functions.columns import bound, computed_once
+from cupel.llm.feistel import permuted
 from cupel.llm.groups import spare_name
 from cupel.llm.personal_formats import TELLTALE, Format, matches, personal_formats, refilled
 
