@@ -3,6 +3,9 @@
 A quoted line starts with one ``>`` for each level, and a passage is a run of lines at one level.
 Passages are hashed by sentence and by line, in lower case and with white space collapsed, so a
 quotation is recognised even if it was wrapped again or is only part of the original.
+
+Each text is parsed once, where it lies. The links are found from the hashes alone, and the texts
+are shuffled once, at the end and without their quotations.
 """
 
 from __future__ import annotations
@@ -10,21 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import bound, computed_once
 from cupel.llm.groups import one_row_per
-from cupel.llm.reply_order import reply_positions, with_previous
+from cupel.llm.reply_order import SHORT_CONVERSATION, conversation_key, in_reply_order
 from cupel.operators.skew import join_lookup
 from cupel.scratch import materialize, scratch_folder
 
 # Of these flags, m makes ^ and $ match at each line, and d makes only a line feed end one.
 _BY_LINE = "(?md)"
 _MARK = r"[ \t]*+>"
-_PASSAGE = rf"{_BY_LINE}^((?:{_MARK})*+)[ \t]*+\S.*+(?:\n\1(?!{_MARK})[ \t]*+\S.*+)*+"
+_PASSAGE = rf"^((?:{_MARK})*+)[^\S\n]*+\S.*+(?:\n\1(?!{_MARK})[^\S\n]*+\S.*+)*+"
 _FENCED_CODE = r"^```.*+(?:\n(?!```).*+)*+\n```"
-_ATTRIBUTION = r"^.{0,200}(?:wrote|writes|said|schrieb|a écrit|escribió) ?:[ \t]*+\n{1,2}+"
+_VERB = "(?:wrote|writes|said|schrieb|a écrit|escribió)"
+_ATTRIBUTION = rf"(?=.*+\n{{1,2}}+{_MARK}).{{0,200}}{_VERB} ?:[ \t]*+\n{{1,2}}+"
 _QUOTATION = rf"(?:{_ATTRIBUTION})?(?:^{_MARK}.*+\n*+)++"
+# Any white space within a line other than one plain space, which needs no replacing.
+_ODD_GAP = r"[\t\x0B\f\r][^\S\n]*+| [^\S\n]++"
 
 
-def link_quotations(messages: DataFrame) -> DataFrame:
+def link_quotations(messages: DataFrame, short: int = SHORT_CONVERSATION) -> DataFrame:
     """Rebuild the conversations of ``conv_id``, ``turn``, ``role`` and ``text`` without quotes.
 
     A passage's original is the first message of the conversation that has it unquoted, if that
@@ -42,73 +49,113 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     Identical rows are one message. Null ids form one conversation, a null turn comes first, and
     messages that share a turn are ordered by a hash of their content. A null text stays null.
+    Conversations of up to ``short`` messages are ordered in one pass, and longer ones by many
+    tasks in several, with the same result.
     """
-    key = F.struct("conv_id", "turn", F.xxhash64(F.to_json(F.struct("role", "text"))).alias("hash"))
-    named = one_row_per(messages.select(key.alias("message"), "role", "text"), "message")
-    named = materialize(named)
+    parsed = materialize(_parsed(messages))
     with scratch_folder(messages.sparkSession) as scratch:
-        ordered = with_previous(named.select("message"), F.col("message.conv_id"), "previous")
-        quoting = ordered.join(_quotes(named, scratch), "message", "left")
-        answered = F.get(F.array_compact("quotes.original"), 0)
-        parent = F.coalesce(answered, "previous").alias("parent")
-        tree = materialize(quoting.select("message", parent, "quotes"), scratch)
-        placed = materialize(tree.join(reply_positions(tree.drop("quotes"), scratch), "message"))
+        links = materialize(_links(parsed), scratch)
+        placed = materialize(in_reply_order(links, scratch, short))
 
     def by_turn(quote: Column) -> Column:
         return F.struct(quote["level"].alias("level"), quote["original"]["turn"].alias("turn"))
 
-    return named.join(placed, "message").select(
+    texts = one_row_per(parsed.select("message", "role", "text"), "message")
+    return texts.join(placed, "message").select(
         "message.conv_id",
         "message.turn",
         "role",
-        _own_text().alias("text"),
+        "text",
         F.col("parent.turn").alias("reply_to"),
         "depth",
         "position",
-        F.transform(F.coalesce("quotes", F.array()), by_turn).alias("quotes"),
+        F.transform("quotes", by_turn).alias("quotes"),
     )
 
 
-def _own_text() -> Column:
-    """The text without quotations, and without the blank lines that one at its end leaves."""
-    text = F.col("text")
-    stripped = F.regexp_replace(_unix_text(), f"{_BY_LINE}({_FENCED_CODE})|{_QUOTATION}", "$1")
-    has_quotes = text.contains(">") & (stripped != _unix_text())
-    return F.when(has_quotes, F.rtrim(stripped, F.lit("\n"))).otherwise(text)
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each row's ``message`` key, its own text, and the passages it has ``said`` and ``quoted``."""
+    role, text, unix, stripped = map(F.col, ("role", "text", "unix", "stripped"))
+    content = F.xxhash64(role.isNull(), role, text.isNull(), text).alias("hash")
+    marked = F.when(text.contains(">"), _replaced(text, "\r\n", "\n"))
+    unquoted = F.regexp_replace(unix, f"{_BY_LINE}^(?:({_FENCED_CODE})|{_QUOTATION})", "$1")
+    has_quotes = F.octet_length(stripped) < F.octet_length(unix)
+    # A quotation at the end of a text leaves blank lines behind.
+    own_text = F.when(has_quotes, F.rtrim(stripped, F.lit("\n"))).otherwise(text)
+    outside_code = F.regexp_replace(unix, _BY_LINE + _FENCED_CODE, "")
+    quoting = F.when(has_quotes, F.when(unix.contains("```"), outside_code).otherwise(unix))
+    return (
+        messages.select(F.struct("conv_id", "turn", content).alias("message"), role, text)
+        .withColumn("unix", computed_once(marked))
+        .withColumn("stripped", computed_once(unquoted))
+        .withColumn("text", computed_once(own_text))
+        .select("message", role, text, _said(text).alias("said"), _quoted(quoting).alias("quoted"))
+    )
+
+
+def _said(text: Column) -> Column:
+    """The distinct hashes of a text's sentences and lines."""
+    passages = F.regexp_extract_all(text, F.lit(_BY_LINE + _PASSAGE), 0)
+    units = F.flatten(F.transform(passages, _units))
+    return F.array_distinct(F.transform(units, lambda unit: F.xxhash64(unit)))
+
+
+def _quoted(text: Column) -> Column:
+    """The ``level``, ``hash`` and ``length`` of each quoted sentence and line."""
+
+    def hashed(passage: Column) -> Column:
+        def at_level(level: Column) -> Column:
+            def described(unit: Column) -> Column:
+                figures = F.xxhash64(unit).alias("hash"), F.length(unit).alias("length")
+                return F.struct(level.alias("level"), *figures)
+
+            return F.transform(F.array_distinct(_units(passage)), described)
+
+        return bound(F.regexp_count(passage, F.lit(rf"\G{_MARK}")), at_level)
 
+    passages = F.regexp_extract_all(text, F.lit(f"{_BY_LINE}^(?={_MARK}){_PASSAGE}"), 0)
+    return F.flatten(F.transform(passages, hashed))
 
-def _unix_text() -> Column:
-    return F.replace("text", F.lit("\r\n"), F.lit("\n"))
 
+def _units(passage: Column) -> Column:
+    """A passage's lines and sentences: without marks, in lower case, and with single spaces."""
 
-def _quotes(messages: DataFrame, scratch: str) -> DataFrame:
-    """Each quoting ``message`` with its ``quotes``: each ``level`` in order, and its original."""
-    said = _hashed_passages(messages, _own_text())
-    originals = said.groupBy("passage").agg(F.min("message").alias("first"))
-    outside_code = F.regexp_replace(_unix_text(), _BY_LINE + _FENCED_CODE, "")
-    quoted = _hashed_passages(messages.filter(F.col("text").contains(">")), outside_code)
-    quoted = materialize(quoted.filter("level > 0"), scratch)
+    def with_sentences(lines: Column) -> Column:
+        sentences = _replaced(lines, "\n", " ")
+        for stop in ".!?":
+            sentences = _replaced(sentences, f"{stop} ", f"{stop}\n")
+        return F.split(F.concat_ws("\n", lines, sentences), "\n")
+
+    spaced = F.regexp_replace(passage, _ODD_GAP, " ")
+    unmarked = F.regexp_replace(F.ltrim(spaced, F.lit("> ")), r"\n[> ]++", "\n")
+    return bound(F.lower(F.rtrim(_replaced(unmarked, " \n", "\n"))), with_sentences)
+
+
+def _replaced(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
+def _links(parsed: DataFrame) -> DataFrame:
+    """Each distinct ``message``, its ``quotes`` by level, and the one it has thereby ``answered``.
+
+    Repeats of a row multiply all its shares alike, so they need not be dropped first.
+    """
+    key, conversation = ["hash", "conversation"], conversation_key()
+    said = parsed.select("message", conversation, F.explode("said").alias("hash"))
+    originals = said.groupBy(key).agg(F.min("message").alias("first"))
+    quoted = parsed.select("message", conversation, F.inline("quoted"))
+    # No passage is quoted more often than its conversation quotes at all.
+    busiest = quoted.groupBy("conversation").count().agg(F.max("count")).first()[0]
+    matched = join_lookup(quoted, originals, key, row_count=busiest or 0)
 
     original = F.when(F.col("first") < F.col("message"), F.col("first")).alias("original")
-    matched = join_lookup(quoted, originals, ["passage"])
     shares = matched.groupBy("message", "level", original).agg(F.sum("length").alias("shared"))
     best = F.max_by("original", F.struct(F.isnotnull("original"), "shared", "original"))
     levels = shares.groupBy("message", "level").agg(best.alias("original"))
-    quotes = F.sort_array(F.collect_list(F.struct("level", "original")))
-    return levels.groupBy("message").agg(quotes.alias("quotes"))
-
-
-def _hashed_passages(messages: DataFrame, text: Column) -> DataFrame:
-    """Each sentence and line with its ``level``, its ``length`` and its key in the conversation."""
-    blocks = F.regexp_extract_all(text, F.lit(_PASSAGE), 0)
-    marks = F.regexp_extract("block", f"^(?:{_MARK})*+", 0)
-    body = F.lower(F.regexp_replace("block", f"{_BY_LINE}^(?:{_MARK})++", ""))
-    levelled = messages.select("message", F.explode(blocks).alias("block")).select(
-        "message", F.regexp_count(marks, F.lit(">")).alias("level"), body.alias("body")
+    return (
+        levels.select("message", F.struct("level", "original").alias("quote"))
+        .unionByName(parsed.select("message"), allowMissingColumns=True)
+        .groupBy("message")
+        .agg(F.sort_array(F.collect_list("quote")).alias("quotes"))
+        .withColumn("answered", F.get(F.array_compact("quotes.original"), 0))
     )
-    parts = F.concat(F.split("body", r"(?<=[.!?])\s"), F.split("body", "\n"))
-    tidy = F.transform(parts, lambda part: F.trim(F.regexp_replace(part, r"\s+", " ")))
-    units = levelled.select("message", "level", F.explode(F.array_distinct(tidy)).alias("unit"))
-    passage = F.struct("message.conv_id", F.xxhash64("unit").alias("hash")).alias("passage")
-    length = F.length("unit").alias("length")
-    return units.filter("unit != ''").select("message", "level", passage, length)

@@ -1,6 +1,7 @@
-"""Putting the messages of each conversation in reply order, without gathering a conversation.
+"""Putting the messages of each conversation in reply order, however long it is.
 
-A message is named by a struct that starts with its ``conv_id`` and its ``turn``.
+A message is named by a struct that starts with its ``conv_id`` and its ``turn``. The names of a
+short conversation are ordered within one row. A long one is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -9,28 +10,92 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.graph import follow_links
+from cupel.scratch import materialize, materialize_measured
 
-_TURNS_PER_BLOCK = 1024
+# The most messages that are ordered within one row, at a cost of the square of their number.
+SHORT_CONVERSATION = 512
 
 # The three nodes that each message has in the walks.
 _ENTERING, _LEAVING, _CLIMBING = range(3)
 
 
-def with_previous(messages: DataFrame, group: Column, name: str) -> DataFrame:
+def conversation_key() -> Column:
+    """The ``conversation`` of a ``message``, in a form that joins match even for a null id."""
+    return F.struct("message.conv_id").alias("conversation")
+
+
+def in_reply_order(messages: DataFrame, scratch: str, short: int = SHORT_CONVERSATION) -> DataFrame:
+    """Add each message's ``parent``, its ``depth`` and its depth-first ``position``.
+
+    ``messages`` are stored rows, each with a distinct ``message`` and the earlier one of its
+    conversation that it has ``answered``. If that is null, its parent is the message before it.
+    """
+    keyed = messages.select("*", conversation_key())
+    sizes = keyed.groupBy("conversation").count().filter(F.col("count") > short)
+    # Stored, so that adaptive execution can split the joins of a huge conversation.
+    long, seen = materialize_measured(sizes.drop("count"), scratch, conversations=F.count("*"))
+    if not seen["conversations"]:
+        return _ordered_by_paths(messages)
+    short_ones, long_ones = (
+        keyed.join(long, "conversation", how).drop("conversation") for how in ("anti", "semi")
+    )
+    return _ordered_by_paths(short_ones).unionByName(_ordered_by_tour(long_ones, scratch))
+
+
+def with_previous(messages: DataFrame, group: Column, name: str, scratch: str) -> DataFrame:
     """Add, under ``name``, the ``message`` that comes before each one in its group.
 
-    One window sees a block of turns, and another one row per block, so none sees a whole group.
+    The rows are cut into sorted chunks of equal size, even where they all share a turn. One window
+    sees a group's rows in one chunk, and another one row per chunk. The cuts come from a sample,
+    so they are stored, and every later step sees the same ones.
     """
-    number = F.floor(F.col("message.turn") / _TURNS_PER_BLOCK)
-    blocked = messages.withColumn("block", F.struct(group.alias("group"), number.alias("number")))
-    lasts = blocked.groupBy("block").agg(F.max("message").alias("last"))
-    carried = F.lag("last").over(Window.partitionBy("block.group").orderBy("block.number"))
-    joined = blocked.join(lasts.select("block", carried.alias(name)), "block")
-    within = F.lag("message").over(Window.partitionBy("block").orderBy("message"))
-    return joined.withColumn(name, F.coalesce(within, name)).drop("block")
+    cut = messages.withColumn("group", group).repartitionByRange("group", "message")
+    chunked = materialize(cut.withColumn("chunk", F.spark_partition_id()), scratch)
+    part = ["group", "chunk"]
+    lasts = chunked.groupBy(part).agg(F.max("message").alias("last"))
+    carried = F.lag("last").over(Window.partitionBy("group").orderBy("chunk"))
+    joined = chunked.join(lasts.select(*part, carried.alias(name)), part)
+    within = F.lag("message").over(Window.partitionBy(part).orderBy("message"))
+    return joined.withColumn(name, F.coalesce(within, name)).drop(*part)
+
+
+def _ordered_by_paths(messages: DataFrame) -> DataFrame:
+    """List the way from the root to each message. Sorted, those lists are in depth-first order."""
+    others = [name for name in messages.columns if name != "message"]
+    gathered = F.sort_array(F.collect_list(F.struct("message", *others))).alias("members")
+    members, names = F.col("members"), F.col("names")
+
+    def extended(paths: Column, answered: Column) -> Column:
+        place = F.size(paths)
+        parent = F.coalesce(F.array_position(names, answered).cast("int"), place) - 1
+        above = F.coalesce(F.get(paths, parent), F.array())
+        return F.concat(paths, F.array(F.concat(above, F.array(place))))
+
+    def placed(path: Column, position: Column) -> Column:
+        return F.struct(
+            F.get(members, F.element_at(path, -1)).alias("member"),
+            F.get(names, F.try_element_at(path, F.lit(-2))).alias("parent"),
+            (F.size(path) - 1).cast("bigint").alias("depth"),
+            position.cast("bigint").alias("position"),
+        )
+
+    paths = F.aggregate(members["answered"], F.array().cast("array<array<int>>"), extended)
+    return (
+        messages.groupBy("message.conv_id")
+        .agg(gathered)
+        .withColumn("names", members["message"])
+        .select(F.inline(F.transform(F.sort_array(paths), placed)))
+        .select("member.*", "parent", "depth", "position")
+    )
+
+
+def _ordered_by_tour(messages: DataFrame, scratch: str) -> DataFrame:
+    following = with_previous(messages, conversation_key(), "parent", scratch)
+    tree = materialize(following.withColumn("parent", F.coalesce("answered", "parent")), scratch)
+    return tree.join(_tour_positions(tree.select("message", "parent"), scratch), "message")
 
 
-def reply_positions(tree: DataFrame, scratch: str) -> DataFrame:
+def _tour_positions(tree: DataFrame, scratch: str) -> DataFrame:
     """For each ``message`` with its ``parent``, its ``depth`` and its depth-first ``position``.
 
     A tour of a tree enters and leaves each message once. Before it enters a message, it has
@@ -38,7 +103,7 @@ def reply_positions(tree: DataFrame, scratch: str) -> DataFrame:
     from the lengths of two walks, back along the tour and up the parents, which pointer doubling
     measures in a logarithmic number of passes (Tarjan and Vishkin, 1985).
     """
-    siblings = with_previous(tree, F.struct("message.conv_id", "parent"), "sibling")
+    siblings = with_previous(tree, F.struct("message.conv_id", "parent"), "sibling", scratch)
     youngest = tree.groupBy("parent").agg(F.max("message")).toDF("message", "child")
     relatives = siblings.join(youngest, "message", "left")
     links = {

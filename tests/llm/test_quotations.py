@@ -1,8 +1,16 @@
 """Linking quotations to their originals. All chat turns are made up for the tests."""
 
+import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
 from cupel.llm.quotations import link_quotations
+from cupel.llm.reply_order import SHORT_CONVERSATION, conversation_key, with_previous
+from cupel.operators.skew import HOT_ROWS_SETTING
 from tests.llm.corpus import LONG_TEXT
-from tests.support import frame, rows_of
+from tests.support import frame, overridden, rows_of
 
 CODE = "Try this:\n```\n> Which tent is best?\n```"
 THREAD = [
@@ -61,5 +69,50 @@ def test_odd_rows(spark):
     ]
 
 
+def depth_first(parents, turn=0, depth=0):
+    yield turn, parents[turn], depth
+    for reply, parent in enumerate(parents):
+        if parent == turn:
+            yield from depth_first(parents, reply, depth + 1)
+
+
+@pytest.mark.parametrize("short", [SHORT_CONVERSATION, 5])
+def test_short_and_long_conversations_match_a_recursive_walk(spark, short):
+    chooser, rows, expected = random.Random(3), [], []
+    for conv_id, size in {None: 12, 1: 1, 2: 5, 3: 6, 4: 30}.items():
+        parents = [None]
+        rows.append((conv_id, 0, "user", "Point 0."))
+        for turn in range(1, size):
+            quoted = chooser.choice([None, chooser.randrange(turn)])
+            parents.append(turn - 1 if quoted is None else quoted)
+            quotation = "" if quoted is None else f"> Point {quoted}.\n"
+            rows += [(conv_id, turn, "user", f"{quotation}Point {turn}.")] * chooser.randint(1, 2)
+        expected += [(conv_id, place, *row) for place, row in enumerate(depth_first(parents))]
+    with overridden(spark, {HOT_ROWS_SETTING: 2} if short == SHORT_CONVERSATION else {}):
+        result = link_quotations(messages(spark, *rows), short)
+    assert rows_of(result, "conv_id", "position", "turn", "reply_to", "depth") == expected
+
+
+def test_white_space_and_case_never_hide_an_original(spark):
+    spellings = [
+        ">Été comes late up north.",
+        " >\tÉTÉ  comes \t late\x0bup north. ",
+        "> été comes  \n>\x0c late\t\n>   up north.\r\n",
+    ]
+    texts = ["Mind this.  Été comes\r\n late up north. \r\n\r\nBye", "Other.", *spellings]
+    result = link_quotations(messages(spark, *[(1, n, "user", t) for n, t in enumerate(texts)]))
+    assert rows_of(result, "turn", "reply_to") == [(0, None), (1, 0), (2, 0), (3, 0), (4, 0)]
+
+
+def test_a_conversation_without_turns_is_spread_over_the_tasks(spark, tmp_path):
+    name = "named_struct('conv_id', 1, 'turn', int(NULL), 'hash', id) AS message"
+    with overridden(spark, {"spark.sql.adaptive.enabled": False}):
+        rows = spark.range(3000).selectExpr(name)
+        linked = with_previous(rows, conversation_key(), "previous", str(tmp_path))
+        linked = linked.withColumn("task", F.spark_partition_id())
+        own, previous, tasks = zip(*rows_of(linked, "message.hash", "previous.hash", "task"))
+    assert previous == (None, *own[:-1]) and max(Counter(tasks).values()) < 1500
+
+
 def test_no_rows(spark):
     assert link_quotations(messages(spark)).isEmpty()
