@@ -16,14 +16,24 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import bound
 
 # Every candidate of every format has this, which most texts can be seen to lack at little cost.
-TELLTALE = r"[\d@]|A[KS]IA"
+TELLTALE = r"[\d@]|A[KS]IA|:[A-Fa-f]"
 
-_DIGIT, _ALPHANUMERIC = r"\d", "[A-Za-z0-9]"
+_DIGIT, _HEX, _ALPHANUMERIC = r"\d", "[A-Fa-f0-9]", "[A-Za-z0-9]"
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 # The years 1900 to 2099 have 73,049 days, which is the product of these two radices.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 
+# By length, the countries whose IBANs end in a full group of four. Only the length tells a word in
+# capitals or a number that follows such an IBAN from a further group.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Format:
@@ -47,8 +57,12 @@ def personal_formats(day_first: bool) -> list[Format]:
     email = r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"
     assignment = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
     card = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
-    iban = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"
-    north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
+    group = r"(?: ?[A-Z\d]{4})"
+    full = [rf"(?:{codes})..{group}{{{size // 4 - 1}}}" for size, codes in _IBAN_COUNTRIES.items()]
+    iban = rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(full)}|.{{4}}{group}{{2,7}}(?: ?[A-Z\d]{{1,3}})?)"
+    part = f"(?::{_HEX}{{1,4}}+)"
+    ipv6 = f"{_HEX}{{4}}(?:{part}{{7}}|{part}{{0,5}}:{part}{{1,6}})"
+    north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     international = r"\+1(?:[ .-]?\d){10}|\+[2-9](?:[ .-]?\d){7,14}"
     return [
         _spelled("email", email, f"{_ALPHANUMERIC}(?=.*@)"),
@@ -57,6 +71,8 @@ def personal_formats(day_first: bool) -> list[Format]:
         Format("iban", iban, _iban_places, _iban_written),
         Format("card", card, _card_places, _card_written),
         Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _address_places, _address_written),
+        _spelled("ipv6", ipv6, f"(?<=.{{4}}){_HEX}", letters=6),
+        _spelled("mac", f"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}", _HEX, letters=6),
         Format("ssn", r"\d{3}-\d\d-\d{4}", _social_places, _social_written),
         _spelled("phone", f"{north_american}|{international}", r"(?<!^\+)(?<!^\+[2-9])\d"),
         _dated(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd"),
@@ -91,15 +107,18 @@ def _decimal_places(digits: Column) -> Column:
     return F.transform(digits, lambda digit: _place(digit, 10))
 
 
-def _spelled(kind: str, pattern: str, slots: str) -> Format:
-    """A format whose ``slots`` change: digits to digits, and letters to letters of their case."""
+def _spelled(kind: str, pattern: str, slots: str, letters: int = 26) -> Format:
+    """A format whose ``slots`` change: digits to digits, and letters to letters of their case.
+
+    It uses only the first so many ``letters`` of the alphabet.
+    """
 
     def first_of_class(character: Column) -> Column:
         capital = F.when(character <= "Z", ord("A")).otherwise(ord("a"))
         return F.when(character <= "9", ord("0")).otherwise(capital)
 
     def place(character: Column) -> Column:
-        radix = F.when(character <= "9", 10).otherwise(26)
+        radix = F.when(character <= "9", 10).otherwise(letters)
         return _place(F.ascii(character) - first_of_class(character), radix)
 
     def places(text: Column) -> Column:

@@ -33,6 +33,8 @@ def pseudonymize(docs: DataFrame, key: str, *, day_first: bool = False) -> DataF
     iban      its check digits are right        its letters, and right check digits
     ssn       it could have been issued         that it could have been issued
     ipv4      each octet is at most 255         each octet's number of digits
+    ipv6      its first group has four places   that group, and where it has letters
+    mac       it has six pairs between colons   where it has letters
     phone     it is North American or has a +   the country code's first digits
     date      it is a day from 1900 to 2099     its layout, in which names may differ
     email     it has a domain                   the domain, and non-ASCII letters
