@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import TOTAL, or_zero
-from cupel.operators.skew import join_lookup
+from cupel.scratch import materialize
 
 
 def sessions(events: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -63,13 +63,19 @@ def _slots(events: DataFrame, micros: int) -> DataFrame:
     def of(event_type: str, column: str = "event_time") -> Column:
         return F.when(F.col("event_type") == event_type, F.col(column))
 
-    views = slotted.filter("event_type = 'view'").groupBy(*key).agg(F.min("event_time").alias("at"))
-    carts = slotted.filter("event_type = 'add_to_cart'").select(*key, "event_time").distinct()
+    # One scan gives each slot's first view and distinct cart times. They are stored, so that
+    # adaptive execution can split the join of a slot with very many.
+    steps = materialize(
+        slotted.filter(F.col("event_type").isin("view", "add_to_cart"))
+        .groupBy(*key, of("add_to_cart").alias("cart"))
+        .agg(F.min(of("view")).alias("view"))
+    )
+    carts, views = (steps.select(*key, step).dropna(subset=step) for step in ("cart", "view"))
     carts_after_view = (
-        join_lookup(carts, views, key, "inner")
-        .filter("event_time > at")
+        carts.join(views, key)
+        .filter(F.col("cart") > F.col("view"))
         .groupBy(*key)
-        .agg(F.min("event_time").alias("cart_after_view"))
+        .agg(F.min("cart").alias("cart_after_view"))
     )
     totals = slotted.groupBy(*key).agg(
         F.min("event_time").alias("start"),

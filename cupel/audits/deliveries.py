@@ -14,7 +14,6 @@ from cupel.functions.numbers import TOTAL, or_zero
 from cupel.operators.dedup import current_events
 from cupel.operators.revenue import is_revenue
 from cupel.operators.running import exact_percentiles
-from cupel.operators.skew import join_lookup
 from cupel.operators.validation import is_valid, valid_rows
 from cupel.scratch import materialize
 
@@ -55,14 +54,15 @@ def repeated_deliveries(bronze: DataFrame) -> DataFrame:
     One version means plain retries. ``tied_conflict`` marks several versions in the latest run,
     between which ingest time cannot decide: the greatest and the least of that run differ.
     Most events come once, so a count of the ids alone drops them before the costly aggregate.
+    The other ids are stored, so that adaptive execution can split the join of a stuck one.
     """
     valid = valid_rows(bronze).select(*DELIVERY_COLUMNS)
-    repeated = valid.groupBy("event_id").count().filter("count > 1")
+    repeated = materialize(valid.groupBy("event_id").count().filter("count > 1").drop("count"))
     recency = F.unix_micros("_ingested_at")
     greatest = F.max(F.struct(recency, "version")).version
     least = F.min(F.struct(-recency, "version")).version
     return (
-        join_lookup(valid, repeated, ["event_id"], "left_semi")
+        valid.join(repeated, "event_id", "left_semi")
         .withColumn("version", packed(EVENT_VALUES))
         .groupBy("event_id")
         .agg(
