@@ -7,6 +7,7 @@ It holds nothing that Silver lacks, and is rebuilt whenever it has missed one of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,10 @@ from cupel.functions.columns import packed, quoted
 from cupel.lakehouse import Lakehouse
 from cupel.scratch import materialize_measured
 
-# The session setting for the number of buckets, which applies from the next rebuild on.
-BUCKETS_SETTING = "spark.cupel.idBuckets"
-_BUCKETS = 32
+# The session settings for the least number of buckets, and for the entries per bucket beyond which
+# a rebuild makes more. So what one id's lookup reads does not grow with Silver.
+BUCKETS_SETTING, _BUCKETS = "spark.cupel.idBuckets", 32
+BUCKET_ROWS_SETTING, _BUCKET_ROWS = "spark.cupel.idBucketRows", 50_000_000
 
 # After so many of Silver's writes, a rebuild drops the superseded entries and their small files.
 _WRITES_PER_REBUILD = 200
@@ -64,19 +66,21 @@ class EventIndex:
                 writer.append(entries, self._load_id(), ["id_bucket"], positions)
 
     def catch_up(self) -> None:
-        """Rebuild the index if it does not reflect Silver, or has gathered too many loads."""
+        """Rebuild the index if it does not reflect Silver, has too many loads or is outgrown."""
         missed = self._silver.progress.after(self.table.position(self._silver.name))
         age = self._silver.progress.latest().number - self.table.position("rebuilt_at")
+        needed = self._buckets_for(self.table.position("entries"))
         if (
             any(write.partitions or write.whole_table for write in missed)
             or set(self.table.schema.names) != {"event_id", *self._columns(), "id_bucket", LOAD_ID}
             or age >= _WRITES_PER_REBUILD
+            or needed > 2 * self.table.position("buckets")
         ):
             self.rebuild(self._silver.read().count())
 
     def rebuild(self, count: int) -> None:
         """Replace the index with one entry for each of Silver's ``count`` rows."""
-        buckets = int(self.table.spark.conf.get(BUCKETS_SETTING, str(_BUCKETS)))
+        buckets = self._buckets_for(count)
         rebuilt_at = self._silver.progress.latest().number
         entries = self._entries(self._silver.read(), buckets)
         with self.table.writer() as writer:
@@ -86,6 +90,11 @@ class EventIndex:
                 self._positions(entries=count, buckets=buckets, rebuilt_at=rebuilt_at),
             )
 
+    def _buckets_for(self, entries: int) -> int:
+        settings = self.table.spark.conf
+        filled = math.ceil(entries / int(settings.get(BUCKET_ROWS_SETTING, str(_BUCKET_ROWS))))
+        return max(filled, int(settings.get(BUCKETS_SETTING, str(_BUCKETS))))
+
     def _columns(self) -> list[str]:
         stored = self._silver.schema.names
         return [name for name in dict.fromkeys(self._wanted) if name in stored]

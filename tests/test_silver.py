@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel import Feed, SilverRules
 from cupel.plans import bronze, silver
-from cupel.plans.event_index import BUCKETS_SETTING, EventIndex
+from cupel.plans.event_index import BUCKET_ROWS_SETTING, BUCKETS_SETTING, EventIndex
 from cupel.plans.imports import import_silver
 from cupel.plans.silver import SilverCounts
 from cupel.sinks.progress import ProgressLog
@@ -103,6 +103,18 @@ def test_a_merge_that_fails_at_any_step_can_be_retried(lake, reopen, owner, step
         assert stored(lake, "deliveries") == [("a", 3, 3), ("b", 2, 1)]
 
 
+def test_the_index_gets_more_buckets_as_silver_grows(spark, lake):
+    index, buckets = SilverRules().index_of(lake).table, []
+    correction = event("e7", "2024-01-09", ingested="2024-02-02")
+    with overridden(spark, {BUCKETS_SETTING: 1, BUCKET_ROWS_SETTING: 5}):
+        for batch in ([event("a")], [event(f"e{n}") for n in range(19)], [correction]):
+            deliver(lake, *batch)
+            silver.transform(lake)
+            buckets.append(index.position("buckets"))
+    rows = stored(lake)
+    assert buckets == [1, 1, 4] and len(rows) == 20 and ("e7", 9) in rows
+
+
 def test_a_one_row_merge_reads_under_a_tenth_of_silver(spark, lake):
     standing = [event(f"e{n}", f"2024-01-{1 + n % 25:02}") for n in range(2000)]
     with overridden(spark, {BUCKETS_SETTING: 32}):
