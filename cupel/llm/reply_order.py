@@ -45,18 +45,23 @@ def in_reply_order(messages: DataFrame, scratch: str, short: int = SHORT_CONVERS
 def with_previous(messages: DataFrame, group: Column, name: str, scratch: str) -> DataFrame:
     """Add, under ``name``, the ``message`` that comes before each one in its group.
 
-    The rows are cut into sorted chunks of equal size, even where they all share a turn. One window
-    sees a group's rows in one chunk, and another one row per chunk. The cuts come from a sample,
-    so they are stored, and every later step sees the same ones.
+    The rows are cut into sorted chunks of equal size, even where they all share a turn. Each chunk
+    gets a task, and an opening row with the last message of the chunk before it. The cuts come from
+    a sample, so they are stored, and every later step sees the same ones.
     """
+    tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut = messages.withColumn("group", group).repartitionByRange("group", "message")
     chunked = materialize(cut.withColumn("chunk", F.spark_partition_id()), scratch)
     part = ["group", "chunk"]
-    lasts = chunked.groupBy(part).agg(F.max("message").alias("last"))
-    carried = F.lag("last").over(Window.partitionBy("group").orderBy("chunk"))
-    joined = chunked.join(lasts.select(*part, carried.alias(name)), part)
-    within = F.lag("message").over(Window.partitionBy(part).orderBy("message"))
-    return joined.withColumn(name, F.coalesce(within, name)).drop(*part)
+    carried = F.lag(F.max("message")).over(Window.partitionBy("group").orderBy("chunk"))
+    openings = chunked.groupBy(part).agg(carried.alias("message"), F.lit(True).alias("opens"))
+    return (
+        chunked.unionByName(openings.filter("message IS NOT NULL"), allowMissingColumns=True)
+        .repartitionById(tasks, "chunk")
+        .withColumn(name, F.lag("message").over(Window.partitionBy(part).orderBy("message")))
+        .filter("opens IS NULL")
+        .drop(*part, "opens")
+    )
 
 
 def _ordered_by_paths(messages: DataFrame) -> DataFrame:

@@ -110,7 +110,8 @@ def test_a_conversation_without_turns_is_spread_over_the_tasks(spark, tmp_path):
         rows = spark.range(3000).selectExpr(name)
         linked = with_previous(rows, conversation_key(), "previous", str(tmp_path))
         linked = linked.withColumn("task", F.spark_partition_id())
-        own, previous, tasks = zip(*rows_of(linked, "message.hash", "previous.hash", "task"))
+        found = rows_of(linked, "message.hash", "previous.hash", "task")
+    own, previous, tasks = zip(*found, strict=True)
     assert previous == (None, *own[:-1]) and max(Counter(tasks).values()) < 1500
 
 
