@@ -25,7 +25,8 @@ class DigestIndex:
 
     It is a folder of Parquet files, bucketed and sorted by digest, so a batch is merged against
     it without shuffling it. The number of buckets is fixed when the folder is first used; aim at
-    ten million texts for each. Batches must be added one at a time.
+    ten million texts for each. Batches must be added one at a time. Each adds a file to every
+    bucket, so go on with a ``compacted`` copy now and then.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None) -> None:
@@ -60,6 +61,16 @@ class DigestIndex:
         staying = self._judged(docs).filter("document = keeper")
         return pick_documents(docs, staying.select("document"))
 
+    def compacted(self, location: str, buckets: int | None = None) -> DigestIndex:
+        """A copy with one sorted file for each of its buckets, of which it may have more.
+
+        This index stays as it is. Repeating a failed copy adds only the entries that it lacks.
+        """
+        copy = DigestIndex(self._spark, location, buckets or self.buckets)
+        with self.declared() as source, copy.declared() as target:
+            copy.unseen(self._spark.table(source), target).write.insertInto(target)
+        return copy
+
     @contextmanager
     def declared(self) -> Iterator[str]:
         """Yield a table name for the index. Spark knows of buckets only through its catalog."""

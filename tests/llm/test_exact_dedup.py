@@ -59,3 +59,15 @@ def test_odd_rows(spark, index):
 
 def test_no_rows(spark, index):
     assert index.add(documents(spark)).isEmpty() and index.keep_new(documents(spark)).isEmpty()
+
+
+def test_a_compacted_copy_has_one_file_per_bucket_and_knows_every_text(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    for start in (0, 30):
+        index.add(documents(spark, *[(n, f"text {n}") for n in range(start, start + 30)]))
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "new"), buckets=3)
+        assert spark.read.parquet(copy.location).count() == 60
+    assert spark.read.parquet(copy.location).select("_metadata.file_name").distinct().count() == 3
+    batch = documents(spark, (100, "text7"), (101, "text 59"), (102, "new"))
+    assert rows_of(copy.add(batch), "doc_id", "keep_id") == [(100, 7), (101, 59), (102, 102)]
