@@ -27,6 +27,7 @@ from cupel.llm.groups import one_row_per, with_group_values
 from cupel.llm.seekable import SeekableReader, SeekableWriter
 from cupel.llm.tasks import Batches, map_batches
 from cupel.llm.warc_records import format_record, parse_record
+from cupel.operators.skew import join_lookup
 from cupel.scratch import materialize, scratch_folder
 
 _INDEX = pa.schema(
@@ -128,6 +129,22 @@ class Archive:
         reads = spread.groupBy("bundle", "stretch").agg(places)
         return map_batches(reads, partial(_read_records, self._bundles), _ddl(_RECORDS))
 
+    def pages(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The ``page_id``, ``url`` and ``html`` of the records that ``read`` would return.
+
+        A revisit gets the payload of its response, which is fetched once however many refer to it.
+        A null html comes back empty.
+        """
+        records = materialize(self.read(wanted))
+        revisits = records.filter("record_type = 'revisit'").select(
+            "page_id", "url", F.col("refers_to_record").alias("record_id")
+        )
+        originals = self.read(revisits.select("record_id").distinct())
+        resolved = join_lookup(revisits, originals.select("record_id", "payload"), ["record_id"])
+        page = "page_id", "url", F.col("payload").cast("string").alias("html")
+        responses = records.filter("record_type = 'response'")
+        return responses.select(*page).union(resolved.select(*page))
+
 
 def _ddl(schema: pa.Schema) -> str:
     return from_arrow_schema(schema).toDDL()

@@ -86,3 +86,12 @@ def test_a_lookup_reads_only_its_frame_and_damage_is_noticed(spark, archive, tmp
 def test_no_rows(spark, archive):
     archive.write(pages(spark))
     assert archive.read().isEmpty()
+
+
+def test_revisited_pages_come_back_whole(spark, tmp_path):
+    html = "<p>Ünï</p>" * 20
+    rows = [(None, None, html), (1, "a", html), (2, "b", html), (3, "c", "tiny"), (4, "d", None)]
+    stored = Archive(spark, str(tmp_path))
+    stored.write(frame(spark, "page_id bigint, url string, html string", *rows))
+    assert rows_of(stored.pages()) == [*rows[:-1], (4, "d", "")]
+    assert rows_of(stored.pages(frame(spark, "page_id bigint", (2,)))) == [(2, "b", html)]
