@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
 from cupel.llm.groups import spare_name
+from cupel.llm.model_files import load_arrays, save_arrays
 from cupel.llm.tasks import (
     BATCH_BYTES,
     Batches,
@@ -118,6 +119,17 @@ class LanguageIdentifier:
         weights = np.vstack([weights, np.zeros(len(totals))]).astype(np.float32, order="C")
         return cls(list(totals), weights, letters >= _LEAST_SCRIPT_SHARE, switch_penalty)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageIdentifier:
+        """The identifier that was saved in a folder."""
+        saved = load_arrays(spark, folder, "language_id")
+        languages, penalty = saved["languages"].tolist(), saved["switch_penalty"].item()
+        return cls(languages, saved["weights"], saved["candidates"], penalty)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the identifier in a folder that has none yet."""
+        save_arrays(spark, folder, "language_id", **vars(self))
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Label each row by its text alone; ids are only passed through.
 

@@ -9,18 +9,20 @@ model's size does not depend on the corpus's.
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.log_bilinear import BOUNDARY, LogBilinear, Predictor, contexts
+from cupel.llm.model_files import load_arrays, save_arrays
 from cupel.llm.ranking import weightiest
 from cupel.llm.tasks import (
     Batches,
@@ -104,6 +106,7 @@ class LanguageModel:
     train_tokens: int
     distinct_tokens: int
     lexicon: Broadcast[Lexicon]
+    network: LogBilinear
     predictor: Broadcast[Predictor]
 
     @classmethod
@@ -113,8 +116,40 @@ class LanguageModel:
         vocabulary = materialize(_counted(docs, shape))
         lexicon, total, distinct = _lexicon_of(vocabulary, shape)
         shared_lexicon = share(lexicon)
-        predictor = Predictor(_trained(docs, shared_lexicon, total))
-        return cls(vocabulary, total, distinct, shared_lexicon, share(predictor))
+        network = _trained(docs, shared_lexicon, total)
+        return cls(vocabulary, total, distinct, shared_lexicon, network, share(Predictor(network)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that was saved in a folder, from which it goes on reading its counts."""
+        saved, share = load_arrays(spark, folder, "log_bilinear"), spark.sparkContext.broadcast
+        shape = ModelShape(**json.loads(saved["shape"].item()))
+        spellings = map(bytes, np.split(saved["token_bytes"], saved["token_bounds"][1:-1]))
+        tokens = pa.array(spellings, pa.large_binary())
+        lexicon = Lexicon(tokens, saved["counts"], saved["masses"], shape)
+        network = LogBilinear(saved["prior"], shape.width, saved["vector"])
+        total, distinct = saved["totals"].tolist()
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        return cls(vocabulary, total, distinct, share(lexicon), network, share(Predictor(network)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that has none yet. The tasks write the table of counts."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        lexicon = self.lexicon.value
+        token_bytes, token_bounds = concatenated(lexicon.tokens)
+        save_arrays(
+            spark,
+            folder,
+            "log_bilinear",
+            shape=json.dumps(asdict(lexicon.shape)),
+            totals=[self.train_tokens, self.distinct_tokens],
+            token_bytes=token_bytes,
+            token_bounds=token_bounds,
+            counts=lexicon.counts,
+            masses=lexicon.masses,
+            prior=self.network.prior,
+            vector=self.network.vector,
+        )
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score each row's whole text; ids are only passed through, and may repeat or be null.

@@ -13,9 +13,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.llm.model_files import load_arrays, save_arrays
 from cupel.llm.tasks import Batches, batch_function, map_batches, summed_vectors, vector_row
 from cupel.llm.text_statistics import STATISTICS
 from cupel.scratch import materialize, scratch_folder
@@ -44,19 +45,27 @@ class KernelRidge:
     seed: int = 0
 
 
+@dataclass(frozen=True)
 class FourierFeatures:
     """A map of statistics to vectors whose products approximate a Gaussian kernel."""
 
-    def __init__(self, means: np.ndarray, spreads: np.ndarray, settings: KernelRidge) -> None:
-        random = np.random.default_rng(settings.seed)
-        self._means, self._spreads = means, np.maximum(spreads, _LEAST_SPREAD)
-        self._frequencies = random.normal(size=(len(means), settings.features)) / settings.bandwidth
-        self._phases = random.uniform(0, 2 * np.pi, settings.features)
+    means: np.ndarray
+    spreads: np.ndarray
+    frequencies: np.ndarray
+    phases: np.ndarray
+
+    @classmethod
+    def drawn(cls, means: np.ndarray, spreads: np.ndarray, kernel: KernelRidge) -> FourierFeatures:
+        """Random features for statistics with these means and standard deviations."""
+        random = np.random.default_rng(kernel.seed)
+        frequencies = random.normal(size=(len(means), kernel.features)) / kernel.bandwidth
+        phases = random.uniform(0, 2 * np.pi, kernel.features)
+        return cls(means, np.maximum(spreads, _LEAST_SPREAD), frequencies, phases)
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
         """One row of features for each row of statistics."""
-        standard = np.clip((statistics - self._means) / self._spreads, -_FARTHEST, _FARTHEST)
-        return np.cos(standard @ self._frequencies + self._phases) * np.sqrt(2 / len(self._phases))
+        standard = np.clip((statistics - self.means) / self.spreads, -_FARTHEST, _FARTHEST)
+        return np.cos(standard @ self.frequencies + self.phases) * np.sqrt(2 / len(self.phases))
 
 
 @dataclass(frozen=True)
@@ -85,11 +94,23 @@ class QualityClassifier:
             examples = materialize(joined.select(fold, "label", *STATISTICS), scratch)
             moments = examples.agg(*map(F.avg, STATISTICS), *map(F.stddev_pop, STATISTICS)).first()
             means, spreads = np.reshape([value or 0.0 for value in moments], (2, -1))
-            features = FourierFeatures(means, spreads, settings)
+            features = FourierFeatures.drawn(means, spreads, settings)
             weights, *without_fold = _ridge_weights(examples, features, settings)
             curve = isotonic_curve(_pooled_scores(examples, features, np.array(without_fold)))
         return cls(features, weights, *curve)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityClassifier:
+        """The classifier that was saved in a folder."""
+        saved = load_arrays(spark, folder, "quality")
+        own = [saved.pop(name) for name in ("weights", "knots", "chances")]
+        return cls(FourierFeatures(**saved), *own)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the classifier, with its random features, in a folder that has none yet."""
+        own = {"weights": self.weights, "knots": self.knots, "chances": self.chances}
+        save_arrays(spark, folder, "quality", **own, **vars(self.features))
+
     def score(self, statistics: DataFrame, threshold: float = 0.7) -> DataFrame:
         """For each row of ``text_statistics``, its ``doc_id``, ``score`` and ``predicted`` label.
 

@@ -18,7 +18,8 @@ def labels(spark, *rows):
 
 def test_random_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(1).normal(size=(6, 4))
-    mapped = FourierFeatures(np.zeros(4), np.ones(4), KernelRidge(20_000, bandwidth=2))(points)
+    kernel = KernelRidge(20_000, bandwidth=2)
+    mapped = FourierFeatures.drawn(np.zeros(4), np.ones(4), kernel)(points)
     squared = ((points[:, None] - points) ** 2).sum(axis=2)
     assert mapped @ mapped.T == pytest.approx(np.exp(-squared / 8), abs=0.03)
 
