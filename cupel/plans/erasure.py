@@ -5,15 +5,18 @@ from __future__ import annotations
 import logging
 from contextlib import ExitStack
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cupel.events import START_DATE
 from cupel.functions.columns import require_columns
 from cupel.lakehouse import Lakehouse
 from cupel.plans import gold, marts
 from cupel.plans.silver import DEFAULT_RULES, SilverRules
-from cupel.scratch import job_scratch, materialize
+from cupel.scratch import job_scratch, materialize, materialize_measured
+from cupel.sinks.files import as_stored
 from cupel.sinks.writer import TableWriter
 
 log = logging.getLogger(__name__)
@@ -28,6 +31,16 @@ _COPIES = [
     ("silver", "valid"),
 ]
 
+# A list of ids is broadcast up to this size, counting each id's text and its hash table entry.
+_BROADCAST_BYTES, _ENTRY_BYTES = 64 * 2**20, 64
+
+
+class _Ids(NamedTuple):
+    """A stored column of distinct ids, and whether a join with it broadcasts them."""
+
+    rows: DataFrame
+    is_broadcast: bool
+
 
 def erase_users(
     lake: Lakehouse,
@@ -49,8 +62,8 @@ def erase_users(
         # Other jobs claim these tables in the same order, so that none waits for another in turn.
         tables = lake.silver, *copies, lake.bronze
         silver, *others, bronze = (held.enter_context(table.writer()) for table in tables)
-        users = materialize(requests.select("user_id").dropna().distinct())
-        theirs = lake.bronze.read().join(users, "user_id", "left_semi")
+        users = _distinct_ids(requests, "user_id")
+        theirs = lake.bronze.read().join(users.rows, "user_id", "left_semi")
         events = materialize(theirs.select("event_id").dropna().distinct())
         for writer in others:
             _erase(writer, users, events)
@@ -62,21 +75,40 @@ def erase_users(
     marts.build_revenue_mart(lake, start_date)
 
 
-def _erase(writer: TableWriter, users: DataFrame, events: DataFrame) -> None:
+def _erase(writer: TableWriter, users: _Ids, events: DataFrame) -> None:
     """Rewrite the partitions that hold any of the users or events without them.
 
-    Both lists come straight from storage, so adaptive execution can split a hot key's join.
+    The users' events are too many to broadcast, but most of their rows go by the user alone. So
+    the ids of the other rows are searched first, and only the events found there are joined with
+    whole rows. While both lists can be broadcast, no whole row is shuffled. Longer ones come
+    straight from storage, so adaptive execution can split a hot key's join.
     """
     table = writer.table
-    lists = [wanted for wanted in (users, events) if wanted.columns[0] in table.schema.names]
+    rows, lists = table.read(), []
     hit: set[str | None] = set()
-    for wanted in lists:
-        hit |= table.partitions_of(table.read().join(wanted, wanted.columns, "left_semi"))
+    if "user_id" in table.schema.names:
+        hit |= table.partitions_of(rows.join(users.rows, "user_id", "left_semi"))
+        rows = rows.join(users.rows, "user_id", "left_anti")
+        lists.append(users)
+    if "event_id" in table.schema.names:
+        places = rows.select("event_id", table.partition_value.alias("partition"))
+        versions = materialize(places.join(events, "event_id", "left_semi").distinct())
+        hit |= {value for (value,) in versions.select("partition").distinct().collect()}
+        lists.append(_distinct_ids(versions, "event_id"))
     if hit:
         staying = table.read_partitions(hit)
-        for wanted in lists:
-            staying = staying.join(wanted, wanted.columns, "left_anti")
+        for ids in lists:
+            staying = staying.join(ids.rows, ids.rows.columns, "left_anti")
+        if all(ids.is_broadcast for ids in lists):
+            writer = writer.arranged_by(as_stored)
         with writer.rewriting(table.schema) as stage:
             stage.partitions |= hit
             stage.add(staying)
     log.info("erased rows from %d partitions of %s", len(hit), table.name)
+
+
+def _distinct_ids(rows: DataFrame, column: str) -> _Ids:
+    size = F.zeroifnull(F.sum(F.octet_length(F.col(column).cast("string")) + _ENTRY_BYTES))
+    ids, seen = materialize_measured(rows.select(column).dropna().distinct(), size=size)
+    fits = seen["size"] <= _BROADCAST_BYTES
+    return _Ids(F.broadcast(ids) if fits else ids, fits)

@@ -16,6 +16,9 @@ from cupel.session import WRITE_SETTINGS, with_settings
 FILE_SIZE_SETTING = "spark.cupel.fileSize"
 _FILE_SIZE = "128m"
 
+# A task writes to so many partitions at once before it sorts the rest of its rows by partition.
+_OPEN_FILES = 32
+
 
 @dataclass(frozen=True)
 class Written:
@@ -38,6 +41,13 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def as_stored(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Neither shuffle nor sort rows that still lie together as a table's files held them."""
+    if not partition_by:
+        return rows
+    return with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES})
+
+
 def write_files(
     rows: DataFrame,
     path: str,
@@ -45,11 +55,13 @@ def write_files(
     *,
     folders: Sequence[str] | None = None,
     mode: Literal["whole", "partitions", "append"] = "whole",
+    compression: str | None = None,
 ) -> Written:
     """Write the rows to ``path`` as they are distributed, and report what was written.
 
     They replace its ``whole`` content, or only their own ``partitions``, or nothing. The files lie
-    in folders by ``partition_by`` unless other ``folders`` are given.
+    in folders by ``partition_by`` unless other ``folders`` are given, and have the session's
+    ``compression`` unless another is given.
 
     The figures are observed in the last stage of the write, where Spark counts each task once
     however often it had to be attempted.
@@ -68,6 +80,7 @@ def write_files(
         path,
         mode="append" if mode == "append" else "overwrite",
         partitionBy=list(partition_by if folders is None else folders),
+        compression=compression,
     )
     return Written(**seen.get)
 

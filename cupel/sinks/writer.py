@@ -32,6 +32,9 @@ Positions = Mapping[str, int]
 # Deals rows out to the tasks that write them, given the table's partition columns.
 Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# Nothing but this library reads staged files, so they need not have the tables' own codec.
+_STAGED_CODEC = "zstd"
+
 
 class Stage:
     """The future content of some partitions, put aside before any stored row is touched.
@@ -62,7 +65,8 @@ class Stage:
         """
         path, layout = f"{self.write.staged_at}/{uuid4().hex}", self.write.partition_by
         noted = [*layout, leaving] if leaving else layout
-        written = write_files(rows, path, noted, folders=[apart_by] if apart_by else [])
+        folders = [apart_by] if apart_by else []
+        written = write_files(rows, path, noted, folders=folders, compression=_STAGED_CODEC)
         self.partitions |= written.leading_values
         if leaving:
             self.partitions |= {values[-1] for values in written.partitions} - {None}

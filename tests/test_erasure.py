@@ -1,12 +1,17 @@
 """Erasing users from all layers."""
 
+from unittest.mock import patch
+
 import pytest
 
-from cupel.plans import gold, medallion, quarantine
+from cupel.plans import erasure, gold, medallion, quarantine
 from cupel.plans.erasure import erase_users
 from cupel.plans.event_index import EventIndex
+from cupel.sinks import writer
 from cupel.sinks.table import Table
-from tests.support import crashing, deliver, event, files_of, frame, rows_of
+from tests.support import crashing, deliver, event, files_of, frame, overridden, plan_of, rows_of
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.mark.parametrize(
@@ -43,3 +48,35 @@ def test_users_and_all_versions_of_their_events_leave_every_file(spark, lake, re
         before = files()
         erase_users(lake, requests)
         assert files() == before
+
+
+def shuffled_writes_of_an_erasure(spark, lake):
+    """Erase a user whose events passed to others; which writes of Silver and Bronze shuffled."""
+    deliver(lake, *[event(name, user=7) for name in ("theirs", "moved", "orphaned", None)])
+    later = {"ingested": "2024-02-02"}
+    deliver(
+        lake,
+        event("moved", "2024-01-06", user=8, **later),
+        event("orphaned", None, user=None, **later),
+        *[event(f"e{n}", f"2024-01-0{5 + n % 2}", user=10 + n, **later) for n in range(8)],
+    )
+    medallion.rebuild(lake)
+    spy = patch.object(writer, "write_files", wraps=writer.write_files)
+    with overridden(spark, NO_BROADCASTS), spy as writes:
+        erase_users(lake, frame(spark, "user_id bigint", (7,)))
+        plans = [(f"{call.args[1]}/", plan_of(call.args[0])) for call in writes.mock_calls]
+    layers = lake.silver, lake.bronze
+    for table in layers:
+        assert rows_of(table.read(), "event_id") == [(f"e{n}",) for n in range(8)]
+        assert len(files_of(table)) == 2
+    places = tuple(f"{path}/" for table in layers for path in (table.location, table.state_path))
+    return [") Exchange" in plan for path, plan in plans if path.startswith(places)]
+
+
+def test_the_rows_that_stay_are_not_shuffled(spark, lake):
+    assert shuffled_writes_of_an_erasure(spark, lake) == [False] * 4
+
+
+def test_lists_too_long_to_broadcast_erase_the_same_rows(spark, lake):
+    with patch.object(erasure, "_BROADCAST_BYTES", 0):
+        assert shuffled_writes_of_an_erasure(spark, lake) == [True] * 4
