@@ -20,8 +20,8 @@ from cupel.operators.dedup import current_events, latest_per_key
 from cupel.operators.revenue import is_revenue
 from cupel.operators.summary import (
     SUMMARY_KEY,
-    finish_summary,
-    regroup_subtotals,
+    add_up_totals,
+    group_totals,
     user_subtotals,
     with_event_date,
 )
@@ -36,8 +36,9 @@ def events_as_of(deliveries: DataFrame, cutoff: datetime) -> DataFrame:
 def summaries_as_of(deliveries: DataFrame, cutoffs: Iterable[datetime]) -> DataFrame:
     """The complete daily summary as it stood at each cutoff, from one scan of the deliveries.
 
-    Each version of an event holds for a run of consecutive cutoffs. Versions are subtotalled by
-    that run before they are repeated for each cutoff in it, and the copies are not shuffled.
+    Each version of an event holds for a run of consecutive cutoffs. Where a user's runs in a
+    group overlap, each counts the user only from where the earlier ones end. That makes distinct
+    users additive, so only totals over all users are repeated for each cutoff of their run.
     """
     moments = sorted({in_utc(cutoff) for cutoff in cutoffs})
     if not moments:
@@ -45,15 +46,18 @@ def summaries_as_of(deliveries: DataFrame, cutoffs: Iterable[datetime]) -> DataF
     times = F.array(*map(instant, moments))
     first_known = F.coalesce(*[F.when(_known_at(moment), i) for i, moment in enumerate(moments)])
     versions = _versions(deliveries.filter(_known_at(moments[-1])), first_known)
-    last = F.coalesce("until", F.lit(len(moments))) - 1
-    groups = ["as_of", *SUMMARY_KEY]
+    versions = with_event_date(versions).fillna({"until": len(moments)})
+    run = [*SUMMARY_KEY, "since", "until"]
+    in_order = Window.partitionBy(*SUMMARY_KEY, "user_id").orderBy("since", "until")
+    counted_until = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = user_subtotals(versions, run).withColumn("new_from", F.greatest("since", counted_until))
+    new_users = F.when(F.col("cutoff") >= F.col("new_from"), F.col("unique_users")).otherwise(0)
     per_cutoff = (
-        user_subtotals(with_event_date(versions), [*SUMMARY_KEY, "since", "until"])
-        .repartition(*SUMMARY_KEY, "user_id")
-        .withColumn("cutoff", F.explode(F.sequence("since", last)))
-        .withColumn("as_of", F.get(times, "cutoff"))
+        group_totals(runs, [*run, "new_from"])
+        .withColumn("cutoff", F.explode(F.sequence("since", F.col("until") - 1)))
+        .withColumns({"as_of": F.get(times, "cutoff"), "unique_users": new_users})
     )
-    return finish_summary(regroup_subtotals(per_cutoff, groups), groups)
+    return add_up_totals(per_cutoff, ["as_of", *SUMMARY_KEY])
 
 
 def change_feed(deliveries: DataFrame, since: datetime, until: datetime) -> DataFrame:

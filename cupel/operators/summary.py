@@ -40,14 +40,21 @@ def regroup_subtotals(subtotals: DataFrame, groups: Sequence[str]) -> DataFrame:
     return subtotals.groupBy(*groups, "user_id").agg(*_merged(subtotals))
 
 
+def group_totals(subtotals: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The additive figures and ``unique_users`` per group, from one row per group and user."""
+    users = F.count("user_id").alias("unique_users")
+    return subtotals.groupBy(*groups).agg(*_merged(subtotals), users)
+
+
 def finish_summary(subtotals: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The five figures per group, from subtotals that have one row per group and user."""
-    return (
-        subtotals.groupBy(*groups)
-        .agg(*_merged(subtotals), F.count("user_id").alias("unique_users"))
-        .withColumn("avg_amount", ratio(F.col("total_amount"), F.col("amount_count")))
-        .select(*groups, *SUMMARY_METRICS)
-    )
+    return _figures(group_totals(subtotals, groups), groups)
+
+
+def add_up_totals(totals: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The five figures per group, from finer ``group_totals`` of which no two count one user."""
+    users = F.zeroifnull(F.sum("unique_users")).alias("unique_users")
+    return _figures(totals.groupBy(*groups).agg(*_merged(totals), users), groups)
 
 
 def daily_summary(events: DataFrame) -> DataFrame:
@@ -77,6 +84,11 @@ def summary_rollup(events: DataFrame) -> DataFrame:
     return finish_summary(regroup_subtotals(fanned_out, groups), groups)
 
 
+def _figures(totals: DataFrame, groups: Sequence[str]) -> DataFrame:
+    average = ratio(F.col("total_amount"), F.col("amount_count"))
+    return totals.withColumn("avg_amount", average).select(*groups, *SUMMARY_METRICS)
+
+
 def _merged(subtotals: DataFrame) -> list[Column]:
     total_type = subtotals.schema["total_amount"].dataType
     return [
